@@ -24,14 +24,7 @@ def next_day_backtest(logs: Logs, first: date, last: date, k: int = LIST_SIZE) -
     products = _with_next_day(product_metrics(logs, first, last + ONE_DAY), TRAFFIC)
     candidates = _positive_scores(products.where(F.col("date") <= last))
     listed = top_k(candidates, MODEL_LIST_KEY, best_first("score"), k)
-
-    all_views = view_counts(
-        logs.product_views, logs.advertisers, first + ONE_DAY, last + ONE_DAY, by=LIST_KEY
-    ).select(shift_date("date", -1).alias("date"), F.col("views").alias("all_views"))
-    calendar = all_views.sparkSession.range(1).select(
-        F.explode(F.sequence(F.lit(first), F.lit(last))).alias("date")
-    )
-    days = union_all(calendar, all_views).withColumn(
+    days = _next_day_totals(logs.product_views, logs.advertisers, first, last).withColumn(
         "model", F.explode(F.lit([model.name for model in MODELS]))
     )
     return (
@@ -57,12 +50,10 @@ def list_size_sweep(
         .groupBy("rank")
         .agg(F.count("*").alias("listed"), F.sum("next_views").alias("covered_views"))
     )
-    # Entered at place 1, the grand total reaches every size, also those that no list fills.
-    all_views = view_counts(
-        product_views, advertisers, first + ONE_DAY, last + ONE_DAY, by=["advertiser_id"]
-    ).agg(F.lit(1).alias("rank"), F.sum("views").alias("all_views"))
+    # Entered at place 1, the next days' totals reach every size, also those that no list fills.
+    days = _next_day_totals(product_views, advertisers, first, last).withColumn("rank", F.lit(1))
     return (
-        union_all(places, all_views)
+        union_all(places, days)
         .withColumn("list_size", F.explode(F.sequence("rank", F.lit(longest))))
         .groupBy("list_size")
         .agg(
@@ -166,6 +157,18 @@ def _with_next_day(daily: DataFrame, counts: Sequence[str]) -> DataFrame:
     )
 
 
+def _next_day_totals(
+    product_views: DataFrame, advertisers: DataFrame, first: date, last: date
+) -> DataFrame:
+    """Each day with the next day's counted views as ``all_views``, null if there are none."""
+    views = view_counts(product_views, advertisers, first + ONE_DAY, last + ONE_DAY, by=LIST_KEY)
+    calendar = views.sparkSession.range(1).select(
+        F.explode(F.sequence(F.lit(first), F.lit(last))).alias("date")
+    )
+    days = union_all(calendar, views.withColumn("date", shift_date("date", -1)))
+    return days.groupBy("date").agg(F.sum("views").alias("all_views"))
+
+
 def _positive_scores(metrics: DataFrame) -> DataFrame:
     """One row for each ``model`` under which a product's ``score`` is positive."""
     scores = (

@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from adrank.functions.dates import event_day, parse_event_date
+from adrank.functions.dates import names_a_day, parse_event_date
 from adrank.functions.text import fold_spelling, is_blank
 from adrank.models import MODELS, TOP_CTR
 from adrank.operators.counts import RATED_TYPES, ad_counts, add_up, is_rated
@@ -36,7 +36,7 @@ def with_outcome(logs: Logs) -> DataFrame:
     )
     unrated = (F.col("source") == TOP_CTR.log) & (F.col("type").isNull() | ~is_rated())
     outcome = (
-        F.when(event_day(F.col("date")).isNull(), date_fault)
+        F.when(~names_a_day(F.col("date")), date_fault)
         .when(is_blank(F.col("advertiser_id")), "no_advertiser")
         .when(~F.col("active"), "inactive")
         .when(is_blank(F.col("product_id")), "no_product")
@@ -76,7 +76,9 @@ def unlisted_advertiser_traffic(logs: Logs, stored_top_ctr: DataFrame) -> DataFr
     active = distinct_advertisers(logs.advertisers)
     ranked = stored_top_ctr.groupBy("advertiser_id").agg(F.max("date").alias("last_ranked"))
     spelling = fold_spelling(F.col("advertiser_id"))
-    twins = active.groupBy(spelling.alias("spelling")).agg(F.min("advertiser_id").alias("likely_id"))
+    twins = active.groupBy(spelling.alias("spelling")).agg(
+        F.min("advertiser_id").alias("likely_id")
+    )
     return (
         traffic.join(active, "advertiser_id", "left_anti")
         .join(ranked, "advertiser_id", "left")
@@ -115,7 +117,7 @@ def placeholder_causes(
 
 
 def late_arrival_profile(logs: Logs) -> DataFrame:
-    """How complete each day's events were after each day of waiting; early rows count as on time."""
+    """How complete each day's events were after each day of waiting. Early rows are on time."""
     delay = F.greatest(F.datediff(F.col("received_at").cast("date"), "date"), F.lit(0))
     per_advertiser = (
         filter_period(both_logs(logs))
@@ -126,7 +128,7 @@ def late_arrival_profile(logs: Logs) -> DataFrame:
     day = Window.partitionBy("source", "date")
     arrived = F.sum("row_count").over(day.orderBy("delay_days"))
     return (
-        filter_active(per_advertiser, logs.advertisers)
+        filter_active(per_advertiser, logs.advertisers, skewed=False)
         .groupBy("source", "date", "delay_days")
         .agg(F.sum("count").alias("row_count"), F.count("*").alias("advertiser_count"))
         .withColumn("completeness", arrived / F.sum("row_count").over(day))

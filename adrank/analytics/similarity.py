@@ -32,7 +32,7 @@ def similar_advertisers(
 
 def similar_catalogues(catalogues: DataFrame, min_shared: int, min_jaccard: float) -> DataFrame:
     """The similar pairs among distinct ``(advertiser_id, product_id)`` rows, lower id first."""
-    entries = materialize(_shareable_entries(materialize(catalogues)))
+    entries = materialize(shareable_entries(materialize(catalogues)))
     candidates = candidate_pairs(entries, min_shared, min_jaccard)
 
     small = entries.select(F.col("advertiser_id").alias("small"), "product_id")
@@ -53,7 +53,7 @@ def similar_catalogues(catalogues: DataFrame, min_shared: int, min_jaccard: floa
     )
 
 
-def _shareable_entries(catalogues: DataFrame) -> DataFrame:
+def shareable_entries(catalogues: DataFrame) -> DataFrame:
     """The entries whose product has other ``holders``, with their catalogue's ``size``.
 
     ``remaining`` counts the catalogue's products that are at least as common. Equally common

@@ -27,20 +27,20 @@ def daily_product_sketches(
 ) -> DataFrame:
     """Per advertiser and day, the exact ``views`` and a HyperLogLog sketch of the ``products``."""
     sketches = (
-        with_product(filter_period(product_views, first, last))
+        filter_period(with_product(product_views), first, last)
         .groupBy(*LIST_KEY)
         .agg(
             F.count("*").alias("views"),
             F.hll_sketch_agg("product_id", HLL_BITS).alias("products"),
         )
     )
-    return filter_active(sketches, advertisers)
+    return filter_active(sketches, advertisers, skewed=False)
 
 
 def trailing_distinct_products(
     sketches: DataFrame, first: date, last: date, period_days: int = 7
 ) -> DataFrame:
-    """Views and estimated distinct products in the period ending on each day, from daily sketches."""
+    """Views and estimated distinct products in the period that ends on each day."""
     return (
         sketches.withColumn(
             "date", F.explode(periods_holding(F.col("date"), period_days, first, last))
@@ -64,12 +64,12 @@ def dominant_products(
     reported, tracked = int(2 / share), int(20 / share)
     leaders = F.call_function("approx_top_k", F.col("product_id"), F.lit(reported), F.lit(tracked))
     sketches = (
-        with_product(filter_period(product_views))
+        filter_period(with_product(product_views))
         .groupBy("advertiser_id")
         .agg(leaders.alias("leaders"), F.count("*").alias("advertiser_views"))
     )
     return (
-        filter_active(sketches, advertisers)
+        filter_active(sketches, advertisers, skewed=False)
         .select(
             "advertiser_id",
             F.inline("leaders").alias("product_id", "estimated_views"),

@@ -57,7 +57,7 @@ def stored_list_audit(rankings: Rankings, k: int = LIST_SIZE) -> DataFrame:
 
 
 def missing_list_spans(rankings: Rankings, advertisers: DataFrame, run_date: date) -> DataFrame:
-    """The runs of days, from its first list to ``run_date``, on which an active advertiser has none.
+    """An active advertiser's runs of days without a list, from its first list to ``run_date``.
 
     ``outage_days`` are those on which the model stored nothing for anyone. They follow from how
     many stored days remain at either end of a gap, so no gap is expanded into its days.
@@ -74,7 +74,7 @@ def missing_list_spans(rankings: Rankings, advertisers: DataFrame, run_date: dat
     runs_in_gap = F.col("runs_left") - F.lead("runs_left", default=0).over(series) - 1
     missing_days = F.datediff(last_missing, "date")
     return (
-        lookup_join(filter_active(lists, advertisers), calendar, ["model", "date"])
+        lookup_join(filter_active(lists, advertisers, skewed=False), calendar, ["model", "date"])
         .select(
             "model",
             "advertiser_id",

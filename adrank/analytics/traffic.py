@@ -28,7 +28,7 @@ GRAINS = ["week_advertiser", "week", "advertiser", "total"]
 def traffic_cube(logs: Logs) -> DataFrame:
     """Clicks, impressions, views and distinct products by week and advertiser, with subtotals."""
     weekly = count_traffic(
-        filter_period(logs.ads_views).where(is_rated()),
+        filter_period(logs.ads_views.where(is_rated())),
         filter_period(logs.product_views),
         by=[week_start("date").alias("week_start"), *PRODUCT_KEY],
     )
@@ -92,7 +92,8 @@ def ctr_anomalies(ads_views: DataFrame, advertisers: DataFrame, max_z: float = 4
 
     Clicks are taken as Poisson counts; days on which less than one is expected are not judged.
     """
-    daily = filter_active(pivot_event_counts(filter_period(ads_views), LIST_KEY), advertisers)
+    counts = pivot_event_counts(filter_period(ads_views.where(is_rated())), LIST_KEY)
+    daily = filter_active(counts, advertisers, skewed=False)
     week_before = days_before(["advertiser_id"], WEEK)
     base_rate = F.try_divide(*(F.sum(name).over(week_before) for name in ("click", "impression")))
     expected = F.col("impression") * base_rate

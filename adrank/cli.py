@@ -1,0 +1,202 @@
+"""Daily product recommendations for advertisers: run the jobs and ask about their results."""
+
+import argparse
+import inspect
+import json
+import logging
+from collections.abc import Callable, Sequence
+from datetime import date
+from pathlib import Path
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from adrank.functions.dates import day_range, resolve_run_date
+from adrank.models import LIST_SIZE, MODELS, TOP_CTR, TOP_PRODUCT, Rankings, model_named
+from adrank.operators import lookups
+from adrank.operators.stats import stats
+from adrank.plans import backfill, daily, ingest, loads, repair
+from adrank.queries import catalog
+from adrank.schemas import FEED_COLUMNS
+from adrank.session import build_session
+from adrank.sources.csv_files import CsvInputs, read_csv
+from adrank.sources.database import Database
+from adrank.sources.store import Store
+from adrank.sources.uploads import scan_deliveries
+from adrank.streaming.jobs import arriving_files
+from adrank.streaming.rankings import keep_top_ctr, keep_top_product
+
+Arguments = argparse.Namespace
+
+OPTIONS = {
+    "--ads-views": dict(required=True, help="CSV file or folder with the ad events"),
+    "--product-views": dict(required=True, help="CSV file or folder with the product views"),
+    "--advertisers": dict(required=True, help="CSV file or folder with the active advertisers"),
+    "--date-format": dict(help="Spark datetime pattern of the logs' dates, if they are not ISO"),
+    "--single-line": dict(action="store_true", help="no field has a line break: split large files"),
+    "--store": dict(required=True, help="folder of the staged logs, snapshots and result tables"),
+    "--results": dict(required=True, help="a store's folder, or the JDBC URL of a database"),
+    "--url": dict(required=True, help="JDBC URL of the database"),
+    "--properties": dict(type=Path, help="JSON file with connection settings, such as the user"),
+    "--date": dict(type=date.fromisoformat, help="the day, today by default"),
+    "--first": dict(type=date.fromisoformat, required=True, help="the first day"),
+    "--last": dict(type=date.fromisoformat, required=True, help="the last day"),
+    "--days": dict(type=int, default=lookups.HISTORY_DAYS, help="how many days to look back"),
+    "--list-size": dict(type=int, default=LIST_SIZE, help="products per advertiser and day"),
+    "--source": dict(required=True, help="folder in which the files arrive"),
+    "--output": dict(required=True, help="folder to write to"),
+    "--drain": dict(action="store_true", help="stop once the files present are processed"),
+    "--data-dir": dict(required=True, help="folder with the Parquet tables"),
+    "--save": dict(help="write the whole result here as Parquet instead of showing its start"),
+    "advertiser": dict(help="an advertiser id"),
+    "model": dict(choices=[model.name for model in MODELS]),
+    "name": dict(choices=sorted(catalog()), metavar="name", help="one of those under 'queries'"),
+}
+JOB = "--ads-views --product-views --advertisers --date-format --single-line --store --list-size"
+
+
+def run_day(spark: SparkSession, args: Arguments) -> None:
+    """Stage, rank and store one day."""
+    daily.run_day(_inputs(args), Store(spark, args.store), args.date, args.list_size)
+
+
+def run_range(spark: SparkSession, args: Arguments) -> None:
+    """Backfill a range of days."""
+    _over_range(backfill.run_range, spark, args)
+
+
+def catch_up(spark: SparkSession, args: Arguments) -> None:
+    """Rank the days of a range that the result tables lack."""
+    _over_range(backfill.catch_up, spark, args)
+
+
+def rerun(spark: SparkSession, args: Arguments) -> None:
+    """Rank a range of days again, replacing their snapshots."""
+    _over_range(backfill.rerun_days, spark, args)
+
+
+def trim(spark: SparkSession, args: Arguments) -> None:
+    """Cut the stored lists back to their size after reruns."""
+    repair.trim_stored_lists(Store(spark, args.store), args.list_size)
+
+
+def ingest_files(spark: SparkSession, args: Arguments) -> None:
+    """Read the files <source>/<feed>/*.csv into one table per feed."""
+    ingested = ingest.ingest_uploads(scan_deliveries(spark, args.source), args.output)
+    _print_json(ingested.quarantine.groupBy("feed", "reason").count())
+
+
+def load(spark: SparkSession, args: Arguments) -> None:
+    """Upsert the snapshots <source>/snapshot_id=<n>/*.csv, and list the rejected ones."""
+    store = Store(spark, args.store)
+    _print_json(loads.load_snapshots(args.source, store, model_named(args.model)).rejected)
+
+
+def publish(spark: SparkSession, args: Arguments) -> None:
+    """Upsert a range of stored days into a database, and list the rejected ones."""
+    store = Store(spark, args.store)
+    rankings = store.rankings(day_range(args.first, args.last))
+    lines = {model: loads.as_daily_files(rows) for model, rows in rankings.items()}
+    for loaded in loads.publish_snapshots(lines, _database(spark, args.url, args), store).values():
+        _print_json(loaded.rejected)
+
+
+def stream(spark: SparkSession, args: Arguments) -> None:
+    """Keep a model's ranking current as Parquet files of its log arrive."""
+    model = model_named(args.model)
+    keep = {TOP_CTR: keep_top_ctr, TOP_PRODUCT: keep_top_product}[model]
+    log = arriving_files(spark, args.source, model.log_schema)
+    advertisers = read_csv(spark, args.advertisers, FEED_COLUMNS["advertisers"])
+    job = keep(log, advertisers, args.output, args.list_size)
+    if args.drain:
+        job.drain()
+    else:
+        job.start().awaitTermination()
+
+
+def recommendations(spark: SparkSession, args: Arguments) -> None:
+    """Print an advertiser's recommendations of a day."""
+    day = resolve_run_date(args.date)
+    rankings = _rankings(spark, args, [day])
+    _print_json(lookups.recommendations(rankings, args.advertiser, args.model, day))
+
+
+def history(spark: SparkSession, args: Arguments) -> None:
+    """Print an advertiser's recent rows of both models."""
+    _print_json(lookups.history(_rankings(spark, args), args.advertiser, args.date, args.days))
+
+
+def statistics(spark: SparkSession, args: Arguments) -> None:
+    """Print the advertiser total, the top changers and the model matches."""
+    _print_json(stats(_rankings(spark, args)))
+
+
+def query(spark: SparkSession, args: Arguments) -> None:
+    """Run a named query."""
+    result = catalog()[args.name](spark, args.data_dir)
+    if args.save:
+        result.write.parquet(args.save)
+    else:
+        result.show()
+
+
+COMMANDS = {
+    "run-day": (run_day, f"{JOB} --date"),
+    "run-range": (run_range, f"{JOB} --first --last"),
+    "catch-up": (catch_up, f"{JOB} --first --last"),
+    "rerun": (rerun, f"{JOB} --first --last"),
+    "trim": (trim, "--store --list-size"),
+    "ingest": (ingest_files, "--source --output"),
+    "load": (load, "model --source --store"),
+    "publish": (publish, "--store --first --last --url --properties"),
+    "stream": (stream, "model --source --advertisers --output --list-size --drain"),
+    "recommendations": (recommendations, "advertiser model --results --properties --date"),
+    "history": (history, "advertiser --results --properties --date --days"),
+    "stats": (statistics, "--results --properties"),
+    "query": (query, "name --data-dir --save"),
+}
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(prog="adrank", description=__doc__)
+    commands = parser.add_subparsers(required=True, metavar="command")
+    for name, (run, options) in COMMANDS.items():
+        command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
+        command.set_defaults(run=run)
+        for option in options.split():
+            command.add_argument(option, **OPTIONS[option])
+    commands.add_parser("queries", help="List the named queries.").set_defaults(run=None)
+
+    args = parser.parse_args(argv)
+    if args.run is None:
+        for name, function in sorted(catalog().items()):
+            print(f"{name}: {inspect.getdoc(function)}")
+        return
+    logging.basicConfig()
+    logging.getLogger("adrank").setLevel(logging.INFO)
+    args.run(build_session(), args)
+
+
+def _inputs(args: Arguments) -> CsvInputs:
+    paths = (args.ads_views, args.product_views, args.advertisers)
+    return CsvInputs(*paths, multi_line=not args.single_line, date_format=args.date_format)
+
+
+def _over_range(job: Callable, spark: SparkSession, args: Arguments) -> None:
+    job(_inputs(args).scan(spark), Store(spark, args.store), args.first, args.last, args.list_size)
+
+
+def _database(spark: SparkSession, url: str, args: Arguments) -> Database:
+    return Database(spark, url, json.loads(args.properties.read_text()) if args.properties else {})
+
+
+def _rankings(spark: SparkSession, args: Arguments, days: list[date] | None = None) -> Rankings:
+    if args.results.startswith("jdbc:"):
+        return {model: _database(spark, args.results, args).read(model) for model in MODELS}
+    return Store(spark, args.results).rankings(days)
+
+
+def _print_json(answer: DataFrame) -> None:
+    documents = answer.select(F.to_json(F.struct("*"), {"ignoreNullFields": "false"}))
+    for (document,) in documents.toLocalIterator():
+        print(document)

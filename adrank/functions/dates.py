@@ -1,6 +1,6 @@
 """Event dates, run dates and calendar arithmetic."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from datetime import date, timedelta
 
 from pyspark.sql import Column, Window, WindowSpec
@@ -24,13 +24,18 @@ def parse_event_date(text: Column, pattern: str | None = None) -> Column:
     return F.when(text.rlike(_DAY_AT_ANY_TIME), text.try_cast("timestamp_ntz"))
 
 
+def names_a_day(text: Column) -> Column:
+    """Whether a log's date text is a real day or its midnight; only then does the event count."""
+    return text.rlike(_DAY_AT_MIDNIGHT) & event_day(text).isNotNull()
+
+
 def event_day(text: Column) -> Column:
-    """The day that an event counts for: null unless the text is a real day, or its midnight."""
-    return F.when(text.rlike(_DAY_AT_MIDNIGHT), F.substring(text, 1, 10).try_cast("date"))
+    """The day of a text that ``names_a_day``."""
+    return text.try_cast("date")
 
 
 def day_spellings(day: date) -> list[str]:
-    """Every text that ``event_day`` reads as ``day``."""
+    """Every text that names ``day``."""
     return [f"{day}", f"{day} 00:00:00", f"{day}T00:00:00"]
 
 
@@ -46,6 +51,18 @@ def day_range(first: date, last: date) -> list[date]:
     return [first + timedelta(days=offset) for offset in range((last - first).days + 1)]
 
 
+def days_around(days: Iterable[date], before: int, after: int) -> set[date]:
+    """The given days and their neighbours, as far as the calendar goes."""
+    numbers = {day.toordinal() + step for day in days for step in range(-before, after + 1)}
+    return {date.fromordinal(number) for number in numbers if 1 <= number <= date.max.toordinal()}
+
+
+def date_array(days: Iterable[date]) -> Column:
+    """Any days that a log may name, as one literal. ``F.lit`` fails on years before 1000."""
+    literals = ", ".join(f"DATE '{day}'" for day in sorted(set(days)))
+    return F.expr(f"CAST(array({literals}) AS ARRAY<DATE>)")
+
+
 def format_run_date(day: Column, prefix: str = "") -> Column:
     """A day as the ISO text that labels snapshots and documents."""
     return F.concat(F.lit(prefix), F.date_format(day, "yyyy-MM-dd"))

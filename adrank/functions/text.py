@@ -10,7 +10,7 @@ from adrank.models import PLACEHOLDER
 
 def blank_to_null(text: Column) -> Column:
     """Empty text as null. Text made of spaces is a value."""
-    return F.when(text != "", text)
+    return F.nullif(text, F.lit(""))
 
 
 def is_blank(text: Column) -> Column:

@@ -33,7 +33,7 @@ def predict_clicks(
         {"label": F.col("hits") / F.col("impression"), "weight": F.col("impression")}
     )
     hits, trials = training.agg(total("hits"), total("impression")).first()
-    network_rate = F.lit((hits + 0.5) / (trials + 1))
+    network_rate = _short_of_certain(F.lit(hits / trials if trials else 0.5))
 
     advertiser_rate = _shrunk_rate("advertiser", network_rate, ADVERTISER_PRIOR)
     product_rates = (_shrunk_rate("product", advertiser_rate, prior) for prior in PRODUCT_PRIORS)
@@ -75,9 +75,12 @@ def _shrunk_rate(name: str, towards: Column, prior: int) -> Column:
     return (F.col(f"{name}_hits") + prior * towards) / (F.col(f"{name}_impression") + prior)
 
 
+def _short_of_certain(rate: Column) -> Column:
+    return F.least(F.greatest(rate, F.lit(1e-9)), F.lit(1 - 1e-9))
+
+
 def _logit(rate: Column) -> Column:
-    odds = rate / F.greatest(1 - rate, F.lit(1e-12))
-    return F.log(odds)
+    return -F.log(1 / _short_of_certain(rate) - 1)
 
 
 def _log_loss(rate: Column) -> Column:

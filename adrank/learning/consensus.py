@@ -2,10 +2,10 @@
 
 Within a list, every two products play a game that the one with more views wins. Each iteration
 of the minorise-maximise update needs, for each entry, the sum of ``1 / (own + other strength)``
-over its list. The games themselves never become rows:
+over its list. The games never become rows of a DataFrame:
 
-* Advertisers do not affect each other, so those whose lists are checked to be short are shuffled
-  once, and all their iterations run in place.
+* Advertisers do not affect each other. Those whose lists are checked to be short are shuffled
+  once, into buckets of even size, and a task runs all iterations of a bucket.
 * Any other advertiser is iterated across the cluster, with that sum in a separable form whose cost
   is linear in the length of a list.
 """
@@ -15,13 +15,19 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from adrank.functions.rates import total
 from adrank.functions.text import is_placeholder
+from adrank.operators.events import distinct_advertisers
+from adrank.operators.in_task import bradley_terry, next_strength
 from adrank.operators.skew import lookup_join
-from adrank.schemas import LIST_KEY, PRODUCT_KEY
+from adrank.schemas import COUNT, LIST_KEY, PRODUCT_KEY, RATE, TEXT, schema_of
 from adrank.session import materialize
 
 # One task takes an advertiser only if it has at most this many rows on each day.
 SHORT_LIST = 200
+ROWS_PER_BUCKET = 20_000
+
+SCORES = schema_of(advertiser_id=TEXT, product_id=TEXT, games=COUNT, wins=RATE, strength=RATE)
 
 # The step of the quadrature in _exponential_rates, which is then exact to about 1e-13.
 _STEP = 0.3
@@ -32,38 +38,25 @@ def consensus_scores(
 ) -> DataFrame:
     """Each product's ``games``, ``wins`` (a tie is half) and ``strength`` over all dates."""
     entries = stored_top_product.where(~is_placeholder() & F.col("views").isNotNull())
-    long_lists = entries.groupBy(*LIST_KEY).count().where(F.col("count") > short_list)
-    oversized = materialize(long_lists.select("advertiser_id").distinct())
-    if oversized.isEmpty():
-        return _iterate_in_place(entries, iterations)
+    lists = entries.groupBy(*LIST_KEY).count()
+    rows, longest = lists.agg(total("count"), F.max("count")).first()
+    buckets = rows // ROWS_PER_BUCKET + 1
+    if not rows or longest <= short_list:
+        return _iterate_in_buckets(entries, buckets, iterations)
+
+    oversized = materialize(distinct_advertisers(lists.where(F.col("count") > short_list)))
     ordinary = lookup_join(entries, oversized, ["advertiser_id"], "left_anti")
     large = lookup_join(entries, oversized, ["advertiser_id"], "left_semi")
-    return _iterate_in_place(ordinary, iterations).unionByName(_iterate_spread(large, iterations))
-
-
-def _next_strength(wins: Column, opposition: Column, strength: Column) -> Column:
-    """The update, with one win and one loss against a product of strength 1 as its prior."""
-    return (wins + 1) / (2 / (strength + 1) + opposition)
+    return _iterate_in_buckets(ordinary, buckets, iterations).unionByName(
+        _iterate_spread(large, iterations)
+    )
 
 
-def _iterate_in_place(entries: DataFrame, iterations: int) -> DataFrame:
-    own_list, own_product = Window.partitionBy(*LIST_KEY), Window.partitionBy(*PRODUCT_KEY)
-    strength = F.col("strength")
-    state = (
-        entries.repartition("advertiser_id")
-        .withColumns(_results(F.lit(1)))
-        .withColumns({name: F.sum(name).over(own_product) for name in ("games", "wins")})
-        .withColumn("strength", F.lit(1.0))
+def _iterate_in_buckets(entries: DataFrame, buckets: int, iterations: int) -> DataFrame:
+    bucket = F.pmod(F.xxhash64("advertiser_id"), F.lit(buckets))
+    return entries.groupBy(bucket).applyInArrow(
+        lambda rows: bradley_terry(rows, iterations), SCORES
     )
-    opposition = F.aggregate(
-        F.collect_list(strength).over(own_list),
-        -1 / (2 * strength),
-        lambda so_far, other: so_far + 1 / (strength + other),
-    )
-    update = _next_strength(F.col("wins"), F.sum("opposition").over(own_product), strength)
-    for _ in range(iterations):
-        state = state.withColumn("opposition", opposition).withColumn("strength", update)
-    return state.groupBy(*PRODUCT_KEY, "games", "wins").agg(F.max(strength).alias("strength"))
 
 
 def _iterate_spread(entries: DataFrame, iterations: int) -> DataFrame:
@@ -101,7 +94,7 @@ def _spread_update(entries: DataFrame, scores: DataFrame) -> DataFrame:
         -1 / (2 * strength),
         lambda so_far, at: so_far + _STEP * at["rate"] * F.exp(-at["rate"] * strength) * at["sum"],
     )
-    update = _next_strength(F.col("wins"), F.sum(opposition), F.max(strength))
+    update = next_strength(F.col("wins"), F.sum(opposition), F.max(strength))
     return (
         lookup_join(players, moments, LIST_KEY)
         .groupBy(*PRODUCT_KEY, "games", "wins")
@@ -110,7 +103,7 @@ def _spread_update(entries: DataFrame, scores: DataFrame) -> DataFrame:
 
 
 def _results(products: Column) -> dict[str, Column]:
-    """One product's games and wins in its list, where a row stands for so many equal ``products``."""
+    """One product's games and wins in its list, for a row that stands for tied ``products``."""
     own_list = Window.partitionBy(*LIST_KEY)
     by_views = own_list.orderBy("views")
     equal = F.sum(products).over(by_views.rangeBetween(Window.currentRow, Window.currentRow))

@@ -38,7 +38,8 @@ def learn_ranking(
 
     regression = LinearRegression(solver="normal", regParam=RIDGE)
     scored = fit_and_score(regression, list(map(F.col, FEATURES)), training, held_out, folder)
-    learned = top_k(scored.withColumnRenamed("prediction", "score"), LIST_KEY, best_first("score"), k)
+    scores = scored.select(*KEY, "click", F.col("prediction").alias("score"))
+    learned = materialize(top_k(scores, LIST_KEY, best_first("score"), k))
 
     viewed = held_out.where(F.col("previous_views") > 0)
     baseline = top_k(viewed, LIST_KEY, best_first("previous_views"), k)
@@ -52,8 +53,8 @@ def learn_ranking(
 def _candidates(logs: Logs, first: date, last: date) -> DataFrame:
     """Each known product on each date: its features from earlier days, and that day's clicks."""
     traffic = count_traffic(
-        with_product(filter_period(logs.ads_views, last=last)),
-        with_product(filter_period(logs.product_views, last=last)),
+        filter_period(with_product(logs.ads_views), last=last),
+        filter_period(with_product(logs.product_views), last=last),
     )
     age = F.datediff("date", "seen_on")
     decayed = (

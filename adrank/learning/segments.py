@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adrank.functions.dates import is_weekend
-from adrank.operators.counts import is_rated, with_product
+from adrank.operators.counts import product_ads
 from adrank.operators.events import filter_active, filter_period
 from adrank.session import materialize
 
@@ -17,8 +17,7 @@ FEATURES = ["volume", "breadth", "click_share", "weekend_share"]
 def advertiser_profiles(ads_views: DataFrame, advertisers: DataFrame) -> DataFrame:
     """The size, breadth, click share and weekend share of each active advertiser's ads."""
     profiles = (
-        with_product(filter_period(ads_views))
-        .where(is_rated())
+        filter_period(product_ads(ads_views))
         .groupBy("advertiser_id")
         .agg(
             F.log1p(F.count_if(F.col("type") == "impression")).alias("volume"),
@@ -27,15 +26,18 @@ def advertiser_profiles(ads_views: DataFrame, advertisers: DataFrame) -> DataFra
             (F.count_if(is_weekend("date")) / F.count("*")).alias("weekend_share"),
         )
     )
-    return filter_active(profiles, advertisers)
+    return filter_active(profiles, advertisers, skewed=False)
 
 
 def segment_advertisers(
     ads_views: DataFrame, advertisers: DataFrame, folder: str, segments: int = 6, seed: int = 1
 ) -> DataFrame:
-    """Each profile with its ``segment``. Scaling and centres are saved as ``<folder>/model``."""
+    """Each profile with its ``segment``. Scaling and centres are saved as ``<folder>/model``.
+
+    Unless two profiles differ, there is nothing to fit or save, and all are in segment 0.
+    """
     profiles = materialize(advertiser_profiles(ads_views, advertisers))
-    if profiles.isEmpty():
+    if len(profiles.select(*FEATURES).distinct().take(2)) < 2:
         return profiles.withColumn("segment", F.lit(0))
     stages = [
         VectorAssembler(inputCols=FEATURES, outputCol="profile"),

@@ -2,7 +2,7 @@
 
 The beta-binomial likelihood depends on the data only through how many products have each number
 of successes, of failures and of trials. Spark reduces the log to those three histograms, which have
-fewer than ``sqrt(2n)`` bars each for ``n`` impressions, and the two parameters are solved from them.
+fewer than ``sqrt(2n)`` bars each for ``n`` impressions, and the prior is solved from them.
 """
 
 import math

@@ -34,7 +34,7 @@ def suggest_products(
 ) -> Evaluated:
     """Suggest from the days before ``first``, and test on the new pairs from then to ``last``."""
     counts = (
-        with_product(filter_period(product_views, last=last))
+        filter_period(with_product(product_views), last=last)
         .groupBy(*PRODUCT_KEY)
         .agg(F.count_if(F.col("date") < first).alias("views"))
     )
@@ -56,9 +56,10 @@ def suggest_products(
 
 
 def suggest_from_catalogues(catalogues: DataFrame, k: int) -> DataFrame:
-    """Each advertiser's ``k`` best new products, from ``(advertiser_id, product_id, views)`` rows."""
+    """Each advertiser's ``k`` best new products, from every catalogue's ``views``."""
     members = materialize(_markets(catalogues))
-    charts = number_rows(_popularity(catalogues, members).orderBy("market", *best_first("score")), "line")
+    popularity = _popularity(catalogues, members)
+    charts = number_rows(popularity.orderBy("market", *best_first("score")), "line")
     spans = charts.groupBy("market").agg(F.min("line").alias("top"), F.max("line").alias("bottom"))
 
     # An advertiser's k best new products lie within the first k + catalogue size of its chart.
@@ -99,7 +100,7 @@ def _markets(catalogues: DataFrame) -> DataFrame:
 
 
 def _popularity(catalogues: DataFrame, members: DataFrame) -> DataFrame:
-    """Each product's ``score`` in the markets that hold it; shared ones also in the whole network."""
+    """Each product's ``score`` in the markets that hold it and, if shared, in the network."""
     in_markets = (
         lookup_join(catalogues, members.where(F.col("market") != WHOLE_NETWORK), ["advertiser_id"])
         .groupBy("market", "product_id")

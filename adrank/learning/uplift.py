@@ -59,14 +59,13 @@ def served_model_uplift(
         (F.sqrt(F.sum(weight * F.col("pooled_rate"))) / F.sum(weight)).alias("standard_error"),
     )
     gain, margin = F.col("ctr_gain"), z * F.col("standard_error")
+    better = F.when(gain > margin, TOP_CTR.name).when(gain < -margin, TOP_PRODUCT.name)
     return (
         distinct_advertisers(advertisers)
         .join(estimates, "advertiser_id", "left")
         .fillna(0, ["compared_days", "compared_impressions"])
         .withColumn("extra_clicks", gain * F.col("compared_impressions"))
-        .withColumn(
-            "better_model", F.when(gain > margin, TOP_CTR.name).when(gain < -margin, TOP_PRODUCT.name)
-        )
+        .withColumn("better_model", better)
     )
 
 
@@ -83,7 +82,8 @@ def _served_hours(requests: DataFrame, ads_views: DataFrame, rankings: Rankings)
     timely = filter_period(ads_views).where(F.col("received_at").cast("date") == F.col("date"))
     hours = pivot_event_counts(timely, [*LIST_KEY, F.hour("received_at").alias("hour")])
 
-    earlier = Window.partitionBy(*LIST_KEY).orderBy("hour").rangeBetween(Window.unboundedPreceding, -1)
+    by_hour = Window.partitionBy(*LIST_KEY).orderBy("hour")
+    earlier = by_hour.rangeBetween(Window.unboundedPreceding, -1)
     return (
         union_all(hours, answers)
         .withColumn("model", F.max("answer").over(earlier)["model"])

@@ -60,6 +60,7 @@ def forecast_views(
 
 def _cases(daily: DataFrame, first: date, last: date) -> DataFrame:
     """Each product's actual ``views`` on each date, beside its views in the week before."""
+    bears_on = periods_holding(F.col("viewed_on"), LOOK_BACK + 1, first, last)
     age = F.datediff("date", "viewed_on")
 
     def views_aged(youngest: int, oldest: int) -> Column:
@@ -68,7 +69,7 @@ def _cases(daily: DataFrame, first: date, last: date) -> DataFrame:
     return (
         daily.repartition(*PRODUCT_KEY)
         .withColumnRenamed("date", "viewed_on")
-        .withColumn("date", F.explode(periods_holding(F.col("viewed_on"), LOOK_BACK + 1, first, last)))
+        .withColumn("date", F.explode(bears_on))
         .groupBy(*KEY)
         .agg(
             views_aged(0, 0).alias("views"),

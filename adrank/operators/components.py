@@ -1,8 +1,9 @@
 """Connected components by randomised contraction.
 
-In each pass every node merges into the member of its neighbourhood with the lowest hash. The graph
-shrinks by a constant factor on average, so even a long chain takes a logarithmic number of passes
-(Boegeholz, Brand and Todor, "In-database connected component analysis", 2020).
+In each pass every node merges into the node of lowest hash that it is found to reach. Each task
+follows paths within its own share of the edges, which is never less than a node's neighbours. The
+graph so shrinks by a constant factor on average, and even a long chain takes a logarithmic number
+of passes (Boegeholz, Brand and Todor, "In-database connected component analysis", 2020).
 """
 
 from itertools import count
@@ -10,18 +11,22 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from adrank.operators.in_task import lowest_connected
 from adrank.operators.skew import salted_join
+from adrank.schemas import COUNT, schema_of
 from adrank.session import materialize
 
+EDGES_PER_TASK = 1_000_000
 
-def connected_components(edges: DataFrame) -> DataFrame:
+
+def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
     """Each ``node`` of the undirected ``(a, b)`` edges with one member of its ``component``."""
-    merges = []
     edges = materialize(edges)
+    size, merges = edges.count(), []
     for seed in count():
-        merges.append(materialize(_merge_targets(edges, seed)))
+        merges.append(materialize(_merge_targets(edges, size // edges_per_task + 1, seed)))
         edges = materialize(_contracted(edges, merges[-1]))
-        if edges.isEmpty():
+        if not (size := edges.count()):
             break
 
     # Resolved from the last and smallest pass backwards, each table is joined only once.
@@ -31,20 +36,26 @@ def connected_components(edges: DataFrame) -> DataFrame:
         components = salted_join(merge, later, ["component"], "node", "left").select(
             "node", F.coalesce("final", "component").alias("component")
         )
-    return components
+    return materialize(components) if merges else components
 
 
-def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
-    ends = [F.struct(F.xxhash64(F.lit(seed), end), F.col(end).alias("id")) for end in "ab"]
+def _merge_targets(edges: DataFrame, tasks: int, seed: int) -> DataFrame:
+    node = edges.schema["a"].dataType
     return (
-        edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(*ends).alias("lower_end"))
+        edges.repartition(tasks, "a", "b")
+        .withColumns({f"{end}_priority": F.xxhash64(F.lit(seed), end) for end in "ab"})
+        .mapInArrow(lowest_connected, schema_of(node=node, root=node, priority=COUNT))
         .groupBy("node")
-        .agg(F.min("lower_end")["id"].alias("component"))
+        .agg(F.min_by("root", "priority").alias("component"))
     )
 
 
 def _contracted(edges: DataFrame, merge: DataFrame) -> DataFrame:
-    """The edges between merged nodes, without loops and repeats."""
+    """The edges between merged nodes, without loops and repeats.
+
+    Both joins read written tables and are followed by a new shuffle, so adaptive execution splits
+    the partition of a node with very many edges.
+    """
     renamed = edges.join(merge.toDF("a", "new_a"), "a").join(merge.toDF("b", "new_b"), "b")
     return (
         renamed.where(F.col("new_a") != F.col("new_b"))

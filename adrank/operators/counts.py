@@ -25,7 +25,12 @@ def type_counts() -> list[Column]:
 
 
 def with_product(events: DataFrame) -> DataFrame:
-    return events.where(F.col("product_id").isNotNull())
+    return events.where(F.col("product_id") != "")
+
+
+def product_ads(ads_views: DataFrame) -> DataFrame:
+    """The clicks and impressions that name a product. On a raw log, the filter reaches the scan."""
+    return with_product(ads_views).where(is_rated())
 
 
 def with_ctr(counts: DataFrame) -> DataFrame:
@@ -70,7 +75,7 @@ def ad_counts(
     by: Sequence[str] = KEY,
 ) -> DataFrame:
     """Clicks and impressions of active advertisers' products, straight from the raw log."""
-    events = with_product(filter_period(ads_views, first, last))
+    events = filter_period(product_ads(ads_views), first, last)
     return filter_active(pivot_event_counts(events, by), advertisers)
 
 
@@ -82,7 +87,7 @@ def view_counts(
     by: Sequence[str] = KEY,
 ) -> DataFrame:
     """Views of active advertisers' products, straight from the raw log."""
-    events = with_product(filter_period(product_views, first, last))
+    events = filter_period(with_product(product_views), first, last)
     return filter_active(count_views(events, by), advertisers)
 
 
@@ -91,8 +96,8 @@ def product_metrics(
 ) -> DataFrame:
     """Clicks, impressions, rate and views of active advertisers' products that have any."""
     counts = count_traffic(
-        with_product(filter_period(logs.ads_views, first, last)).where(is_rated()),
-        with_product(filter_period(logs.product_views, first, last)),
+        filter_period(product_ads(logs.ads_views), first, last),
+        filter_period(with_product(logs.product_views), first, last),
         by,
     )
     active = filter_active(counts, logs.advertisers)

@@ -8,10 +8,10 @@ from collections.abc import Collection
 from datetime import date
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from adrank.functions.dates import day_spellings, event_day
+from adrank.functions.dates import date_array, day_range, day_spellings, event_day, names_a_day
 from adrank.functions.text import blank_to_null
 from adrank.models import Model
 from adrank.operators.skew import lookup_join
@@ -32,17 +32,19 @@ class Logs(NamedTuple):
 
 def distinct_advertisers(rows: DataFrame) -> DataFrame:
     """Each advertiser id once; null and empty ids name nobody."""
-    return rows.select("advertiser_id").where(F.col("advertiser_id") != "").distinct()
+    return _named_advertisers(rows).distinct()
 
 
-def filter_active(rows: DataFrame, advertisers: DataFrame) -> DataFrame:
+def filter_active(rows: DataFrame, advertisers: DataFrame, skewed: bool = True) -> DataFrame:
     """The rows of active advertisers. Repeats in the active list multiply nothing.
 
     Apply it after aggregating where possible: a long active list then meets the aggregates only,
-    while Spark moves the join with a short one down to the scan by itself.
+    while Spark moves the join with a short one down to the scan by itself. ``skewed=False`` spares
+    the salting where no advertiser can have more than a few rows a day.
     """
-    active = distinct_advertisers(advertisers)
-    return lookup_join(rows, active, ["advertiser_id"], "left_semi").select(*rows.columns)
+    semi_join = (_named_advertisers(advertisers), ["advertiser_id"], "left_semi")
+    kept = lookup_join(rows, *semi_join) if skewed else rows.join(*semi_join)
+    return kept.select(*map(_quoted, rows.columns))
 
 
 def mark_active(rows: DataFrame, advertisers: DataFrame) -> DataFrame:
@@ -54,46 +56,39 @@ def mark_active(rows: DataFrame, advertisers: DataFrame) -> DataFrame:
 def blanks_to_null(log: DataFrame) -> DataFrame:
     """Empty text in any column as null, which is how a CSV file holds it."""
     text_columns = [field.name for field in log.schema if field.dataType == TEXT]
-    return log.withColumns({name: blank_to_null(log[f"`{name}`"]) for name in text_columns})
+    return log.withColumns({name: blank_to_null(F.col(_quoted(name))) for name in text_columns})
 
 
 def stamp_run_date(rows: DataFrame, run_date: date) -> DataFrame:
     return rows.withColumn("date", F.lit(run_date))
 
 
-def filter_run_date(log: DataFrame, run_date: date) -> DataFrame:
-    """One day's events. Date text is compared as it is, so the filter reaches the scan."""
-    if log.schema["date"].dataType == DATE:
-        on_day = F.col("date") == run_date
-    else:
-        on_day = F.col("date").cast("string").isin(day_spellings(run_date))
-    return blanks_to_null(stamp_run_date(log.where(on_day), run_date))
+def filter_days(log: DataFrame, days: Collection[date]) -> DataFrame:
+    """The events of these days, with ``date`` as a date and empty text as null.
 
+    Date text is compared unparsed, so the filter reaches the scan.
+    """
+    if _is_dated(log):
+        return _events(log, F.array_contains(date_array(days), F.col("date")))
+    spellings = ", ".join(f"'{text}'" for day in sorted(days) for text in day_spellings(day))
+    return _events(log, F.expr(f"CAST(date AS STRING) IN ({spellings or 'NULL'})"))
 
-def filter_period(log: DataFrame, first: date | None = None, last: date | None = None) -> DataFrame:
-    """The events from ``first`` through ``last``, with ``date`` as a date. Ends may be open."""
-    if log.schema["date"].dataType == DATE:
-        logged = day = F.col("date")
-        low, high = first, last
-    else:
-        # ISO text sorts like the days that it names, so the bounds reach the scan unparsed.
-        logged = F.col("date").cast("string")
-        day = event_day(logged)
-        low, high = first and min(day_spellings(first)), last and max(day_spellings(last))
-    if low:
-        log = log.where(logged >= low)
-    if high:
-        log = log.where(logged <= high)
-    return blanks_to_null(log.withColumn("date", day).where(F.col("date").isNotNull()))
 
+def filter_run_date(log: DataFrame, run_date: date) -> DataFrame:
+    return stamp_run_date(filter_days(log, [run_date]), run_date)
 
-def filter_days(log: DataFrame, days: Collection[date]) -> DataFrame:
-    """The events of one or more days, which need not be consecutive."""
-    if len(days) == 1:
-        return filter_run_date(log, min(days))
-    events = filter_period(log, min(days), max(days))
-    has_gaps = len(set(days)) <= (max(days) - min(days)).days
-    return events.where(F.col("date").isin(*days)) if has_gaps else events
+
+def filter_period(log: DataFrame, first: date | None = None, last: date | None = None) -> DataFrame:
+    """Like ``filter_days``, from ``first`` through ``last``. Either end may be open."""
+    if first and last:
+        return filter_days(log, day_range(first, last))
+    logged = F.col("date") if _is_dated(log) else F.col("date").cast("string")
+    # ISO text sorts like the days that it names, so a bound reaches the scan too.
+    if first:
+        log = log.where(logged >= min(day_spellings(first)))
+    if last:
+        log = log.where(logged <= max(day_spellings(last)))
+    return _events(log, logged.isNotNull() if _is_dated(log) else names_a_day(logged))
 
 
 def filter_events(log: DataFrame, advertisers: DataFrame, run_date: date) -> DataFrame:
@@ -118,3 +113,20 @@ def filter_on_time(log: DataFrame) -> DataFrame:
     """The events that a run at the end of their own day could see."""
     arrival_day = F.col("received_at").cast("date")
     return filter_period(log).where(arrival_day.isNull() | (arrival_day <= F.col("date")))
+
+
+def _named_advertisers(rows: DataFrame) -> DataFrame:
+    return rows.select("advertiser_id").where(F.col("advertiser_id") != "")
+
+
+def _quoted(name: str) -> str:
+    """A log's extra columns may have any name, dots included."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def _is_dated(log: DataFrame) -> bool:
+    return log.schema["date"].dataType == DATE
+
+
+def _events(log: DataFrame, counted: Column) -> DataFrame:
+    return blanks_to_null(log.where(counted).withColumn("date", event_day(F.col("date"))))

@@ -10,8 +10,15 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from adrank.functions.dates import date_array
 from adrank.models import LIST_SIZE, TOP_CTR, TOP_PRODUCT, Model, Rankings
-from adrank.operators.counts import count_views, pivot_event_counts, with_ctr, with_product
+from adrank.operators.counts import (
+    count_views,
+    pivot_event_counts,
+    product_ads,
+    with_ctr,
+    with_product,
+)
 from adrank.operators.events import distinct_advertisers, filter_active, filter_days
 from adrank.schemas import LIST_KEY
 
@@ -50,10 +57,8 @@ def top_k_by_views(counts: DataFrame, k: int = LIST_SIZE) -> DataFrame:
 
 def expected_lists(advertisers: DataFrame, days: Collection[date]) -> DataFrame:
     """One row for each active advertiser on each of the days."""
-    calendar = F.lit(sorted(set(days))).cast("array<date>")
-    return distinct_advertisers(advertisers).select(
-        F.explode(calendar).alias("date"), "advertiser_id"
-    )
+    each_day = F.explode(date_array(days)).alias("date")
+    return distinct_advertisers(advertisers).select(each_day, "advertiser_id")
 
 
 def placeholder_rows(lists: DataFrame, model: Model) -> DataFrame:
@@ -83,7 +88,7 @@ def top_ctr(
     ads_views: DataFrame, advertisers: DataFrame, days: Collection[date], k: int = LIST_SIZE
 ) -> DataFrame:
     """The ``TOP_CTR`` ranking. Every active advertiser has a list on every day."""
-    ranked = top_k_by_ctr(pivot_event_counts(filter_days(ads_views, days)), k)
+    ranked = top_k_by_ctr(pivot_event_counts(filter_days(product_ads(ads_views), days)), k)
     return fill_missing_ctr(ranked, expected_lists(advertisers, days))
 
 
@@ -92,7 +97,7 @@ def top_product(
 ) -> DataFrame:
     """The ``TOP_PRODUCT`` ranking. An active advertiser has a list only on days with views."""
     ranked = top_k_by_views(count_views(filter_days(product_views, days)), k)
-    return filter_active(fill_missing_product(ranked), advertisers)
+    return filter_active(fill_missing_product(ranked), advertisers, skewed=False)
 
 
 def rank_log(

@@ -30,7 +30,7 @@ def lookup_join(
     if fits_broadcast(lookup):
         return rows.join(lookup, list(on), how)
     copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-    salted = rows.withColumn("_salt", _salt(rows.columns))
+    salted = rows.withColumn("_salt", _salt("*"))
     return salted.join(copies, [*on, "_salt"], how).drop("_salt")
 
 
@@ -44,11 +44,11 @@ def salted_join(
     """
     if fits_broadcast(lookup):
         return rows.join(lookup, list(on), how)
-    salted = rows.withColumn("_salt", _salt([spread_by]))
+    salted = rows.withColumn("_salt", _salt(spread_by))
     copies = salted.select(*on, "_salt").distinct().join(lookup, list(on))
     return salted.join(copies, [*on, "_salt"], how).drop("_salt")
 
 
-def _salt(columns: Sequence[str]) -> Column:
+def _salt(columns: str) -> Column:
     """A salt computed from the row itself, so that a retried task routes it the same way."""
-    return F.pmod(F.xxhash64(*columns), F.lit(SALTS)).cast("int")
+    return F.pmod(F.xxhash64(columns), F.lit(SALTS)).cast("int")

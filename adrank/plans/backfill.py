@@ -39,7 +39,8 @@ def catch_up(logs: Logs, store: Store, first: date, last: date, k: int = LIST_SI
     def fill(model: Model) -> DataFrame:
         table = store.table(model)
         missed = set(days) - partitions_in(table.read(days))
-        table.rewrite(missed, lambda _: rank_log(model, logs.of(model), logs.advertisers, missed, k))
+        ranking = rank_log(model, logs.of(model), logs.advertisers, missed, k)
+        table.rewrite(missed, lambda _: ranking)
         return table.read(missed)
 
     return side_by_side(store.spark, fill, MODELS)

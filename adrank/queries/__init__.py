@@ -12,6 +12,7 @@ import importlib
 import inspect
 import pkgutil
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -19,10 +20,13 @@ Query = Callable[..., DataFrame]
 
 
 def catalog() -> dict[str, Query]:
-    """The public functions of this package's modules, by name."""
-    modules = (
-        importlib.import_module(f"{__name__}.{found.name}") for found in pkgutil.iter_modules(__path__)
-    )
+    """Every query of this package, by name."""
+    names = (found.name for found in pkgutil.iter_modules(__path__, f"{__name__}."))
+    return queries_in(*map(importlib.import_module, names))
+
+
+def queries_in(*modules: ModuleType) -> dict[str, Query]:
+    """The public functions that these modules define, by name."""
     return {
         name: function
         for module in modules

@@ -171,7 +171,8 @@ WITH {SOUND_LINES},
 filed AS (
     SELECT snapshot_id, date, advertiser_id, product_id, views AS new_views, true AS in_file
     FROM sound_lines WHERE model = 'TOP_PRODUCT'
-    QUALIFY line_id = max(line_id) OVER (PARTITION BY snapshot_id, date, advertiser_id, product_id)),
+    QUALIFY line_id = max(line_id)
+            OVER (PARTITION BY snapshot_id, date, advertiser_id, product_id)),
 held AS (
     SELECT snapshot_id, date, advertiser_id, product_id, views AS old_views, true AS in_table
     FROM stored_top_product JOIN (SELECT DISTINCT snapshot_id, date FROM filed) USING (date))

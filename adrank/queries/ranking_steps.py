@@ -133,7 +133,8 @@ def sort_by_score(spark: SparkSession, data_dir: str) -> DataFrame:
 SORT_BY_SCORE_SQL = f"""
 WITH {LOGS}
 SELECT row_number() OVER (ORDER BY advertiser_id, views DESC, product_id) AS position, *
-FROM (SELECT advertiser_id, product_id, sum(views)::BIGINT AS views FROM view_counts GROUP BY ALL)"""
+FROM (SELECT advertiser_id, product_id, sum(views)::BIGINT AS views
+      FROM view_counts GROUP BY ALL)"""
 
 
 def top_k_by_ctr(spark: SparkSession, data_dir: str) -> DataFrame:

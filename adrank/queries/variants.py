@@ -42,7 +42,8 @@ scores AS (
     SELECT advertiser_id, product_id, count(*) AS views,
            round(sum(pow(0.5, (DATE '{LAST_DAY}' - date) / 7)), 6) AS score
     FROM view_rows WHERE product_id IS NOT NULL AND date <= '{LAST_DAY}' GROUP BY ALL)
-SELECT *, row_number() OVER (PARTITION BY advertiser_id ORDER BY score DESC, product_id)::INT AS rank
+SELECT *, row_number() OVER (PARTITION BY advertiser_id
+                             ORDER BY score DESC, product_id)::INT AS rank
 FROM scores QUALIFY rank <= 20"""
 
 
@@ -91,5 +92,6 @@ candidates AS (
     FROM view_rows
     ANTI JOIN (FROM ad_rows WHERE type = 'impression') USING (advertiser_id, product_id)
     WHERE product_id IS NOT NULL GROUP BY ALL)
-SELECT *, row_number() OVER (PARTITION BY advertiser_id ORDER BY views DESC, product_id)::INT AS rank
+SELECT *, row_number() OVER (PARTITION BY advertiser_id
+                             ORDER BY views DESC, product_id)::INT AS rank
 FROM candidates QUALIFY rank <= 20"""

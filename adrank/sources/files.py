@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from contextlib import closing
+from functools import cached_property
 
 from pyspark.sql import SparkSession
 
@@ -13,8 +15,6 @@ class Location:
     def __init__(self, spark: SparkSession, uri: str):
         self.spark = spark
         self.uri = str(uri).rstrip("/")
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(self.uri)
-        self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> Location:
         return Location(self.spark, f"{self.uri}/{name}")
@@ -25,17 +25,15 @@ class Location:
     def make_folder(self) -> None:
         self._files.mkdirs(self._path)
 
-    def partitions(self, column: str, holding: str | None = None) -> list[str]:
-        """The values of the ``column=value`` subfolders, or of those ``holding`` a given name."""
-        if not self.exists():
-            return []
-        prefix = f"{column}="
-        names = (entry.getPath().getName() for entry in self._files.listStatus(self._path))
-        return sorted(
-            name.removeprefix(prefix)
-            for name in names
-            if name.startswith(prefix) and (not holding or (self / f"{name}/{holding}").exists())
-        )
+    def names(self, prefix: str) -> Iterator[str]:
+        """The names in this folder that start with ``prefix``; none if the folder is absent."""
+        entries = self._files.listStatus(self._path) if self.exists() else ()
+        names = (entry.getPath().getName() for entry in entries)
+        return (name for name in names if name.startswith(prefix))
+
+    def partitions(self, column: str) -> set[str]:
+        """The values of this folder's ``column=value`` subfolders."""
+        return {name.partition("=")[2] for name in self.names(f"{column}=")}
 
     def read_text(self) -> str:
         with closing(self._files.open(self._path)) as stream:
@@ -52,3 +50,11 @@ class Location:
     def delete_on_exit(self) -> None:
         """Like ``delete``, but when the application ends."""
         self._files.deleteOnExit(self._path)
+
+    @cached_property
+    def _path(self):
+        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.uri)
+
+    @cached_property
+    def _files(self):
+        return self._path.getFileSystem(self.spark._jsc.hadoopConfiguration())

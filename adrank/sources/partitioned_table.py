@@ -14,14 +14,14 @@ from datetime import date
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructType
 
 from adrank.operators.upsert import upsert
 from adrank.schemas import KEY
 from adrank.sources.files import Location
-from adrank.sources.tables import empty_table
+from adrank.sources.tables import empty_table, overwrite_partitions, parquet_writer
 
 Partitions = Collection[date | int | str]
 
@@ -31,7 +31,6 @@ class PendingChange(NamedTuple):
 
     folder: str
     partitions: list[str]
-    emptied: list[str]
     change_id: str | None
 
 
@@ -71,8 +70,7 @@ class PartitionedTable:
         pending = self._pending()
         if pending is None:
             return self._read_folders(wanted)
-        is_wanted = F.col(self.partition).cast("string").isin(sorted(wanted))
-        aside = self._read_aside(pending.folder).where(is_wanted)
+        aside = self._read_aside(pending.folder).where(self._lies_in(wanted))
         return self._read_folders(wanted - set(pending.partitions)).unionByName(aside)
 
     def has_applied(self, change_id: str) -> bool:
@@ -104,7 +102,7 @@ class PartitionedTable:
         if partitions is not None:
             at_risk &= _labels(partitions)
         if not at_risk and not change_id:
-            self._overwrite(self._clustered(combine(self.read(()), incoming)))
+            self._overwrite(self._clustered(combine(self.read(()), incoming), partitions))
         elif partitions is not None:
             self._commit(combine(self.read(partitions), incoming), _labels(partitions), change_id)
         else:
@@ -124,29 +122,23 @@ class PartitionedTable:
         self.recover()
         if partitions and not (change_id and self.has_applied(change_id)):
             rows = change(self.read(partitions))
-            self._commit(rows, _labels(partitions), change_id, may_empty=True)
+            self._commit(rows, _labels(partitions), change_id)
 
     def recover(self) -> None:
         """Finish the change that a stopped run left pending, if there is one."""
         if pending := self._pending():
             self._move_in(pending)
 
-    def _commit(
-        self, rows: DataFrame, labels: set[str], change_id: str | None, may_empty: bool = False
-    ) -> None:
-        folder = f"_aside/{uuid.uuid4().hex}"
-        self._clustered(rows).write.parquet((self.root / folder).uri)
-        filled = partitions_in(self._read_aside(folder), self.partition) if may_empty else labels
-        change = PendingChange(folder, sorted(labels), sorted(labels - _labels(filled)), change_id)
+    def _commit(self, rows: DataFrame, labels: set[str], change_id: str | None) -> None:
+        change = PendingChange(f"_aside/{uuid.uuid4().hex}", sorted(labels), change_id)
+        aside = self.root / change.folder
+        self._clustered(rows, labels).write.parquet(aside.uri)
         self._note.write_text(json.dumps(change._asdict()))
         self._move_in(change)
-        (self.root / folder).delete()
+        aside.delete()
 
     def _move_in(self, change: PendingChange) -> None:
-        self._overwrite(self._read_aside(change.folder))
-        for label in change.emptied:
-            nothing = self.read(()).drop(self.partition)
-            nothing.write.mode("overwrite").parquet(self._folder(label))
+        self._overwrite(self._read_aside(change.folder), change.partitions)
         if change.change_id:
             (self._ledger / change.change_id).write_text(json.dumps(change.partitions))
         self._note.write_text("")
@@ -160,16 +152,21 @@ class PartitionedTable:
         except json.JSONDecodeError:
             return None
 
-    def _clustered(self, rows: DataFrame) -> DataFrame:
-        """Rows grouped by partition into tasks of even size: a large day is split over many."""
+    def _clustered(self, rows: DataFrame, partitions: Partitions | None) -> DataFrame:
+        """Rows grouped by partition into tasks of even size: a large day is split over many.
+
+        A stray row fails the job, since it would overwrite a partition that was not read.
+        """
+        if partitions is not None:
+            complaint = "a row lies outside the partitions that are being changed"
+            rows = rows.where(F.assert_true(self._lies_in(partitions), complaint).isNull())
         typed = (F.col(field.name).cast(field.dataType) for field in self.schema)
         return rows.select(*typed).hint("rebalance", self.partition)
 
-    def _overwrite(self, rows: DataFrame) -> None:
+    def _overwrite(self, rows: DataFrame, replaced: Collection[str] = ()) -> None:
         """Files are sorted by key, so a lookup of one advertiser skips most of their pages."""
         ordered = rows.sortWithinPartitions(*dict.fromkeys([self.partition, *self.key]))
-        writer = ordered.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy(self.partition).parquet(self.root.uri)
+        overwrite_partitions(ordered, self.root, self.partition, replaced, parquet_writer)
 
     def _read_folders(self, labels: set[str]) -> DataFrame:
         if not labels:
@@ -180,6 +177,11 @@ class PartitionedTable:
     def _read_aside(self, folder: str) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet((self.root / folder).uri)
 
+    def _lies_in(self, partitions: Partitions) -> Column:
+        values = F.split(F.lit(",".join(_labels(partitions))), ",")
+        kind = ArrayType(self.schema[self.partition].dataType)
+        return F.array_contains(values.try_cast(kind), F.col(self.partition))
+
     def _folder(self, label: str) -> str:
         return f"{self.root.uri}/{self.partition}={label}"
 

@@ -19,8 +19,8 @@ from adrank.schemas import FEED_COLUMNS
 from adrank.session import side_by_side
 from adrank.sources.csv_files import conform, csv_reader, csv_writer, read_csv
 from adrank.sources.files import Location
-from adrank.sources.partitioned_table import PartitionedTable, partitions_in
-from adrank.sources.tables import empty_table, write_table
+from adrank.sources.partitioned_table import PartitionedTable
+from adrank.sources.tables import empty_table, overwrite_partitions, write_table
 
 
 @dataclass(frozen=True)
@@ -59,21 +59,14 @@ class Store:
 
     def write_snapshots(self, model: Model, ranking: DataFrame, days: Collection[date]) -> None:
         """Replace the snapshots of many days in one pass."""
-        earlier = self._days_with_snapshot(model, days)
-        labelled = ranking.withColumn("run_date", format_run_date(F.col("date"))).persist()
-        try:
-            writer = csv_writer(labelled.hint("rebalance", "run_date")).partitionBy("run_date")
-            writer.option("partitionOverwriteMode", "dynamic").save(self._snapshots(model))
-            # A dynamic overwrite passes over days without rows.
-            emptied = earlier - partitions_in(labelled) if earlier else set()
-        finally:
-            labelled.unpersist()
-        for day in emptied:
-            self.write_snapshot(model, empty_table(self.spark, model.schema), day)
+        labelled = ranking.withColumn("run_date", format_run_date(F.col("date")))
+        root = Location(self.spark, self._snapshots(model))
+        overwrite_partitions(labelled.hint("rebalance", "date"), root, "run_date", days, csv_writer)
 
     def scan_snapshots(self, model: Model, days: Collection[date]) -> DataFrame:
         """The snapshots of these days; a day that was never run has no rows."""
-        found = sorted(self._days_with_snapshot(model, days))
+        labels = Location(self.spark, self._snapshots(model)).partitions("run_date")
+        found = sorted(labels & set(map(str, days)))
         if not found:
             return empty_table(self.spark, model.schema)
         folders = [f"{self._snapshots(model)}/run_date={day}" for day in found]
@@ -85,7 +78,3 @@ class Store:
 
     def _snapshots(self, model: Model) -> str:
         return f"{self.root}/snapshots/{model.table}"
-
-    def _days_with_snapshot(self, model: Model, days: Collection[date]) -> set[date]:
-        labels = Location(self.spark, self._snapshots(model)).partitions("run_date")
-        return {date.fromisoformat(label) for label in labels} & set(days)

@@ -1,15 +1,16 @@
 """Plain Parquet tables, among them the network's own, which lie side by side in one folder."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from adrank import schemas
 from adrank.models import MODELS, Model, Rankings
 from adrank.operators.events import Logs
+from adrank.sources.files import Location
 
 
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -18,11 +19,34 @@ def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(1).select(*columns).limit(0)
 
 
+def parquet_writer(rows: DataFrame) -> DataFrameWriter:
+    """A writer that replaces everything in its target folder."""
+    return rows.write.format("parquet").mode("overwrite").option("partitionOverwriteMode", "static")
+
+
+def overwrite_partitions(
+    rows: DataFrame,
+    root: Location,
+    column: str,
+    replaced: Collection[object],
+    writer_for: Callable[[DataFrame], DataFrameWriter],
+) -> None:
+    """Overwrite the partitions that have ``rows``, and empty the rest of the ``replaced`` ones.
+
+    A dynamic overwrite passes over a partition without rows; its old files give it away.
+    """
+    folders = (root / f"{column}={value}" for value in replaced)
+    old_files = {folder: next(folder.names("part-"), None) for folder in folders}
+    writer_for(rows).option("partitionOverwriteMode", "dynamic").partitionBy(column).save(root.uri)
+    for folder, name in old_files.items():
+        if name and (folder / name).exists():
+            writer_for(empty_table(rows.sparkSession, rows.drop(column).schema)).save(folder.uri)
+
+
 def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Replace the Parquet table at ``path`` and return it as written."""
     clustered = rows.hint("rebalance", *partition_by) if partition_by else rows
-    writer = clustered.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    writer.partitionBy(*partition_by).parquet(path)
+    parquet_writer(clustered).partitionBy(*partition_by).save(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 

@@ -19,7 +19,7 @@ _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
 def scan_deliveries(spark: SparkSession, folder: str) -> DataFrame:
     """The files ``<folder>/<feed>/*.csv`` as uploads, numbered by a hash of their path."""
-    files = spark.read.text(folder, wholetext=True, pathGlobFilter="*.csv", recursiveFileLookup=True)
+    files = spark.read.text(f"{folder}/*/*.csv", wholetext=True)
     path = F.col("_metadata.file_path")
     return files.select(
         F.xxhash64(path).alias("file_id"),
@@ -29,7 +29,7 @@ def scan_deliveries(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def check_uploads(uploads: DataFrame) -> DataFrame:
-    """Each file with the ``reason`` to reject it and its ``body``, or its ``header`` and ``records``.
+    """Each file's ``header`` and ``records``, or its ``body`` and the ``reason`` to reject it.
 
     A record is an array of fields, still quoted.
     """

@@ -1,5 +1,5 @@
 """Structured Streaming jobs that keep tables current as files arrive.
 
-No job drops a late row, and no result depends on batching, order of arrival or restarts. Each job
-keeps its checkpoint and its output under one folder; given the same folder again, it resumes.
+By default no job drops a late row, and no result depends on batching, order of arrival or
+restarts. Each job keeps its checkpoint and its output under one folder, from which it resumes.
 """

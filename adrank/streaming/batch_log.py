@@ -16,8 +16,11 @@ from adrank.sources.partitioned_table import PartitionedTable
 
 
 class BatchLog:
+    """An append-only table of dated rows that remembers which batch brought each."""
+
     def __init__(self, spark: SparkSession, path: str, schema: StructType):
-        self._table = PartitionedTable(spark, path, StructType([*schema, StructField("batch", COUNT)]))
+        with_batch = StructType([*schema, StructField("batch", COUNT)])
+        self._table = PartitionedTable(spark, path, with_batch)
 
     def append(self, rows: DataFrame, batch_id: int) -> set[date]:
         """Record a batch and return its days. A replayed batch overwrites its own folders."""
@@ -25,7 +28,11 @@ class BatchLog:
         labelled = rows.withColumn("batch", F.lit(batch_id)).hint("rebalance", "date")
         writer = labelled.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         writer.partitionBy("date", "batch").parquet(root.uri)
-        return {date.fromisoformat(day) for day in root.partitions("date", f"batch={batch_id}")}
+        return {
+            date.fromisoformat(day)
+            for day in root.partitions("date")
+            if (root / f"date={day}/batch={batch_id}").exists()
+        }
 
     def read(self, days: Collection[date]) -> DataFrame:
         """The rows of these days, each with the ``batch`` that brought it."""

@@ -2,16 +2,29 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from adrank.operators.counts import RATED_TYPES, is_rated, pivot_event_counts, type_counts, with_ctr
+from adrank.functions.dates import days_around
+from adrank.operators.counts import (
+    RATED_TYPES,
+    add_up,
+    is_rated,
+    pivot_event_counts,
+    type_counts,
+    with_ctr,
+)
 from adrank.operators.events import filter_active
-from adrank.schemas import COUNT, DATE, MOMENT, TEXT, schema_of
+from adrank.operators.ranking import union_all
+from adrank.schemas import COUNT, DATE, MOMENT, RATE, TEXT, schema_of
 from adrank.sources.partitioned_table import PartitionedTable, partitions_in
 from adrank.streaming.jobs import StreamJob, apply_batches
 
-# A span is filed under the date on which it ends.
+# A period is filed under the date on which it starts, and a span under that on which it ends.
+PERIOD_KEY = ("date", "advertiser_id", "period_start")
+PERIODS = schema_of(
+    period_start=MOMENT, advertiser_id=TEXT, click=COUNT, impression=COUNT, ctr=RATE, date=DATE
+)
 SPANS = schema_of(
     advertiser_id=TEXT, first_at=MOMENT, last_at=MOMENT, click=COUNT, impression=COUNT, date=DATE
 )
@@ -21,26 +34,32 @@ def track_sliding_ctr(
     ads_views: DataFrame,
     advertisers: DataFrame,
     folder: str,
-    period: str = "24 hours",
-    every: str = "6 hours",
+    period: timedelta = timedelta(hours=24),
+    every: timedelta = timedelta(hours=6),
 ) -> StreamJob:
-    """Keep each active advertiser's rate over overlapping periods, unfinished ones included."""
-    counts = pivot_event_counts(
-        filter_active(_deliveries(ads_views), advertisers),
-        by=[F.window("received_at", period, every), "advertiser_id"],
-    )
-    figures = with_ctr(
-        counts.select(F.col("window.start").alias("period_start"), "advertiser_id", *RATED_TYPES)
-    ).withColumn("date", F.col("period_start").cast("date"))
-    table = PartitionedTable(
-        ads_views.sparkSession,
-        f"{folder}/table",
-        figures.schema,
-        key=["date", "advertiser_id", "period_start"],
-    )
-    return apply_batches(
-        figures, folder, lambda changed, _: table.upsert(changed), lambda: table.read().drop("date")
-    )
+    """Keep each active advertiser's rate over overlapping periods, unfinished ones included.
+
+    No period is ever final, so the running sums live in the table rather than in streaming state.
+    A batch is counted per step first, and only those counts are repeated for each period.
+    """
+    if period % every:
+        raise ValueError(f"a period of {period} is no multiple of its step of {every}")
+    table = PartitionedTable(ads_views.sparkSession, f"{folder}/table", PERIODS, PERIOD_KEY)
+
+    def added(stored: DataFrame, counts: DataFrame) -> DataFrame:
+        return with_ctr(add_up(union_all(stored, counts), PERIOD_KEY, RATED_TYPES))
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        steps = pivot_event_counts(batch, ["advertiser_id", _window("received_at", every, every)])
+        counts = (
+            filter_active(steps, advertisers, skewed=False)
+            .select("advertiser_id", *RATED_TYPES, F.col("window.start").alias("step"))
+            .withColumn("period_start", _window("step", period, every)["start"])
+            .withColumn("date", F.col("period_start").cast("date"))
+        )
+        table.merge(counts, added, change_id=f"batch-{batch_id}")
+
+    return apply_batches(_deliveries(ads_views), folder, apply, lambda: table.read().drop("date"))
 
 
 def track_delivery_spans(
@@ -56,10 +75,10 @@ def track_delivery_spans(
     )
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        pieces = filter_active(_span_pieces(batch, pause), advertisers).persist()
+        pieces = filter_active(_span_pieces(batch, pause), advertisers, skewed=False).persist()
         try:
             if days := partitions_in(pieces):
-                horizon = str(min(days) - timedelta(days=pause.days + 1))
+                horizon = str(min(days_around(days, pause.days + 1, 0)))
                 table.rewrite(
                     days | {day for day in table.partitions() if day >= horizon},
                     lambda stored: unite_spans(stored.unionByName(pieces), pause),
@@ -99,7 +118,7 @@ def _span_pieces(events: DataFrame, pause: timedelta) -> DataFrame:
 
     That leaves even the busiest advertiser with a few rows a day.
     """
-    slot = F.window("received_at", f"{int(pause.total_seconds())} seconds")
+    slot = _window("received_at", pause, pause)
     return (
         events.groupBy("advertiser_id", F.col("received_at").cast("date").alias("date"), slot)
         .agg(
@@ -109,3 +128,7 @@ def _span_pieces(events: DataFrame, pause: timedelta) -> DataFrame:
         )
         .drop("window")
     )
+
+
+def _window(moment: str, length: timedelta, step: timedelta) -> Column:
+    return F.window(moment, *(f"{span.total_seconds()} seconds" for span in (length, step)))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adrank.operators.events import filter_active, filter_period
-from adrank.streaming.jobs import StreamJob, append_to_table
+from adrank.streaming.jobs import StreamJob, append_to_table, with_watermark
 
 
 def stage_events(log: DataFrame, advertisers: DataFrame, folder: str) -> StreamJob:
@@ -14,10 +14,15 @@ def stage_events(log: DataFrame, advertisers: DataFrame, folder: str) -> StreamJ
     return append_to_table(dated_first, folder, partition_by=["date"])
 
 
-def drop_repeats(log: DataFrame, folder: str) -> StreamJob:
+def drop_repeats(log: DataFrame, folder: str, forget_after: str | None = None) -> StreamJob:
     """Pass each row once, however far apart its copies arrive.
 
     Without an arrival time, equal rows cannot be told from separate events, so all of those pass.
+    The state holds every row ever seen. ``forget_after``, such as ``"30 days"``, bounds it by a
+    watermark, at the price of dropping rows that come later than that.
     """
-    timed = F.col("received_at").isNotNull()
-    return append_to_table(log.where(timed).dropDuplicates().union(log.where(~timed)), folder)
+    timed = log.where(F.col("received_at").isNotNull())
+    if forget_after:
+        timed = with_watermark(timed, "received_at", forget_after)
+    unique = timed.dropDuplicates().select(*log.columns)
+    return append_to_table(unique.union(log.where(F.col("received_at").isNull())), folder)

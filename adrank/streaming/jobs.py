@@ -10,23 +10,43 @@ from pyspark.sql.types import StructType
 from adrank.sources.files import Location
 from adrank.sources.tables import empty_table
 
+# Keeps state on disk and checkpoints only its changes, unless the session says otherwise.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 @dataclass(frozen=True)
 class StreamJob:
     """A stream that is ready to start, and a way to read what it has written."""
 
+    spark: SparkSession
     writer: DataStreamWriter
     output: Callable[[], DataFrame]
 
     def start(self, every: str = "1 minute") -> StreamingQuery:
         """Run until stopped."""
-        return self.writer.trigger(processingTime=every).start()
+        return self._start(processingTime=every)
 
     def drain(self) -> DataFrame:
         """Process the files that have arrived, batch by batch, then stop and return the output."""
-        self.writer.trigger(availableNow=True).start().awaitTermination()
+        self._start(availableNow=True).awaitTermination()
         return self.output()
 
+    def _start(self, **trigger: str | bool) -> StreamingQuery:
+        """A stream copies the session's settings as it starts, so they are put back right after."""
+        missing = [name for name in STATE_SETTINGS if self.spark.conf.get(name, None) is None]
+        for name in missing:
+            self.spark.conf.set(name, STATE_SETTINGS[name])
+        try:
+            return self.writer.trigger(**trigger).start()
+        finally:
+            for name in missing:
+                self.spark.conf.unset(name)
+
 
 def arriving_files(
     spark: SparkSession, folder: str, schema: StructType, files_per_batch: int = 1000
@@ -36,6 +56,12 @@ def arriving_files(
     return reader.parquet(folder, recursiveFileLookup=True)
 
 
+def with_watermark(rows: DataFrame, column: str, delay: str) -> DataFrame:
+    """Add a watermarked copy of a date or zoneless ``column`` as ``event_time``."""
+    stamped = rows.withColumn("event_time", rows[column].cast("timestamp"))
+    return stamped.withWatermark("event_time", delay)
+
+
 def append_to_table(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> StreamJob:
     """Append a stream to the Parquet table ``<folder>/table``, each row exactly once."""
     spark, path = rows.sparkSession, f"{folder}/table"
@@ -46,7 +72,7 @@ def append_to_table(rows: DataFrame, folder: str, partition_by: Sequence[str] =
         return spark.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
     writer = _checkpointed(rows, folder).format("parquet").option("path", path)
-    return StreamJob(writer.partitionBy(*partition_by), output)
+    return StreamJob(spark, writer.partitionBy(*partition_by), output)
 
 
 def apply_batches(
@@ -55,8 +81,8 @@ def apply_batches(
     apply: Callable[[DataFrame, int], None],
     output: Callable[[], DataFrame],
 ) -> StreamJob:
-    """Hand each batch's new or updated rows to ``apply``, which must tolerate a replay."""
-    return StreamJob(_checkpointed(rows, folder).outputMode("update").foreachBatch(apply), output)
+    """Hand each batch and its number to ``apply``, which must tolerate a replay."""
+    return StreamJob(rows.sparkSession, _checkpointed(rows, folder).foreachBatch(apply), output)
 
 
 def _checkpointed(rows: DataFrame, folder: str) -> DataStreamWriter:

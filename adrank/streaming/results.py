@@ -1,17 +1,16 @@
 """The statistics over the result tables, kept current as ranking rows arrive."""
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adrank.models import Rankings
+from adrank.functions.dates import days_around
+from adrank.models import MODELS, Rankings
 from adrank.operators.changes import count_changes
 from adrank.operators.stats import join_models
 from adrank.schemas import COUNT, DATE, KEY, TEXT, schema_of
 from adrank.sources.partitioned_table import PartitionedTable
 from adrank.streaming.batch_log import BatchLog
-from adrank.streaming.jobs import StreamJob, append_to_table, apply_batches
+from adrank.streaming.jobs import StreamJob, append_to_table, apply_batches, with_watermark
 
 CHANGE_COUNTS = schema_of(
     advertiser_id=TEXT, list_days=COUNT, last_date=DATE, changes=COUNT, shard=COUNT
@@ -21,9 +20,18 @@ CHANGE_COUNTS = schema_of(
 SHARDS = 4
 
 
-def emit_model_matches(rankings: Rankings, folder: str) -> StreamJob:
-    """Append each key that both streams deliver, as soon as the second of its rows arrives."""
-    return append_to_table(join_models(rankings), folder)
+def emit_model_matches(
+    rankings: Rankings, folder: str, forget_after: str | None = None
+) -> StreamJob:
+    """Append each key that both streams deliver, as soon as the second of its rows arrives.
+
+    A row waits for its partner for ever. ``forget_after``, such as ``"30 days"``, bounds the state
+    by a watermark on the date, at the price of the matches of days that are delivered later.
+    """
+    if not forget_after:
+        return append_to_table(join_models(rankings), folder)
+    by_ctr, by_views = (with_watermark(rankings[model], "date", forget_after) for model in MODELS)
+    return append_to_table(by_ctr.join(by_views, [*KEY, "event_time"]).drop("event_time"), folder)
 
 
 def track_change_counts(ranking: DataFrame, folder: str) -> StreamJob:
@@ -38,7 +46,7 @@ def track_change_counts(ranking: DataFrame, folder: str) -> StreamJob:
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         days = batches.append(batch, batch_id)
-        rows = batches.read({day + timedelta(days=step) for day in days for step in (-1, 0, 1)})
+        rows = batches.read(days_around(days, 1, 1))
         before = count_changes(rows.where(F.col("batch") < batch_id)).withColumns(
             {name: -F.col(name) for name in ("list_days", "changes")}
         )

@@ -17,6 +17,14 @@ def database_over(folder: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def sql_rows(folder: str, sql: str, **frames: DataFrame) -> list[tuple]:
+    """DuckDB's rows for ``sql``, which may also read Spark results under the names given."""
+    with database_over(folder) as connection:
+        for name, frame in frames.items():
+            connection.register(name, frame.toArrow())
+        return connection.sql(sql).fetchall()
+
+
 def rows_of(frame: DataFrame) -> list[tuple]:
     """All rows as plain nested tuples, in a fixed order."""
     return _ordered(frame.toArrow().to_pylist())
