@@ -88,7 +88,7 @@ def ctr_view_correlation(logs: Logs) -> DataFrame:
     """Per advertiser, Spearman's correlation of its shown products' rates and views.
 
     Products with the same rate and views are counted together first. An advertiser's window then
-    holds distinct pairs of small counts, whose number hardly grows with its catalogue.
+    holds only distinct pairs of values, and the long tail of a huge catalogue shares a few.
     """
     cells = (
         product_metrics(logs, by=PRODUCT_KEY)

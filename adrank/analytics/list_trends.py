@@ -5,8 +5,14 @@ from pyspark.sql import functions as F
 
 from adrank.functions.dates import by_day, shift_date
 from adrank.models import TOP_CTR, TOP_PRODUCT, Rankings
+from adrank.operators.ordering import rank_in_groups
 from adrank.operators.ranking import union_rankings
-from adrank.operators.stored_lists import model_score, recommended_rows, with_rank
+from adrank.operators.stored_lists import (
+    MODEL_LIST_KEY,
+    model_score,
+    recommended_rows,
+    stored_order,
+)
 from adrank.schemas import KEY, LIST_KEY, PRODUCT_KEY
 
 
@@ -35,7 +41,7 @@ def rank_movements(rankings: Rankings) -> DataFrame:
     series = by_day("model", *PRODUCT_KEY)
     follows = F.lag("date").over(series) == shift_date("date", -1)
     return (
-        with_rank(rankings)
+        rank_in_groups(recommended_rows(rankings), MODEL_LIST_KEY, stored_order())
         .select("model", *KEY, "rank")
         .withColumn("previous_rank", F.when(follows, F.lag("rank").over(series)))
         .withColumn("places_gained", F.col("previous_rank") - F.col("rank"))

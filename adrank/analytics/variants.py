@@ -5,13 +5,13 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adrank.functions.dates import periods_holding
+from adrank.functions.dates import decay, periods_holding
 from adrank.functions.rates import successes, wilson_lower_bound
 from adrank.models import LIST_SIZE, Rankings
 from adrank.operators.counts import RATED_TYPES, ad_counts, add_up, view_counts
 from adrank.operators.events import Logs
 from adrank.operators.ranking import best_first, top_k, top_k_by_ctr
-from adrank.operators.stored_lists import with_rank
+from adrank.operators.stored_lists import MODEL_LIST_KEY, recommended_rows, stored_order
 from adrank.schemas import KEY, LIST_KEY, PRODUCT_KEY
 
 
@@ -40,7 +40,7 @@ def decayed_top_product(
     k: int = LIST_SIZE,
 ) -> DataFrame:
     """One list per advertiser from all views up to ``as_of``, older ones weighing less."""
-    weight = F.pow(0.5, F.datediff(F.lit(as_of), "date") / half_life_days)
+    weight = decay("date", F.lit(as_of), half_life_days)
     scores = (
         view_counts(product_views, advertisers, last=as_of)
         .groupBy(*PRODUCT_KEY)
@@ -68,8 +68,7 @@ def confident_top_ctr(
 def blended_recommendations(rankings: Rankings, k: int = LIST_SIZE) -> DataFrame:
     """Both models' stored lists merged by Borda count: place ``n`` earns ``k + 1 - n`` points."""
     scores = (
-        with_rank(rankings)
-        .where(F.col("rank") <= k)
+        top_k(recommended_rows(rankings), MODEL_LIST_KEY, stored_order(), k)
         # At most 2k rows per list are left, so one shuffle can serve both the sum and the cut.
         .repartition(*LIST_KEY)
         .groupBy(*KEY)

@@ -197,6 +197,7 @@ def _rankings(spark: SparkSession, args: Arguments, days: list[date] | None = No
 
 
 def _print_json(answer: DataFrame) -> None:
+    """Print a one-row answer, or a report with a row per rejected file or reason."""
     documents = answer.select(F.to_json(F.struct("*"), {"ignoreNullFields": "false"}))
-    for (document,) in documents.toLocalIterator():
+    for (document,) in documents.collect():
         print(document)

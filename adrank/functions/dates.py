@@ -82,11 +82,20 @@ def is_weekend(day: Column | str) -> Column:
     return F.weekday(day) >= 5
 
 
+def decay(start: Column | str, end: Column | str, half_life_days: float) -> Column:
+    """What is left on day ``end`` of a weight of 1 on day ``start``."""
+    return F.pow(0.5, F.datediff(end, start) / half_life_days)
+
+
+def days_within(start: Column, end: Column, first: date, last: date) -> Column:
+    """The days from ``start`` through ``end`` that lie within ``first`` to ``last``, or null."""
+    start, end = F.greatest(start, F.lit(first)), F.least(end, F.lit(last))
+    return F.when(start <= end, F.sequence(start, end))
+
+
 def periods_holding(day: Column, length: int, first: date, last: date) -> Column:
     """The last days, within ``first`` to ``last``, of all trailing periods that hold ``day``."""
-    start = F.greatest(day, F.lit(first))
-    end = F.least(shift_date(day, length - 1), F.lit(last))
-    return F.when(start <= end, F.sequence(start, end))
+    return days_within(day, shift_date(day, length - 1), first, last)
 
 
 def by_day(*series: str) -> WindowSpec:

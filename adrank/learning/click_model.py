@@ -1,6 +1,5 @@
 """The probability that an impression of a product is clicked, by logistic regression."""
 
-from collections.abc import Sequence
 from datetime import date
 
 from pyspark.ml.regression import GeneralizedLinearRegression
@@ -19,6 +18,12 @@ from adrank.session import materialize
 ADVERTISER_PRIOR = 100
 PRODUCT_PRIORS = (5, 40)
 
+GRID_STEP = 0.05
+
+_SERIES = {"advertiser": ["advertiser_id"], "product": PRODUCT_KEY}
+_TRIALS = ("hits", "impression")
+_NEARLY_0 = 1e-9
+
 
 def predict_clicks(
     ads_views: DataFrame, advertisers: DataFrame, first: date, last: date, folder: str
@@ -28,59 +33,52 @@ def predict_clicks(
     The features are the advertiser's earlier rate, shrunk towards the network's, and the product's,
     shrunk towards the advertiser's. They use only days before the case's own.
     """
-    cases = materialize(_cases_with_history(ads_views, advertisers, last))
-    training = cases.where(F.col("date") < first).withColumns(
+    shown = ad_counts(ads_views, advertisers, last=last).where(F.col("impression") > 0)
+    products = materialize(_with_history(shown.withColumn("hits", successes()), "product"))
+    advertiser_days = materialize(_with_history(add_up(products, LIST_KEY, _TRIALS), "advertiser"))
+    cases = salted_join(products, advertiser_days.drop(*_TRIALS), LIST_KEY, spread_by="product_id")
+
+    is_training = F.col("date") < first
+    hits, trials = advertiser_days.where(is_training).agg(*map(total, _TRIALS)).first()
+    network_rate = min(max(hits / trials, _NEARLY_0), 1 - _NEARLY_0) if trials else 0.5
+    advertiser_rate = _shrunk_rate("advertiser", F.lit(network_rate), ADVERTISER_PRIOR)
+    product_rates = (_shrunk_rate("product", advertiser_rate, prior) for prior in PRODUCT_PRIORS)
+    rates = [advertiser_rate, *product_rates]
+    features = {f"log_odds_{number}": _log_odds(rate) for number, rate in enumerate(rates)}
+    cases = cases.withColumns(features)
+
+    # Cases with equal features are pooled, so the iterations of the fit pass over a small grid.
+    training = materialize(add_up(cases.where(is_training), list(features), _TRIALS)).withColumns(
         {"label": F.col("hits") / F.col("impression"), "weight": F.col("impression")}
     )
-    hits, trials = training.agg(total("hits"), total("impression")).first()
-    network_rate = _short_of_certain(F.lit(hits / trials if trials else 0.5))
-
-    advertiser_rate = _shrunk_rate("advertiser", network_rate, ADVERTISER_PRIOR)
-    product_rates = (_shrunk_rate("product", advertiser_rate, prior) for prior in PRODUCT_PRIORS)
-    features = [*map(_logit, [advertiser_rate, *product_rates]), F.log1p("product_impression")]
     regression = GeneralizedLinearRegression(family="binomial", regParam=RIDGE, tol=1e-4)
     predictions = fit_and_score(
-        regression, features, training, cases.where(F.col("date") >= first), folder
+        regression, list(map(F.col, features)), training, cases.where(~is_training), folder
     ).select(*KEY, *RATED_TYPES, F.col("prediction").alias("predicted_ctr"))
 
     figures = predictions.agg(
         total("impression").alias("trials"),
         _log_loss(F.col("predicted_ctr")).alias("log_loss"),
-        _log_loss(network_rate).alias("baseline_log_loss"),
+        _log_loss(F.lit(network_rate)).alias("baseline_log_loss"),
     )
     return Evaluated(predictions, write_report(figures, folder))
 
 
-def _cases_with_history(ads_views: DataFrame, advertisers: DataFrame, last: date) -> DataFrame:
-    shown = ad_counts(ads_views, advertisers, last=last).where(F.col("impression") > 0)
-    cases = shown.withColumn("hits", successes())
-    advertiser_days = add_up(cases, LIST_KEY, ["hits", "impression"])
-    advertiser_history = _with_history(advertiser_days, ["advertiser_id"], "advertiser")
-    paired = salted_join(
-        cases, advertiser_history.drop("hits", "impression"), LIST_KEY, spread_by="product_id"
-    )
-    return _with_history(paired, PRODUCT_KEY, "product")
-
-
-def _with_history(daily: DataFrame, series: Sequence[str], name: str) -> DataFrame:
+def _with_history(daily: DataFrame, level: str) -> DataFrame:
+    earlier = days_before(_SERIES[level])
     return daily.withColumns(
-        {
-            f"{name}_{count}": F.coalesce(F.sum(count).over(days_before(series)), F.lit(0))
-            for count in ("hits", "impression")
-        }
+        {f"{level}_{name}": F.coalesce(F.sum(name).over(earlier), F.lit(0)) for name in _TRIALS}
     )
 
 
-def _shrunk_rate(name: str, towards: Column, prior: int) -> Column:
-    return (F.col(f"{name}_hits") + prior * towards) / (F.col(f"{name}_impression") + prior)
-
-
-def _short_of_certain(rate: Column) -> Column:
-    return F.least(F.greatest(rate, F.lit(1e-9)), F.lit(1 - 1e-9))
+def _shrunk_rate(level: str, towards: Column, prior: int) -> Column:
+    return (F.col(f"{level}_hits") + prior * towards) / (F.col(f"{level}_impression") + prior)
 
 
-def _logit(rate: Column) -> Column:
-    return -F.log(1 / _short_of_certain(rate) - 1)
+def _log_odds(rate: Column) -> Column:
+    """The log of the odds, in steps of ``GRID_STEP``."""
+    odds = rate / F.greatest(1 - rate, F.lit(_NEARLY_0))
+    return F.rint(F.log(odds) / GRID_STEP) * GRID_STEP
 
 
 def _log_loss(rate: Column) -> Column:

@@ -3,10 +3,11 @@
 from datetime import date, timedelta
 
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from adrank.functions.rates import total
+from adrank.functions.dates import by_day, days_within, decay, shift_date
+from adrank.functions.rates import ratio, total
 from adrank.learning.training import RIDGE, Evaluated, fit_and_score, write_report
 from adrank.models import LIST_SIZE
 from adrank.operators.counts import TRAFFIC, count_traffic, with_product
@@ -28,13 +29,14 @@ def learn_ranking(
     Every product with any earlier event is a candidate. Its ``score`` is its expected clicks, a
     linear function of its decayed clicks, impressions and views.
     """
-    candidates = materialize(_candidates(logs, first - timedelta(days=training_days), last))
+    start = first - timedelta(days=training_days)
+    histories = materialize(_histories(logs, start, last))
     # A count varies in proportion to its size, so busy products are weighted down.
     activity = sum(F.col(name) for name in FEATURES)
-    training = candidates.where(F.col("date") < first).withColumns(
+    training = _candidates(histories, start, first - timedelta(days=1)).withColumns(
         {"label": F.col("click").cast("double"), "weight": 1 / (1 + activity)}
     )
-    held_out = candidates.where(F.col("date") >= first)
+    held_out = _candidates(histories, first, last)
 
     regression = LinearRegression(solver="normal", regParam=RIDGE)
     scored = fit_and_score(regression, list(map(F.col, FEATURES)), training, held_out, folder)
@@ -50,28 +52,43 @@ def learn_ranking(
     return Evaluated(learned.select(*KEY, "score", "rank"), write_report(figures, folder))
 
 
-def _candidates(logs: Logs, first: date, last: date) -> DataFrame:
-    """Each known product on each date: its features from earlier days, and that day's clicks."""
+def _histories(logs: Logs, first: date, last: date) -> DataFrame:
+    """A product's decayed traffic as of each day it was ``seen_on``, good ``until`` its next."""
     traffic = count_traffic(
         filter_period(with_product(logs.ads_views), last=last),
         filter_period(with_product(logs.product_views), last=last),
     )
-    age = F.datediff("date", "seen_on")
-    decayed = (
-        F.sum(F.when(age > 0, F.col(count) * F.pow(0.5, age / days))).alias(name)
-        for name, (count, days) in FEATURES.items()
-    )
+    series = by_day(*PRODUCT_KEY)
+
+    def decayed(count: str, half_life: int) -> Column:
+        """Decayed to one common day, the counts can be added up by a running sum."""
+        weight = decay("date", F.lit(last), half_life)
+        return ratio(F.sum(F.col(count) * weight).over(series), weight)
+
     return (
         filter_active(traffic, logs.advertisers)
-        .repartition(*PRODUCT_KEY)
-        .withColumnRenamed("date", "seen_on")
-        .withColumn("date", F.explode(F.sequence(F.greatest("seen_on", F.lit(first)), F.lit(last))))
-        .groupBy(*KEY)
-        .agg(
-            *decayed,
-            total(F.when(age == 0, F.col("click"))).alias("click"),
-            total(F.when(age == 1, F.col("views"))).alias("previous_views"),
-            F.bool_or(age > 0).alias("known"),
+        .select(
+            *PRODUCT_KEY,
+            "views",
+            *(decayed(*feature).alias(name) for name, feature in FEATURES.items()),
+            F.col("date").alias("seen_on"),
+            F.coalesce(F.lead("date").over(series), F.lit(last)).alias("until"),
+            F.lead("click", default=0).over(series).alias("next_click"),
         )
-        .where("known")
+        .where(F.col("until") >= first)
+    )
+
+
+def _candidates(histories: DataFrame, first: date, last: date) -> DataFrame:
+    """Each known product on each date: its features from earlier days, and that day's clicks."""
+    dates = days_within(shift_date("seen_on", 1), F.col("until"), first, last)
+    is_next_day = F.datediff("date", "seen_on") == 1
+    return histories.withColumn("date", F.explode(dates)).select(
+        *KEY,
+        *(
+            (F.col(name) * decay("seen_on", "date", half_life)).alias(name)
+            for name, (_, half_life) in FEATURES.items()
+        ),
+        F.when(F.col("date") == F.col("until"), F.col("next_click")).otherwise(0).alias("click"),
+        F.when(is_next_day, F.col("views")).alias("previous_views"),
     )

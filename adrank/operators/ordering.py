@@ -1,12 +1,16 @@
-"""A total order over all rows, numbered without moving them into one partition."""
+"""Numbering rows in order, without moving a table or a large group into one task."""
 
+from collections.abc import Sequence
 from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from adrank.operators.ranking import best_first
-from adrank.session import shared_folder
+from adrank.operators.skew import lookup_join
+from adrank.session import materialize, shared_folder
+
+ROWS_PER_WINDOW = 100_000
 
 # monotonically_increasing_id() counts a partition's rows in its lower 33 bits.
 _POSITION_MASK = 2**33 - 1
@@ -34,3 +38,30 @@ def number_rows(ordered: DataFrame, column: str) -> DataFrame:
     starts = accumulate((sizes.get(i, 0) for i in range(max(sizes, default=0))), initial=1)
     start = F.lit(list(starts)).cast("array<bigint>")[F.col("_partition")]
     return pinned.select((start + F.col("_position")).alias(column), *ordered.columns)
+
+
+def rank_in_groups(
+    rows: DataFrame,
+    group: Sequence[str],
+    order: Sequence[Column],
+    rows_per_window: int = ROWS_PER_WINDOW,
+) -> DataFrame:
+    """Number all rows of each group from 1 in ``rank``. The group's columns are not null.
+
+    Groups that are checked to fit ``rows_per_window`` go through a window. Larger ones are sorted
+    and numbered across the cluster.
+    """
+    in_window = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
+    oversized = rows.groupBy(*group).count().where(F.col("count") > rows_per_window)
+    if oversized.isEmpty():
+        return rows.withColumn("rank", in_window)
+
+    oversized = materialize(oversized)
+    large = lookup_join(rows, oversized, group, "left_semi")
+    numbered = number_rows(large.orderBy(*group, *order), "_line")
+    starts = numbered.groupBy(*group).agg(F.min("_line").alias("_start"))
+    ranked = lookup_join(numbered, starts, group).select(
+        *rows.columns, (F.col("_line") - F.col("_start") + 1).cast("int").alias("rank")
+    )
+    ordinary = lookup_join(rows, oversized, group, "left_anti")
+    return ranked.unionByName(ordinary.withColumn("rank", in_window))

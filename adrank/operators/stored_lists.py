@@ -1,10 +1,6 @@
-"""Stored rankings taken list by list, in the order that the result tables do not keep.
+"""Stored rankings taken list by list, in the order that the result tables do not keep."""
 
-A stored list holds at most ``LIST_SIZE`` rows for each run of its day, however large the
-advertiser, so a window over one list is small.
-"""
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adrank.functions.arrays import collect_products
@@ -32,11 +28,9 @@ def product_lists(rows: DataFrame) -> DataFrame:
     return rows.groupBy(*MODEL_LIST_KEY).agg(products)
 
 
-def with_rank(rankings: Rankings) -> DataFrame:
-    """Both models' real products with their place in their list."""
-    order = best_first(*(model.score for model in MODELS))
-    place = F.row_number().over(Window.partitionBy(*MODEL_LIST_KEY).orderBy(*order))
-    return recommended_rows(rankings).withColumn("rank", place)
+def stored_order() -> list[Column]:
+    """The order within a list of ``union_rankings``, where the other model's score is null."""
+    return best_first(*(model.score for model in MODELS))
 
 
 def list_shape(k: int = LIST_SIZE) -> list[Column]:

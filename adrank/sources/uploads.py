@@ -1,7 +1,7 @@
 """Delivered CSV files that are held whole in a table, each with a header of its own.
 
 Spark's CSV source applies one header to all files and cannot tell which file broke the quoting
-rules. Here each body is checked and split by regular expressions, in the JVM and without a shuffle.
+rules. Here each body is checked and split by regular expressions, in the JVM.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,8 +14,12 @@ from adrank.schemas import FEED_COLUMNS
 _FIELD = r'(?:(?:"[^"]*+")++|[^",\r\n]*+)'
 _WELL_QUOTED = rf"\A(?:{_FIELD}(?:,|\r?\n))*+{_FIELD}\z"
 _RECORD = r'(?:"[^"]*+"|[^"\r\n]++)++'
+_VALUE = r'"[^"]*+"|[^",\n]++'
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
+# The records of a larger file are spread over the cluster before their fields are read.
+LARGE_FILE_RECORDS = 20_000
+
 
 def scan_deliveries(spark: SparkSession, folder: str) -> DataFrame:
     """The files ``<folder>/<feed>/*.csv`` as uploads, numbered by a hash of their path."""
@@ -29,18 +33,18 @@ def scan_deliveries(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def check_uploads(uploads: DataFrame) -> DataFrame:
-    """Each file's ``header`` and ``records``, or its ``body`` and the ``reason`` to reject it.
-
-    A record is an array of fields, still quoted.
-    """
+    """Each file's ``header`` and ``records``, or its ``body`` and the ``reason`` to reject it."""
     body = F.col("body")
     text = F.when(body.startswith(_BYTE_ORDER_MARK), F.substr(body, F.lit(2))).otherwise(body)
     lines = F.regexp_extract_all("text", F.lit(_RECORD), 0)
+    first_line = F.coalesce(F.get("lines", 0), F.lit(""))
     split = (
         uploads.withColumn("text", text)
-        .withColumn("lines", F.when(F.col("text").rlike(_WELL_QUOTED), F.transform(lines, _fields)))
-        .withColumn("header", F.transform(F.coalesce(F.get("lines", 0), F.array()), _unquoted))
+        .withColumn("lines", F.when(F.col("text").rlike(_WELL_QUOTED), lines))
+        .withColumn("header", F.transform(_fields(first_line), _unquoted))
     )
+    # With the values taken out, a record with n fields is a run of n - 1 commas.
+    too_wide = F.regexp_replace("text", _VALUE, "").contains(F.repeat(F.lit(","), F.size("header")))
     needed = F.coalesce(
         *(F.when(F.col("feed") == feed, F.lit(list(names))) for feed, names in FEED_COLUMNS.items())
     )
@@ -49,7 +53,7 @@ def check_uploads(uploads: DataFrame) -> DataFrame:
         .when(body.isNull(), "no_body")
         .when(F.col("lines").isNull(), "broken_quoting")
         .when(F.size(F.array_except(needed, "header")) > 0, "missing_column")
-        .when(F.exists("lines", lambda line: F.size(line) > F.size("header")), "too_many_fields")
+        .when(too_wide, "too_many_fields")
     )
     accepted = F.col("reason").isNull()
     return split.withColumn("reason", reason).select(
@@ -66,12 +70,15 @@ def accepted_records(checked: DataFrame, feed: str) -> DataFrame:
     """One row per record of a feed's accepted files, with the needed fields as written."""
     names = FEED_COLUMNS[feed]
     places = [(F.array_position("header", name) - 1).cast("int").alias(name) for name in names]
-    return (
-        checked.where(F.col("reason").isNull() & (F.col("feed") == feed))
-        .select("file_id", *places, "records")
-        .select("file_id", *names, F.explode("records").alias("record"))
-        .select("file_id", *(blank_to_null(_unquoted(F.get("record", n))).alias(n) for n in names))
+    files = checked.where(F.col("reason").isNull() & (F.col("feed") == feed))
+    is_large = F.size("records") > LARGE_FILE_RECORDS
+    small, large = (
+        files.where(chosen).select("file_id", *places, F.explode("records").alias("record"))
+        for chosen in (~is_large, is_large)
     )
+    records = small.union(large.hint("rebalance")).withColumn("fields", _fields(F.col("record")))
+    values = (blank_to_null(_unquoted(F.get("fields", name))).alias(name) for name in names)
+    return records.select("file_id", *values)
 
 
 def rejected_uploads(checked: DataFrame) -> DataFrame:

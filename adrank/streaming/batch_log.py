@@ -16,24 +16,27 @@ from adrank.sources.partitioned_table import PartitionedTable
 
 
 class BatchLog:
-    """An append-only table of dated rows that remembers which batch brought each."""
+    """An append-only table, filed by a ``day`` column, that knows which batch brought each row."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType):
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, day: str = "date"):
         with_batch = StructType([*schema, StructField("batch", COUNT)])
-        self._table = PartitionedTable(spark, path, with_batch)
+        self._table = PartitionedTable(spark, path, with_batch, partition=day)
+        self._day = day
 
-    def append(self, rows: DataFrame, batch_id: int) -> set[date]:
-        """Record a batch and return its days. A replayed batch overwrites its own folders."""
-        root = self._table.root
-        labelled = rows.withColumn("batch", F.lit(batch_id)).hint("rebalance", "date")
+    def append(self, rows: DataFrame, batch_id: int) -> None:
+        """Record a batch. A replayed one overwrites its own folders."""
+        labelled = rows.withColumn("batch", F.lit(batch_id)).hint("rebalance", self._day)
         writer = labelled.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy("date", "batch").parquet(root.uri)
+        writer.partitionBy(self._day, "batch").parquet(self._table.root.uri)
+
+    def days_of(self, batch_id: int) -> set[date]:
+        """The days that a batch brought rows for, from the folder names alone."""
         return {
             date.fromisoformat(day)
-            for day in root.partitions("date")
-            if (root / f"date={day}/batch={batch_id}").exists()
+            for day in self._table.partitions()
+            if (self._table.root / f"{self._day}={day}/batch={batch_id}").exists()
         }
 
-    def read(self, days: Collection[date]) -> DataFrame:
-        """The rows of these days, each with the ``batch`` that brought it."""
+    def read(self, days: Collection[date] | None = None) -> DataFrame:
+        """All rows, or those of the given days, each with its ``batch``."""
         return self._table.read(days)

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adrank.operators.events import filter_active, filter_period
-from adrank.streaming.jobs import StreamJob, append_to_table, with_watermark
+from adrank.streaming.batch_log import BatchLog
+from adrank.streaming.jobs import StreamJob, append_to_table, apply_batches
 
 
 def stage_events(log: DataFrame, advertisers: DataFrame, folder: str) -> StreamJob:
@@ -14,15 +15,34 @@ def stage_events(log: DataFrame, advertisers: DataFrame, folder: str) -> StreamJ
     return append_to_table(dated_first, folder, partition_by=["date"])
 
 
-def drop_repeats(log: DataFrame, folder: str, forget_after: str | None = None) -> StreamJob:
+def drop_repeats(log: DataFrame, folder: str) -> StreamJob:
     """Pass each row once, however far apart its copies arrive.
 
     Without an arrival time, equal rows cannot be told from separate events, so all of those pass.
-    The state holds every row ever seen. ``forget_after``, such as ``"30 days"``, bounds it by a
-    watermark, at the price of dropping rows that come later than that.
+
+    ``dropDuplicates`` would keep the whole log as state and send every copy of a row to one task.
+    Here copies are combined within tasks, and since they share their ``received_at``, a batch is
+    compared only with the stretch of the written log that it overlaps.
     """
-    timed = log.where(F.col("received_at").isNotNull())
-    if forget_after:
-        timed = with_watermark(timed, "received_at", forget_after)
-    unique = timed.dropDuplicates().select(*log.columns)
-    return append_to_table(unique.union(log.where(F.col("received_at").isNull())), folder)
+    filed = log.withColumn("received_on", F.col("received_at").cast("date"))
+    passed = BatchLog(log.sparkSession, f"{folder}/table", filed.schema, day="received_on")
+    arrival = F.col("received_at")
+
+    def overlapped(timed: DataFrame) -> DataFrame:
+        # As text, the bounds pass through Python without meeting its time zone.
+        bounds = (bound(arrival).cast("string") for bound in (F.min, F.max))
+        days, start, end = timed.agg(F.collect_set("received_on"), *bounds).first()
+        return passed.read(days).where(arrival.between(start, end))
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        timed = batch.where(arrival.isNotNull()).withColumn("batch", F.lit(batch_id))
+        unseen = (
+            timed.unionByName(overlapped(timed).where(F.col("batch") < batch_id))
+            .groupBy(*batch.columns)
+            .agg(F.min("batch").alias("first_batch"))
+            .where(F.col("first_batch") == batch_id)
+            .drop("first_batch")
+        )
+        passed.append(unseen.unionByName(batch.where(arrival.isNull())), batch_id)
+
+    return apply_batches(filed, folder, apply, lambda: passed.read().select(*log.columns))

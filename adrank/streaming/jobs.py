@@ -16,6 +16,8 @@ STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the state's rows costs a lookup for every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -56,12 +58,6 @@ def arriving_files(
     return reader.parquet(folder, recursiveFileLookup=True)
 
 
-def with_watermark(rows: DataFrame, column: str, delay: str) -> DataFrame:
-    """Add a watermarked copy of a date or zoneless ``column`` as ``event_time``."""
-    stamped = rows.withColumn("event_time", rows[column].cast("timestamp"))
-    return stamped.withWatermark("event_time", delay)
-
-
 def append_to_table(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> StreamJob:
     """Append a stream to the Parquet table ``<folder>/table``, each row exactly once."""
     spark, path = rows.sparkSession, f"{folder}/table"

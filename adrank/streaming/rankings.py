@@ -70,7 +70,8 @@ def _keep_ranking(
     table = PartitionedTable(spark, f"{folder}/table", model.schema)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        days = batches.append(filter_active(count(batch), advertisers), batch_id)
+        batches.append(filter_active(count(batch), advertisers), batch_id)
+        days = batches.days_of(batch_id)
         counts = batches.read(days)
         touched = counts.where(F.col("batch") == batch_id).select(*LIST_KEY).distinct()
         affected = salted_join(counts, touched, LIST_KEY, "product_id", "left_semi")

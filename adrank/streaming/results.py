@@ -10,7 +10,7 @@ from adrank.operators.stats import join_models
 from adrank.schemas import COUNT, DATE, KEY, TEXT, schema_of
 from adrank.sources.partitioned_table import PartitionedTable
 from adrank.streaming.batch_log import BatchLog
-from adrank.streaming.jobs import StreamJob, append_to_table, apply_batches, with_watermark
+from adrank.streaming.jobs import StreamJob, append_to_table, apply_batches
 
 CHANGE_COUNTS = schema_of(
     advertiser_id=TEXT, list_days=COUNT, last_date=DATE, changes=COUNT, shard=COUNT
@@ -30,7 +30,12 @@ def emit_model_matches(
     """
     if not forget_after:
         return append_to_table(join_models(rankings), folder)
-    by_ctr, by_views = (with_watermark(rankings[model], "date", forget_after) for model in MODELS)
+    by_ctr, by_views = (
+        rankings[model]
+        .withColumn("event_time", F.col("date").cast("timestamp"))
+        .withWatermark("event_time", forget_after)
+        for model in MODELS
+    )
     return append_to_table(by_ctr.join(by_views, [*KEY, "event_time"]).drop("event_time"), folder)
 
 
@@ -45,8 +50,8 @@ def track_change_counts(ranking: DataFrame, folder: str) -> StreamJob:
     table = PartitionedTable(spark, f"{folder}/table", CHANGE_COUNTS, ["advertiser_id"], "shard")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        days = batches.append(batch, batch_id)
-        rows = batches.read(days_around(days, 1, 1))
+        batches.append(batch, batch_id)
+        rows = batches.read(days_around(batches.days_of(batch_id), before=1, after=1))
         before = count_changes(rows.where(F.col("batch") < batch_id)).withColumns(
             {name: -F.col(name) for name in ("list_days", "changes")}
         )

@@ -6,10 +6,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from adrank.operators.lookups import recommendations
+from adrank.operators.ordering import rank_in_groups
 from adrank.operators.skew import fits_broadcast, lookup_join, salted_join
+from adrank.operators.stored_lists import MODEL_LIST_KEY, recommended_rows, stored_order
 from adrank.queries import catalog
 from adrank.queries.defaults import ADVERTISER, RUN_DATE
 from adrank.session import shared_folder, work_folder
+from tests.comparing import assert_rows, rows_of
 
 TOP_K_QUERIES = [
     "top_ctr",
@@ -76,6 +79,11 @@ def test_a_key_with_a_third_of_the_rows_is_spread_over_the_tasks(spark, join):
     assert max(sizes.values()) < 18_000
 
 
+def test_groups_too_large_for_a_window_get_the_same_ranks(odd):
+    ranking = (recommended_rows(odd.rankings), MODEL_LIST_KEY, stored_order())
+    assert_rows(rank_in_groups(*ranking, rows_per_window=2), rows_of(rank_in_groups(*ranking)))
+
+
 def test_working_folders_lie_in_the_shared_folder(spark):
     assert work_folder(spark, "x").startswith(shared_folder(spark))
     assert work_folder(spark, "x") != work_folder(spark, "x")

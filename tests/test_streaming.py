@@ -3,7 +3,7 @@
 import math
 import random
 from collections import Counter, defaultdict
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 from pathlib import Path
 
 import pytest
@@ -13,7 +13,7 @@ from adrank.operators.changes import count_changes
 from adrank.operators.events import filter_active, filter_period
 from adrank.operators.ranking import rank_log
 from adrank.operators.stats import join_models
-from adrank.schemas import ADS_VIEWS, PRODUCT_VIEWS
+from adrank.schemas import ADS_VIEWS, KEY
 from adrank.sources.partitioned_table import partitions_in
 from adrank.streaming.delivery import track_delivery_spans, track_sliding_ctr
 from adrank.streaming.events import drop_repeats, stage_events
@@ -149,18 +149,21 @@ def test_a_watermark_that_no_row_falls_behind_changes_nothing(odd, run_roughly):
 
 
 def test_a_running_job_keeps_its_state_on_disk_and_can_forget(spark, tmp_path):
-    (tmp_path / "inbox").mkdir()
-    rows = [("a", "p", None, datetime(2024, month, 1)) for month in (1, 1, 2, 6)]
-    write_rows(tmp_path / "inbox" / "1.parquet", PRODUCT_VIEWS, rows)
-    log = arriving_files(spark, str(tmp_path / "inbox"), PRODUCT_VIEWS)
-    job = drop_repeats(log, str(tmp_path / "job"), forget_after="30 days")
+    keys = [(date(2024, month, 1), "a", "p") for month in (1, 2, 6)]
+    streams = {}
+    for model in MODELS:
+        (tmp_path / model.table).mkdir()
+        write_rows(tmp_path / model.table / "1.parquet", model.schema, keys)
+        streams[model] = arriving_files(spark, str(tmp_path / model.table), model.schema)
+    job = emit_model_matches(streams, str(tmp_path / "job"), forget_after="30 days")
 
     query = job.start(every="0 seconds")
     try:
         query.processAllAvailable()
-        (state,) = query.lastProgress.stateOperators
+        states = [state for batch in query.recentProgress for state in batch.stateOperators]
     finally:
         query.stop()
-    assert_rows(job.output(), set(rows))
-    assert state.numRowsTotal == 1 and any("rocksdb" in name for name in state.customMetrics)
+    assert_rows(job.output().select(*KEY), keys)
+    assert sum(state.numRowsRemoved for state in states) == 4
+    assert any("rocksdb" in name for name in states[0].customMetrics)
     assert all(spark.conf.get(name, None) is None for name in STATE_SETTINGS)
