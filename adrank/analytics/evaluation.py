@@ -10,7 +10,7 @@ from adrank.functions.dates import by_day, shift_date
 from adrank.functions.rates import ratio, safe_ctr, total
 from adrank.models import LIST_SIZE, MODELS
 from adrank.operators.counts import TRAFFIC, product_metrics, view_counts
-from adrank.operators.events import Logs
+from adrank.operators.events import Logs, filter_active
 from adrank.operators.ranking import best_first, top_k, union_all
 from adrank.operators.stored_lists import MODEL_LIST_KEY
 from adrank.schemas import LIST_KEY, PRODUCT_KEY
@@ -21,9 +21,10 @@ ONE_DAY = timedelta(days=1)
 def next_day_backtest(logs: Logs, first: date, last: date, k: int = LIST_SIZE) -> DataFrame:
     """Per model and day, the traffic that the listed products got on the following day."""
     outcomes = [f"next_{name}" for name in TRAFFIC]
-    products = _with_next_day(product_metrics(logs, first, last + ONE_DAY), TRAFFIC)
-    candidates = _positive_scores(products.where(F.col("date") <= last))
-    listed = top_k(candidates, MODEL_LIST_KEY, best_first("score"), k)
+    daily = product_metrics(logs.ads_views, logs.product_views, first, last + ONE_DAY)
+    candidates = _positive_scores(_with_next_day(daily, TRAFFIC).where(F.col("date") <= last))
+    ranked = top_k(candidates, MODEL_LIST_KEY, best_first("score"), k)
+    listed = filter_active(ranked, logs.advertisers, skewed=False)
     days = _next_day_totals(logs.product_views, logs.advertisers, first, last).withColumn(
         "model", F.explode(F.lit([model.name for model in MODELS]))
     )
@@ -43,10 +44,11 @@ def list_size_sweep(
     product_views: DataFrame, advertisers: DataFrame, first: date, last: date, longest: int = 50
 ) -> DataFrame:
     """For each list size, the share of next-day views that ``TOP_PRODUCT`` lists would cover."""
-    daily = view_counts(product_views, advertisers, first, last + ONE_DAY)
+    daily = view_counts(product_views, first, last + ONE_DAY)
     products = _with_next_day(daily, ["views"]).where(F.col("date") <= last)
+    ranked = top_k(products, LIST_KEY, best_first("views"), longest)
     places = (
-        top_k(products, LIST_KEY, best_first("views"), longest)
+        filter_active(ranked, advertisers, skewed=False)
         .groupBy("rank")
         .agg(F.count("*").alias("listed"), F.sum("next_views").alias("covered_views"))
     )
@@ -69,10 +71,11 @@ def cutoff_ties(logs: Logs, k: int = LIST_SIZE) -> DataFrame:
 
     Products are counted per score first, and only a list's ``k`` best scores can hold the cut.
     """
-    ties = _positive_scores(product_metrics(logs)).groupBy(*MODEL_LIST_KEY, "score").count()
+    scores = _positive_scores(product_metrics(logs.ads_views, logs.product_views))
+    ties = scores.groupBy(*MODEL_LIST_KEY, "score").count()
     from_the_top = Window.partitionBy(*MODEL_LIST_KEY).orderBy(F.desc("score"))
     tied_cut = F.sum("count").over(from_the_top) - k
-    return (
+    straddling = (
         top_k(ties, MODEL_LIST_KEY, [F.desc("score")], k)
         .select(
             *MODEL_LIST_KEY,
@@ -82,6 +85,7 @@ def cutoff_ties(logs: Logs, k: int = LIST_SIZE) -> DataFrame:
         )
         .where("tied_kept > 0 AND tied_cut > 0")
     )
+    return filter_active(straddling, logs.advertisers, skewed=False)
 
 
 def ctr_view_correlation(logs: Logs) -> DataFrame:
@@ -91,7 +95,7 @@ def ctr_view_correlation(logs: Logs) -> DataFrame:
     holds only distinct pairs of values, and the long tail of a huge catalogue shares a few.
     """
     cells = (
-        product_metrics(logs, by=PRODUCT_KEY)
+        product_metrics(logs.ads_views, logs.product_views, by=PRODUCT_KEY)
         .where(F.col("impression") > 0)
         .groupBy("advertiser_id", "ctr", "views")
         .agg(F.count("*").alias("products"))
@@ -102,9 +106,10 @@ def ctr_view_correlation(logs: Logs) -> DataFrame:
         return F.sum(F.col("products") * F.col(left) * F.col(right))
 
     rho = F.try_divide(moment("x", "y"), F.sqrt(moment("x", "x") * moment("y", "y")))
-    return ranked.groupBy("advertiser_id").agg(
+    correlations = ranked.groupBy("advertiser_id").agg(
         F.sum("products").alias("products"), F.round(rho, 9).alias("rho")
     )
+    return filter_active(correlations, logs.advertisers, skewed=False)
 
 
 def view_concentration(
@@ -118,7 +123,7 @@ def view_concentration(
     above = advertiser.orderBy(F.desc("each")).rowsBetween(Window.unboundedPreceding, -1)
     each, tied = F.col("each"), F.col("tied")
     steps = (
-        view_counts(product_views, advertisers, by=PRODUCT_KEY)
+        view_counts(product_views, by=PRODUCT_KEY)
         .groupBy("advertiser_id", F.col("views").alias("each"))
         .agg(F.count("*").alias("tied"))
         .withColumns(
@@ -141,11 +146,12 @@ def view_concentration(
     shortfall = percent * F.col("views") - 100 * F.col("views_above")
     middle = (F.col("products") + 1) / 2
     top_views = F.sum(each * of_this_step(k - F.col("products_above")))
-    return steps.groupBy("advertiser_id", "views", "products").agg(
+    concentration = steps.groupBy("advertiser_id", "views", "products").agg(
         (top_views / F.col("views")).alias(f"top{k}_share"),
         F.sum(of_this_step(F.ceil(shortfall / (100 * each)))).alias(f"products_for_{percent}"),
         ((views_at(F.floor(middle)) + views_at(F.ceil(middle))) / 2).alias("median_views"),
     )
+    return filter_active(concentration, advertisers, skewed=False)
 
 
 def _with_next_day(daily: DataFrame, counts: Sequence[str]) -> DataFrame:
@@ -161,7 +167,8 @@ def _next_day_totals(
     product_views: DataFrame, advertisers: DataFrame, first: date, last: date
 ) -> DataFrame:
     """Each day with the next day's counted views as ``all_views``, null if there are none."""
-    views = view_counts(product_views, advertisers, first + ONE_DAY, last + ONE_DAY, by=LIST_KEY)
+    counts = view_counts(product_views, first + ONE_DAY, last + ONE_DAY, by=LIST_KEY)
+    views = filter_active(counts, advertisers, skewed=False)
     calendar = views.sparkSession.range(1).select(
         F.explode(F.sequence(F.lit(first), F.lit(last))).alias("date")
     )

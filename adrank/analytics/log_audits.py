@@ -94,7 +94,7 @@ def placeholder_causes(
     """For each ``TOP_CTR`` list that is only a placeholder: the traffic it hides, and the cause."""
     no_clicks, no_impressions = F.col("click") == 0, F.col("impression") == 0
     totals = (
-        ad_counts(ads_views, advertisers, min(days), max(days))
+        ad_counts(ads_views, min(days), max(days))
         .groupBy(*LIST_KEY)
         .agg(
             *(F.sum(name).alias(name) for name in RATED_TYPES),

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from adrank.operators.counts import view_counts
+from adrank.operators.events import filter_active
 from adrank.operators.skew import salted_join
 from adrank.schemas import PRODUCT_KEY
 from adrank.session import materialize
@@ -26,8 +27,8 @@ def similar_advertisers(
     product_views: DataFrame, advertisers: DataFrame, min_shared: int = 5, min_jaccard: float = 0.25
 ) -> DataFrame:
     """Every pair of active advertisers whose viewed products overlap by at least both minimums."""
-    catalogues = view_counts(product_views, advertisers, by=PRODUCT_KEY).drop("views")
-    return similar_catalogues(catalogues, min_shared, min_jaccard)
+    catalogues = view_counts(product_views, by=PRODUCT_KEY).drop("views")
+    return similar_catalogues(filter_active(catalogues, advertisers), min_shared, min_jaccard)
 
 
 def similar_catalogues(catalogues: DataFrame, min_shared: int, min_jaccard: float) -> DataFrame:

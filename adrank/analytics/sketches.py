@@ -84,9 +84,9 @@ def ctr_quantiles(
 ) -> DataFrame:
     """Each day's percentiles of the shown products' rates, off by at most 0.01% in rank."""
     quantiles = F.percentile_approx("ctr", [percent / 100 for percent in percents], 10_000)
+    shown = with_ctr(ad_counts(ads_views)).where(F.col("impression") > 0)
     return (
-        with_ctr(ad_counts(ads_views, advertisers))
-        .where(F.col("impression") > 0)
+        filter_active(shown, advertisers)
         .groupBy("date")
         .agg(F.count("*").alias("products"), quantiles.alias("ctr"))
         .withColumn("pct", F.lit(list(percents)))

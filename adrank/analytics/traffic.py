@@ -52,7 +52,7 @@ def network_top_products(
     """Each day's most viewed product ids over all advertisers, and who leads on each."""
     leader = F.min_by("advertiser_id", F.struct(-F.col("views"), "advertiser_id"))
     products = (
-        view_counts(product_views, advertisers)
+        filter_active(view_counts(product_views), advertisers)
         .groupBy("date", "product_id")
         .agg(
             F.sum("views").alias("views"),
@@ -73,8 +73,8 @@ def trending_products(
 ) -> DataFrame:
     """Products whose views on a day are well above the week before, smoothed by one view a day."""
     prior_views = F.coalesce(F.sum("views").over(days_before(PRODUCT_KEY, WEEK)), F.lit(0))
-    return (
-        view_counts(product_views, advertisers, last=last)
+    trending = (
+        view_counts(product_views, last=last)
         .select(
             *KEY,
             "views",
@@ -85,6 +85,7 @@ def trending_products(
         .where(F.col("date") >= first)
         .where((F.col("views") >= min_views) & (F.col("lift") >= min_lift))
     )
+    return filter_active(trending, advertisers)
 
 
 def ctr_anomalies(ads_views: DataFrame, advertisers: DataFrame, max_z: float = 4) -> DataFrame:

@@ -9,7 +9,7 @@ from adrank.functions.dates import decay, periods_holding
 from adrank.functions.rates import successes, wilson_lower_bound
 from adrank.models import LIST_SIZE, Rankings
 from adrank.operators.counts import RATED_TYPES, ad_counts, add_up, view_counts
-from adrank.operators.events import Logs
+from adrank.operators.events import Logs, filter_active
 from adrank.operators.ranking import best_first, top_k, top_k_by_ctr
 from adrank.operators.stored_lists import MODEL_LIST_KEY, recommended_rows, stored_order
 from adrank.schemas import KEY, LIST_KEY, PRODUCT_KEY
@@ -24,12 +24,13 @@ def rolling_top_ctr(
     k: int = LIST_SIZE,
 ) -> DataFrame:
     """Daily lists by the click-through rate over a trailing period, which makes them steadier."""
-    daily = ad_counts(ads_views, advertisers, first - timedelta(days=period_days - 1), last)
+    daily = ad_counts(ads_views, first - timedelta(days=period_days - 1), last)
     # Partitioned by product first, a day's count is shuffled once rather than once per period.
     periods = daily.repartition(*PRODUCT_KEY).withColumn(
         "date", F.explode(periods_holding(F.col("date"), period_days, first, last))
     )
-    return top_k_by_ctr(add_up(periods, KEY, RATED_TYPES), k)
+    ranked = top_k_by_ctr(add_up(periods, KEY, RATED_TYPES), k)
+    return filter_active(ranked, advertisers, skewed=False)
 
 
 def decayed_top_product(
@@ -42,14 +43,15 @@ def decayed_top_product(
     """One list per advertiser from all views up to ``as_of``, older ones weighing less."""
     weight = decay("date", F.lit(as_of), half_life_days)
     scores = (
-        view_counts(product_views, advertisers, last=as_of)
+        view_counts(product_views, last=as_of)
         .groupBy(*PRODUCT_KEY)
         .agg(
             F.sum("views").alias("views"),
             F.round(F.sum(F.col("views") * weight), 6).alias("score"),
         )
     )
-    return top_k(scores, ["advertiser_id"], best_first("score"), k)
+    ranked = top_k(scores, ["advertiser_id"], best_first("score"), k)
+    return filter_active(ranked, advertisers, skewed=False)
 
 
 def confident_top_ctr(
@@ -57,12 +59,10 @@ def confident_top_ctr(
 ) -> DataFrame:
     """Daily lists by a lower confidence bound on the rate, so one lucky click counts for less."""
     bound = wilson_lower_bound(successes(), F.col("impression"), z)
-    scores = (
-        ad_counts(ads_views, advertisers)
-        .where(successes() > 0)
-        .withColumn("lower_bound", F.round(bound, 9))
-    )
-    return top_k(scores, LIST_KEY, best_first("lower_bound"), k)
+    clicked = ad_counts(ads_views).where(successes() > 0)
+    scores = clicked.withColumn("lower_bound", F.round(bound, 9))
+    ranked = top_k(scores, LIST_KEY, best_first("lower_bound"), k)
+    return filter_active(ranked, advertisers, skewed=False)
 
 
 def blended_recommendations(rankings: Rankings, k: int = LIST_SIZE) -> DataFrame:
@@ -83,10 +83,11 @@ def blended_recommendations(rankings: Rankings, k: int = LIST_SIZE) -> DataFrame
 def unadvertised_products(logs: Logs, k: int = LIST_SIZE) -> DataFrame:
     """Each advertiser's most viewed products that it has never shown in an ad."""
     viewed = (
-        view_counts(logs.product_views, logs.advertisers)
+        view_counts(logs.product_views)
         .groupBy(*PRODUCT_KEY)
         .agg(F.sum("views").alias("views"), F.count("*").alias("view_days"))
     )
-    shown = ad_counts(logs.ads_views, logs.advertisers, by=PRODUCT_KEY).where("impression > 0")
+    shown = ad_counts(logs.ads_views, by=PRODUCT_KEY).where("impression > 0")
     never_shown = viewed.join(shown, list(PRODUCT_KEY), "left_anti")
-    return top_k(never_shown, ["advertiser_id"], best_first("views"), k)
+    ranked = top_k(never_shown, ["advertiser_id"], best_first("views"), k)
+    return filter_active(ranked, logs.advertisers, skewed=False)

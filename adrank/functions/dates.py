@@ -79,6 +79,7 @@ def week_start(day: Column | str) -> Column:
 
 
 def is_weekend(day: Column | str) -> Column:
+    """Whether a day is a Saturday or a Sunday."""
     return F.weekday(day) >= 5
 
 

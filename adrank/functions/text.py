@@ -14,6 +14,7 @@ def blank_to_null(text: Column) -> Column:
 
 
 def is_blank(text: Column) -> Column:
+    """Whether text is null or empty."""
     return text.isNull() | (text == "")
 
 
@@ -22,6 +23,11 @@ def fold_spelling(text: Column) -> Column:
     return F.translate(F.trim(text), string.ascii_uppercase, string.ascii_lowercase)
 
 
+def without_leading_zeros(text: Column) -> Column:
+    """An id of digits alone as the number that a spreadsheet would make of it: 007 as 7."""
+    return F.regexp_replace(text, r"\A(?=\d++\z)0+(?=\d)", "")
+
+
 def is_placeholder() -> Column:
     """Whether a ranking row stands for an empty list."""
     return F.col("product_id") == PLACEHOLDER

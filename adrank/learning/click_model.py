@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from adrank.functions.dates import days_before
 from adrank.functions.rates import successes, total
-from adrank.learning.training import RIDGE, Evaluated, fit_and_score, write_report
+from adrank.learning.training import RIDGE, Evaluated, fit_linear, write_report
 from adrank.operators.counts import RATED_TYPES, ad_counts, add_up
+from adrank.operators.events import filter_active
 from adrank.operators.skew import salted_join
 from adrank.schemas import KEY, LIST_KEY, PRODUCT_KEY
 from adrank.session import materialize
@@ -18,6 +19,7 @@ from adrank.session import materialize
 ADVERTISER_PRIOR = 100
 PRODUCT_PRIORS = (5, 40)
 
+# Features are rounded to this many log odds, so that few different cases remain to be fitted.
 GRID_STEP = 0.05
 
 _SERIES = {"advertiser": ["advertiser_id"], "product": PRODUCT_KEY}
@@ -33,7 +35,7 @@ def predict_clicks(
     The features are the advertiser's earlier rate, shrunk towards the network's, and the product's,
     shrunk towards the advertiser's. They use only days before the case's own.
     """
-    shown = ad_counts(ads_views, advertisers, last=last).where(F.col("impression") > 0)
+    shown = filter_active(ad_counts(ads_views, last=last).where("impression > 0"), advertisers)
     products = materialize(_with_history(shown.withColumn("hits", successes()), "product"))
     advertiser_days = materialize(_with_history(add_up(products, LIST_KEY, _TRIALS), "advertiser"))
     cases = salted_join(products, advertiser_days.drop(*_TRIALS), LIST_KEY, spread_by="product_id")
@@ -52,9 +54,10 @@ def predict_clicks(
         {"label": F.col("hits") / F.col("impression"), "weight": F.col("impression")}
     )
     regression = GeneralizedLinearRegression(family="binomial", regParam=RIDGE, tol=1e-4)
-    predictions = fit_and_score(
-        regression, list(map(F.col, features)), training, cases.where(~is_training), folder
-    ).select(*KEY, *RATED_TYPES, F.col("prediction").alias("predicted_ctr"))
+    log_odds = fit_linear(regression, list(map(F.col, features)), training, folder)
+    predictions = cases.where(~is_training).select(
+        *KEY, *RATED_TYPES, _probability(log_odds).alias("predicted_ctr")
+    )
 
     figures = predictions.agg(
         total("impression").alias("trials"),
@@ -65,6 +68,7 @@ def predict_clicks(
 
 
 def _with_history(daily: DataFrame, level: str) -> DataFrame:
+    """Add the hits and impressions of all earlier days, as ``<level>_<count>``."""
     earlier = days_before(_SERIES[level])
     return daily.withColumns(
         {f"{level}_{name}": F.coalesce(F.sum(name).over(earlier), F.lit(0)) for name in _TRIALS}
@@ -81,6 +85,11 @@ def _log_odds(rate: Column) -> Column:
     return F.rint(F.log(odds) / GRID_STEP) * GRID_STEP
 
 
+def _probability(log_odds: Column) -> Column:
+    """The probability with these log odds, kept strictly between 0 and 1."""
+    return F.greatest(F.lit(_NEARLY_0), F.least(1 / (1 + F.exp(-log_odds)), F.lit(1 - _NEARLY_0)))
+
+
 def _log_loss(rate: Column) -> Column:
     misses = F.col("impression") - successes()
     return -F.try_divide(

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from adrank.functions.dates import by_day, days_within, decay, shift_date
 from adrank.functions.rates import ratio, total
-from adrank.learning.training import RIDGE, Evaluated, fit_and_score, write_report
+from adrank.learning.training import RIDGE, Evaluated, fit_linear, write_report
 from adrank.models import LIST_SIZE
 from adrank.operators.counts import TRAFFIC, count_traffic, with_product
 from adrank.operators.events import Logs, filter_active, filter_period
@@ -39,8 +39,8 @@ def learn_ranking(
     held_out = _candidates(histories, first, last)
 
     regression = LinearRegression(solver="normal", regParam=RIDGE)
-    scored = fit_and_score(regression, list(map(F.col, FEATURES)), training, held_out, folder)
-    scores = scored.select(*KEY, "click", F.col("prediction").alias("score"))
+    score = fit_linear(regression, list(map(F.col, FEATURES)), training, folder)
+    scores = held_out.select(*KEY, "click", score.alias("score"))
     learned = materialize(top_k(scores, LIST_KEY, best_first("score"), k))
 
     viewed = held_out.where(F.col("previous_views") > 0)

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from adrank.functions.rates import successes
 from adrank.operators.counts import ad_counts
+from adrank.operators.events import filter_active
 from adrank.schemas import PRODUCT_KEY
 from adrank.session import materialize
 
@@ -22,6 +23,8 @@ PRIOR_BOUNDS = (0.01, 1000.0)
 
 
 class Histogram(NamedTuple):
+    """How many ``products`` have each of the ``counts``."""
+
     counts: np.ndarray
     products: np.ndarray
 
@@ -33,8 +36,8 @@ class Histogram(NamedTuple):
 
 def smoothed_ctr(ads_views: DataFrame, advertisers: DataFrame) -> DataFrame:
     """Every shown product with the fitted prior and its posterior mean rate."""
-    counts = ad_counts(ads_views, advertisers, by=PRODUCT_KEY)
-    shown = materialize(counts.where(F.col("impression") > 0))
+    counts = ad_counts(ads_views, by=PRODUCT_KEY).where(F.col("impression") > 0)
+    shown = materialize(filter_active(counts, advertisers))
     alpha, beta = fit_prior(shown)
     return shown.withColumns(
         {

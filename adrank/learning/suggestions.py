@@ -7,21 +7,21 @@ a product or a market takes in a large part of the network.
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adrank.functions.rates import ratio, total
+from adrank.functions.rates import ratio
+from adrank.learning.markets import WHOLE_NETWORK, assign_markets
 from adrank.learning.training import Evaluated, write_report
 from adrank.operators.counts import with_product
 from adrank.operators.events import filter_active, filter_period
-from adrank.operators.ordering import number_rows
+from adrank.operators.ordering import rank_in_groups
 from adrank.operators.ranking import best_first, top_k
 from adrank.operators.skew import lookup_join, salted_join
 from adrank.schemas import PRODUCT_KEY
 from adrank.session import materialize
 
-# The market of advertisers that share no product with anyone. No advertiser has an empty id.
-WHOLE_NETWORK = ""
+PLACES_PER_BLOCK = 10_000
 
 
 def suggest_products(
@@ -57,59 +57,38 @@ def suggest_products(
 
 def suggest_from_catalogues(catalogues: DataFrame, k: int) -> DataFrame:
     """Each advertiser's ``k`` best new products, from every catalogue's ``views``."""
-    members = materialize(_markets(catalogues))
-    popularity = _popularity(catalogues, members)
-    charts = number_rows(popularity.orderBy("market", *best_first("score")), "line")
-    spans = charts.groupBy("market").agg(F.min("line").alias("top"), F.max("line").alias("bottom"))
-
-    # An advertiser's k best new products lie within the first k + catalogue size of its chart.
-    depth = F.least("bottom", F.col("top") + F.col("size") + k - 1)
-    wanted = salted_join(members, spans, ["market"], spread_by="advertiser_id").select(
-        "advertiser_id", F.explode(F.sequence("top", depth)).alias("line")
-    )
-    offers = salted_join(wanted, charts, ["line"], spread_by="advertiser_id")
+    members = materialize(assign_markets(catalogues))
+    popularity = materialize(_popularity(catalogues, members))
+    charts = rank_in_groups(popularity, ["market"], best_first("score"))
+    offers = salted_join(_places_to_try(members, k), charts, ["market", "rank"], "advertiser_id")
     new = offers.join(catalogues, list(PRODUCT_KEY), "left_anti").select(*PRODUCT_KEY, "score")
     return top_k(new, ["advertiser_id"], best_first("score"), k)
 
 
-def _markets(catalogues: DataFrame) -> DataFrame:
-    """Each advertiser's catalogue ``size`` and ``market``.
-
-    A market is named after a large advertiser. Each shared product votes for its holder with the
-    largest catalogue, and the fewer holders it has, the more its vote weighs.
-    """
-    sizes = catalogues.groupBy("advertiser_id").agg(F.count("*").alias("size"))
-    products = (
-        lookup_join(catalogues, sizes, ["advertiser_id"])
-        .groupBy("product_id")
-        .agg(
-            F.count("*").alias("holders"),
-            F.max(F.struct("size", "advertiser_id"))["advertiser_id"].alias("market"),
-        )
-        .where(F.col("holders") > 1)
-    )
-    votes = (
-        salted_join(catalogues, products, ["product_id"], "advertiser_id", "left")
-        .fillna({"market": WHOLE_NETWORK})
-        .groupBy("advertiser_id", "market")
-        .agg(total(1 / F.col("holders")).alias("votes"), F.count("*").alias("size"))
-    )
-    return votes.groupBy("advertiser_id").agg(
-        F.max(F.struct("votes", "market"))["market"].alias("market"), F.sum("size").alias("size")
-    )
-
-
 def _popularity(catalogues: DataFrame, members: DataFrame) -> DataFrame:
     """Each product's ``score`` in the markets that hold it and, if shared, in the network."""
-    in_markets = (
-        lookup_join(catalogues, members.where(F.col("market") != WHOLE_NETWORK), ["advertiser_id"])
+    in_market = F.col("market") != WHOLE_NETWORK
+    charts = F.array_distinct(F.array("market", F.lit(WHOLE_NETWORK)))
+    return (
+        lookup_join(catalogues, members, ["advertiser_id"])
+        .withColumn("market", F.explode(charts))
         .groupBy("market", "product_id")
-        .agg(_score())
+        .agg(F.count("*").alias("holders"), F.sum("views").alias("views"))
+        .where(in_market | (F.col("holders") > 1))
+        # Many holders say far more about a newcomer's chances than one holder's many views.
+        .select("market", "product_id", (F.pow("holders", 2) * F.sqrt("views")).alias("score"))
     )
-    everywhere = catalogues.groupBy("product_id").agg(_score()).where(F.col("score") > 2)
-    return in_markets.unionByName(everywhere.withColumn("market", F.lit(WHOLE_NETWORK)))
 
 
-def _score() -> Column:
-    """The number of holders, plus a fraction that grows with their views."""
-    return (F.count("*") + F.sum("views") / (F.sum("views") + 1)).alias("score")
+def _places_to_try(members: DataFrame, k: int) -> DataFrame:
+    """The first ``size + k`` places of each advertiser's chart, which hold its best new products.
+
+    They are dealt out in blocks, so that a huge catalogue's places are spread over many tasks.
+    """
+    depth = F.col("size") + k
+    block_end = F.least(F.col("start") + PLACES_PER_BLOCK - 1, depth)
+    return (
+        members.withColumn("start", F.explode(F.sequence(F.lit(1), depth, F.lit(PLACES_PER_BLOCK))))
+        .repartition("advertiser_id", "start")
+        .select("advertiser_id", "market", F.explode(F.sequence("start", block_end)).alias("rank"))
+    )

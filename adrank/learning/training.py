@@ -9,10 +9,9 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from adrank.monitoring import logger
 from adrank.sources.tables import write_table
 
-logger = logging.getLogger(__name__)
-
 # Enough regularisation to keep a fit on constant or collinear features defined.
 RIDGE = 1e-6
 
@@ -24,28 +23,26 @@ class Evaluated(NamedTuple):
     report: DataFrame
 
 
-def fit_and_score(
-    estimator: Predictor,
-    features: Sequence[Column],
-    training: DataFrame,
-    held_out: DataFrame,
-    folder: str,
-) -> DataFrame:
-    """Fit to ``label`` and ``weight``, save as ``<folder>/model``, and add the saved model's
-    ``prediction`` to ``held_out``.
+def fit_linear(
+    estimator: Predictor, features: Sequence[Column], training: DataFrame, folder: str
+) -> Column:
+    """Fit a linear model to ``label`` and ``weight``, and save it as ``<folder>/model``.
 
-    Two almost weightless cases, labelled 0 and 1, give a fit even where there is no history yet.
+    Returns the saved model's linear predictor as an expression over the ``features``. Unlike
+    ``transform``, which builds a vector for every row, the expression is compiled into the scan.
     """
-    spark = training.sparkSession
     vector = array_to_vector(F.array(*(feature.cast("double") for feature in features)))
-    prior = spark.range(2, numPartitions=1).select(
+    # Two almost weightless cases, labelled 0 and 1, give a fit even where there is no history yet.
+    prior = training.sparkSession.range(2, numPartitions=1).select(
         array_to_vector(F.lit([0.0] * len(features))), F.col("id").cast("double"), F.lit(1e-3)
     )
     cases = training.select(vector.alias("features"), "label", "weight").union(prior)
     fitted = estimator.setWeightCol("weight").fit(cases)
     fitted.write().overwrite().save(f"{folder}/model")
+
     saved = type(fitted).load(f"{folder}/model")
-    return saved.transform(held_out.withColumn("features", vector)).drop("features")
+    terms = (float(weight) * feature for weight, feature in zip(saved.coefficients, features))
+    return sum(terms, F.lit(saved.intercept))
 
 
 def write_report(figures: DataFrame, folder: str) -> DataFrame:

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from adrank.functions.dates import is_weekend, periods_holding
 from adrank.functions.rates import total
-from adrank.learning.training import RIDGE, Evaluated, fit_and_score, write_report
+from adrank.learning.training import RIDGE, Evaluated, fit_linear, write_report
 from adrank.operators.counts import view_counts
+from adrank.operators.events import filter_active
 from adrank.schemas import KEY, PRODUCT_KEY
 from adrank.session import materialize
 
@@ -29,26 +30,15 @@ def forecast_views(
     A forecast is made for every product viewed in the week before, from that week alone.
     """
     start = first - timedelta(days=training_days)
-    daily = view_counts(product_views, advertisers, start - timedelta(days=LOOK_BACK), last)
-    cases = materialize(_cases(daily, start, last))
-    training = cases.where(F.col("date") < first).withColumns(
-        {"label": F.log1p("views"), "weight": F.lit(1.0)}
-    )
+    daily = view_counts(product_views, start - timedelta(days=LOOK_BACK), last)
+    cases = materialize(_cases(filter_active(daily, advertisers), start, last))
 
-    level = F.log1p(F.col("past_week") / LOOK_BACK)
-    weekend = is_weekend("date").cast("int")
-    features = [
-        level,
-        F.log1p(F.col("past_three_days") / 3),
-        F.log1p("previous_day"),
-        F.col("days_viewed"),
-        weekend,
-        weekend * level,
-    ]
+    training = _pooled(cases.where(F.col("date") < first))
     regression = LinearRegression(solver="normal", regParam=RIDGE)
-    scored = fit_and_score(
-        regression, features, training, cases.where(F.col("date") >= first), folder
-    ).withColumn("predicted_views", F.expm1(F.greatest("prediction", F.lit(0.0))))
+    log_views = fit_linear(regression, _features(), materialize(training), folder)
+    scored = cases.where(F.col("date") >= first).withColumn(
+        "predicted_views", F.expm1(F.greatest(log_views, F.lit(0.0)))
+    )
 
     figures = scored.agg(
         F.count("*").alias("forecasts"),
@@ -79,8 +69,27 @@ def _cases(daily: DataFrame, first: date, last: date) -> DataFrame:
             F.count_if(age > 0).alias("days_viewed"),
         )
         .where(F.col("days_viewed") > 0)
+        .withColumn("weekend", is_weekend("date").cast("int"))
     )
 
 
+def _pooled(cases: DataFrame) -> DataFrame:
+    """Equal cases as one, with their number as ``weight``. The long tail shares a few of them."""
+    pooled = cases.groupBy(*cases.drop(*KEY).columns).agg(F.count("*").alias("weight"))
+    return pooled.withColumn("label", F.log1p("views"))
+
+
+def _features() -> list[Column]:
+    level = F.log1p(F.col("past_week") / LOOK_BACK)
+    return [
+        level,
+        F.log1p(F.col("past_three_days") / 3),
+        F.log1p("previous_day"),
+        F.col("days_viewed"),
+        F.col("weekend"),
+        F.col("weekend") * level,
+    ]
+
+
 def _squared_log_error(forecast: str) -> Column:
     return F.avg(F.pow(F.log1p(forecast) - F.log1p("views"), 2))

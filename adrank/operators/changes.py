@@ -27,10 +27,12 @@ def pair_next_day(sets: DataFrame) -> DataFrame:
 
 
 def is_changed() -> Column:
+    """Whether a list differs from the next day's, or has none to follow it."""
     return ~F.col("products").eqNullSafe(F.col("next_products"))
 
 
 def filter_changed(pairs: DataFrame) -> DataFrame:
+    """The changed lists among the rows of ``pair_next_day``."""
     return pairs.where(is_changed())
 
 

@@ -1,4 +1,8 @@
-"""Event counts. Each is a hash aggregate that is combined within tasks before it is shuffled."""
+"""Event counts. Each is a hash aggregate that is combined within tasks before it is shuffled.
+
+The counts cover all advertisers. A job applies ``filter_active`` where its rows are fewest, usually
+to its result: joined here, an active list too long to broadcast would shuffle all counts again.
+"""
 
 from collections.abc import Sequence
 from datetime import date
@@ -7,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adrank.functions.rates import safe_ctr
-from adrank.operators.events import Logs, filter_active, filter_period
+from adrank.operators.events import filter_period
 from adrank.schemas import KEY
 
 # The ad event types behind the click-through rate; each names the column that counts it.
@@ -16,6 +20,7 @@ TRAFFIC = (*RATED_TYPES, "views")
 
 
 def is_rated() -> Column:
+    """Whether an ad event is a click or an impression."""
     return F.col("type").isin(*RATED_TYPES)
 
 
@@ -25,6 +30,7 @@ def type_counts() -> list[Column]:
 
 
 def with_product(events: DataFrame) -> DataFrame:
+    """The rows whose product id is neither null nor empty."""
     return events.where(F.col("product_id") != "")
 
 
@@ -34,6 +40,7 @@ def product_ads(ads_views: DataFrame) -> DataFrame:
 
 
 def with_ctr(counts: DataFrame) -> DataFrame:
+    """Add ``ctr`` to rows that have ``click`` and ``impression``."""
     return counts.withColumn("ctr", safe_ctr())
 
 
@@ -54,6 +61,7 @@ def pivot_event_counts(ad_events: DataFrame, by: Sequence[str | Column] = KEY) -
 
 
 def count_views(view_events: DataFrame, by: Sequence[str] = KEY) -> DataFrame:
+    """The ``views`` of each group; those without a product form a group too."""
     return view_events.groupBy(*by).agg(F.count("*").alias("views"))
 
 
@@ -69,36 +77,35 @@ def count_traffic(
 
 def ad_counts(
     ads_views: DataFrame,
-    advertisers: DataFrame,
     first: date | None = None,
     last: date | None = None,
     by: Sequence[str] = KEY,
 ) -> DataFrame:
-    """Clicks and impressions of active advertisers' products, straight from the raw log."""
-    events = filter_period(product_ads(ads_views), first, last)
-    return filter_active(pivot_event_counts(events, by), advertisers)
+    """Clicks and impressions of products, straight from the raw log."""
+    return pivot_event_counts(filter_period(product_ads(ads_views), first, last), by)
 
 
 def view_counts(
     product_views: DataFrame,
-    advertisers: DataFrame,
     first: date | None = None,
     last: date | None = None,
     by: Sequence[str] = KEY,
 ) -> DataFrame:
-    """Views of active advertisers' products, straight from the raw log."""
-    events = filter_period(with_product(product_views), first, last)
-    return filter_active(count_views(events, by), advertisers)
+    """Views of products, straight from the raw log."""
+    return count_views(filter_period(with_product(product_views), first, last), by)
 
 
 def product_metrics(
-    logs: Logs, first: date | None = None, last: date | None = None, by: Sequence[str] = KEY
+    ads_views: DataFrame,
+    product_views: DataFrame,
+    first: date | None = None,
+    last: date | None = None,
+    by: Sequence[str] = KEY,
 ) -> DataFrame:
-    """Clicks, impressions, rate and views of active advertisers' products that have any."""
+    """Clicks, impressions, rate and views of the products that have any."""
     counts = count_traffic(
-        filter_period(product_ads(logs.ads_views), first, last),
-        filter_period(with_product(logs.product_views), first, last),
+        filter_period(product_ads(ads_views), first, last),
+        filter_period(with_product(product_views), first, last),
         by,
     )
-    active = filter_active(counts, logs.advertisers)
-    return with_ctr(active).select(*by, *RATED_TYPES, "ctr", "views")
+    return with_ctr(counts).select(*by, *RATED_TYPES, "ctr", "views")

@@ -11,7 +11,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from adrank.functions.dates import date_array, day_range, day_spellings, event_day, names_a_day
+from adrank.functions.dates import day_range, day_spellings, event_day, names_a_day
 from adrank.functions.text import blank_to_null
 from adrank.models import Model
 from adrank.operators.skew import lookup_join
@@ -60,6 +60,7 @@ def blanks_to_null(log: DataFrame) -> DataFrame:
 
 
 def stamp_run_date(rows: DataFrame, run_date: date) -> DataFrame:
+    """Set ``date`` to the run date in every row."""
     return rows.withColumn("date", F.lit(run_date))
 
 
@@ -69,12 +70,15 @@ def filter_days(log: DataFrame, days: Collection[date]) -> DataFrame:
     Date text is compared unparsed, so the filter reaches the scan.
     """
     if _is_dated(log):
-        return _events(log, F.array_contains(date_array(days), F.col("date")))
-    spellings = ", ".join(f"'{text}'" for day in sorted(days) for text in day_spellings(day))
-    return _events(log, F.expr(f"CAST(date AS STRING) IN ({spellings or 'NULL'})"))
+        logged, wanted = "date", [f"DATE '{day}'" for day in sorted(days)]
+    else:
+        logged = "CAST(date AS STRING)"
+        wanted = [f"'{text}'" for day in sorted(days) for text in day_spellings(day)]
+    return _events(log, F.expr(f"{logged} IN ({', '.join(wanted) or 'NULL'})"))
 
 
 def filter_run_date(log: DataFrame, run_date: date) -> DataFrame:
+    """One day's events, of any advertiser."""
     return stamp_run_date(filter_days(log, [run_date]), run_date)
 
 

@@ -19,10 +19,12 @@ def select_model(rankings: Rankings, model_name: str) -> DataFrame:
 
 
 def filter_advertiser(rows: DataFrame, advertiser_id: str) -> DataFrame:
+    """The rows of the advertiser with exactly this id."""
     return rows.where(F.col("advertiser_id") == advertiser_id)
 
 
 def filter_advertiser_day(ranking: DataFrame, advertiser_id: str, day: date) -> DataFrame:
+    """The rows of one list."""
     return filter_advertiser(ranking, advertiser_id).where(F.col("date") == day)
 
 
@@ -32,6 +34,7 @@ def filter_since(ranking: DataFrame, advertiser_id: str, since: date | Column) -
 
 
 def history_columns(model: Model) -> list[str]:
+    """The fields of a history's records. The advertiser is named once, outside them."""
     return ["date", "product_id", *model.metrics]
 
 

@@ -1,5 +1,6 @@
 """Numbering rows in order, without moving a table or a large group into one task."""
 
+import json
 from collections.abc import Sequence
 from itertools import accumulate
 
@@ -36,7 +37,8 @@ def number_rows(ordered: DataFrame, column: str) -> DataFrame:
     ).checkpoint()
     sizes = dict(pinned.groupBy("_partition").count().collect())
     starts = accumulate((sizes.get(i, 0) for i in range(max(sizes, default=0))), initial=1)
-    start = F.lit(list(starts)).cast("array<bigint>")[F.col("_partition")]
+    # As JSON, the starts of however many partitions reach the JVM in a single call.
+    start = F.from_json(F.lit(json.dumps(list(starts))), "array<bigint>")[F.col("_partition")]
     return pinned.select((start + F.col("_position")).alias(column), *ordered.columns)
 
 

@@ -41,6 +41,7 @@ def top_k(rows: DataFrame, group: Sequence[str], order: Sequence[Column], k: int
 
 
 def filter_positive_ctr(scores: DataFrame) -> DataFrame:
+    """The products with both a click and an impression; no other is ever recommended."""
     return scores.where(F.col("ctr") > 0)
 
 

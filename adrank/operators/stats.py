@@ -16,6 +16,7 @@ def union_advertisers(rankings: Rankings) -> DataFrame:
 
 
 def total_advertisers(rankings: Rankings) -> DataFrame:
+    """One row with the number of advertisers in either table."""
     return union_advertisers(rankings).agg(F.count("*").alias("total_advertisers"))
 
 
@@ -25,6 +26,7 @@ def join_models(rankings: Rankings) -> DataFrame:
 
 
 def model_matches(rankings: Rankings) -> DataFrame:
+    """One row with the number of keys that both tables hold."""
     return join_models(rankings).agg(F.count("*").alias("model_matches"))
 
 

@@ -21,7 +21,8 @@ def run_range(logs: Logs, store: Store, first: date, last: date, k: int = LIST_S
     store.create_result_tables()
 
     def backfill(model: Model) -> None:
-        store.table(model).upsert(rank_log(model, logs.of(model), logs.advertisers, days, k), days)
+        ranking = rank_log(model, logs.of(model), logs.advertisers, days, k)
+        store.table(model).upsert(ranking, days, keyed=True)
 
     side_by_side(store.spark, backfill, MODELS)
     return store.rankings()
@@ -59,7 +60,7 @@ def rerun_days(logs: Logs, store: Store, first: date, last: date, k: int = LIST_
         ranking = rank_log(model, logs.of(model), logs.advertisers, days, k)
         store.write_snapshots(model, ranking, days)
         snapshots = store.scan_snapshots(model, days)
-        store.table(model).upsert(snapshots, days)
+        store.table(model).upsert(snapshots, days, keyed=True)
         return mark_stale(store.table(model).read(days), snapshots)
 
     return side_by_side(store.spark, rerun, MODELS)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
 from adrank.operators.counts import RATED_TYPES, ad_counts, with_ctr
+from adrank.operators.events import filter_active
 from adrank.schemas import CTR_RANKING, KEY
 from adrank.sources.partitioned_table import PartitionedTable
 
@@ -12,6 +13,7 @@ DAILY_COUNTS = StructType([*CTR_RANKING, StructField("last_load", IntegerType())
 
 
 def count_table(spark: SparkSession, path: str) -> PartitionedTable:
+    """The daily counts under ``path``; a table that no load has written yet is empty."""
     return PartitionedTable(spark, path, DAILY_COUNTS)
 
 
@@ -23,7 +25,7 @@ def add_load(
     Earlier events are never read again, and only the dates of this load are rewritten. The table
     records the load's number together with its counts, so a repeated load adds nothing.
     """
-    counts = ad_counts(new_events, advertisers).withColumn("last_load", F.lit(load))
+    counts = filter_active(ad_counts(new_events), advertisers).withColumn("last_load", F.lit(load))
     table.merge(counts, _added_up, change_id=f"load-{load}")
 
 

@@ -5,6 +5,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from adrank.operators.events import Logs
 from adrank.operators.ranking import union_all
 from adrank.schemas import FEED_COLUMNS
 from adrank.session import side_by_side
@@ -18,6 +19,10 @@ class Ingested(NamedTuple):
     feeds: dict[str, DataFrame]
     quarantine: DataFrame
 
+    def logs(self, advertisers: DataFrame) -> Logs:
+        """The two delivered logs, ready to be ranked for these active ``advertisers``."""
+        return Logs(self.feeds["ads_views"], self.feeds["product_views"], advertisers)
+
     def receipt(self) -> DataFrame:
         """One row per accepted record and one per rejected file."""
         accepted = [

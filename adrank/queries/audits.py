@@ -4,10 +4,10 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from adrank.analytics import log_audits, table_audits
+from adrank.analytics import distortions, log_audits, table_audits
 from adrank.functions.dates import day_range
 from adrank.models import TOP_CTR, TOP_PRODUCT
-from adrank.operators import snapshot_lines
+from adrank.operators import repeats, snapshot_lines
 from adrank.queries.common_sql import LOGS, SOUND_LINES, STORED
 from adrank.queries.defaults import FIRST_DAY, LAST_DAY, RUN_DATE
 from adrank.session import work_folder
@@ -21,7 +21,11 @@ both_logs AS (
 
 
 def log_drop_audit(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Account for every log row by the rule that drops it, and quarantine the dropped ones."""
+    """Account for every log row by the rule that drops it, and quarantine the dropped ones.
+
+    The rankings skip unusable rows without complaint, so a broken tracker would go unnoticed. The
+    counts, per log, day of arrival and ``outcome``, add up to the size of each log.
+    """
     folder = output_dir or work_folder(spark, "audit")
     return log_audits.log_drop_audit(Tables(spark, data_dir).logs, f"{folder}/quarantine")
 
@@ -45,7 +49,11 @@ FROM both_logs LEFT JOIN active USING (advertiser_id) GROUP BY ALL"""
 
 
 def unlisted_advertiser_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Traffic that the active list shuts out, from former advertisers or misspelt ids."""
+    """Traffic that the active list shuts out, from former advertisers or misspelt ids.
+
+    Such traffic earns no recommendations. ``last_ranked`` points to an advertiser that has left but
+    still sends events, and ``likely_id`` to an active one that differs only in case or spaces.
+    """
     tables = Tables(spark, data_dir)
     return log_audits.unlisted_advertiser_traffic(tables.logs, tables.stored(TOP_CTR))
 
@@ -69,7 +77,11 @@ FROM unlisted"""
 def placeholder_causes(
     spark: SparkSession, data_dir: str, first: date = FIRST_DAY, last: date = LAST_DAY
 ) -> DataFrame:
-    """Why an active advertiser gets no ``TOP_CTR`` product on a day."""
+    """Why an active advertiser gets no ``TOP_CTR`` product on a day.
+
+    The placeholder's metrics are all 0, whatever happened. Each such list gets a row with the true
+    clicks and impressions and a ``cause``, which tells a paused campaign from broken tracking.
+    """
     tables = Tables(spark, data_dir)
     days = day_range(first, last)
     return log_audits.placeholder_causes(tables.ads_views, tables.advertisers, days)
@@ -88,7 +100,11 @@ FROM hidden"""
 
 
 def late_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How complete each day's events are after each further day of waiting."""
+    """How complete each day's events are after each further day of waiting.
+
+    It says how long to wait before a rerun is worth its cost. Per log, day and delay in days,
+    ``completeness`` is the share of that day's events that had arrived by then.
+    """
     return log_audits.late_arrival_profile(Tables(spark, data_dir).logs)
 
 
@@ -106,8 +122,75 @@ SELECT *, sum(row_count) OVER (PARTITION BY source, date ORDER BY delay_days)
 FROM delays"""
 
 
+def resent_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delivered files that repeat an earlier file of the same feed.
+
+    An ingest keeps every record, so each of these would count its events a second time. There is
+    one row per later copy, with the id of the first.
+    """
+    return repeats.resent_files(Tables(spark, data_dir).csv_uploads)
+
+
+RESENT_UPLOADS_SQL = """
+SELECT file_id, feed, min(file_id) OVER (PARTITION BY feed, body) AS first_file_id
+FROM csv_uploads WHERE feed IS NOT NULL AND body IS NOT NULL QUALIFY file_id > first_file_id"""
+
+
+def redelivery_impact(
+    spark: SparkSession, data_dir: str, first: date = FIRST_DAY, last: date = LAST_DAY
+) -> DataFrame:
+    """The recommendations that would differ if redelivered log rows counted only once.
+
+    Both models count every row. This shows what that costs, and so whether the logs should pass
+    through ``drop-repeats`` first. There is one row per entry that repeats lift into a list or
+    displace from it.
+    """
+    return distortions.redelivery_impact(Tables(spark, data_dir).logs, day_range(first, last))
+
+
+_ONCE_EACH = """
+QUALIFY received_at IS NULL OR row_number() OVER (PARTITION BY logged) = 1"""
+REDELIVERY_IMPACT_SQL = f"""
+WITH cleaned AS (
+    WITH ads_views AS (FROM main.ads_views logged {_ONCE_EACH}),
+    product_views AS (FROM main.product_views logged {_ONCE_EACH}),
+    {LOGS}
+    SELECT model, date, advertiser_id, product_id FROM rankings),
+as_logged AS (WITH {LOGS} SELECT model, date, advertiser_id, product_id FROM rankings)
+SELECT *, 'lifted' AS effect FROM (FROM as_logged EXCEPT FROM cleaned)
+UNION ALL
+SELECT *, 'displaced' FROM (FROM cleaned EXCEPT FROM as_logged)"""
+
+
+def split_product_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Product ids that seem to be stray spellings of another of the advertiser's products.
+
+    Ids compare exactly, so a product logged as both ``007`` and ``7`` has its views split and may
+    miss its list, or take two places in it. Each stray spelling gets a row, for the advertiser to
+    correct at the source.
+    """
+    tables = Tables(spark, data_dir)
+    return distortions.split_product_ids(tables.product_views, tables.advertisers)
+
+
+SPLIT_PRODUCT_IDS_SQL = rf"""
+WITH {LOGS},
+products AS (
+    SELECT advertiser_id, product_id, sum(views)::BIGINT AS views FROM view_counts GROUP BY ALL)
+SELECT *, first(product_id) OVER (family ORDER BY views DESC, product_id) AS main_id,
+       (sum(views) OVER family)::BIGINT AS joint_views
+FROM products
+WINDOW family AS (PARTITION BY advertiser_id,
+                  regexp_replace(translate(trim(product_id, ' '), {_LETTERS}), '^0*(\d+)$', '\1'))
+QUALIFY product_id <> main_id"""
+
+
 def advertiser_directory(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every stored or active advertiser, with when and how widely it got recommendations."""
+    """Every stored or active advertiser, with when and how widely it got recommendations.
+
+    One row each shows who is active but was never ranked, who has left, and who only ever gets
+    placeholders: these count as days, but not as ``products``.
+    """
     tables = Tables(spark, data_dir)
     return table_audits.advertiser_directory(tables.rankings, tables.advertisers)
 
@@ -123,7 +206,11 @@ FROM stored FULL JOIN active USING (advertiser_id) WHERE advertiser_id <> '' GRO
 
 
 def stored_list_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stored lists that are too long, mixed with a placeholder, or hold inconsistent metrics."""
+    """Stored lists that are too long, mixed with a placeholder, or hold inconsistent metrics.
+
+    No single run writes such a list, so each is the trace of a rerun or a faulty load. Sound lists
+    give no row. ``trim_stored_lists`` repairs the first two faults.
+    """
     return table_audits.stored_list_audit(Tables(spark, data_dir).rankings)
 
 
@@ -139,7 +226,11 @@ FROM stored GROUP BY model, date, advertiser_id HAVING over_limit OR mixed OR ba
 
 
 def missing_list_spans(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
-    """The stretches of days on which an active advertiser's lookups would have come back empty."""
+    """The stretches of days on which an active advertiser's lookups would have come back empty.
+
+    They are counted from the advertiser's first list through the run date. ``outage_days`` are
+    those on which the model stored nothing for anyone, which a catch-up can fill.
+    """
     tables = Tables(spark, data_dir)
     return table_audits.missing_list_spans(tables.rankings, tables.advertisers, run_date)
 
@@ -160,7 +251,11 @@ GROUP BY model, advertiser_id, run"""
 
 
 def snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each waiting ``TOP_PRODUCT`` snapshot would insert, update or leave stale."""
+    """What each waiting ``TOP_PRODUCT`` snapshot would insert, update or leave stale.
+
+    It is a dry run of a load. Each loadable file is held on its own against the stored rows of its
+    dates, and every key that differs gets a row with the old and the new views.
+    """
     tables = Tables(spark, data_dir)
     lines, stored = tables.snapshot_lines(TOP_PRODUCT), tables.stored(TOP_PRODUCT)
     return snapshot_lines.snapshot_diff(lines, stored, TOP_PRODUCT)

@@ -10,5 +10,8 @@ SECOND_WEEK = date(2024, 11, 25)
 THIRD_WEEK = date(2024, 12, 2)
 LAST_DAY = date(2024, 12, 8)
 
+# The day after, whose events are still in the delivered files.
+UPLOAD_DAY = date(2024, 12, 9)
+
 # The network's largest advertiser.
 ADVERTISER = "HQ7M2XK9TB"

@@ -18,7 +18,11 @@ def approx_distinct_products(
     period_days: int = 7,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """How many different products each advertiser had viewed in each trailing week."""
+    """How many different products each advertiser had viewed in each trailing week.
+
+    It tracks how much of a catalogue is alive. The weeks are merged from one stored sketch per
+    advertiser and day, so ``products`` is off by about 1%, while ``views`` is exact.
+    """
     tables, folder = Tables(spark, data_dir), output_dir or work_folder(spark, "sketches")
     since = first - timedelta(days=period_days - 1)
     daily = sketches.daily_product_sketches(tables.product_views, tables.advertisers, since, last)
@@ -27,19 +31,31 @@ def approx_distinct_products(
 
 
 def approx_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The products that draw over 2% of their advertiser's views, with estimated counts."""
+    """The products that draw over 2% of their advertiser's views, with estimated counts.
+
+    It finds what an advertiser depends on without counting its long tail. A count is off by less
+    than 1% of ``advertiser_views``, and products just under the mark may be included.
+    """
     tables = Tables(spark, data_dir)
     return sketches.dominant_products(tables.product_views, tables.advertisers)
 
 
 def approx_ctr_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each day's percentiles of product click-through rates across the network."""
+    """Each day's percentiles of product click-through rates across the network.
+
+    A shift in them from one day to the next points to a change in tracking or traffic, not in any
+    one campaign. Every product that was shown counts, also with no click.
+    """
     tables = Tables(spark, data_dir)
     return sketches.ctr_quantiles(tables.ads_views, tables.advertisers)
 
 
 def approx_stats(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """The advertiser total and the model matches, per week and overall."""
+    """The advertiser total and the model matches, per week and overall.
+
+    ``stats`` joins the whole tables. This answers any period from one stored sketch per model and
+    day, to within about 1%. The row without a ``week_start`` covers all dates.
+    """
     tables, folder = Tables(spark, data_dir), output_dir or work_folder(spark, "sketches")
     daily = sketches.daily_ranking_sketches(tables.rankings)
     return sketches.estimated_stats(write_table(daily, f"{folder}/ranking_sketches"))

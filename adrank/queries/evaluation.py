@@ -24,7 +24,11 @@ next_views AS (SELECT * REPLACE (date - 1 AS date) FROM view_counts)"""
 def next_day_backtest(
     spark: SparkSession, data_dir: str, first: date = FIRST_DAY, last: date = LAST_DAY - ONE_DAY
 ) -> DataFrame:
-    """Compare the models by the clicks and views that each day's lists get on the next day."""
+    """Compare the models by the clicks and views that each day's lists get on the next day.
+
+    A list is computed from one day but used on the next, so that is where it has to prove itself.
+    There is one row per model and day, over all active advertisers.
+    """
     return evaluation.next_day_backtest(Tables(spark, data_dir).logs, first, last)
 
 
@@ -48,7 +52,11 @@ FROM sums"""
 def list_size_sweep(
     spark: SparkSession, data_dir: str, first: date = FIRST_DAY, last: date = LAST_DAY - ONE_DAY
 ) -> DataFrame:
-    """How much of the next day's views ``TOP_PRODUCT`` lists cover at each length up to 50."""
+    """How much of the next day's views ``TOP_PRODUCT`` lists cover at each length up to 50.
+
+    The list size is a setting, and this is the curve to choose it from: where ``coverage`` levels
+    off, a longer list adds little.
+    """
     tables = Tables(spark, data_dir)
     return evaluation.list_size_sweep(tables.product_views, tables.advertisers, first, last)
 
@@ -68,7 +76,12 @@ FROM range(1, 51) sizes(list_size) LEFT JOIN entries ON rank <= list_size GROUP
 
 
 def cutoff_ties(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The lists in which the product id, not the score, decided the last place."""
+    """The lists in which the product id, not the score, decided the last place.
+
+    Many such lists mean that the scores are too coarse and low ids get an unearned advantage.
+    ``tied_kept`` and ``tied_cut`` count the products with the deciding score on either side of the
+    cut.
+    """
     return evaluation.cutoff_ties(Tables(spark, data_dir).logs)
 
 
@@ -80,7 +93,11 @@ FROM scored GROUP BY ALL HAVING tied_kept > 0 AND tied_cut > 0"""
 
 
 def ctr_view_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per advertiser, how alike the two models' scores order its products."""
+    """Per advertiser, how alike the two models' scores order its products.
+
+    ``rho`` is Spearman's correlation of rate and views over all products that were shown. Near 1,
+    one model would do; it is null where either score does not vary.
+    """
     return evaluation.ctr_view_correlation(Tables(spark, data_dir).logs)
 
 
@@ -105,7 +122,12 @@ FROM ranked GROUP BY ALL"""
 
 
 def view_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How strongly each advertiser's views concentrate on few products."""
+    """How strongly each advertiser's views concentrate on few products.
+
+    A list of 20 suits an advertiser with a few hits and fails one with a long tail. The row gives
+    the share of the best 20, the products needed for 80% of the views, and the median product's
+    views.
+    """
     tables = Tables(spark, data_dir)
     return evaluation.view_concentration(tables.product_views, tables.advertisers)
 

@@ -17,13 +17,22 @@ from adrank.sources.tables import Tables
 
 
 def smoothed_ctr(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each product's click-through rate, shrunk towards a prior fitted to the whole network."""
+    """Each product's click-through rate, shrunk towards a prior fitted to the whole network.
+
+    A raw rate from a few impressions is mostly luck. ``smoothed_ctr`` starts at the network's usual
+    rate and moves towards the product's own as evidence grows; ``alpha`` and ``beta`` are the
+    prior.
+    """
     tables = Tables(spark, data_dir)
     return smoothing.smoothed_ctr(tables.ads_views, tables.advertisers)
 
 
 def consensus_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One lasting strength per product, from which products beat which in the daily lists."""
+    """One lasting strength per product, from which products beat which in the daily lists.
+
+    Comparing products only within a day makes busy and quiet days count alike. A ``strength`` of 1
+    is that of a product which never met another; strengths compare within an advertiser only.
+    """
     return consensus.consensus_scores(Tables(spark, data_dir).stored(TOP_PRODUCT))
 
 
@@ -58,7 +67,11 @@ def click_model(
     last: date = LAST_DAY,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Each shown product's predicted click probability on the days of a held-out week."""
+    """Each shown product's predicted click probability on the days of a held-out week.
+
+    ``TOP_CTR`` can only look back at a day; this predicts one, also for products never shown
+    before. The report holds the log loss beside that of always predicting the overall rate.
+    """
     tables, folder = Tables(spark, data_dir), output_dir or work_folder(spark, "click-model")
     return predict_clicks(tables.ads_views, tables.advertisers, first, last, folder).predictions
 
@@ -70,7 +83,11 @@ def view_forecast(
     last: date = LAST_DAY,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Each recently viewed product's views, forecast one day ahead through a held-out week."""
+    """Each recently viewed product's views, forecast one day ahead through a held-out week.
+
+    ``TOP_PRODUCT`` in effect expects a day to repeat the one before. The report holds this model's
+    error beside the error of that guess.
+    """
     tables, folder = Tables(spark, data_dir), output_dir or work_folder(spark, "view-forecast")
     return forecast_views(tables.product_views, tables.advertisers, first, last, folder).predictions
 
@@ -82,7 +99,12 @@ def learned_ranking(
     last: date = LAST_DAY,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Daily lists of the products most likely to be clicked, learned from both logs."""
+    """Daily lists of the products most likely to be clicked, learned from both logs.
+
+    It is a candidate third model that uses clicks, impressions and views together, from earlier
+    days only. The report holds its lists' clicks beside those of the previous day's most viewed
+    products.
+    """
     folder = output_dir or work_folder(spark, "learned-ranking")
     return learn_ranking(Tables(spark, data_dir).logs, first, last, folder).predictions
 
@@ -90,7 +112,11 @@ def learned_ranking(
 def advertiser_segments(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Active advertisers in six segments by size, breadth, click share and weekend share."""
+    """Active advertisers in six segments by size, breadth, click share and weekend share.
+
+    One list size or model need not suit a corner shop and a marketplace alike; the segments are
+    groups to tune separately. The saved scaling and centres can place new advertisers.
+    """
     tables, folder = Tables(spark, data_dir), output_dir or work_folder(spark, "segments")
     return segment_advertisers(tables.ads_views, tables.advertisers, folder)
 
@@ -102,14 +128,22 @@ def catalog_suggestions(
     last: date = LAST_DAY,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Ten products per advertiser that it has no views for yet but its market does."""
+    """Ten products per advertiser that it has no views for yet but its market does.
+
+    They can fill the lists of advertisers with little traffic. The report says how many of the
+    products that advertisers really took up in the held-out week had been suggested.
+    """
     tables, folder = Tables(spark, data_dir), output_dir or work_folder(spark, "suggestions")
     evaluated = suggest_products(tables.product_views, tables.advertisers, first, last, folder)
     return evaluated.predictions
 
 
 def served_model_uplift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per advertiser, the clicks gained while served ``TOP_CTR`` rather than ``TOP_PRODUCT``."""
+    """Per advertiser, the clicks gained while served ``TOP_CTR`` rather than ``TOP_PRODUCT``.
+
+    It is meant to choose each advertiser's model. The estimate is from observed requests, not from
+    a randomised trial, and ``better_model`` stays null unless the evidence is clear.
+    """
     tables = Tables(spark, data_dir)
     return uplift.served_model_uplift(
         tables.api_requests, tables.ads_views, tables.advertisers, tables.rankings

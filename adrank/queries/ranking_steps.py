@@ -92,7 +92,7 @@ WHERE advertiser_id IS NOT NULL AND product_id IS NOT NULL AND type IS NOT NULL
 def pivot_event_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clicks and impressions per day, active advertiser and product."""
     tables = Tables(spark, data_dir)
-    return counts.ad_counts(tables.ads_views, tables.advertisers)
+    return events.filter_active(counts.ad_counts(tables.ads_views), tables.advertisers)
 
 
 PIVOT_EVENT_COUNTS_SQL = f"WITH {LOGS} SELECT * EXCLUDE (ctr) FROM ad_counts"
@@ -101,7 +101,7 @@ PIVOT_EVENT_COUNTS_SQL = f"WITH {LOGS} SELECT * EXCLUDE (ctr) FROM ad_counts"
 def count_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """Views per day, active advertiser and product."""
     tables = Tables(spark, data_dir)
-    return counts.view_counts(tables.product_views, tables.advertisers)
+    return events.filter_active(counts.view_counts(tables.product_views), tables.advertisers)
 
 
 COUNT_VIEWS_SQL = f"WITH {LOGS} SELECT * FROM view_counts"
@@ -126,8 +126,9 @@ FILTER_POSITIVE_CTR_SQL = f"{SAFE_CTR_SQL} WHERE ctr > 0"
 def sort_by_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """All viewed products in one numbered order: by advertiser, then most viewed first."""
     tables = Tables(spark, data_dir)
-    totals = counts.view_counts(tables.product_views, tables.advertisers, by=PRODUCT_KEY)
-    return ordering.number_rows(ordering.sort_by_score(totals, "views"), "position")
+    totals = counts.view_counts(tables.product_views, by=PRODUCT_KEY)
+    active = events.filter_active(totals, tables.advertisers)
+    return ordering.number_rows(ordering.sort_by_score(active, "views"), "position")
 
 
 SORT_BY_SCORE_SQL = f"""

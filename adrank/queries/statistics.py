@@ -11,7 +11,11 @@ from adrank.sources.tables import Tables
 
 
 def stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The advertiser total, the five advertisers whose lists change most, and the model matches."""
+    """The advertiser total, the five advertisers whose lists change most, and the model matches.
+
+    One row over all stored dates gives the service's reach, whose recommendations are least steady,
+    and how often the two models pick the same product for the same advertiser and day.
+    """
     return figures.stats(Tables(spark, data_dir).rankings)
 
 
@@ -52,7 +56,11 @@ MODEL_MATCHES_SQL = f"SELECT count(*) AS model_matches FROM ({JOIN_MODELS_SQL})"
 
 
 def model_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per advertiser and day, which products both models recommend and how far they overlap."""
+    """Per advertiser and day, which products both models recommend and how far they overlap.
+
+    It breaks the match count of ``stats`` down. Where ``jaccard`` is near 1, the choice of model
+    hardly matters; where it is near 0, a trial is worth running.
+    """
     return list_trends.model_agreement(Tables(spark, data_dir).rankings)
 
 
@@ -94,7 +102,11 @@ FILTER_CHANGED_SQL = f"{PAIR_NEXT_DAY_SQL} WHERE products IS DISTINCT FROM next_
 
 
 def list_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The products that enter and leave each stored ``TOP_CTR`` list by the next day."""
+    """The products that enter and leave each stored ``TOP_CTR`` list by the next day.
+
+    It shows what lies behind the change counts of ``stats``, and which ads would have to be
+    swapped. A list with none on the next calendar day has changed, and all its products leave.
+    """
     return changes.list_changes(Tables(spark, data_dir).stored(TOP_CTR))
 
 
@@ -122,7 +134,11 @@ TOP_CHANGERS_SQL = f"WITH {STORED}, {STATISTICS} SELECT * FROM changers"
 
 
 def rank_movements(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each stored product's place in its list, and the places gained since the day before."""
+    """Each stored product's place in its list, and the places gained since the day before.
+
+    The tables store scores but no ranks, so risers and fallers cannot be read off them. A product
+    that was not listed on the previous calendar day has no ``previous_rank``.
+    """
     return list_trends.rank_movements(Tables(spark, data_dir).rankings)
 
 
@@ -136,7 +152,11 @@ FROM placed LEFT JOIN earlier USING (model, date, advertiser_id, product_id)"""
 
 
 def product_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The unbroken periods during which each product stayed recommended."""
+    """The unbroken periods during which each product stayed recommended.
+
+    Long streaks mark an advertiser's staples and short ones its chance hits. Any day without the
+    product ends a streak, even a day on which the model did not run.
+    """
     return list_trends.product_streaks(Tables(spark, data_dir).rankings)
 
 

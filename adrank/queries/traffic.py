@@ -13,7 +13,11 @@ from adrank.sources.tables import Tables
 
 
 def event_counts_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Active advertisers' ad events per day, product and type, also types that no model uses."""
+    """Active advertisers' ad events per day, product and type, also types that no model uses.
+
+    Hovers, conversions and misspellings such as ``Click`` never reach the click-through rate. Here
+    each is a type of its own, so it can be seen how much goes unused.
+    """
     tables = Tables(spark, data_dir)
     return filter_active(count_by_type(filter_period(tables.ads_views)), tables.advertisers)
 
@@ -25,7 +29,11 @@ FROM ad_rows WHERE product_id IS NOT NULL AND type IS NOT NULL GROUP BY ALL"""
 
 
 def traffic_cube(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clicks, impressions, views and products reached by week and advertiser, with subtotals."""
+    """Clicks, impressions, views and products reached by week and advertiser, with subtotals.
+
+    One table serves a dashboard at all four levels, which ``grain`` names. The subtotals have to be
+    computed here, because counts of distinct products cannot be added up.
+    """
     return traffic.traffic_cube(Tables(spark, data_dir).logs)
 
 
@@ -45,7 +53,11 @@ FROM used GROUP BY CUBE (week_start, advertiser_id) HAVING count(*) > 0"""
 
 
 def network_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each day's 100 most viewed product ids over all advertisers, with who leads on each."""
+    """Each day's 100 most viewed product ids over all advertisers, with who leads on each.
+
+    Resellers share product ids, so this shows what is in demand across the network, and how many
+    advertisers compete for it.
+    """
     tables = Tables(spark, data_dir)
     return traffic.network_top_products(tables.product_views, tables.advertisers)
 
@@ -63,7 +75,11 @@ FROM products QUALIFY rank <= 100"""
 def trending_products(
     spark: SparkSession, data_dir: str, first: date = SECOND_WEEK, last: date = LAST_DAY
 ) -> DataFrame:
-    """Products whose views on a day jump well above their level in the week before."""
+    """Products whose views on a day jump well above their level in the week before.
+
+    A riser may still be far from its advertiser's top 20. It is reported once it has four views and
+    a ``lift`` of three; ``is_new`` tells a launch from a comeback.
+    """
     tables = Tables(spark, data_dir)
     return traffic.trending_products(tables.product_views, tables.advertisers, first, last)
 
@@ -82,7 +98,11 @@ GROUP BY today.date, today.advertiser_id, today.product_id, today.views HAVING l
 
 
 def ctr_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Advertiser-days whose clicks are far from what the previous week's rate predicts."""
+    """Advertiser-days whose clicks are far from what the previous week's rate predicts.
+
+    Robots add clicks and broken tracking loses them, and either makes that day's ``TOP_CTR`` list
+    worthless. A day is flagged if it is more than four standard deviations off.
+    """
     tables = Tables(spark, data_dir)
     return traffic.ctr_anomalies(tables.ads_views, tables.advertisers)
 
@@ -105,7 +125,11 @@ FROM predicted WHERE expected_click >= 1 AND abs(z_score) > 4"""
 
 
 def similar_advertisers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pairs of advertisers whose viewed products overlap strongly."""
+    """Pairs of advertisers whose viewed products overlap strongly.
+
+    They are competitors, or one business with two accounts. A pair needs five ``shared`` products
+    and a ``jaccard`` similarity of a quarter, and comes once, lower id first.
+    """
     tables = Tables(spark, data_dir)
     return similarity.similar_advertisers(tables.product_views, tables.advertisers)
 
@@ -123,7 +147,11 @@ GROUP BY advertiser_a, advertiser_b, a.size, b.size HAVING shared >= 5 AND jacca
 
 
 def advertiser_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Groups of advertisers that are linked by chains of shared recommended products."""
+    """Groups of advertisers that are linked by chains of shared recommended products.
+
+    Competitors affect each other's clicks, so a trial of a model should treat a group as one unit.
+    Each stored advertiser gets its group's lowest id and size.
+    """
     return groups.advertiser_groups(Tables(spark, data_dir).rankings)
 
 

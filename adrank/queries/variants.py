@@ -13,7 +13,11 @@ from adrank.sources.tables import Tables
 def rolling_week_top_ctr(
     spark: SparkSession, data_dir: str, first: date = FIRST_DAY, last: date = LAST_DAY
 ) -> DataFrame:
-    """Daily lists by the click-through rate over the trailing seven days."""
+    """Daily lists by the click-through rate over the trailing seven days.
+
+    Most advertisers have too few clicks in one day for a stable order. A week's totals change less
+    from day to day, and still give a list on a day without traffic.
+    """
     tables = Tables(spark, data_dir)
     return variants.rolling_top_ctr(tables.ads_views, tables.advertisers, first, last)
 
@@ -31,7 +35,11 @@ FROM weeks WHERE click > 0 AND impression > 0 QUALIFY rank <= 20"""
 
 
 def decayed_top_product(spark: SparkSession, data_dir: str, as_of: date = LAST_DAY) -> DataFrame:
-    """Each advertiser's products by all their views so far, a view's weight halving every week."""
+    """Each advertiser's products by all their views so far, a view's weight halving every week.
+
+    Unlike a single day's views, the ``score`` remembers steady sellers, and unlike a fixed period
+    it lets them fade gradually. There is one list of up to 20 products per advertiser.
+    """
     tables = Tables(spark, data_dir)
     return variants.decayed_top_product(tables.product_views, tables.advertisers, as_of)
 
@@ -48,7 +56,11 @@ FROM scores QUALIFY rank <= 20"""
 
 
 def confident_top_ctr(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily lists by the lower end of a 95% confidence interval for the click-through rate."""
+    """Daily lists by the lower end of a 95% confidence interval for the click-through rate.
+
+    ``TOP_CTR`` puts one click on one impression above 90 clicks on 100. The Wilson bound rewards
+    evidence as well as rate, and reverses that order.
+    """
     tables = Tables(spark, data_dir)
     return variants.confident_top_ctr(tables.ads_views, tables.advertisers)
 
@@ -65,7 +77,11 @@ FROM trials QUALIFY rank <= 20"""
 
 
 def blended_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Both models' stored lists merged into one that favours products which both rank high."""
+    """Both models' stored lists merged into one that favours products which both rank high.
+
+    It is for an advertiser that does not want to choose a model. Rates and views cannot be added
+    up, so places are: first earns 20 ``points`` and twentieth 1.
+    """
     return variants.blended_recommendations(Tables(spark, data_dir).rankings)
 
 
@@ -81,7 +97,11 @@ FROM scores QUALIFY rank <= 20"""
 
 
 def unadvertised_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each advertiser's most viewed products that are never shown in an ad."""
+    """Each advertiser's most viewed products that are never shown in an ad.
+
+    Without impressions they can never enter ``TOP_CTR``, though visitors want them. The up to 20
+    per advertiser are its first candidates for new ads.
+    """
     return variants.unadvertised_products(Tables(spark, data_dir).logs)
 
 

@@ -21,6 +21,9 @@ SETTINGS = {
     # Splitting a hot partition is worth an extra shuffle after the join.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # Counts per product overflow the small first-level hash map, which then only adds a probe.
+    "spark.sql.codegen.aggregate.map.twolevel.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording call sites costs several JVM calls for every column expression.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -1,16 +1,12 @@
 """Headed CSV files (RFC 4180) in which any text survives unchanged."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from adrank.functions.dates import parse_event_date
-from adrank.models import TOP_CTR, TOP_PRODUCT, Model
-from adrank.operators.events import Logs
-from adrank.schemas import FEED_COLUMNS
+from adrank.monitoring import logged_write
 
 DIALECT = {
     "header": True,
@@ -34,6 +30,12 @@ def csv_writer(rows: DataFrame) -> DataFrameWriter:
     )
 
 
+def write_csv(rows: DataFrame, path: str) -> None:
+    """Replace the CSV files under ``path``. Without rows, one file with the header remains."""
+    with logged_write(rows, path) as counted:
+        csv_writer(counted).save(path)
+
+
 def csv_reader(spark: SparkSession, multi_line: bool = True) -> DataFrameReader:
     """A reader that fails on a file with an unexpected header instead of swapping its columns."""
     return spark.read.format("csv").options(**DIALECT, multiLine=multi_line, enforceSchema=False)
@@ -56,35 +58,3 @@ def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     """Give the columns that ``schema`` knows their types; unreadable values become null."""
     known = [field for field in schema if field.name in rows.columns]
     return rows.withColumns({f.name: F.col(f.name).try_cast(f.dataType) for f in known})
-
-
-@dataclass(frozen=True)
-class CsvInputs:
-    """Where the two logs and the active list are delivered, each as a file or folder of files.
-
-    With ``multi_line=False`` no field may hold a line break, and in return Spark splits large
-    files over many tasks. ``date_format`` is a Spark datetime pattern for dates that are not ISO.
-    """
-
-    ads_views: str
-    product_views: str
-    advertisers: str
-    multi_line: bool = True
-    date_format: str | None = None
-
-    def scan_advertisers(self, spark: SparkSession) -> DataFrame:
-        return read_csv(spark, self.advertisers, FEED_COLUMNS["advertisers"], self.multi_line)
-
-    def scan_log(self, spark: SparkSession, model: Model) -> DataFrame:
-        """A model's log, with any further columns that its files have."""
-        log = read_csv(spark, getattr(self, model.log), FEED_COLUMNS[model.log], self.multi_line)
-        if self.date_format:
-            return log.withColumn("date", parse_event_date(F.col("date"), self.date_format))
-        return log
-
-    def scan(self, spark: SparkSession) -> Logs:
-        return Logs(
-            self.scan_log(spark, TOP_CTR),
-            self.scan_log(spark, TOP_PRODUCT),
-            self.scan_advertisers(spark),
-        )

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
+from adrank.monitoring import logged_write
 from adrank.operators.upsert import upsert
 from adrank.schemas import KEY
 from adrank.sources.files import Location
@@ -64,10 +65,7 @@ class PartitionedTable:
 
     def read(self, partitions: Partitions | None = None) -> DataFrame:
         """The table's rows. Given ``partitions``, no other folder is even listed."""
-        wanted = self.partitions()
-        if partitions is not None:
-            wanted &= _labels(partitions)
-        pending = self._pending()
+        wanted, pending = self._existing(partitions), self._pending()
         if pending is None:
             return self._read_folders(wanted)
         aside = self._read_aside(pending.folder).where(self._lies_in(wanted))
@@ -79,9 +77,19 @@ class PartitionedTable:
         is_pending = pending is not None and pending.change_id == change_id
         return is_pending or (self._ledger / change_id).exists()
 
-    def upsert(self, incoming: DataFrame, partitions: Partitions | None = None) -> None:
-        """Insert or update by key. A null or repeated key fails before the table is touched."""
-        self.merge(incoming, partial(upsert, key=self.key), partitions)
+    def upsert(
+        self, incoming: DataFrame, partitions: Partitions | None = None, keyed: bool = False
+    ) -> None:
+        """Insert or update by key. A null or repeated key fails before the table is touched.
+
+        ``keyed`` says that the keys are sound by construction, as a ranking's are. Such rows go
+        into partitions that do not exist yet without the shuffle of a merge.
+        """
+        self.recover()
+        if keyed and not self._existing(partitions):
+            self._overwrite(self._clustered(incoming, partitions))
+        else:
+            self.merge(incoming, partial(upsert, key=self.key), partitions)
 
     def merge(
         self,
@@ -98,10 +106,8 @@ class PartitionedTable:
         self.recover()
         if change_id and self.has_applied(change_id):
             return
-        at_risk = self.partitions()
-        if partitions is not None:
-            at_risk &= _labels(partitions)
-        if not at_risk and not change_id:
+        if not change_id and not self._existing(partitions):
+            # No stored row is at risk, and a second attempt would simply write the same again.
             self._overwrite(self._clustered(combine(self.read(()), incoming), partitions))
         elif partitions is not None:
             self._commit(combine(self.read(partitions), incoming), _labels(partitions), change_id)
@@ -129,7 +135,12 @@ class PartitionedTable:
         if pending := self._pending():
             self._move_in(pending)
 
+    def _existing(self, partitions: Partitions | None) -> set[str]:
+        """Those of ``partitions`` that the table has; without any given, all that it has."""
+        return self.partitions() if partitions is None else self.partitions() & _labels(partitions)
+
     def _commit(self, rows: DataFrame, labels: set[str], change_id: str | None) -> None:
+        """Replace the partitions ``labels``. Writing the note is what makes the change count."""
         change = PendingChange(f"_aside/{uuid.uuid4().hex}", sorted(labels), change_id)
         aside = self.root / change.folder
         self._clustered(rows, labels).write.parquet(aside.uri)
@@ -161,12 +172,15 @@ class PartitionedTable:
             complaint = "a row lies outside the partitions that are being changed"
             rows = rows.where(F.assert_true(self._lies_in(partitions), complaint).isNull())
         typed = (F.col(field.name).cast(field.dataType) for field in self.schema)
+        if partitions is not None and len(partitions) == 1:
+            return rows.select(*typed)
         return rows.select(*typed).hint("rebalance", self.partition)
 
     def _overwrite(self, rows: DataFrame, replaced: Collection[str] = ()) -> None:
         """Files are sorted by key, so a lookup of one advertiser skips most of their pages."""
-        ordered = rows.sortWithinPartitions(*dict.fromkeys([self.partition, *self.key]))
-        overwrite_partitions(ordered, self.root, self.partition, replaced, parquet_writer)
+        with logged_write(rows, self.root.uri) as counted:
+            ordered = counted.sortWithinPartitions(*dict.fromkeys([self.partition, *self.key]))
+            overwrite_partitions(ordered, self.root, self.partition, replaced, parquet_writer)
 
     def _read_folders(self, labels: set[str]) -> DataFrame:
         if not labels:

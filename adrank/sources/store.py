@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 
 from adrank.functions.dates import format_run_date
 from adrank.models import MODELS, Model, Rankings
+from adrank.monitoring import logged_write
 from adrank.schemas import FEED_COLUMNS
 from adrank.session import side_by_side
-from adrank.sources.csv_files import conform, csv_reader, csv_writer, read_csv
+from adrank.sources.csv_files import conform, csv_reader, csv_writer, read_csv, write_csv
 from adrank.sources.files import Location
 from adrank.sources.partitioned_table import PartitionedTable
 from adrank.sources.tables import empty_table, overwrite_partitions, write_table
@@ -31,37 +32,49 @@ class Store:
     root: str
 
     def table(self, model: Model) -> PartitionedTable:
+        """A model's result table."""
         return PartitionedTable(self.spark, f"{self.root}/results/{model.table}", model.schema)
 
     def create_result_tables(self) -> None:
+        """Create whichever of the two result tables is absent."""
         for model in MODELS:
             self.table(model).create()
 
+    def has_result_tables(self) -> bool:
+        """Whether any job has created a result table here, be it an empty one."""
+        return any(self.table(model).root.exists() for model in MODELS)
+
     def rankings(self, days: Collection[date] | None = None) -> Rankings:
         """Both result tables, whole or on the given days."""
         return {model: self.table(model).read(days) for model in MODELS}
 
     def import_rankings(self, rankings: Rankings) -> None:
-        """Upsert rankings that were stored elsewhere, such as in a database."""
-        side_by_side(self.spark, lambda model: self.table(model).upsert(rankings[model]), rankings)
+        """Upsert rankings that were stored elsewhere under the same key, as in a database."""
+
+        def import_model(model: Model) -> None:
+            self.table(model).upsert(rankings[model], keyed=True)
+
+        side_by_side(self.spark, import_model, rankings)
 
     def write_staged(self, model: Model, events: DataFrame) -> None:
         """Replace a model's staged log, also by one without rows."""
-        csv_writer(events).save(f"{self.root}/staged/{model.log}")
+        write_csv(events, f"{self.root}/staged/{model.log}")
 
     def scan_staged(self, model: Model) -> DataFrame:
+        """A model's staged log with its types; columns that no schema knows stay text."""
         text = read_csv(self.spark, f"{self.root}/staged/{model.log}", FEED_COLUMNS[model.log])
         return conform(text, model.log_schema).withColumn("date", F.col("date").cast("date"))
 
     def write_snapshot(self, model: Model, ranking: DataFrame, run_date: date) -> None:
         """Replace one day's snapshot, also by one without rows."""
-        csv_writer(ranking).save(f"{self._snapshots(model)}/run_date={run_date}")
+        write_csv(ranking, f"{self._snapshots(model)}/run_date={run_date}")
 
     def write_snapshots(self, model: Model, ranking: DataFrame, days: Collection[date]) -> None:
         """Replace the snapshots of many days in one pass."""
         labelled = ranking.withColumn("run_date", format_run_date(F.col("date")))
         root = Location(self.spark, self._snapshots(model))
-        overwrite_partitions(labelled.hint("rebalance", "date"), root, "run_date", days, csv_writer)
+        with logged_write(labelled.hint("rebalance", "date"), root.uri) as rows:
+            overwrite_partitions(rows, root, "run_date", days, csv_writer)
 
     def scan_snapshots(self, model: Model, days: Collection[date]) -> DataFrame:
         """The snapshots of these days; a day that was never run has no rows."""

@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 
 from adrank import schemas
 from adrank.models import MODELS, Model, Rankings
+from adrank.monitoring import logged_write
 from adrank.operators.events import Logs
 from adrank.sources.files import Location
 
@@ -46,7 +47,8 @@ def overwrite_partitions(
 def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Replace the Parquet table at ``path`` and return it as written."""
     clustered = rows.hint("rebalance", *partition_by) if partition_by else rows
-    parquet_writer(clustered).partitionBy(*partition_by).save(path)
+    with logged_write(clustered, path) as counted:
+        parquet_writer(counted).partitionBy(*partition_by).save(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 

@@ -82,6 +82,7 @@ def accepted_records(checked: DataFrame, feed: str) -> DataFrame:
 
 
 def rejected_uploads(checked: DataFrame) -> DataFrame:
+    """The files that failed a check, each with its reason and its body as delivered."""
     return checked.where(F.col("reason").isNotNull()).select("file_id", "feed", "reason", "body")
 
 

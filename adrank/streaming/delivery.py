@@ -39,6 +39,8 @@ def track_sliding_ctr(
 ) -> StreamJob:
     """Keep each active advertiser's rate over overlapping periods, unfinished ones included.
 
+    A collapse or a burst of clicks so shows within hours, and not only in the next day's lists.
+
     No period is ever final, so the running sums live in the table rather than in streaming state.
     A batch is counted per step first, and only those counts are repeated for each period.
     """
@@ -67,6 +69,8 @@ def track_delivery_spans(
 ) -> StreamJob:
     """Keep each active advertiser's spans of events that are at most ``pause`` apart.
 
+    The gaps between an advertiser's spans are its campaign's pauses and its tracker's outages.
+
     A late event may extend or unite spans, but only those that end no more than ``pause`` before
     it, so a batch leaves the table's earlier dates alone.
     """

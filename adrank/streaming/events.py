@@ -9,14 +9,18 @@ from adrank.streaming.jobs import StreamJob, append_to_table, apply_batches
 
 
 def stage_events(log: DataFrame, advertisers: DataFrame, folder: str) -> StreamJob:
-    """Append active advertisers' events to one folder per event day, however late they come."""
+    """Append active advertisers' events to one folder per event day, however late they come.
+
+    Each delivered file is then parsed once, and the batch jobs read only the days that they rank
+    instead of the whole log.
+    """
     events = filter_active(filter_period(log), advertisers)
     dated_first = events.select("date", *events.drop("date").columns)
     return append_to_table(dated_first, folder, partition_by=["date"])
 
 
 def drop_repeats(log: DataFrame, folder: str) -> StreamJob:
-    """Pass each row once, however far apart its copies arrive.
+    """Pass each row once, however far apart its copies arrive, so that none inflates a count.
 
     Without an arrival time, equal rows cannot be told from separate events, so all of those pass.
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from adrank.sources.csv_files import DIALECT, conform, read_csv
 from adrank.sources.files import Location
 from adrank.sources.tables import empty_table
 
@@ -58,6 +59,20 @@ def arriving_files(
     return reader.parquet(folder, recursiveFileLookup=True)
 
 
+def arriving_csv_files(
+    spark: SparkSession, folder: str, schema: StructType, files_per_batch: int = 1000
+) -> DataFrame:
+    """The headed CSV files that appear in ``folder``, as a stream with the types of ``schema``.
+
+    The columns are named by the header of the files already there, so there must be one, and only
+    the arrival time may be missing from it. A later file with another header stops the stream
+    instead of swapping columns.
+    """
+    header = read_csv(spark, folder, [n for n in schema.names if n != "received_at"]).schema
+    reader = spark.readStream.schema(header).options(**DIALECT, maxFilesPerTrigger=files_per_batch)
+    return conform(reader.csv(folder, multiLine=True, enforceSchema=False), schema)
+
+
 def append_to_table(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> StreamJob:
     """Append a stream to the Parquet table ``<folder>/table``, each row exactly once."""
     spark, path = rows.sparkSession, f"{folder}/table"

@@ -31,7 +31,11 @@ from adrank.streaming.jobs import StreamJob, apply_batches
 def keep_top_ctr(
     ads_views: DataFrame, advertisers: DataFrame, folder: str, k: int = LIST_SIZE
 ) -> StreamJob:
-    """Keep ``TOP_CTR`` current. A day's first event, of any kind, opens every advertiser's list."""
+    """Keep ``TOP_CTR`` current. A day's first event, of any kind, opens every advertiser's list.
+
+    Advertisers need not wait for the daily run. Unlike its upsert, a batch replaces the lists that
+    it touches, so the table always holds what one run over all events so far would give.
+    """
 
     def count(events: DataFrame) -> DataFrame:
         return events.groupBy(*KEY).agg(*type_counts())
@@ -48,7 +52,11 @@ def keep_top_ctr(
 def keep_top_product(
     product_views: DataFrame, advertisers: DataFrame, folder: str, k: int = LIST_SIZE
 ) -> StreamJob:
-    """Keep ``TOP_PRODUCT`` current."""
+    """Keep ``TOP_PRODUCT`` current.
+
+    A product that takes off shows in its advertiser's list with the next batch. Products that it
+    displaces, and a placeholder that is no longer needed, leave the table.
+    """
 
     def update(stored: DataFrame, counts: DataFrame, _days: set[date]) -> DataFrame:
         ranked = top_k_by_views(add_up(counts, KEY, ["views"]), k)

@@ -25,6 +25,8 @@ def emit_model_matches(
 ) -> StreamJob:
     """Append each key that both streams deliver, as soon as the second of its rows arrives.
 
+    These are the products that both models recommend, known without joining the whole tables.
+
     A row waits for its partner for ever. ``forget_after``, such as ``"30 days"``, bounds the state
     by a watermark on the date, at the price of the matches of days that are delivered later.
     """
@@ -42,6 +44,8 @@ def emit_model_matches(
 def track_change_counts(ranking: DataFrame, folder: str) -> StreamJob:
     """Keep each advertiser's count of list changes, though lists come in pieces and out of order.
 
+    The top changers can then be read off a small table, without comparing all stored lists.
+
     New rows can alter only the comparisons of their own day and the day before. The counts over
     the surrounding days are taken with and without the batch, and the difference is added.
     """

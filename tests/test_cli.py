@@ -1,12 +1,15 @@
 """The command line, from CSV files to JSON answers."""
 
 import json
+from datetime import date, datetime
 
 import pytest
 
 from adrank.cli import main
-from adrank.schemas import PRODUCT_VIEWS
+from adrank.models import MODELS
+from adrank.schemas import ADS_VIEWS, PRODUCT_VIEWS
 from adrank.sources.database import embedded_database
+from tests.comparing import assert_rows
 from tests.odd_tables import write_rows
 
 FILES = {
@@ -72,3 +75,64 @@ def test_a_stream_is_drained(spark, cli, tmp_path):
 def test_named_queries_are_listed_and_run(cli, odd):
     assert "total_advertisers: How many" in cli("queries")
     assert "total_advertisers" in cli(f"query total_advertisers --data-dir {odd.folder}")
+
+
+def test_the_parameters_of_a_named_query_are_options(spark, cli, given, tmp_path):
+    stored = [(date(2025, 3, day), name, "p", day) for day in (1, 9) for name in "ab"]
+    folder = given(stored_top_product=stored).folder
+    question = "history_top_product --advertiser-id b --today 2025-03-10"
+    cli(f"query {question} --data-dir {folder} --save ~/out")
+    assert_rows(spark.read.parquet(str(tmp_path / "out")), [(date(2025, 3, 9), "p", 9)])
+
+
+def test_a_resent_file_can_be_skipped(spark, cli, tmp_path):
+    (tmp_path / "in" / "product_views" / "again.csv").write_text(FILES["product_views"])
+    cli("ingest --source ~/in --output ~/out --skip-resent")
+    assert spark.read.parquet(str(tmp_path / "out" / "product_views")).count() == 2
+
+
+def test_arriving_csv_logs_are_filed_by_day_and_ranked_from_there(cli):
+    active = "--advertisers ~/in/advertisers"
+    for log in ("ads_views", "product_views"):
+        cli(f"stage {log} --source ~/in/{log} --csv {active} --output ~/{log} --drain")
+    logs = "--parquet-logs --ads-views ~/ads_views/table --product-views ~/product_views/table"
+    cli(f"run-day {logs} {active} --store ~/store --date 2024-11-21")
+    answer = cli("recommendations 007 TOP_PRODUCT --date 2024-11-21 --results ~/store")
+    assert json.loads(answer)["recommendations"] == ["r"]
+
+
+@pytest.mark.parametrize(
+    "command, rows",
+    [
+        ("drop-repeats ads_views --source ~/log", 1),
+        ("sliding-ctr --source ~/log --advertisers ~/in/advertisers", 4),
+        ("delivery-spans --source ~/log --advertisers ~/in/advertisers", 1),
+        ("model-matches --source ~", 1),
+        ("change-counts --source ~/top_ctr", 1),
+    ],
+)
+def test_every_other_stream_has_a_command(spark, cli, tmp_path, command, rows):
+    click = ("007", "p", "click", "2024-11-20", datetime(2024, 11, 20, 9))
+    arrivals = {model.table: (model.schema, [(date(2024, 11, 20), "007", "p")]) for model in MODELS}
+    for name, (schema, content) in (arrivals | {"log": (ADS_VIEWS, [click] * 2)}).items():
+        (tmp_path / name).mkdir()
+        write_rows(tmp_path / name / "1.parquet", schema, content)
+    cli(f"{command} --output ~/out --drain")
+    assert spark.read.parquet(str(tmp_path / "out" / "table")).count() == rows
+
+
+def test_a_job_logs_how_many_rows_each_step_wrote(cli, caplog, tmp_path):
+    cli(f"run-day {JOB} --date 2024-11-21")
+    assert f"wrote 0 rows to {tmp_path}/store/staged/ads_views " in caplog.text
+    assert f"wrote 1 rows to {tmp_path}/store/results/top_product " in caplog.text
+
+
+def test_a_mistyped_store_is_an_error_and_not_an_empty_answer(cli):
+    with pytest.raises(SystemExit, match="no result tables"):
+        cli("stats --results ~/nowhere")
+
+
+def test_a_csv_stream_of_the_wrong_log_is_refused(cli):
+    source = "--source ~/in/product_views --csv --advertisers ~/in/advertisers"
+    with pytest.raises(ValueError, match=r"lacks the columns \['type'\]"):
+        cli(f"stage ads_views {source} --output ~/out --drain")

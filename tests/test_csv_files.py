@@ -8,7 +8,8 @@ import pytest
 from adrank.models import TOP_PRODUCT
 from adrank.operators.events import filter_run_date
 from adrank.schemas import PRODUCT_VIEWS
-from adrank.sources.csv_files import CsvInputs, conform, csv_writer, read_csv
+from adrank.sources.csv_files import conform, csv_writer, read_csv
+from adrank.sources.inputs import CsvInputs
 from tests.comparing import assert_rows
 
 

@@ -3,8 +3,12 @@
 import csv
 import io
 
+from adrank.models import MODELS
+from adrank.operators.ranking import rank_log, union_rankings
 from adrank.plans.ingest import ingest_uploads
-from adrank.queries.jobs import ingest_csv_uploads
+from adrank.queries.audits import resent_uploads
+from adrank.queries.defaults import UPLOAD_DAY
+from adrank.queries.jobs import ingest_csv_uploads, rank_uploads
 from adrank.schemas import FEED_COLUMNS
 from tests.comparing import assert_rows, rows_of
 
@@ -68,3 +72,21 @@ def test_faulty_files_are_quarantined_whole_with_the_reason(given, tmp_path):
     ingested = ingest_uploads(given(csv_uploads=uploads).csv_uploads, str(tmp_path))
     assert_rows(ingested.quarantine.drop("file_id"), faulty)
     assert all(table.isEmpty() for table in ingested.feeds.values())
+
+
+def test_only_the_same_body_of_the_same_feed_is_a_resent_file(given):
+    files = [("a", "x"), ("b", "x"), ("a", "x\n"), ("a", "x"), ("a", None), ("a", None), ("a", "x")]
+    tables = given(csv_uploads=[(number, *file) for number, file in enumerate(files)])
+    assert_rows(resent_uploads(tables.spark, tables.folder), [(3, "a", 0), (6, "a", 0)])
+
+
+def test_uploads_rank_like_logs_that_hold_each_file_once(sample, given):
+    files = {(feed, body) for _, feed, body in rows_of(sample.csv_uploads)}
+    records = [row for file in files for row in read_in_python(0, *file)]
+    logs = given(
+        ads_views=[row[3:] for row in records if row[1] == "ads_views"],
+        product_views=[(*row[3:5], row[6]) for row in records if row[1] == "product_views"],
+    ).logs
+    expected = {m: rank_log(m, logs.of(m), sample.advertisers, [UPLOAD_DAY]) for m in MODELS}
+    assert len(files) < sample.csv_uploads.count()
+    assert_rows(rank_uploads(sample.spark, sample.folder), rows_of(union_rankings(expected)))

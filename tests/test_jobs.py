@@ -9,7 +9,7 @@ import pytest
 
 from adrank.models import MODELS, TOP_CTR, TOP_PRODUCT
 from adrank.operators.counts import ad_counts, with_ctr
-from adrank.operators.events import filter_received
+from adrank.operators.events import filter_active, filter_received
 from adrank.plans import backfill, daily, exports
 from adrank.plans.count_refresh import add_load, count_table
 from adrank.plans.loads import load_snapshots
@@ -18,7 +18,8 @@ from adrank.queries.defaults import RUN_DATE
 from adrank.queries.ranking_steps import TOP_CTR_SQL
 from adrank.queries.storage_steps import UPSERT_TOP_CTR_SQL, UPSERT_TOP_PRODUCT_SQL
 from adrank.schemas import FEED_COLUMNS
-from adrank.sources.csv_files import CsvInputs, csv_writer
+from adrank.sources.csv_files import csv_writer
+from adrank.sources.inputs import CsvInputs
 from adrank.sources.partitioned_table import PartitionedTable, partitions_in
 from adrank.sources.store import Store
 from tests.comparing import assert_matches_sql, assert_rows, rows_of
@@ -149,7 +150,7 @@ def test_loads_count_once_in_any_order(spark, odd, tmp_path):
     periods = {1: (None, LATER_DAY), 2: (LATER_DAY, None)}
     for load in (2, 1, 2, 1):
         add_load(table, load, filter_received(odd.ads_views, *periods[load]), odd.advertisers)
-    whole_log = with_ctr(ad_counts(odd.ads_views, odd.advertisers))
+    whole_log = filter_active(with_ctr(ad_counts(odd.ads_views)), odd.advertisers)
     assert_rows(table.read().drop("last_load"), rows_of(whole_log))
 
 

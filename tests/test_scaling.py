@@ -5,6 +5,8 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from adrank.models import TOP_CTR
+from adrank.operators.events import filter_events, filter_period
 from adrank.operators.lookups import recommendations
 from adrank.operators.ordering import rank_in_groups
 from adrank.operators.skew import fits_broadcast, lookup_join, salted_join
@@ -12,6 +14,7 @@ from adrank.operators.stored_lists import MODEL_LIST_KEY, recommended_rows, stor
 from adrank.queries import catalog
 from adrank.queries.defaults import ADVERTISER, RUN_DATE
 from adrank.session import shared_folder, work_folder
+from adrank.sources.inputs import ParquetInputs
 from tests.comparing import assert_rows, rows_of
 
 TOP_K_QUERIES = [
@@ -59,6 +62,19 @@ def test_a_lookup_prunes_dates_and_pushes_the_advertiser_down(odd, store, plan_o
     assert f"EqualTo(advertiser_id,{ADVERTISER})" in plan
 
 
+def test_a_run_over_logs_filed_by_day_reads_only_its_own_day(odd, tmp_path, plan_of):
+    filter_period(odd.ads_views).write.partitionBy("date").parquet(str(tmp_path / "log"))
+    log = ParquetInputs(str(tmp_path / "log"), "", "").scan_log(odd.spark, TOP_CTR)
+    plan = plan_of(filter_events(log, odd.advertisers, RUN_DATE))
+    assert any("PartitionFilters" in line and str(RUN_DATE) in line for line in plan.splitlines())
+
+
+@pytest.mark.usefixtures("no_broadcast")
+@pytest.mark.parametrize("name", sorted({*TOP_K_QUERIES} - {"network_top_products"}))
+def test_a_long_active_list_meets_only_the_lists_and_needs_no_salt(odd, plan_of, name):
+    assert "_salt" not in plan_of(catalog()[name](odd.spark, odd.folder))
+
+
 def test_only_small_tables_fit_a_broadcast(spark):
     assert fits_broadcast(spark.range(1000))
     assert not fits_broadcast(spark.range(10**12))
