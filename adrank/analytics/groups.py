@@ -3,36 +3,26 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from adrank.functions.text import is_placeholder
 from adrank.models import Rankings
 from adrank.operators.components import connected_components
+from adrank.operators.ranking import union_rankings
 from adrank.operators.skew import salted_join
-from adrank.operators.stats import union_advertisers
-from adrank.operators.stored_lists import recommended_rows
 from adrank.schemas import PRODUCT_KEY
 from adrank.session import materialize
 
 
-def advertiser_links(rankings: Rankings) -> DataFrame:
-    """Edges from each holder of a product to one of them: a star connects what all pairs would."""
-    holdings = recommended_rows(rankings).select(*PRODUCT_KEY).distinct()
-    hubs = holdings.groupBy("product_id").agg(F.min("advertiser_id").alias("hub"))
-    return (
-        salted_join(holdings, hubs, ["product_id"], spread_by="advertiser_id")
-        .where(F.col("advertiser_id") != F.col("hub"))
-        .select(F.col("hub").alias("a"), F.col("advertiser_id").alias("b"))
-        .distinct()
-    )
-
-
 def advertiser_groups(rankings: Rankings) -> DataFrame:
     """Each stored advertiser with the lowest id in its group and the group's size."""
-    members = materialize(connected_components(advertiser_links(rankings)))
+    holdings = materialize(union_rankings(rankings).select(*PRODUCT_KEY).distinct())
+    members = connected_components(advertiser_links(holdings.where(~is_placeholder())))
     groups = members.groupBy("component").agg(
         F.min("node").alias("group_id"), F.count("*").alias("group_size")
     )
     linked = salted_join(members, groups, ["component"], spread_by="node")
     return (
-        union_advertisers(rankings)
+        holdings.select("advertiser_id")
+        .distinct()
         .join(linked.withColumnRenamed("node", "advertiser_id"), "advertiser_id", "left")
         .select(
             "advertiser_id",
@@ -40,3 +30,18 @@ def advertiser_groups(rankings: Rankings) -> DataFrame:
             F.coalesce("group_size", F.lit(1)).alias("group_size"),
         )
     )
+
+
+def advertiser_links(holdings: DataFrame) -> DataFrame:
+    """Edges from each holder of a product to one of them: a star connects what all pairs would."""
+    hubs = (
+        holdings.groupBy("product_id")
+        .agg(F.min("advertiser_id").alias("hub"), F.count("*").alias("holders"))
+        .where(F.col("holders") > 1)
+    )
+    return (
+        salted_join(holdings, hubs, ["product_id"], spread_by="advertiser_id")
+        .where(F.col("advertiser_id") != F.col("hub"))
+        .select(F.col("hub").alias("a"), F.col("advertiser_id").alias("b"))
+        .distinct()
+    )

@@ -47,13 +47,14 @@ def with_outcome(logs: Logs) -> DataFrame:
     return marked.withColumn("outcome", outcome).drop("active")
 
 
-def log_drop_audit(logs: Logs, quarantine_path: str) -> DataFrame:
-    """Quarantine the dropped rows, and count all rows by source, day of arrival and outcome.
+def log_drop_audit(logs: Logs, folder: str) -> DataFrame:
+    """Write the dropped rows to ``<folder>/quarantine``; count all by source, arrival and outcome.
 
     The logs are classified once. What counts is then all arrivals less the quarantined ones,
     which takes a scan of a single column.
     """
-    dropped = write_table(with_outcome(logs).where(F.col("outcome") != COUNTED), quarantine_path)
+    uncounted = with_outcome(logs).where(F.col("outcome") != COUNTED)
+    dropped = write_table(uncounted, f"{folder}/quarantine")
 
     arrival = ["source", F.col("received_at").cast("date").alias("received_on")]
     row_count = F.count("*").alias("row_count")

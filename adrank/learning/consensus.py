@@ -10,8 +10,9 @@ over its list. The games never become rows of a DataFrame:
   is linear in the length of a list.
 """
 
-import math
+import json
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -29,7 +30,7 @@ ROWS_PER_BUCKET = 20_000
 
 SCORES = schema_of(advertiser_id=TEXT, product_id=TEXT, games=COUNT, wins=RATE, strength=RATE)
 
-# The step of the quadrature in _exponential_rates, which is then exact to about 1e-13.
+# The step of the quadrature in reciprocal_terms, which is then exact to about 1e-12.
 _STEP = 0.3
 
 
@@ -60,45 +61,51 @@ def _iterate_in_buckets(entries: DataFrame, buckets: int, iterations: int) -> Da
 
 
 def _iterate_spread(entries: DataFrame, iterations: int) -> DataFrame:
+    """Iterate over a table with one row per product, which names the ``dates`` of its lists."""
     entries = materialize(entries)
     ties = entries.groupBy(*LIST_KEY, "views").count().withColumns(_results(F.col("count")))
     scores = materialize(
         lookup_join(entries, ties, [*LIST_KEY, "views"])
         .groupBy(*PRODUCT_KEY)
-        .agg(F.sum("games").alias("games"), F.sum("wins").alias("wins"))
+        .agg(
+            F.sum("games").alias("games"),
+            F.sum("wins").alias("wins"),
+            F.collect_list("date").alias("dates"),
+        )
         .withColumn("strength", F.lit(1.0))
     )
     for _ in range(iterations):
-        scores = materialize(_spread_update(entries, scores))
-    return scores
+        scores = materialize(_spread_update(scores))
+    return scores.drop("dates")
 
 
-def _spread_update(entries: DataFrame, scores: DataFrame) -> DataFrame:
-    """One iteration, using ``1 / (a + b) = step * sum(rate * exp(-rate * a) * exp(-rate * b))``.
+def _spread_update(scores: DataFrame) -> DataFrame:
+    """One iteration, using ``1 / (a + b) = sum(weight * exp(-rate * a) * exp(-rate * b))``.
 
-    A list then enters only through its sum of ``exp(-rate * strength)`` at each rate, and these
-    ``moments`` are ordinary aggregates.
+    A list then enters only through its weighted sum of ``exp(-rate * strength)`` at each rate, and
+    these ``moments`` are ordinary aggregates.
     """
     strength = F.col("strength")
-    rates = _exponential_rates(*scores.agg(F.min(2 * strength), F.max(2 * strength)).first())
-    players = entries.join(scores, list(PRODUCT_KEY)).repartition(*PRODUCT_KEY)
-    moments = (
-        players.withColumn("rate", F.explode(F.lit(rates)))
+    decayed = F.exp(-F.col("rate") * strength)
+    terms = reciprocal_terms(*scores.agg(F.min(2 * strength), F.max(2 * strength)).first())
+    table = F.from_json(F.lit(json.dumps(terms)), "array<struct<rate:double,weight:double>>")
+    players = scores.withColumn("date", F.explode("dates"))
+    moments = materialize(
+        players.select(*LIST_KEY, strength, F.inline(table))
         .groupBy(*LIST_KEY, "rate")
-        .agg(F.sum(F.exp(-F.col("rate") * strength)).alias("sum"))
+        .agg(F.sum(F.col("weight") * decayed).alias("moment"))
         .groupBy(*LIST_KEY)
-        .agg(F.sort_array(F.collect_list(F.struct("rate", "sum"))).alias("moments"))
+        .agg(F.collect_list(F.struct("rate", "moment")).alias("moments"))
     )
-    opposition = F.aggregate(
-        "moments",
-        -1 / (2 * strength),
-        lambda so_far, at: so_far + _STEP * at["rate"] * F.exp(-at["rate"] * strength) * at["sum"],
-    )
-    update = next_strength(F.col("wins"), F.sum(opposition), F.max(strength))
+    # The moments include the product itself, once in each of its lists.
+    opposition = F.sum(F.col("moment") * decayed) - F.size("dates") / (2 * strength)
     return (
         lookup_join(players, moments, LIST_KEY)
-        .groupBy(*PRODUCT_KEY, "games", "wins")
-        .agg(update.alias("strength"))
+        .select(*scores.columns, F.inline("moments"))
+        .groupBy(*scores.columns)
+        .agg(next_strength(F.col("wins"), opposition, strength).alias("updated"))
+        .drop("strength")
+        .withColumnRenamed("updated", "strength")
     )
 
 
@@ -113,7 +120,13 @@ def _results(products: Column) -> dict[str, Column]:
     }
 
 
-def _exponential_rates(smallest: float, largest: float) -> list[float]:
-    """Trapezoid nodes for ``1 / x = integral of exp(u - x * exp(u)) du``, for x in this range."""
-    start, end = math.log(1e-14 / largest), math.log(35 / smallest)
-    return [math.exp(start + _STEP * i) for i in range(math.ceil((end - start) / _STEP) + 1)]
+def reciprocal_terms(smallest: float, largest: float) -> list[dict[str, float]]:
+    """Terms whose ``weight * exp(-rate * x)`` add up to ``1 / x``, for any x in this range.
+
+    They are the trapezoid rule for the integral of ``exp(-rate * x)`` over all rates, after the
+    double exponential substitution ``rate = exp(u - exp(-u)) / largest`` (Takahasi and Mori, 1974).
+    """
+    nodes = np.arange(-3.5, np.log(35 * largest / smallest) + _STEP, _STEP)
+    rates = np.exp(nodes - np.exp(-nodes)) / largest
+    weights = _STEP * rates * (1 + np.exp(-nodes))
+    return [{"rate": rate, "weight": weight} for rate, weight in zip(rates, weights)]

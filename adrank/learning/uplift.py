@@ -5,6 +5,10 @@ hour's ad events are credited to the model of the last useful answer before that
 models' click rates are compared within each day (the Mantel-Haenszel rate difference), so neither
 an advertiser's size nor a good day passes for an effect.
 
+Among thousands of advertisers, some differences are large by chance. Each is therefore shrunk
+towards the network's, as far as advertisers differ no more than their errors explain (a
+random-effects model; DerSimonian and Laird, "Meta-analysis in clinical trials", 1986).
+
 The request log is not a randomised trial. The estimate is causal only as far as advertisers show
 the list they fetched last, and their choice of model is unrelated to the clicks about to come.
 """
@@ -12,12 +16,14 @@ the list they fetched last, and their choice of model is unrelated to the clicks
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from adrank.functions.rates import ratio
 from adrank.models import TOP_CTR, TOP_PRODUCT, Model, Rankings
 from adrank.operators.counts import pivot_event_counts
 from adrank.operators.events import distinct_advertisers, filter_period
 from adrank.operators.ranking import union_all
 from adrank.operators.stored_lists import MODEL_LIST_KEY, recommended_rows
 from adrank.schemas import LIST_KEY
+from adrank.session import materialize
 
 
 def served_model_uplift(
@@ -27,11 +33,45 @@ def served_model_uplift(
     rankings: Rankings,
     z: float = 1.96,
 ) -> DataFrame:
-    """One row per active advertiser; the estimates are null without a day under both models.
+    """One row per active advertiser, with gains in clicks per impression.
 
-    ``ctr_gain`` is in clicks per impression, and ``extra_clicks`` is that gain over the compared
-    impressions. ``better_model`` is named only if the gain is over ``z`` standard errors from 0.
+    ``ctr_gain`` is the advertiser's own, null without a day under both models, and ``extra_clicks``
+    is that gain over the compared impressions. ``expected_gain`` also draws on the network.
+    ``better_model`` is named only if it lies over ``z`` times its ``expected_error`` from 0.
     """
+    measured = materialize(
+        distinct_advertisers(advertisers)
+        .join(_own_gains(_served_hours(requests, ads_views, rankings)), "advertiser_id", "left")
+        .fillna(0, ["compared_days", "compared_impressions"])
+        .withColumn("extra_clicks", F.col("ctr_gain") * F.col("compared_impressions"))
+    )
+    gain, margin = F.col("expected_gain"), z * F.col("expected_error")
+    better = F.when(gain > margin, TOP_CTR.name).when(gain < -margin, TOP_PRODUCT.name)
+    return _with_expected_gain(measured).withColumn("better_model", better)
+
+
+def _with_expected_gain(measured: DataFrame) -> DataFrame:
+    gain, noise = F.col("ctr_gain"), F.pow("standard_error", 2)
+    precision = F.sum(1 / noise)
+    concentration = F.sum(1 / noise**2) / precision**2
+    average = F.sum(gain / noise) / precision
+    unexplained = F.sum(gain**2 / noise) - precision * average**2 - (F.count(gain) - 1)
+    variance = F.greatest(ratio(unexplained, precision * (1 - concentration)), F.lit(0.0))
+    variance = F.when(F.count(gain) > 1, variance).otherwise(0.0)
+    figures = measured.agg(average, 1 / precision + variance * concentration, variance).first()
+    network_gain, network_noise, spread = (F.lit(figure).cast("double") for figure in figures)
+
+    trust = ratio(spread, spread + noise)
+    return measured.withColumns(
+        {
+            "expected_gain": trust * F.coalesce(gain, F.lit(0.0)) + (1 - trust) * network_gain,
+            "expected_error": F.sqrt((1 - trust) * spread + (1 - trust) ** 2 * network_noise),
+        }
+    )
+
+
+def _own_gains(hours: DataFrame) -> DataFrame:
+    """Each advertiser's ``ctr_gain`` and its ``standard_error``, over days with both models."""
 
     def under(model: Model, count: str) -> Column:
         return F.sum(F.when(F.col("model") == model.name, F.col(count)))
@@ -41,8 +81,7 @@ def served_model_uplift(
 
     balance = F.try_divide(under(TOP_CTR, "impression"), F.sum("impression"))
     days = (
-        _served_hours(requests, ads_views, rankings)
-        .groupBy(*LIST_KEY)
+        hours.groupBy(*LIST_KEY)
         .agg(
             (rate(TOP_CTR) - rate(TOP_PRODUCT)).alias("gain"),
             (balance * under(TOP_PRODUCT, "impression")).alias("weight"),
@@ -52,21 +91,12 @@ def served_model_uplift(
         .where(F.col("gain").isNotNull())
     )
     weight = F.col("weight")
-    estimates = days.groupBy("advertiser_id").agg(
+    return days.groupBy("advertiser_id").agg(
         F.count("*").alias("compared_days"),
         F.sum("impression").alias("compared_impressions"),
         (F.sum(weight * F.col("gain")) / F.sum(weight)).alias("ctr_gain"),
         (F.sqrt(F.sum(weight * F.col("pooled_rate"))) / F.sum(weight)).alias("standard_error"),
     )
-    gain, margin = F.col("ctr_gain"), z * F.col("standard_error")
-    better = F.when(gain > margin, TOP_CTR.name).when(gain < -margin, TOP_PRODUCT.name)
-    return (
-        distinct_advertisers(advertisers)
-        .join(estimates, "advertiser_id", "left")
-        .fillna(0, ["compared_days", "compared_impressions"])
-        .withColumn("extra_clicks", gain * F.col("compared_impressions"))
-        .withColumn("better_model", better)
-    )
 
 
 def _served_hours(requests: DataFrame, ads_views: DataFrame, rankings: Rankings) -> DataFrame:

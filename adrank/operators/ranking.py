@@ -32,7 +32,8 @@ def top_k(rows: DataFrame, group: Sequence[str], order: Sequence[Column], k: int
     """The first ``k`` rows of each group, numbered from 1 in ``rank``.
 
     Filtering directly on the row number makes Spark cut every group to ``k`` rows in each task
-    before the shuffle, so a huge group never reaches one task whole.
+    before the shuffle, so a huge group never reaches one task whole. For a ``k`` above 1000, raise
+    ``spark.sql.optimizer.windowGroupLimitThreshold`` to keep that.
     """
     if k < 1:
         raise ValueError(f"a list needs room for at least one product, not {k}")

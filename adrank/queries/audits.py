@@ -27,7 +27,7 @@ def log_drop_audit(spark: SparkSession, data_dir: str, output_dir: str | None =
     counts, per log, day of arrival and ``outcome``, add up to the size of each log.
     """
     folder = output_dir or work_folder(spark, "audit")
-    return log_audits.log_drop_audit(Tables(spark, data_dir).logs, f"{folder}/quarantine")
+    return log_audits.log_drop_audit(Tables(spark, data_dir).logs, folder)
 
 
 LOG_DROP_AUDIT_SQL = rf"""

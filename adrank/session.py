@@ -9,32 +9,42 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from adrank.sources.files import Location
+from adrank.sources.files import SCRATCH_PARQUET, Location
 
 Item = TypeVar("Item")
 Outcome = TypeVar("Outcome")
 
-SETTINGS = {
+STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Recording call sites costs several JVM calls for every column expression.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+SQL_DEFAULTS = {
     # Splitting a hot partition is worth an extra shuffle after the join.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A join needs no sort if the partitions of one side are all measured to be this small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # Counts per product overflow the small first-level hash map, which then only adds a probe.
     "spark.sql.codegen.aggregate.map.twolevel.enabled": "false",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Recording call sites costs several JVM calls for every column expression.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
 def build_session(
     master: str | None = None, settings: dict[str, str] | None = None
 ) -> SparkSession:
-    """A session tuned for these jobs. Their results are the same in any other session."""
-    builder = SparkSession.builder.appName("adrank").config(map=SETTINGS | (settings or {}))
-    return (builder.master(master) if master else builder).getOrCreate()
+    """A session tuned for these jobs. Their results are the same in any other session.
+
+    The ``SQL_DEFAULTS`` apply only where neither ``settings`` nor the cluster says otherwise.
+    """
+    builder = SparkSession.builder.appName("adrank").config(map=STARTUP_SETTINGS | (settings or {}))
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    for name, value in SQL_DEFAULTS.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+    return spark
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -66,7 +76,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     table = Location(spark, work_folder(spark, "step"))
-    rows.write.parquet(table.uri)
+    rows.write.options(**SCRATCH_PARQUET).parquet(table.uri)
     table.delete_on_exit()
     return spark.read.schema(rows.schema).parquet(table.uri)
 

@@ -1,4 +1,4 @@
-"""Folder listings and small marker files, on any file system that Spark can reach."""
+"""Folder listings, marker files and write options, for any file system that Spark can reach."""
 
 from __future__ import annotations
 
@@ -8,6 +8,14 @@ from functools import cached_property
 
 from pyspark.sql import SparkSession
 
+# Building dictionaries takes about half of a Parquet write. They do not pay for files that are
+# read once or twice, nor anywhere for the columns whose values seldom repeat.
+SCRATCH_PARQUET = {"parquet.enable.dictionary": "false"}
+TABLE_PARQUET = {
+    "parquet.enable.dictionary#product_id": "false",
+    "parquet.enable.dictionary#received_at": "false",
+}
+
 
 class Location:
     """A path or URI, such as ``/data``, ``hdfs://...`` or ``s3a://...``."""

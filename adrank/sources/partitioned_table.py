@@ -21,7 +21,7 @@ from pyspark.sql.types import ArrayType, StructType
 from adrank.monitoring import logged_write
 from adrank.operators.upsert import upsert
 from adrank.schemas import KEY
-from adrank.sources.files import Location
+from adrank.sources.files import SCRATCH_PARQUET, Location
 from adrank.sources.tables import empty_table, overwrite_partitions, parquet_writer
 
 Partitions = Collection[date | int | str]
@@ -143,7 +143,7 @@ class PartitionedTable:
         """Replace the partitions ``labels``. Writing the note is what makes the change count."""
         change = PendingChange(f"_aside/{uuid.uuid4().hex}", sorted(labels), change_id)
         aside = self.root / change.folder
-        self._clustered(rows, labels).write.parquet(aside.uri)
+        self._clustered(rows, labels).write.options(**SCRATCH_PARQUET).parquet(aside.uri)
         self._note.write_text(json.dumps(change._asdict()))
         self._move_in(change)
         aside.delete()

@@ -11,7 +11,7 @@ from adrank import schemas
 from adrank.models import MODELS, Model, Rankings
 from adrank.monitoring import logged_write
 from adrank.operators.events import Logs
-from adrank.sources.files import Location
+from adrank.sources.files import TABLE_PARQUET, Location
 
 
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -22,7 +22,8 @@ def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
 
 def parquet_writer(rows: DataFrame) -> DataFrameWriter:
     """A writer that replaces everything in its target folder."""
-    return rows.write.format("parquet").mode("overwrite").option("partitionOverwriteMode", "static")
+    writer = rows.write.format("parquet").mode("overwrite")
+    return writer.options(**TABLE_PARQUET, partitionOverwriteMode="static")
 
 
 def overwrite_partitions(

@@ -13,6 +13,7 @@ from pyspark.sql.types import StructField, StructType
 
 from adrank.schemas import COUNT
 from adrank.sources.partitioned_table import PartitionedTable
+from adrank.sources.tables import parquet_writer
 
 
 class BatchLog:
@@ -26,8 +27,8 @@ class BatchLog:
     def append(self, rows: DataFrame, batch_id: int) -> None:
         """Record a batch. A replayed one overwrites its own folders."""
         labelled = rows.withColumn("batch", F.lit(batch_id)).hint("rebalance", self._day)
-        writer = labelled.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy(self._day, "batch").parquet(self._table.root.uri)
+        writer = parquet_writer(labelled).option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy(self._day, "batch").save(self._table.root.uri)
 
     def days_of(self, batch_id: int) -> set[date]:
         """The days that a batch brought rows for, from the folder names alone."""

@@ -8,17 +8,19 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from adrank.sources.csv_files import DIALECT, conform, read_csv
-from adrank.sources.files import Location
+from adrank.sources.files import TABLE_PARQUET, Location
 from adrank.sources.tables import empty_table
 
-# Keeps state on disk and checkpoints only its changes, unless the session says otherwise.
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+
+# Keeps state on disk and checkpoints only its changes, unless the session names a store itself.
 STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
+    _STATE_STORE: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Counting the state's rows costs a lookup for every write.
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # A join then opens and commits one store per partition instead of four.
+    "spark.sql.streaming.join.stateFormatVersion": "3",
 }
 
 
@@ -41,7 +43,8 @@ class StreamJob:
 
     def _start(self, **trigger: str | bool) -> StreamingQuery:
         """A stream copies the session's settings as it starts, so they are put back right after."""
-        missing = [name for name in STATE_SETTINGS if self.spark.conf.get(name, None) is None]
+        unset = [name for name in STATE_SETTINGS if self.spark.conf.get(name, None) is None]
+        missing = unset if _STATE_STORE in unset else []
         for name in missing:
             self.spark.conf.set(name, STATE_SETTINGS[name])
         try:
@@ -82,7 +85,7 @@ def append_to_table(rows: DataFrame, folder: str, partition_by: Sequence[str] =
             return empty_table(spark, rows.schema)
         return spark.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
-    writer = _checkpointed(rows, folder).format("parquet").option("path", path)
+    writer = _checkpointed(rows, folder).format("parquet").options(**TABLE_PARQUET, path=path)
     return StreamJob(spark, writer.partitionBy(*partition_by), output)
 
 

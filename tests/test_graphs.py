@@ -3,11 +3,12 @@
 import random
 from itertools import combinations
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from adrank.analytics import similarity
-from adrank.learning.consensus import consensus_scores
+from adrank.learning.consensus import consensus_scores, reciprocal_terms
 from adrank.models import TOP_PRODUCT
 from adrank.operators.components import connected_components
 from adrank.queries.learning import CONSENSUS_SCORES_SQL
@@ -61,3 +62,10 @@ def test_components_of_a_long_chain_a_star_and_a_pair(spark, edges_per_task):
 def test_advertisers_with_long_lists_get_the_same_strengths_across_the_cluster(odd):
     scores = consensus_scores(odd.stored(TOP_PRODUCT), short_list=2)
     assert_matches_sql(scores, CONSENSUS_SCORES_SQL, odd.folder)
+
+
+@pytest.mark.parametrize("smallest, largest", [(2, 2), (0.01, 30), (1e-12, 1e9)])
+def test_reciprocals_are_sums_of_few_exponentials(smallest, largest):
+    terms, x = reciprocal_terms(smallest, largest), np.geomspace(smallest, largest, 1000)
+    reciprocal = sum(term["weight"] * np.exp(-term["rate"] * x) for term in terms)
+    assert len(terms) < 200 and np.abs(reciprocal * x - 1).max() < 1e-12

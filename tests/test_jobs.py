@@ -7,6 +7,7 @@ from pathlib import Path
 
 import pytest
 
+from adrank.analytics.log_audits import log_drop_audit
 from adrank.models import MODELS, TOP_CTR, TOP_PRODUCT
 from adrank.operators.counts import ad_counts, with_ctr
 from adrank.operators.events import filter_active, filter_received
@@ -161,7 +162,7 @@ def test_score_files_in_name_order_follow_the_line_numbers(spark, odd, tmp_path)
     finally:
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
 
-    paths, lines = sorted((tmp_path / "top_ctr").glob("*.csv")), []
+    paths, lines = sorted((tmp_path / "scores" / "top_ctr").glob("*.csv")), []
     for path in paths:
         with path.open(newline="", encoding="utf-8") as file:
             lines += csv.DictReader(file)
@@ -171,12 +172,14 @@ def test_score_files_in_name_order_follow_the_line_numbers(spark, odd, tmp_path)
 
 
 def test_a_document_export_replaces_the_earlier_one(odd, given, tmp_path):
+    (tmp_path / "unrelated.txt").touch()
     exports.export_documents(odd.rankings, str(tmp_path))
     later = given(stored_top_product=[(RUN_DATE, "007", 'two\n"lines"', 1)])
     exports.export_documents(later.rankings, str(tmp_path))
 
     (path,) = data_files(tmp_path)
-    assert path.parts[:2] == ("model=TOP_PRODUCT", "date=2024-11-20")
+    assert path.parts[:3] == ("documents", "model=TOP_PRODUCT", "date=2024-11-20")
+    assert (tmp_path / "unrelated.txt").exists()
     (line,) = (tmp_path / path).read_text().splitlines()
     assert json.loads(line) == {
         "advertiser_id": "007",
@@ -184,3 +187,17 @@ def test_a_document_export_replaces_the_earlier_one(odd, given, tmp_path):
         "date": "2024-11-20",
         "recommendations": ['two\n"lines"'],
     }
+
+
+def test_dropped_log_rows_are_quarantined_as_they_were_logged(spark, given, tmp_path):
+    dropped = [
+        ("a", "p", "click", "20/11/2024", None, "ads_views", "bad_date"),
+        ("", "p", "click", "2024-11-20 10:30:00", None, "ads_views", "not_midnight"),
+        ("", "", "click", "2024-11-20", None, "ads_views", "no_advertiser"),
+        ("A", "p", "click", "2024-11-20T00:00:00", None, "ads_views", "inactive"),
+        ("a", "", "hover", "2024-11-20", None, "ads_views", "no_product"),
+        ("a", "p", "", "2024-11-20", None, "ads_views", "other_type"),
+    ]
+    tables = given(advertisers=[("a",)], ads_views=[*dropped, ("a", "p", "click", "2024-11-20")])
+    log_drop_audit(tables.logs, str(tmp_path))
+    assert_rows(spark.read.parquet(str(tmp_path / "quarantine")), dropped)

@@ -223,6 +223,29 @@ def test_uplift_finds_a_planted_effect_and_is_not_fooled_by_good_days(given):
     }
 
 
+def test_uplift_names_no_winners_among_many_chance_differences(given):
+    """Made-up traffic in which the model has no effect on any of 300 advertisers."""
+    chance, day = random.Random(8), date(2024, 11, 1)
+    names = [f"a{number}" for number in range(300)]
+    requests, ads = [], []
+    for name, (hour, model) in product(names, [(1, "TOP_CTR"), (3, "TOP_PRODUCT")]):
+        asked = datetime(2024, 11, 1, hour)
+        requests.append((len(requests), asked, "recommendations", name, model))
+        kinds = ["impression"] * 100 + ["click" for _ in range(100) if chance.random() < 0.1]
+        ads += [(name, "p", kind, str(day), asked + timedelta(hours=1)) for kind in kinds]
+    lists = [(day, name, "p") for name in names]
+    tables = given(
+        advertisers=zip(names),
+        api_requests=requests,
+        ads_views=ads,
+        stored_top_ctr=lists,
+        stored_top_product=lists,
+    )
+    rows = learning.served_model_uplift(tables.spark, tables.folder).collect()
+    assert any(abs(row.ctr_gain) > 1.96 * row.standard_error for row in rows)
+    assert all(abs(row.expected_gain) < 0.01 and row.better_model is None for row in rows)
+
+
 def test_uplift_has_one_row_per_active_advertiser(tables):
     result = learning.served_model_uplift(tables.spark, tables.folder)
     active = sql_rows(tables.folder, f"WITH {LOGS} FROM active")

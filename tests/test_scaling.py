@@ -13,7 +13,7 @@ from adrank.operators.skew import fits_broadcast, lookup_join, salted_join
 from adrank.operators.stored_lists import MODEL_LIST_KEY, recommended_rows, stored_order
 from adrank.queries import catalog
 from adrank.queries.defaults import ADVERTISER, RUN_DATE
-from adrank.session import shared_folder, work_folder
+from adrank.session import build_session, shared_folder, work_folder
 from adrank.sources.inputs import ParquetInputs
 from tests.comparing import assert_rows, rows_of
 
@@ -100,6 +100,14 @@ def test_groups_too_large_for_a_window_get_the_same_ranks(odd):
     assert_rows(rank_in_groups(*ranking, rows_per_window=2), rows_of(rank_in_groups(*ranking)))
 
 
+def test_the_sessions_defaults_give_way_to_the_clusters_settings(spark):
+    name = "spark.sql.adaptive.forceOptimizeSkewedJoin"
+    spark.conf.set(name, "false")
+    assert build_session().conf.get(name) == "false"
+    spark.conf.unset(name)
+    assert build_session().conf.get(name) == "true"
+
+
 def test_working_folders_lie_in_the_shared_folder(spark):
     assert work_folder(spark, "x").startswith(shared_folder(spark))
     assert work_folder(spark, "x") != work_folder(spark, "x")
