@@ -43,6 +43,7 @@ OPTIONS = {
     "--csv": dict(action="store_true", help="the arriving files are headed CSV, not Parquet"),
     "--output": dict(required=True, help="folder to write to"),
     "--every": dict(default="1 minute", help="time between batches, such as '10 minutes'"),
+    "--forget-after": dict(help="how long a row waits for its partner, such as '30 days'"),
     "--drain": dict(action="store_true", help="stop once the files present are processed"),
     "advertiser": dict(help="an advertiser id"),
     "model": dict(choices=[model.name for model in MODELS]),

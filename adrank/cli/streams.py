@@ -48,7 +48,7 @@ def delivery_spans(args: Arguments) -> None:
 def model_matches(args: Arguments) -> None:
     """Emit the rows that arrive in both <source>/top_ctr and <source>/top_product."""
     streams = {model: _arrivals(args, model.schema, f"/{model.table}") for model in MODELS}
-    _run(results.emit_model_matches(streams, args.output), args)
+    _run(results.emit_model_matches(streams, args.output, args.forget_after), args)
 
 
 def change_counts(args: Arguments) -> None:
@@ -80,6 +80,6 @@ COMMANDS = {
     "stream": (keep_ranking, f"model {_STREAM} --advertisers --list-size"),
     "sliding-ctr": (sliding_ctr, f"{_STREAM} --advertisers"),
     "delivery-spans": (delivery_spans, f"{_STREAM} --advertisers"),
-    "model-matches": (model_matches, _STREAM),
+    "model-matches": (model_matches, f"{_STREAM} --forget-after"),
     "change-counts": (change_counts, _STREAM),
 }

@@ -21,7 +21,7 @@ GENERALIST_SHARE = 0.15
 
 def assign_markets(catalogues: DataFrame) -> DataFrame:
     """Each advertiser's catalogue ``size`` and ``market``, from its distinct products."""
-    sizes = catalogues.groupBy("advertiser_id").agg(F.count("*").alias("size"))
+    sizes = materialize(catalogues.groupBy("advertiser_id").agg(F.count("*").alias("size")))
     specialists = sizes.where(F.col("size") <= GENERALIST_SHARE * catalogues.count())
     votes = materialize(_first_votes(lookup_join(catalogues, specialists, ["advertiser_id"])))
     members = _elected(_second_votes(votes.select(*PRODUCT_KEY), _elected(votes)))

@@ -19,11 +19,12 @@ from pyspark.sql import functions as F
 from adrank.functions.rates import ratio
 from adrank.models import TOP_CTR, TOP_PRODUCT, Model, Rankings
 from adrank.operators.counts import pivot_event_counts
-from adrank.operators.events import distinct_advertisers, filter_period
+from adrank.operators.events import distinct_advertisers, filter_days
 from adrank.operators.ranking import union_all
 from adrank.operators.stored_lists import MODEL_LIST_KEY, recommended_rows
 from adrank.schemas import LIST_KEY
 from adrank.session import materialize
+from adrank.sources.partitioned_table import partitions_in
 
 
 def served_model_uplift(
@@ -51,25 +52,33 @@ def served_model_uplift(
 
 
 def _with_expected_gain(measured: DataFrame) -> DataFrame:
-    gain, noise = F.col("ctr_gain"), F.pow("standard_error", 2)
-    precision = F.sum(1 / noise)
-    concentration = F.sum(1 / noise**2) / precision**2
-    average = F.sum(gain / noise) / precision
-    unexplained = F.sum(gain**2 / noise) - precision * average**2 - (F.count(gain) - 1)
-    variance = F.greatest(ratio(unexplained, precision * (1 - concentration)), F.lit(0.0))
-    variance = F.when(F.count(gain) > 1, variance).otherwise(0.0)
-    figures = measured.agg(average, 1 / precision + variance * concentration, variance).first()
-    network_gain, network_noise, spread = (F.lit(figure).cast("double") for figure in figures)
-
-    trust = ratio(spread, spread + noise)
+    """Blend each own gain with the network's. The smaller its error, the more it is trusted."""
+    network_gain, network_noise, spread = (
+        F.lit(figure).cast("double") for figure in measured.agg(*_network_figures()).first()
+    )
+    own_gain = F.coalesce("ctr_gain", F.lit(0.0))
+    trust = ratio(spread, spread + F.pow("standard_error", 2))
     return measured.withColumns(
         {
-            "expected_gain": trust * F.coalesce(gain, F.lit(0.0)) + (1 - trust) * network_gain,
+            "expected_gain": trust * own_gain + (1 - trust) * network_gain,
             "expected_error": F.sqrt((1 - trust) * spread + (1 - trust) ** 2 * network_noise),
         }
     )
 
 
+def _network_figures() -> list[Column]:
+    """Aggregates: the mean gain, its squared error, and the variance of true gains around it."""
+    gain, weight = F.col("ctr_gain"), F.pow("standard_error", -2)
+    weights = F.sum(weight)
+    mean = F.sum(weight * gain) / weights
+    concentration = F.sum(weight**2) / weights**2
+    # From errors alone, the weighted squares around the mean would add up to the count less one.
+    excess = F.sum(weight * gain**2) - weights * mean**2 - (F.count(gain) - 1)
+    differ = (F.count(gain) > 1) & (excess > 0)
+    spread = F.when(differ, ratio(excess, weights * (1 - concentration))).otherwise(0.0)
+    return [mean, 1 / weights + spread * concentration, spread]
+
+
 def _own_gains(hours: DataFrame) -> DataFrame:
     """Each advertiser's ``ctr_gain`` and its ``standard_error``, over days with both models."""
 
@@ -108,8 +117,10 @@ def _served_hours(requests: DataFrame, ads_views: DataFrame, rankings: Rankings)
         .agg(F.max(F.struct("requested_at", "request_id", "model")).alias("answer"))
     )
     answers = asked.join(recommended_rows(rankings), list(MODEL_LIST_KEY), "left_semi")
+    # Only a day with lists of both models allows a comparison.
+    days = partitions_in(rankings[TOP_CTR]) & partitions_in(rankings[TOP_PRODUCT])
     # Only for an event that arrived on its own day does the arrival tell the hour.
-    timely = filter_period(ads_views).where(F.col("received_at").cast("date") == F.col("date"))
+    timely = filter_days(ads_views, days).where(F.col("received_at").cast("date") == F.col("date"))
     hours = pivot_event_counts(timely, [*LIST_KEY, F.hour("received_at").alias("hour")])
 
     by_hour = Window.partitionBy(*LIST_KEY).orderBy("hour")

@@ -4,6 +4,7 @@ import logging
 import time
 from collections.abc import Iterator
 from contextlib import contextmanager
+from threading import Thread
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
@@ -24,4 +25,11 @@ def logged_write(rows: DataFrame, target: str) -> Iterator[DataFrame]:
     tally, start = Observation(), time.monotonic()
     yield rows.observe(tally, F.count("*").alias("rows"))
     seconds = time.monotonic() - start
-    logger.info("wrote %d rows to %s in %.1f s", tally.get["rows"], target, seconds)
+
+    def report() -> None:
+        logger.info("wrote %d rows to %s in %.1f s", tally.get["rows"], target, seconds)
+
+    # The count comes as an event, which a busy application may drop. No job hangs on a log line.
+    reporter = Thread(target=report, daemon=True)
+    reporter.start()
+    reporter.join(timeout=10)

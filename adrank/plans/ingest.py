@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from adrank.operators.events import Logs
 from adrank.operators.ranking import union_all
 from adrank.schemas import FEED_COLUMNS
-from adrank.session import side_by_side
+from adrank.session import materialize, side_by_side
 from adrank.sources.tables import write_table
 from adrank.sources.uploads import accepted_records, check_uploads, rejected_uploads
 
@@ -40,13 +40,11 @@ def ingest_uploads(uploads: DataFrame, folder: str) -> Ingested:
 
     A file is taken or rejected whole. The quarantine keeps its body and the reason.
     """
-    checked = check_uploads(uploads).persist()
+    # Parsing a body costs far more than moving it, and one input split can hold very many.
+    checked = materialize(check_uploads(uploads.hint("rebalance", "file_id")))
     tables = {feed: accepted_records(checked, feed) for feed in FEED_COLUMNS}
     tables["quarantine"] = rejected_uploads(checked)
-    try:
-        written = side_by_side(
-            uploads.sparkSession, lambda name: write_table(tables[name], f"{folder}/{name}"), tables
-        )
-    finally:
-        checked.unpersist()
+    written = side_by_side(
+        uploads.sparkSession, lambda name: write_table(tables[name], f"{folder}/{name}"), tables
+    )
     return Ingested(quarantine=written.pop("quarantine"), feeds=written)

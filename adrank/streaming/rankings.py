@@ -1,7 +1,7 @@
 """Both rankings, kept current as events arrive.
 
 A click-through rate can fall, so any product may enter a list later and all counts must be kept.
-Each batch logs its own counts, and only the lists that it touches are summed and ranked again.
+Each batch logs its own counts, and the lists that it touches are summed and ranked again.
 """
 
 from collections.abc import Callable
@@ -15,13 +15,12 @@ from adrank.operators.counts import RATED_TYPES, add_up, count_views, type_count
 from adrank.operators.events import filter_active, filter_period
 from adrank.operators.ranking import (
     expected_lists,
+    fill_missing_ctr,
     fill_missing_product,
-    placeholder_rows,
     top_k_by_ctr,
     top_k_by_views,
 )
-from adrank.operators.skew import salted_join
-from adrank.operators.upsert import replace_lists
+from adrank.operators.skew import fits_broadcast
 from adrank.schemas import KEY, LIST_KEY
 from adrank.sources.partitioned_table import PartitionedTable
 from adrank.streaming.batch_log import BatchLog
@@ -40,13 +39,11 @@ def keep_top_ctr(
     def count(events: DataFrame) -> DataFrame:
         return events.groupBy(*KEY).agg(*type_counts())
 
-    def update(stored: DataFrame, counts: DataFrame, days: set[date]) -> DataFrame:
-        # A rate never falls back to 0, so a list with products never needs its placeholder again.
+    def rank(counts: DataFrame, kept: DataFrame, days: set[date]) -> DataFrame:
         ranked = top_k_by_ctr(add_up(counts, KEY, RATED_TYPES), k).drop("rank")
-        placeholders = placeholder_rows(expected_lists(advertisers, days), TOP_CTR)
-        return replace_lists(placeholders, stored, ranked)
+        return fill_missing_ctr(ranked.unionByName(kept), expected_lists(advertisers, days))
 
-    return _keep_ranking(TOP_CTR, ads_views, advertisers, folder, count, update)
+    return _keep_ranking(TOP_CTR, ads_views, advertisers, folder, count, rank)
 
 
 def keep_top_product(
@@ -58,11 +55,11 @@ def keep_top_product(
     displaces, and a placeholder that is no longer needed, leave the table.
     """
 
-    def update(stored: DataFrame, counts: DataFrame, _days: set[date]) -> DataFrame:
+    def rank(counts: DataFrame, kept: DataFrame, _days: set[date]) -> DataFrame:
         ranked = top_k_by_views(add_up(counts, KEY, ["views"]), k)
-        return replace_lists(stored, fill_missing_product(ranked))
+        return fill_missing_product(ranked).unionByName(kept)
 
-    return _keep_ranking(TOP_PRODUCT, product_views, advertisers, folder, count_views, update)
+    return _keep_ranking(TOP_PRODUCT, product_views, advertisers, folder, count_views, rank)
 
 
 def _keep_ranking(
@@ -71,8 +68,9 @@ def _keep_ranking(
     advertisers: DataFrame,
     folder: str,
     count: Callable[[DataFrame], DataFrame],
-    update: Callable[[DataFrame, DataFrame, set[date]], DataFrame],
+    rank: Callable[[DataFrame, DataFrame, set[date]], DataFrame],
 ) -> StreamJob:
+    """``rank`` builds some days' lists from the counts of those to redo and the rows to keep."""
     spark, events = log.sparkSession, filter_period(log)
     batches = BatchLog(spark, f"{folder}/counts", count(events).schema)
     table = PartitionedTable(spark, f"{folder}/table", model.schema)
@@ -82,7 +80,14 @@ def _keep_ranking(
         days = batches.days_of(batch_id)
         counts = batches.read(days)
         touched = counts.where(F.col("batch") == batch_id).select(*LIST_KEY).distinct()
-        affected = salted_join(counts, touched, LIST_KEY, "product_id", "left_semi")
-        table.rewrite(days, lambda stored: update(stored, affected, days))
+
+        def updated(stored: DataFrame) -> DataFrame:
+            if not fits_broadcast(touched):
+                # Picking out so many lists would cost more than ranking the days whole.
+                return rank(counts, stored.limit(0), days)
+            affected = counts.join(touched, list(LIST_KEY), "left_semi")
+            return rank(affected, stored.join(touched, list(LIST_KEY), "left_anti"), days)
+
+        table.rewrite(days, updated)
 
     return apply_batches(events, folder, apply, table.read)

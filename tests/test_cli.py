@@ -21,8 +21,10 @@ FILES = {
 
 
 @pytest.fixture
-def cli(spark, tmp_path, capsys):
+def cli(spark, tmp_path, capsys, caplog):
     """Runs a command line, in which ``~`` is the test's folder, and gives what it printed."""
+    # A command raises the log level; set this way, it is put back after the test.
+    caplog.set_level("INFO", logger="adrank")
     for feed, text in FILES.items():
         (tmp_path / "in" / feed).mkdir(parents=True)
         (tmp_path / "in" / feed / "first.csv").write_text(text)

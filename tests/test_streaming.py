@@ -77,7 +77,10 @@ def test_repeats_are_dropped_across_a_restart(odd, run_roughly):
 
 
 @pytest.mark.parametrize("model, keep", [(TOP_CTR, keep_top_ctr), (TOP_PRODUCT, keep_top_product)])
-def test_streamed_rankings_equal_the_batch_rankings(odd, run_roughly, model, keep):
+@pytest.mark.parametrize("large", [False, True], ids=["small batches", "large batches"])
+def test_streamed_rankings_equal_the_batch_rankings(odd, run_roughly, request, model, keep, large):
+    if large:
+        request.getfixturevalue("no_broadcast")
     log = odd.logs.of(model)
     table = run_roughly(lambda stream, to: keep(stream, odd.advertisers, to, k=3), log)
     days = partitions_in(filter_active(filter_period(log), odd.advertisers))
