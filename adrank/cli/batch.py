@@ -2,13 +2,12 @@
 
 from collections.abc import Callable
 
-from adrank.cli.options import Arguments, print_json
+from adrank.cli.options import Arguments, database_at, print_json
 from adrank.functions.dates import day_range
 from adrank.models import model_named
 from adrank.operators.repeats import without_resent_files
 from adrank.plans import backfill, daily, ingest, loads, repair
 from adrank.session import build_session
-from adrank.sources.database import Database
 from adrank.sources.inputs import CsvInputs, Inputs, ParquetInputs
 from adrank.sources.store import Store
 from adrank.sources.uploads import scan_deliveries
@@ -55,14 +54,18 @@ def load(args: Arguments) -> None:
 
 def publish(args: Arguments) -> None:
     """Upsert a range of stored days into a database, and list the rejected ones."""
-    store = _store(args)
-    database = Database(store.spark, args.url, args.properties)
+    store, database = _store(args), database_at(args.url, args)
     rankings = store.rankings(day_range(args.first, args.last))
     lines = {model: loads.as_daily_files(rows) for model, rows in rankings.items()}
-    for loaded in loads.publish_snapshots(lines, database, store).values():
+    for loaded in loads.publish_snapshots(lines, database, store, args.replace_days).values():
         print_json(loaded.rejected)
 
 
+def import_tables(args: Arguments) -> None:
+    """Upsert a database's result tables into a store, to carry their history over."""
+    _store(args).import_rankings(database_at(args.url, args).rankings())
+
+
 def _inputs(args: Arguments) -> Inputs:
     paths = (args.ads_views, args.product_views, args.advertisers)
     if args.parquet_logs:
@@ -90,5 +93,6 @@ COMMANDS = {
     "trim": (trim, "--store --list-size"),
     "ingest": (ingest_files, "--source --output --skip-resent"),
     "load": (load, "model --source --store"),
-    "publish": (publish, "--store --first --last --url --properties"),
+    "publish": (publish, "--store --first --last --url --properties --tables --replace-days"),
+    "import": (import_tables, "--store --url --properties --tables"),
 }

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from adrank.models import LIST_SIZE, MODELS
 from adrank.operators.lookups import HISTORY_DAYS
+from adrank.session import build_session
+from adrank.sources.database import Database
 
 Arguments = argparse.Namespace
 
@@ -33,6 +35,8 @@ OPTIONS = {
     "--results": dict(required=True, help="a store's folder, or the JDBC URL of a database"),
     "--url": dict(required=True, help="JDBC URL of the database"),
     "--properties": dict(type=json_file, default={}, help="JSON file with connection settings"),
+    "--tables": dict(nargs=2, default=(), help="the database's TOP_CTR and TOP_PRODUCT tables"),
+    "--replace-days": dict(action="store_true", help="delete rows that a stored day no longer has"),
     "--date": dict(type=date.fromisoformat, help="the day, today by default"),
     "--first": dict(type=date.fromisoformat, required=True, help="the first day"),
     "--last": dict(type=date.fromisoformat, required=True, help="the last day"),
@@ -51,6 +55,11 @@ OPTIONS = {
 }
 
 
+def database_at(url: str, args: Arguments) -> Database:
+    """The database at ``url``, with the settings of ``--properties`` and ``--tables``."""
+    return Database(build_session(), url, args.properties, dict(zip(MODELS, args.tables)))
+
+
 def print_json(answer: DataFrame) -> None:
     """Print a one-row answer, or a report with a row per rejected file or reason."""
     documents = answer.select(F.to_json(F.struct("*"), {"ignoreNullFields": "false"}))

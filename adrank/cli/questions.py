@@ -2,13 +2,12 @@
 
 from datetime import date
 
-from adrank.cli.options import Arguments, print_json
+from adrank.cli.options import Arguments, database_at, print_json
 from adrank.functions.dates import resolve_run_date
-from adrank.models import MODELS, Rankings
+from adrank.models import Rankings
 from adrank.operators import lookups
 from adrank.operators.stats import stats
 from adrank.session import build_session
-from adrank.sources.database import Database
 from adrank.sources.store import Store
 
 
@@ -30,8 +29,7 @@ def statistics(args: Arguments) -> None:
 
 def _rankings(args: Arguments, days: list[date] | None = None) -> Rankings:
     if args.results.startswith("jdbc:"):
-        database = Database(build_session(), args.results, args.properties)
-        return {model: database.read(model) for model in MODELS}
+        return database_at(args.results, args).rankings()
     store = Store(build_session(), args.results)
     # A mistyped path would otherwise pass for a network without recommendations.
     if not store.has_result_tables():
@@ -40,7 +38,7 @@ def _rankings(args: Arguments, days: list[date] | None = None) -> Rankings:
 
 
 COMMANDS = {
-    "recommendations": (recommendations, "advertiser model --results --properties --date"),
-    "history": (history, "advertiser --results --properties --date --days"),
-    "stats": (statistics, "--results --properties"),
+    "recommendations": (recommendations, "advertiser model --results --properties --tables --date"),
+    "history": (history, "advertiser --results --properties --tables --date --days"),
+    "stats": (statistics, "--results --properties --tables"),
 }

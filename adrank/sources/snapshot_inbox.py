@@ -1,6 +1,7 @@
 """Ranking files that wait to be loaded: ``<inbox>/snapshot_id=<n>/*.csv``.
 
-A snapshot may come in many parts, so its lines carry their order in a ``line_id`` column.
+Snapshots that come in several parts carry the order of their lines in a ``line_id`` column. Those
+of one file each can do without it.
 """
 
 from functools import reduce
@@ -25,7 +26,10 @@ def scan_inbox(spark: SparkSession, inbox: str, model: Model) -> DataFrame:
     """All waiting lines with their types. ``unreadable`` marks those with a malformed value."""
     if not Location(spark, inbox).partitions("snapshot_id"):
         return empty_table(spark, model.line_schema).withColumn("unreadable", F.lit(False))
-    text = read_csv(spark, inbox, model.line_schema.names)
+    text = read_csv(spark, inbox, model.columns)
+    if "line_id" not in text.columns:
+        # One task reads a whole file from its start, so these ids rise from line to line.
+        text = text.withColumn("line_id", F.monotonically_increasing_id())
     malformed = (
         F.col(field.name).isNotNull() & F.col(field.name).try_cast(field.dataType).isNull()
         for field in model.line_schema

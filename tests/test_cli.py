@@ -60,6 +60,16 @@ def test_a_day_is_run_caught_up_published_and_asked_about(spark, cli):
         }
 
 
+def test_a_database_with_table_names_of_its_own_is_taken_over(spark, cli):
+    cli(f"run-day {JOB} --date 2024-11-20")
+    with embedded_database(spark) as database:
+        where = f"--url {database.url} --tables shop.by_rate shop.by_views"
+        cli(f"publish --store ~/store --first 2024-11-20 --last 2024-11-20 {where}")
+        cli(f"import --store ~/copy {where}")
+    question = "history 007 --date 2024-11-20 --results"
+    assert cli(f"{question} ~/copy") == cli(f"{question} ~/store")
+
+
 def test_delivered_files_are_ingested(spark, cli, tmp_path):
     (tmp_path / "in" / "advertisers" / "second.csv").write_text("name\nx\n")
     report = json.loads(cli("ingest --source ~/in --output ~/out"))

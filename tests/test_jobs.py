@@ -133,6 +133,15 @@ def test_a_load_skips_and_reports_faulty_files(store, tmp_path):
         assert_rows(loaded.rejected, [(11, "missing_key", 1, 6), (12, "unreadable_value", 1, 7)])
 
 
+def test_a_snapshot_without_line_numbers_is_loaded_in_the_order_of_its_lines(store, tmp_path):
+    folder = tmp_path / "inbox" / "snapshot_id=1"
+    folder.mkdir(parents=True)
+    lines = "".join(f"a,p,{views},2024-11-20\n" for views in (5, 9, 1, 7))
+    (folder / "day.csv").write_text("advertiser_id,product_id,views,date\n" + lines)
+    loaded = load_snapshots(str(tmp_path / "inbox"), store, TOP_PRODUCT)
+    assert_rows(loaded.table, [(RUN_DATE, "a", "p", 7)])
+
+
 def test_a_repair_rewrites_only_the_dates_that_lose_rows(given, store):
     sound = [(RUN_DATE, "a", "-", 0), (NEXT_DAY, "a", "p", 2), (NEXT_DAY, "a", "q", 1)]
     needless = [(NEXT_DAY, "a", "-", 9), (NEXT_DAY, "a", "r", 1)]
