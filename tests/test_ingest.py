@@ -2,6 +2,7 @@
 
 import csv
 import io
+from itertools import product
 
 from adrank.models import MODELS
 from adrank.operators.ranking import rank_log, union_rankings
@@ -74,6 +75,34 @@ def test_faulty_files_are_quarantined_whole_with_the_reason(given, tmp_path):
     assert all(table.isEmpty() for table in ingested.feeds.values())
 
 
+def keeps_the_quoting_rules(body):
+    """RFC 4180 character by character. Python's reader lets stray quotes and lone CRs pass."""
+    moves = {
+        "start": {'"': "quoted", ",": "start", "\n": "start", "\r": "return", "a": "plain"},
+        "plain": {",": "start", "\n": "start", "\r": "return", "a": "plain"},
+        "quoted": {'"': "closed", ",": "quoted", "\n": "quoted", "\r": "quoted", "a": "quoted"},
+        "closed": {'"': "quoted", ",": "start", "\n": "start", "\r": "return"},
+        "return": {"\n": "start"},
+        "broken": {},
+    }
+    state = "start"
+    for character in body:
+        state = moves[state].get(character, "broken")
+    return state in ("start", "plain", "closed")
+
+
+def test_every_short_body_is_read_or_rejected_as_the_rules_say(given, tmp_path):
+    texts = ["".join(text) for size in range(7) for text in product('a",\n\r', repeat=size)]
+    uploads, expected = [], []
+    for number, text in enumerate(texts):
+        body = "product_id,date,advertiser_id\n" + text
+        uploads.append((number, "product_views", body))
+        readable = body if keeps_the_quoting_rules(text) else None
+        expected += read_in_python(number, "product_views", readable)
+    ingested = ingest_uploads(given(csv_uploads=uploads).csv_uploads, str(tmp_path))
+    assert_rows(ingested.receipt(), expected)
+
+
 def test_only_the_same_body_of_the_same_feed_is_a_resent_file(given):
     files = [("a", "x"), ("b", "x"), ("a", "x\n"), ("a", "x"), ("a", None), ("a", None), ("a", "x")]
     tables = given(csv_uploads=[(number, *file) for number, file in enumerate(files)])
