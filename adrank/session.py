@@ -2,8 +2,9 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -74,11 +75,26 @@ def materialize(rows: DataFrame) -> DataFrame:
     Unlike a cache, the table survives lost executors, cuts the lineage, and tells the optimizer
     its true size.
     """
+    table, written = _write_scratch(rows)
+    table.delete_on_exit()
+    return written
+
+
+@contextmanager
+def materialized(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like ``materialize``, for the length of a block only, so that a stream piles nothing up."""
+    table, written = _write_scratch(rows)
+    try:
+        yield written
+    finally:
+        table.delete()
+
+
+def _write_scratch(rows: DataFrame) -> tuple[Location, DataFrame]:
     spark = rows.sparkSession
     table = Location(spark, work_folder(spark, "step"))
     rows.write.options(**SCRATCH_PARQUET).parquet(table.uri)
-    table.delete_on_exit()
-    return spark.read.schema(rows.schema).parquet(table.uri)
+    return table, spark.read.schema(rows.schema).parquet(table.uri)
 
 
 def side_by_side(

@@ -17,6 +17,7 @@ from adrank.operators.counts import (
 from adrank.operators.events import filter_active
 from adrank.operators.ranking import union_all
 from adrank.schemas import COUNT, DATE, MOMENT, RATE, TEXT, schema_of
+from adrank.session import materialized
 from adrank.sources.partitioned_table import PartitionedTable, partitions_in
 from adrank.streaming.jobs import StreamJob, apply_batches
 
@@ -79,8 +80,8 @@ def track_delivery_spans(
     )
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        pieces = filter_active(_span_pieces(batch, pause), advertisers, skewed=False).persist()
-        try:
+        active = filter_active(_span_pieces(batch, pause), advertisers, skewed=False)
+        with materialized(active) as pieces:
             if days := partitions_in(pieces):
                 horizon = str(min(days_around(days, pause.days + 1, 0)))
                 table.rewrite(
@@ -88,8 +89,6 @@ def track_delivery_spans(
                     lambda stored: unite_spans(stored.unionByName(pieces), pause),
                     change_id=f"batch-{batch_id}",
                 )
-        finally:
-            pieces.unpersist()
 
     return apply_batches(_deliveries(ads_views), folder, apply, lambda: table.read().drop("date"))
 
