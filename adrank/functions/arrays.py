@@ -1,11 +1,17 @@
-"""Aggregates that turn ranking rows into the ordered lists of an answer."""
+"""Lists: large constant ones, and the aggregates that turn rows into those of an answer."""
 
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def json_literal(values: list, data_type: str) -> Column:
+    """A constant list of any length. ``F.lit`` would call into the JVM for each of its values."""
+    return F.from_json(F.lit(json.dumps(values)), data_type)
+
+
 def best_first_key(score: Column) -> list[Column]:
     """An ascending sort key: highest score first, null scores last, then the lower product id."""
     return [score.isNull(), -score, F.col("product_id")]

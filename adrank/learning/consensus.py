@@ -10,12 +10,11 @@ over its list. The games never become rows of a DataFrame:
   is linear in the length of a list.
 """
 
-import json
-
 import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from adrank.functions.arrays import json_literal
 from adrank.functions.rates import total
 from adrank.functions.text import is_placeholder
 from adrank.operators.events import distinct_advertisers
@@ -88,7 +87,7 @@ def _spread_update(scores: DataFrame) -> DataFrame:
     strength = F.col("strength")
     decayed = F.exp(-F.col("rate") * strength)
     terms = reciprocal_terms(*scores.agg(F.min(2 * strength), F.max(2 * strength)).first())
-    table = F.from_json(F.lit(json.dumps(terms)), "array<struct<rate:double,weight:double>>")
+    table = json_literal(terms, "array<struct<rate:double,weight:double>>")
     players = scores.withColumn("date", F.explode("dates"))
     moments = materialize(
         players.select(*LIST_KEY, strength, F.inline(table))

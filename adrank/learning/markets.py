@@ -8,7 +8,7 @@ Votes only ever pass between an advertiser and its own products, so no pairs are
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from adrank.operators.skew import lookup_join, salted_join
+from adrank.operators.skew import salted_join
 from adrank.schemas import PRODUCT_KEY
 from adrank.session import materialize
 
@@ -23,7 +23,8 @@ def assign_markets(catalogues: DataFrame) -> DataFrame:
     """Each advertiser's catalogue ``size`` and ``market``, from its distinct products."""
     sizes = materialize(catalogues.groupBy("advertiser_id").agg(F.count("*").alias("size")))
     specialists = sizes.where(F.col("size") <= GENERALIST_SHARE * catalogues.count())
-    votes = materialize(_first_votes(lookup_join(catalogues, specialists, ["advertiser_id"])))
+    entries = salted_join(catalogues, specialists, ["advertiser_id"], "product_id")
+    votes = materialize(_first_votes(entries))
     members = _elected(_second_votes(votes.select(*PRODUCT_KEY), _elected(votes)))
     return sizes.join(members, "advertiser_id", "left").fillna({"market": WHOLE_NETWORK})
 
@@ -41,7 +42,7 @@ def _first_votes(entries: DataFrame) -> DataFrame:
 def _second_votes(entries: DataFrame, members: DataFrame) -> DataFrame:
     """The entries, each voting for its holders' main market, weighed by that market's share."""
     products = (
-        lookup_join(entries, members, ["advertiser_id"])
+        salted_join(entries, members, ["advertiser_id"], "product_id")
         .groupBy("product_id", "market")
         .count()
         .groupBy("product_id")

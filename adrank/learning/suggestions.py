@@ -17,7 +17,7 @@ from adrank.operators.counts import with_product
 from adrank.operators.events import filter_active, filter_period
 from adrank.operators.ordering import rank_in_groups
 from adrank.operators.ranking import best_first, top_k
-from adrank.operators.skew import lookup_join, salted_join
+from adrank.operators.skew import salted_join
 from adrank.schemas import PRODUCT_KEY
 from adrank.session import materialize
 
@@ -70,7 +70,7 @@ def _popularity(catalogues: DataFrame, members: DataFrame) -> DataFrame:
     in_market = F.col("market") != WHOLE_NETWORK
     charts = F.array_distinct(F.array("market", F.lit(WHOLE_NETWORK)))
     return (
-        lookup_join(catalogues, members, ["advertiser_id"])
+        salted_join(catalogues, members, ["advertiser_id"], "product_id")
         .withColumn("market", F.explode(charts))
         .groupBy("market", "product_id")
         .agg(F.count("*").alias("holders"), F.sum("views").alias("views"))

@@ -1,12 +1,12 @@
 """Numbering rows in order, without moving a table or a large group into one task."""
 
-import json
 from collections.abc import Sequence
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from adrank.functions.arrays import json_literal
 from adrank.operators.ranking import best_first
 from adrank.operators.skew import lookup_join
 from adrank.session import materialize, shared_folder
@@ -37,8 +37,7 @@ def number_rows(ordered: DataFrame, column: str) -> DataFrame:
     ).checkpoint()
     sizes = dict(pinned.groupBy("_partition").count().collect())
     starts = accumulate((sizes.get(i, 0) for i in range(max(sizes, default=0))), initial=1)
-    # As JSON, the starts of however many partitions reach the JVM in a single call.
-    start = F.from_json(F.lit(json.dumps(list(starts))), "array<bigint>")[F.col("_partition")]
+    start = json_literal(list(starts), "array<bigint>")[F.col("_partition")]
     return pinned.select((start + F.col("_position")).alias(column), *ordered.columns)
 
 

@@ -1,9 +1,12 @@
 """Many-to-one joins that stay balanced when one key holds much of the data.
 
 Nothing here forces a broadcast. If the lookup side is within Spark's broadcast threshold, the
-join is left to Spark, which then does not shuffle the rows at all. Otherwise the rows of each
-key are spread over ``SALTS`` partitions. The salt also keeps later steps from reusing the join's
-partitioning, so adaptive execution is free to split any partition that is still too large.
+join is left to Spark, which then does not shuffle the rows at all. Otherwise a key's rows are
+spread over several partitions by a salt, and its lookup rows copied to each. The salt also keeps
+later steps from reusing the join's partitioning, so adaptive execution is free to split any
+partition that is still too large.
+
+In both joins, ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
 """
 
 from collections.abc import Sequence
@@ -11,8 +14,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from adrank.functions.arrays import json_literal
+
 SALTS = 32
 
+# salted_join cuts hot keys into slices of about one in this many rows, judging by a sample.
+SLICES = 1000
+SAMPLE_SHARE = 0.01
+
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether the estimated size of ``rows`` is within ``spark.sql.autoBroadcastJoinThreshold``."""
@@ -23,15 +32,13 @@ def fits_broadcast(rows: DataFrame) -> bool:
 def lookup_join(
     rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Join ``rows`` to a far smaller ``lookup``, which is copied for every salt.
+    """Join ``rows`` to a far smaller ``lookup``, all of which is copied ``SALTS`` times.
 
-    ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
+    ``rows`` is read only once, so it may be costly to produce, or a stream.
     """
     if fits_broadcast(lookup):
         return rows.join(lookup, list(on), how)
-    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-    salted = rows.withColumn("_salt", _salt("*"))
-    return salted.join(copies, [*on, "_salt"], how).drop("_salt")
+    return _join_with_salts(rows, lookup, on, how, F.lit(SALTS), spread_by="*")
 
 
 def salted_join(
@@ -39,16 +46,32 @@ def salted_join(
 ) -> DataFrame:
     """Join ``rows`` to a ``lookup`` that may be just as large.
 
-    A lookup row is copied only for the salts that its key really has, so the copies never
-    outnumber the result. ``rows`` is read twice and should be cheap to produce.
+    Only hot keys are salted, each in proportion to its share of the rows, so at most ``SLICES``
+    copies are made in all. Finding them reads ``rows`` once more, right away.
     """
     if fits_broadcast(lookup):
         return rows.join(lookup, list(on), how)
-    salted = rows.withColumn("_salt", _salt(spread_by))
-    copies = salted.select(*on, "_salt").distinct().join(lookup, list(on))
-    return salted.join(copies, [*on, "_salt"], how).drop("_salt")
+    # Equal keys have equal hashes only if their types are equal too.
+    key_hash = F.xxhash64(*(F.col(name).cast(rows.schema[name].dataType) for name in on))
+    hot = _salts_of_hot_keys(rows.select(key_hash.alias("key")))
+    table = F.map_from_entries(json_literal(hot, "array<struct<key:bigint,salts:int>>"))
+    salts = F.coalesce(F.try_element_at(table, key_hash), F.lit(1))
+    return _join_with_salts(rows, lookup, on, how, salts, spread_by)
 
 
-def _salt(columns: str) -> Column:
-    """A salt computed from the row itself, so that a retried task routes it the same way."""
-    return F.pmod(F.xxhash64(columns), F.lit(SALTS)).cast("int")
+def _salts_of_hot_keys(keys: DataFrame) -> list[dict[str, int]]:
+    """The keys that fill several slices. The sample decides the balance only, never the result."""
+    counts = keys.sample(SAMPLE_SHARE, seed=0).rollup("key").count()
+    commonest = dict(counts.orderBy(F.desc("count")).take(SLICES))
+    sampled = commonest.pop(None, 0)
+    salts = {key: min(count, count * SLICES // sampled) for key, count in commonest.items()}
+    return [{"key": key, "salts": number} for key, number in salts.items() if number > 1]
+
+
+def _join_with_salts(
+    rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str, salts: Column, spread_by: str
+) -> DataFrame:
+    """The salt is computed from the row itself, so that a retried task routes it the same way."""
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), salts).cast("int"))
+    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return salted.join(copies, [*on, "_salt"], how).drop("_salt")

@@ -95,6 +95,18 @@ def test_a_key_with_a_third_of_the_rows_is_spread_over_the_tasks(spark, join):
     assert max(sizes.values()) < 18_000
 
 
+@pytest.mark.usefixtures("no_broadcast")
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_salted_joins_give_what_a_plain_join_gives(spark, how):
+    """The hot keys are one that matches twice, one that does not match, and null."""
+    key = F.get(F.array(F.lit(0), F.lit(-1), F.lit(None), F.col("id") % 900), F.col("id") % 4)
+    rows = spark.range(20_000).withColumn("key", key)
+    lookup = spark.range(501).select((F.col("id") % 500).cast("int"), "id").toDF("key", "value")
+    expected = rows_of(rows.join(lookup, "key", how))
+    assert_rows(lookup_join(rows, lookup, ["key"], how), expected)
+    assert_rows(salted_join(rows, lookup, ["key"], "id", how), expected)
+
+
 def test_groups_too_large_for_a_window_get_the_same_ranks(odd):
     ranking = (recommended_rows(odd.rankings), MODEL_LIST_KEY, stored_order())
     assert_rows(rank_in_groups(*ranking, rows_per_window=2), rows_of(rank_in_groups(*ranking)))
