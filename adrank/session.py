@@ -10,6 +10,7 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from adrank.monitoring import logger
 from adrank.sources.files import SCRATCH_PARQUET, Location
 
 Item = TypeVar("Item")
@@ -81,7 +82,7 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def materialized(rows: DataFrame) -> Iterator[DataFrame]:
+def scratch_table(rows: DataFrame) -> Iterator[DataFrame]:
     """Like ``materialize``, for the length of a block only, so that a stream piles nothing up."""
     table, written = _write_scratch(rows)
     try:
@@ -104,4 +105,7 @@ def side_by_side(
     items = list(items)
     with ThreadPoolExecutor(max_workers=len(items)) as pool:
         futures = {item: pool.submit(inheritable_thread_target(spark)(job), item) for item in items}
+    failures = [error for future in futures.values() if (error := future.exception())]
+    for error in failures[1:]:
+        logger.error("a job failed beside the one whose error is raised", exc_info=error)
     return {item: future.result() for item, future in futures.items()}

@@ -21,7 +21,7 @@ from pyspark.sql.types import ArrayType, StructType
 from adrank.monitoring import logged_write
 from adrank.operators.upsert import upsert
 from adrank.schemas import KEY
-from adrank.session import materialized
+from adrank.session import scratch_table
 from adrank.sources.files import SCRATCH_PARQUET, Location
 from adrank.sources.tables import empty_table, overwrite_partitions, parquet_writer
 
@@ -113,7 +113,7 @@ class PartitionedTable:
         elif partitions is not None:
             self._commit(combine(self.read(partitions), incoming), _labels(partitions), change_id)
         else:
-            with materialized(incoming) as rows:
+            with scratch_table(incoming) as rows:
                 self.merge(rows, combine, partitions_in(rows, self.partition), change_id)
 
     def rewrite(

@@ -17,7 +17,7 @@ from adrank.operators.counts import (
 from adrank.operators.events import filter_active
 from adrank.operators.ranking import union_all
 from adrank.schemas import COUNT, DATE, MOMENT, RATE, TEXT, schema_of
-from adrank.session import materialized
+from adrank.session import scratch_table
 from adrank.sources.partitioned_table import PartitionedTable, partitions_in
 from adrank.streaming.jobs import StreamJob, apply_batches
 
@@ -81,7 +81,7 @@ def track_delivery_spans(
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         active = filter_active(_span_pieces(batch, pause), advertisers, skewed=False)
-        with materialized(active) as pieces:
+        with scratch_table(active) as pieces:
             if days := partitions_in(pieces):
                 horizon = str(min(days_around(days, pause.days + 1, 0)))
                 table.rewrite(
