@@ -7,15 +7,36 @@ its result, a constant beside it does, in DuckDB's dialect.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adrank.llm import mixing, packing, quality, sharding, token_counts, vector_search
-from adrank.llm.columns import WORD, count_of, or_empty
+from adrank.llm import (
+    mixing,
+    near_duplicates,
+    packing,
+    quality,
+    sharding,
+    token_counts,
+    toxicity,
+    url_filter,
+    vector_search,
+)
+from adrank.llm.columns import WORD, count_of, or_empty, record
 from adrank.llm.corpus import Corpus, tokenizer_file
+from adrank.llm.pii.candidates import BASE_KINDS, KINDS
+from adrank.llm.pii.model import default_span_model
+from adrank.llm.pii.redaction import find_personal_data
+from adrank.llm.url_filter import ALLOW, BLOCK, ListRule
 from adrank.operators.ordering import number_rows
 from adrank.session import materialize
 
 SEQUENCE_LENGTH = 4096
 END_OF_DOCUMENT = 1
 SOURCE_WEIGHTS = (5, 2, 1)
+URL_LIST = (
+    ListRule(ALLOW, "com", "/"),
+    ListRule(BLOCK, "example.com", "/en/"),
+    ListRule(ALLOW, "www.example.com", "/en/"),
+    ListRule(BLOCK, "net", "/es/"),
+    ListRule(BLOCK, "net", "/fr/"),
+)
 
 
 def interleaved_shards(spark: SparkSession, data_dir: str, shards: int = 8) -> DataFrame:
@@ -39,6 +60,40 @@ def interleaved_shards(spark: SparkSession, data_dir: str, shards: int = 8) -> D
     )
 
 
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's personal data as ``kind:start:end``, with counts and a digest of the certain."""
+    found = find_personal_data(Corpus(spark, data_dir).documents, default_span_model(spark))
+    certain = F.filter("spans", lambda span: span["certain"])
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(certain, lambda span: span["kind"] == kind)).cast("long")
+
+    return found.select(
+        "doc_id",
+        *(count(kind).alias(f"n_{kind}") for kind in BASE_KINDS),
+        F.sha2(_listed(certain), 256).alias("base_sha256"),
+        _listed(F.col("spans")).alias("spans"),
+    )
+
+
+def _listed(spans: Column) -> Column:
+    def keyed(span: Column) -> Column:
+        return record(
+            kind=F.array_position(F.lit(list(KINDS)), span["kind"]),
+            start=span["start"],
+            text=F.concat_ws(":", span["kind"], span["start"], span["end"]),
+        )
+
+    return F.array_join(F.sort_array(F.transform(spans, keyed))["text"], ",")
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page may be used. The URLs that the list decides teach rules for the others."""
+    pages = Corpus(spark, data_dir).pages.select("page_id", "url")
+    mined = url_filter.mine_rules(url_filter.apply_list(pages, URL_LIST))
+    return url_filter.judge_urls(pages, URL_LIST, mined).drop("url")
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's text measures, the quality rules that it breaks, and whether it is kept."""
     judged = quality.judge_quality(Corpus(spark, data_dir).documents)
@@ -56,6 +111,11 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class of copies and near copies, and how many documents it is linked to."""
+    return near_duplicates.link_near_duplicates(Corpus(spark, data_dir).documents)
+
+
 def packed_sequences(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
@@ -71,6 +131,20 @@ def training_pieces(documents: DataFrame, tokenizer_dir: str | None = None) -> D
     return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability of being toxic. A fifth of the labels is held out to test it."""
+    corpus = Corpus(spark, data_dir)
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    model = toxicity.fit_toxicity(corpus.documents, corpus.labels.where(~held_out))
+    return toxicity.score_toxicity(corpus.documents, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "score",
+        (F.col("score") >= 0.5).cast("int").alias("predicted"),
+        F.array_join(F.col("evidence_ids").cast("array<string>"), ",").alias("evidence"),
+    )
+
+
 def nearest_vectors(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """For every hundredth embedding, the ten others of highest inner product."""
     vectors = vector_search.quantize(Corpus(spark, data_dir).embeddings)
