@@ -59,17 +59,19 @@ def mine_rules(
     of the tokens. A rule is pruned if it does no better than with one token fewer.
 
     FP-growth lists every subset of a frequent basket, so one long URL that is repeated often could
-    stall it. A URL with more than ``basket_size`` frequent tokens therefore teaches only by those
-    that tell the verdicts apart best. Rows with a null verdict teach nothing, and repeated ones
-    count as often as they occur. Without labelled rows there are no rules.
+    stall it. A URL therefore proposes rules only from the ``basket_size`` of its frequent tokens
+    that tell the verdicts apart best. Confidence and support are then counted over whole URLs.
+
+    Rows with a null verdict teach nothing, and repeated ones count as often as they occur. Without
+    labelled rows there are no rules. Other columns are not read.
     """
     known = labelled.where(F.col("verdict").isin(ALLOW, BLOCK))
-    examples = materialize(
-        known.select(F.monotonically_increasing_id().alias("example"), "verdict", _tokens())
-    )
-    blocks = F.count_if(F.col("verdict") == BLOCK)
+    number, label = F.monotonically_increasing_id().alias("example"), F.col("verdict").alias("label")
+    examples = materialize(known.select(number, label, _tokens()))
+    blocks = F.count_if(F.col("label") == BLOCK)
     total, blocked = examples.agg(F.count("*"), blocks).first()
-    items = examples.select("example", "verdict", F.explode_outer("tokens").alias("token"))
+
+    items = examples.select("example", "label", F.explode_outer("tokens").alias("token"))
     leverage = F.abs(blocks - F.count("*") * (blocked / max(total, 1)))
     frequent = materialize(
         items.groupBy("token")
@@ -77,27 +79,25 @@ def mine_rules(
         .where(F.col("urls") >= min_support * total)
     )
     telling = F.collect_list(F.when(F.isnotnull("urls"), F.struct("leverage", "token")))
-    best = F.slice(F.sort_array(telling, asc=False)["token"], 1, basket_size)
     baskets = materialize(
         lookup_join(items, frequent, ["token"], "left")
-        .groupBy("example", "verdict")
-        .agg(F.array_append(best, F.col("verdict")).alias("items"))
+        .groupBy("example", "label")
+        .agg(F.sort_array(telling, asc=False)["token"].alias("tokens"))
     )
+
     partitions = int(labelled.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     miner = FPGrowth(minSupport=min_support, minConfidence=min_confidence, numPartitions=partitions)
+    basket = F.array_append(F.slice("tokens", 1, basket_size), F.col("label"))
+    proposed = _anchored(miner.fit(baskets.select(basket.alias("items"))).associationRules, frequent)
+
+    agreeing = F.sum(F.when(F.col("label") == F.col("verdict"), F.col("count")))
     rules = materialize(
-        miner.fit(baskets)
-        .associationRules.selectExpr(
-            "sort_array(antecedent) AS needs", "consequent[0] AS verdict", "confidence", "support"
-        )
-        .where(F.col("verdict").isin(ALLOW, BLOCK))
-    )
-    postings = _without_redundant(rules).withColumn("token", F.explode("needs"))
-    return materialize(
-        lookup_join(postings, frequent, ["token"])
-        .groupBy(*rules.columns)
-        .agg(F.min(F.struct("urls", "token"))["token"].alias("anchor"))
+        _matching(baskets.groupBy("tokens", "label").count(), proposed)
+        .groupBy(*proposed.columns)
+        .agg((agreeing / F.sum("count")).alias("confidence"), (agreeing / total).alias("support"))
+        .where(F.col("confidence") >= min_confidence)
     )
+    return materialize(_without_redundant(rules))
 
 
 def judge_urls(pages: DataFrame, listed: Sequence[ListRule], mined: DataFrame) -> DataFrame:
@@ -108,11 +108,9 @@ def judge_urls(pages: DataFrame, listed: Sequence[ListRule], mined: DataFrame) -
     anchors, once per distinct set of tokens. A URL that nothing fits, such as null, is allowed.
     """
     rows = wrapped(apply_list(pages, listed), tokens=_tokens())
-    probes = rows.select("tokens").distinct().withColumn("anchor", F.explode("tokens"))
     name = F.array_join("needs", " ").alias("name")
     matches = materialize(
-        lookup_join(probes, mined, ["anchor"])
-        .where(F.size(F.array_except("needs", "tokens")) == 0)
+        _matching(rows.select("tokens").distinct(), mined)
         .groupBy("tokens")
         .agg(F.max(F.struct("confidence", "support", "verdict", name)).alias("best"))
     )
@@ -143,6 +141,23 @@ def _tokens() -> Column:
     return F.sort_array(F.array_distinct(tokens)).alias("tokens")
 
 
+def _anchored(associations: DataFrame, frequent: DataFrame) -> DataFrame:
+    """The associations that end in a verdict, as an inverted index on their rarest tokens."""
+    postings = associations.selectExpr(
+        "sort_array(antecedent) AS needs", "consequent[0] AS verdict", "explode(antecedent) AS token"
+    )
+    return materialize(
+        lookup_join(postings.where(F.col("verdict").isin(ALLOW, BLOCK)), frequent, ["token"])
+        .groupBy("needs", "verdict")
+        .agg(F.min(F.struct("urls", "token"))["token"].alias("anchor"))
+    )
+
+
+def _matching(token_sets: DataFrame, rules: DataFrame) -> DataFrame:
+    probes = token_sets.withColumn("anchor", F.explode("tokens"))
+    return lookup_join(probes, rules, ["anchor"]).where("size(array_except(needs, tokens)) = 0")
+
+
 def _without_redundant(rules: DataFrame) -> DataFrame:
     shortened = rules.withColumn("dropped", F.explode("needs")).withColumn(
         "fewer", F.expr("array_remove(needs, dropped)")
