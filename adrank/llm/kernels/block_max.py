@@ -17,7 +17,7 @@ _DECIMALS = 12
 
 def unit_vectors(vectors: pa.StructArray, idf: np.ndarray) -> tuple[np.ndarray, ...]:
     """``(row, term, weight)`` of TF-IDF vectors of length 1, less the terms whose ``idf`` is 0."""
-    terms, counts = vectors.flatten()
+    terms, counts = vectors.field("terms"), vectors.field("counts")
     row = np.repeat(np.arange(len(terms)), pc.list_value_length(terms).to_numpy())
     term = terms.flatten().to_numpy()
     weight = (1 + np.log(counts.flatten().to_numpy())) * idf[term]

@@ -111,6 +111,49 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+QUALITY_VERDICTS_SQL = rf"""
+WITH parts AS (
+    SELECT doc_id, coalesce(text, '') AS body, regexp_extract_all(body, '{WORD}') AS words,
+        [line FOR line IN string_split(body, chr(10)) IF regexp_matches(line, '{WORD}')] AS lines
+    FROM documents),
+placed AS (SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM parts),
+stop_words AS (SELECT unnest({sorted(quality.STOP_WORDS)}) AS word),
+stops AS (
+    SELECT doc_id, count(*) AS n FROM placed
+    WHERE word IN (FROM stop_words UNION SELECT upper(word[1]) || word[2:] FROM stop_words)
+    GROUP BY ALL),
+phrases AS (
+    SELECT doc_id, place, list(word) OVER (
+        PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING) AS phrase
+    FROM placed),
+repeated AS (
+    FROM phrases WHERE len(phrase) = 5 QUALIFY count(*) OVER (PARTITION BY doc_id, phrase) > 1),
+repeats AS (
+    SELECT doc_id, count(DISTINCT covered) AS n
+    FROM (SELECT doc_id, unnest(range(place, place + 5)) AS covered FROM repeated) GROUP BY ALL),
+judged AS (
+    SELECT doc_id, len(words) AS n_words, nullif(n_words, 0) AS per,
+        coalesce(length(array_to_string(words, '')), 0) AS word_chars,
+        len(regexp_extract_all(body, '[#*$%&|<>]')) AS n_symbols,
+        len(lines) - len(list_distinct(lines)) AS n_dup_lines,
+        coalesce(repeats.n, 0) AS n_repeat_words,
+        concat_ws(',',
+            if(n_words < 10, 'too_short', NULL),
+            if(5 * n_repeat_words > n_words, 'repeated_phrases', NULL),
+            if(word_chars / per NOT BETWEEN 2 AND 15, 'word_length', NULL),
+            if(n_symbols / per > 0.2, 'symbols', NULL),
+            if(len(regexp_extract_all(body, '!')) / per > 0.3, 'exclamations', NULL),
+            if(n_words >= 50 AND coalesce(stops.n, 0) / per < 0.04, 'few_stop_words', NULL),
+            if(2 * n_dup_lines > len(lines), 'repeated_lines', NULL),
+            if(n_words >= 50 AND n_words < 2 * len(lines), 'short_lines', NULL)) AS failed_rules
+    FROM parts LEFT JOIN stops USING (doc_id) LEFT JOIN repeats USING (doc_id))
+SELECT doc_id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words,
+    n_words < 10 OR 5 * n_repeat_words > n_words AS base_failed, failed_rules = '' AS kept,
+    failed_rules
+FROM judged
+"""
+
+
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's class of copies and near copies, and how many documents it is linked to."""
     return near_duplicates.link_near_duplicates(Corpus(spark, data_dir).documents)
@@ -151,6 +194,19 @@ def nearest_vectors(spark: SparkSession, data_dir: str, k: int = 10) -> DataFram
     return vector_search.top_k_search(vectors.where(F.col("vec_id") % 100 == 0), vectors, k)
 
 
+NEAREST_VECTORS_SQL = """
+WITH vectors AS (
+    SELECT vec_id, [floor(1024 * x::DOUBLE) FOR x IN embedding] AS vector FROM embeddings
+    WHERE len([x FOR x IN embedding IF isfinite(x)]) = len(embedding)),
+scores AS (
+    SELECT q.vec_id AS query_id, v.vec_id, list_inner_product(q.vector, v.vector)::BIGINT AS score
+    FROM vectors q JOIN vectors v ON q.vec_id != v.vec_id WHERE q.vec_id % 100 = 0)
+SELECT query_id, row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id)::INT AS rank,
+    vec_id, score
+FROM scores QUALIFY rank <= 10
+"""
+
+
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that the training mix takes from each document, beside its source's target."""
     size = count_of(or_empty("text"), WORD).alias("size")
