@@ -1,42 +1,44 @@
 """A third model: the products expected to be clicked most on the coming day."""
 
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from adrank.functions.dates import by_day, days_within, decay, shift_date
+from adrank.functions.dates import by_day, date_array, day_range, decay, shift_date
 from adrank.functions.rates import ratio, total
 from adrank.learning.training import RIDGE, Evaluated, fit_linear, write_report
-from adrank.models import LIST_SIZE
+from adrank.models import LIST_SIZE, MODELS
 from adrank.operators.counts import TRAFFIC, count_traffic, with_product
 from adrank.operators.events import Logs, filter_active, filter_period
 from adrank.operators.ranking import best_first, top_k, union_all
 from adrank.schemas import KEY, LIST_KEY, PRODUCT_KEY
 from adrank.session import materialize
+from adrank.sources.partitioned_table import partitions_in
 
 # Each kind of traffic is summed with a short and a long memory, given as half-lives in days.
 HALF_LIVES = (1, 5)
 FEATURES = {f"{count}_{days}d": (count, days) for count in TRAFFIC for days in HALF_LIVES}
 
 
-def learn_ranking(
-    logs: Logs, first: date, last: date, folder: str, training_days: int = 7, k: int = LIST_SIZE
-) -> Evaluated:
-    """Train on the days just before ``first``; rank each day from then through ``last``.
+def learn_ranking(logs: Logs, first: date, last: date, folder: str, k: int = LIST_SIZE) -> Evaluated:
+    """Train on all days before ``first``; rank each day from then through ``last``.
 
     Every product with any earlier event is a candidate. Its ``score`` is its expected clicks, a
-    linear function of its decayed clicks, impressions and views.
+    linear function of its decayed clicks, impressions and views. Only days with traffic give
+    training cases, so a stray date far in the past does not add the years since.
     """
-    start = first - timedelta(days=training_days)
-    histories = materialize(_histories(logs, start, last))
+    events = (filter_period(with_product(logs.of(model)), last=last) for model in MODELS)
+    traffic = materialize(filter_active(count_traffic(*events), logs.advertisers))
+    histories = materialize(_histories(traffic, last))
+    candidates = _candidates(histories, {*partitions_in(traffic), *day_range(first, last)})
     # A count varies in proportion to its size, so busy products are weighted down.
     activity = sum(F.col(name) for name in FEATURES)
-    training = _candidates(histories, start, first - timedelta(days=1)).withColumns(
+    training = candidates.where(F.col("date") < first).withColumns(
         {"label": F.col("click").cast("double"), "weight": 1 / (1 + activity)}
     )
-    held_out = _candidates(histories, first, last)
+    held_out = candidates.where(F.col("date") >= first)
 
     regression = LinearRegression(solver="normal", regParam=RIDGE)
     score = fit_linear(regression, list(map(F.col, FEATURES)), training, folder)
@@ -52,12 +54,8 @@ def learn_ranking(
     return Evaluated(learned.select(*KEY, "score", "rank"), write_report(figures, folder))
 
 
-def _histories(logs: Logs, first: date, last: date) -> DataFrame:
+def _histories(traffic: DataFrame, last: date) -> DataFrame:
     """A product's decayed traffic as of each day it was ``seen_on``, good ``until`` its next."""
-    traffic = count_traffic(
-        filter_period(with_product(logs.ads_views), last=last),
-        filter_period(with_product(logs.product_views), last=last),
-    )
     series = by_day(*PRODUCT_KEY)
 
     def decayed(count: str, half_life: int) -> Column:
@@ -65,23 +63,21 @@ def _histories(logs: Logs, first: date, last: date) -> DataFrame:
         weight = decay("date", F.lit(last), half_life)
         return ratio(F.sum(F.col(count) * weight).over(series), weight)
 
-    return (
-        filter_active(traffic, logs.advertisers)
-        .select(
-            *PRODUCT_KEY,
-            "views",
-            *(decayed(*feature).alias(name) for name, feature in FEATURES.items()),
-            F.col("date").alias("seen_on"),
-            F.coalesce(F.lead("date").over(series), F.lit(last)).alias("until"),
-            F.lead("click", default=0).over(series).alias("next_click"),
-        )
-        .where(F.col("until") >= first)
+    return traffic.select(
+        *PRODUCT_KEY,
+        "views",
+        *(decayed(*feature).alias(name) for name, feature in FEATURES.items()),
+        F.col("date").alias("seen_on"),
+        F.coalesce(F.lead("date").over(series), F.lit(last)).alias("until"),
+        F.lead("click", default=0).over(series).alias("next_click"),
     )
 
 
-def _candidates(histories: DataFrame, first: date, last: date) -> DataFrame:
-    """Each known product on each date: its features from earlier days, and that day's clicks."""
-    dates = days_within(shift_date("seen_on", 1), F.col("until"), first, last)
+def _candidates(histories: DataFrame, days: set[date]) -> DataFrame:
+    """Each known product on each day: its features from earlier days, and that day's clicks."""
+    calendar = date_array(days)
+    start, end = (F.array_position(calendar, F.col(day)).cast("int") for day in ("seen_on", "until"))
+    dates = F.slice(calendar, start + 1, end - start)
     is_next_day = F.datediff("date", "seen_on") == 1
     return histories.withColumn("date", F.explode(dates)).select(
         *KEY,

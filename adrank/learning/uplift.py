@@ -16,7 +16,6 @@ the list they fetched last, and their choice of model is unrelated to the clicks
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from adrank.functions.rates import ratio
 from adrank.models import TOP_CTR, TOP_PRODUCT, Model, Rankings
 from adrank.operators.counts import pivot_event_counts
 from adrank.operators.events import distinct_advertisers, filter_days
@@ -37,46 +36,58 @@ def served_model_uplift(
     """One row per active advertiser, with gains in clicks per impression.
 
     ``ctr_gain`` is the advertiser's own, null without a day under both models, and ``extra_clicks``
-    is that gain over the compared impressions. ``expected_gain`` also draws on the network.
-    ``better_model`` is named only if it lies over ``z`` times its ``expected_error`` from 0.
+    is that gain over the compared impressions. ``expected_gain`` also draws on the network, or on
+    it alone, as ``basis`` says: ``own``, ``network``, or ``none`` if nobody could be measured.
+    ``expected_extra_clicks`` is that gain over all the advertiser's ``impressions``.
+
+    ``better_model`` is named only if the gain lies over ``z`` times its ``expected_error`` from 0.
+    It takes two measured advertisers to say how much advertisers differ; until then the error of
+    the others is null.
     """
+    traffic = pivot_event_counts(ads_views, ["advertiser_id"])
     measured = materialize(
         distinct_advertisers(advertisers)
+        .join(traffic.selectExpr("advertiser_id", "impression AS impressions"), "advertiser_id", "left")
         .join(_own_gains(_served_hours(requests, ads_views, rankings)), "advertiser_id", "left")
-        .fillna(0, ["compared_days", "compared_impressions"])
+        .fillna(0, ["impressions", "compared_days", "compared_impressions"])
         .withColumn("extra_clicks", F.col("ctr_gain") * F.col("compared_impressions"))
     )
     gain, margin = F.col("expected_gain"), z * F.col("expected_error")
+    basis = F.when(F.isnotnull("ctr_gain"), "own").when(gain.isNotNull(), "network").otherwise("none")
     better = F.when(gain > margin, TOP_CTR.name).when(gain < -margin, TOP_PRODUCT.name)
-    return _with_expected_gain(measured).withColumn("better_model", better)
+    return _with_expected_gain(measured).withColumns(
+        {"expected_extra_clicks": gain * F.col("impressions"), "basis": basis, "better_model": better}
+    )
 
 
 def _with_expected_gain(measured: DataFrame) -> DataFrame:
     """Blend each own gain with the network's. The smaller its error, the more it is trusted."""
-    network_gain, network_noise, spread = (
+    network_gain, network_noise, spread, doubt = (
         F.lit(figure).cast("double") for figure in measured.agg(*_network_figures()).first()
     )
-    own_gain = F.coalesce("ctr_gain", F.lit(0.0))
-    trust = ratio(spread, spread + F.pow("standard_error", 2))
+    trust = spread / (spread + F.pow("standard_error", 2))
+    blended_gain = trust * F.col("ctr_gain") + (1 - trust) * network_gain
+    blended_error = F.sqrt((1 - trust) * spread + (1 - trust) ** 2 * (network_noise + doubt))
+    borrowed_error = F.sqrt(spread + doubt + network_noise)
     return measured.withColumns(
         {
-            "expected_gain": trust * own_gain + (1 - trust) * network_gain,
-            "expected_error": F.sqrt((1 - trust) * spread + (1 - trust) ** 2 * network_noise),
+            "expected_gain": F.coalesce(blended_gain, network_gain),
+            "expected_error": F.coalesce(blended_error, "standard_error", borrowed_error),
         }
     )
 
 
 def _network_figures() -> list[Column]:
-    """Aggregates: the mean gain, its squared error, and the variance of true gains around it."""
+    """Aggregates: the mean gain, its squared error, the variance of true gains, and its error."""
     gain, weight = F.col("ctr_gain"), F.pow("standard_error", -2)
-    weights = F.sum(weight)
+    weights, freedom = F.sum(weight), F.count(gain) - 1
     mean = F.sum(weight * gain) / weights
     concentration = F.sum(weight**2) / weights**2
     # From errors alone, the weighted squares around the mean would add up to the count less one.
-    excess = F.sum(weight * gain**2) - weights * mean**2 - (F.count(gain) - 1)
-    differ = (F.count(gain) > 1) & (excess > 0)
-    spread = F.when(differ, ratio(excess, weights * (1 - concentration))).otherwise(0.0)
-    return [mean, 1 / weights + spread * concentration, spread]
+    excess = F.greatest(F.sum(weight * gain**2) - weights * mean**2 - freedom, F.lit(0.0))
+    unit = F.when(freedom > 0, F.try_divide(F.lit(1.0), weights * (1 - concentration)))
+    spread = excess * unit
+    return [mean, 1 / weights + spread * concentration, spread, F.sqrt(2 * freedom) * unit]
 
 
 def _own_gains(hours: DataFrame) -> DataFrame:

@@ -1,37 +1,33 @@
 """Each product's views one day ahead, by linear regression on the log scale."""
 
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from adrank.functions.dates import is_weekend, periods_holding
+from adrank.functions.dates import date_array, day_range, is_weekend, shift_date
 from adrank.functions.rates import total
 from adrank.learning.training import RIDGE, Evaluated, fit_linear, write_report
 from adrank.operators.counts import view_counts
 from adrank.operators.events import filter_active
 from adrank.schemas import KEY, PRODUCT_KEY
 from adrank.session import materialize
+from adrank.sources.partitioned_table import partitions_in
 
 LOOK_BACK = 7
 
 
 def forecast_views(
-    product_views: DataFrame,
-    advertisers: DataFrame,
-    first: date,
-    last: date,
-    folder: str,
-    training_days: int = 7,
+    product_views: DataFrame, advertisers: DataFrame, first: date, last: date, folder: str
 ) -> Evaluated:
-    """Train on the days just before ``first``; forecast each day from then through ``last``.
+    """Train on all days before ``first``; forecast each day from then through ``last``.
 
-    A forecast is made for every product viewed in the week before, from that week alone.
+    A forecast is made for every product viewed in the week before, from that week alone. A day on
+    which the log has no views at all teaches nothing.
     """
-    start = first - timedelta(days=training_days)
-    daily = view_counts(product_views, start - timedelta(days=LOOK_BACK), last)
-    cases = materialize(_cases(filter_active(daily, advertisers), start, last))
+    daily = materialize(filter_active(view_counts(product_views, None, last), advertisers))
+    cases = materialize(_cases(daily, {*partitions_in(daily), *day_range(first, last)}))
 
     training = _pooled(cases.where(F.col("date") < first))
     regression = LinearRegression(solver="normal", regParam=RIDGE)
@@ -48,9 +44,9 @@ def forecast_views(
     return Evaluated(scored.select(*KEY, "views", "predicted_views"), write_report(figures, folder))
 
 
-def _cases(daily: DataFrame, first: date, last: date) -> DataFrame:
-    """Each product's actual ``views`` on each date, beside its views in the week before."""
-    bears_on = periods_holding(F.col("viewed_on"), LOOK_BACK + 1, first, last)
+def _cases(daily: DataFrame, days: set[date]) -> DataFrame:
+    """Each product's actual ``views`` on each of the days, beside its views in the week before."""
+    bears_on = F.array(*(shift_date("viewed_on", age) for age in range(LOOK_BACK + 1)))
     age = F.datediff("date", "viewed_on")
 
     def views_aged(youngest: int, oldest: int) -> Column:
@@ -60,6 +56,7 @@ def _cases(daily: DataFrame, first: date, last: date) -> DataFrame:
         daily.repartition(*PRODUCT_KEY)
         .withColumnRenamed("date", "viewed_on")
         .withColumn("date", F.explode(bears_on))
+        .where(F.array_contains(date_array(days), F.col("date")))
         .groupBy(*KEY)
         .agg(
             views_aged(0, 0).alias("views"),

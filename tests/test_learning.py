@@ -14,13 +14,14 @@ from adrank.learning.click_model import predict_clicks
 from adrank.learning.learned_ranking import learn_ranking
 from adrank.learning.segments import FEATURES
 from adrank.learning.smoothing import PRIOR_BOUNDS
+from adrank.learning.training import fit_linear
 from adrank.learning.view_forecast import forecast_views
 from adrank.operators.events import Logs
 from adrank.queries import learning
 from adrank.queries.common_sql import LOGS
 from adrank.queries.defaults import LAST_DAY, THIRD_WEEK
 from adrank.schemas import KEY
-from tests.comparing import rows_of, sql_rows
+from tests.comparing import assert_rows, rows_of, sql_rows
 
 HELD_OUT = f"BETWEEN '{THIRD_WEEK}' AND '{LAST_DAY}'"
 
@@ -106,6 +107,12 @@ def test_suggestions_are_new_known_products_and_find_a_fifth_of_the_targets(run)
         SELECT 1 FROM result GROUP BY advertiser_id
         HAVING count(*) > 10 OR list(rank ORDER BY score DESC, rank)
                                 <> generate_series(1, count(DISTINCT product_id))""")
+    assert sorted(ask("SELECT advertiser_id, count(*) FROM result GROUP BY ALL")) == sorted(
+        ask(f"""
+        SELECT advertiser_id, least(10, (SELECT count(DISTINCT product_id) FROM {known})
+                                        - count(DISTINCT product_id)) AS allowed
+        FROM {known} GROUP BY advertiser_id HAVING allowed > 0""")
+    )
     ((targets, found),) = ask(f"""
         SELECT count(*), count(rank)
         FROM (SELECT DISTINCT advertiser_id, product_id FROM view_counts WHERE date {HELD_OUT})
@@ -138,6 +145,27 @@ def test_a_prediction_ignores_its_own_day_and_later_ones(odd, tmp_path, fit, col
     assert original and altered == pytest.approx(original)
 
 
+@pytest.mark.parametrize("name", ["view_forecast", "learned_ranking"])
+def test_training_covers_all_earlier_days_but_not_the_years_since_a_stray_date(given, monkeypatch, name):
+    days = [date(2024, 11, 18) + timedelta(days=offset) for offset in range(14)]
+    logged = [str(day) for day in (date(1970, 1, 1), *days)]
+    tables = given(
+        advertisers=[("a",)],
+        ads_views=[("a", "p", "click", day) for day in logged],
+        product_views=[("a", "p", day) for day in logged],
+    )
+    cases = []
+
+    def recording_fit(estimator, features, training, folder):
+        # The forecast pools equal cases, which then have no date, and counts them in the weight.
+        cases.extend(1 if "date" in row else row.weight for row in training.collect())
+        return fit_linear(estimator, features, training, folder)
+
+    monkeypatch.setattr(f"adrank.learning.{name}.fit_linear", recording_fit)
+    getattr(learning, name)(tables.spark, tables.folder)
+    assert sum(cases) == {"view_forecast": 13, "learned_ranking": 14}[name]
+
+
 def test_the_prior_is_the_most_likely_one(tables):
     rows = learning.smoothed_ctr(tables.spark, tables.folder).collect()
     shown = f"""WITH {LOGS} SELECT advertiser_id, product_id, sum(click), sum(impression)
@@ -246,6 +274,32 @@ def test_uplift_names_no_winners_among_many_chance_differences(given):
     assert all(abs(row.expected_gain) < 0.01 and row.better_model is None for row in rows)
 
 
+def test_one_measured_advertiser_names_no_winner_for_the_others(given):
+    requests, ads = [], [("unmeasured", "p", "impression")] * 50
+    for hour, model, clicks in [(1, "TOP_CTR", 60), (3, "TOP_PRODUCT", 10)]:
+        asked = datetime(2024, 11, 1, hour)
+        requests.append((hour, asked, "recommendations", "measured", model))
+        kinds = ["impression"] * 100 + ["click"] * clicks
+        ads += [("measured", "p", kind, "2024-11-01", asked + timedelta(hours=1)) for kind in kinds]
+    lists = [(date(2024, 11, 1), "measured", "p")]
+    tables = given(
+        advertisers=zip(["measured", "unmeasured", "silent"]),
+        api_requests=requests,
+        ads_views=ads,
+        stored_top_ctr=lists,
+        stored_top_product=lists,
+    )
+    result = learning.served_model_uplift(tables.spark, tables.folder)
+    assert_rows(
+        result.select("advertiser_id", "basis", "expected_extra_clicks", "better_model"),
+        [
+            ("measured", "own", 100.0, "TOP_CTR"),
+            ("unmeasured", "network", 25.0, None),
+            ("silent", "network", 0.0, None),
+        ],
+    )
+
+
 def test_uplift_has_one_row_per_active_advertiser(tables):
     result = learning.served_model_uplift(tables.spark, tables.folder)
     active = sql_rows(tables.folder, f"WITH {LOGS} FROM active")
