@@ -1,65 +1,48 @@
-"""Sorting advertisers into markets by the products that they share, through label propagation.
+"""Relating advertisers to markets by the products that they share.
 
-A market is named after a large advertiser. First every shared product votes for its holder with
-the largest catalogue; then it votes again, for the market that most of its holders have joined.
-Votes only ever pass between an advertiser and its own products, so no pairs are formed.
+A market is named after a large advertiser, its leader. Each product votes for its largest holders,
+and an advertiser belongs to the markets that its products vote for most, each with a weight. A vote
+counts less the more holders the product has and the larger the leader is, so that one which sells
+everything does not take over all markets. Votes pass only between an advertiser and its own
+products, so no pairs are formed.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from adrank.operators.ranking import top_k
 from adrank.operators.skew import salted_join
-from adrank.schemas import PRODUCT_KEY
 from adrank.session import materialize
 
-# The market of advertisers that belong to no other. No advertiser has an empty id.
+# The market that everyone is in, if only slightly. No advertiser has an empty id.
 WHOLE_NETWORK = ""
+NETWORK_WEIGHT = 0.01
 
-# A catalogue with more than this share of all entries spans many markets and would merge them.
-GENERALIST_SHARE = 0.15
+LEADERS_PER_PRODUCT = 4
+MARKETS_PER_ADVERTISER = 4
 
 
 def assign_markets(catalogues: DataFrame) -> DataFrame:
-    """Each advertiser's catalogue ``size`` and ``market``, from its distinct products."""
+    """Each advertiser's catalogue ``size``, and its ``weight`` in each ``market`` that it is in."""
     sizes = materialize(catalogues.groupBy("advertiser_id").agg(F.count("*").alias("size")))
-    specialists = sizes.where(F.col("size") <= GENERALIST_SHARE * catalogues.count())
-    entries = salted_join(catalogues, specialists, ["advertiser_id"], "product_id")
-    votes = materialize(_first_votes(entries))
-    members = _elected(_second_votes(votes.select(*PRODUCT_KEY), _elected(votes)))
-    return sizes.join(members, "advertiser_id", "left").fillna({"market": WHOLE_NETWORK})
-
-
-def _first_votes(entries: DataFrame) -> DataFrame:
-    """The shared entries, each voting for the largest holder. A rare product weighs more."""
-    products = (
-        entries.groupBy("product_id")
-        .agg(_leading("advertiser_id", by="size"), (1 / F.count("*")).alias("weight"))
-        .where(F.col("weight") < 1)
+    entries = materialize(salted_join(catalogues, sizes, ["advertiser_id"], "product_id"))
+    votes = (
+        salted_join(entries, _leaders(entries), ["product_id"], "advertiser_id")
+        .where(F.col("market") != F.col("advertiser_id"))
+        .groupBy("advertiser_id", "size", "market")
+        .agg(F.sum("vote").cast("double").alias("votes"))
     )
-    return salted_join(entries.select(*PRODUCT_KEY), products, ["product_id"], "advertiser_id")
-
-
-def _second_votes(entries: DataFrame, members: DataFrame) -> DataFrame:
-    """The entries, each voting for its holders' main market, weighed by that market's share."""
-    products = (
-        salted_join(entries, members, ["advertiser_id"], "product_id")
-        .groupBy("product_id", "market")
-        .count()
-        .groupBy("product_id")
-        .agg(_leading("market", by="count"), (F.max("count") / F.sum("count")).alias("weight"))
+    chosen = top_k(votes, ["advertiser_id"], [F.desc("votes"), "market"], MARKETS_PER_ADVERTISER)
+    weight = F.col("votes") / F.sum("votes").over(Window.partitionBy("advertiser_id"))
+    return chosen.select("advertiser_id", "size", "market", weight.alias("weight")).union(
+        sizes.select("advertiser_id", "size", F.lit(WHOLE_NETWORK), F.lit(NETWORK_WEIGHT))
     )
-    return salted_join(entries, products, ["product_id"], "advertiser_id")
 
 
-def _elected(votes: DataFrame) -> DataFrame:
-    """Each advertiser's ``market``. Decimals add up alike in any order, so a retry elects alike."""
-    return (
-        votes.groupBy("advertiser_id", "market")
-        .agg(F.sum(F.col("weight").cast("decimal(8, 7)")).alias("weight"))
-        .groupBy("advertiser_id")
-        .agg(_leading("market", by="weight"))
+def _leaders(entries: DataFrame) -> DataFrame:
+    """Each product's votes. Decimals add up alike in any order, so a retry chooses alike."""
+    largest = top_k(entries, ["product_id"], [F.desc("size"), "advertiser_id"], LEADERS_PER_PRODUCT)
+    vote = (1 / F.col("count") / F.sqrt("size")).cast("decimal(19, 18)")
+    return largest.join(entries.groupBy("product_id").count(), "product_id").select(
+        "product_id", F.col("advertiser_id").alias("market"), vote.alias("vote")
     )
-
-
-def _leading(name: str, by: str) -> Column:
-    return F.max(F.struct(by, name))[name].alias("market")

@@ -1,8 +1,8 @@
 """Products that an advertiser has no views for yet, but is likely to draw views for next.
 
-Advertisers are sorted into markets, and each is offered its market's most popular products that it
-lacks. No advertiser is compared with another, so the work is linear in the catalogues, also when
-a product or a market takes in a large part of the network.
+Each advertiser is offered the most popular products of its markets that it lacks, and the chart of
+the whole network fills what is left. No advertiser is compared with another, so the work is linear
+in the catalogues, also when a product or a market takes in a large part of the network.
 """
 
 from datetime import date
@@ -10,7 +10,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adrank.functions.rates import ratio
+from adrank.functions.rates import ratio, total
 from adrank.learning.markets import WHOLE_NETWORK, assign_markets
 from adrank.learning.training import Evaluated, write_report
 from adrank.operators.counts import with_product
@@ -32,7 +32,10 @@ def suggest_products(
     folder: str,
     k: int = 10,
 ) -> Evaluated:
-    """Suggest from the days before ``first``, and test on the new pairs from then to ``last``."""
+    """Suggest from the days before ``first``, and test on the new pairs from then to ``last``.
+
+    The report sets the targets found beside those reachable with ``k`` products per advertiser.
+    """
     counts = (
         filter_period(with_product(product_views), last=last)
         .groupBy(*PRODUCT_KEY)
@@ -47,41 +50,49 @@ def suggest_products(
         .join(known.select("advertiser_id").distinct(), "advertiser_id", "left_semi")
         .join(known.select("product_id").distinct(), "product_id", "left_semi")
     )
-    figures = targets.join(suggestions, list(PRODUCT_KEY), "left").agg(
-        F.count("*").alias("targets"),
-        F.count("rank").alias("found"),
-        ratio(F.count("rank"), F.count("*")).alias("share_found"),
+    figures = (
+        targets.join(suggestions, list(PRODUCT_KEY), "left")
+        .groupBy("advertiser_id")
+        .agg(F.count("*").alias("targets"), F.count("rank").alias("found"))
+        .withColumn("reachable", F.least("targets", F.lit(k)))
+        .agg(*(total(name).alias(name) for name in ("targets", "found", "reachable")))
+        .withColumns({f"share_{name}": ratio(name, "targets") for name in ("found", "reachable")})
     )
     return Evaluated(suggestions, write_report(figures, folder))
 
 
 def suggest_from_catalogues(catalogues: DataFrame, k: int) -> DataFrame:
-    """Each advertiser's ``k`` best new products, from every catalogue's ``views``."""
+    """Each advertiser's ``k`` best new products, or all that there are, from everyone's ``views``."""
     members = materialize(assign_markets(catalogues))
     popularity = materialize(_popularity(catalogues, members))
     charts = rank_in_groups(popularity, ["market"], best_first("score"))
-    offers = salted_join(_places_to_try(members, k), charts, ["market", "rank"], "advertiser_id")
-    new = offers.join(catalogues, list(PRODUCT_KEY), "left_anti").select(*PRODUCT_KEY, "score")
+    offers = (
+        salted_join(_places_to_try(members, k), charts, ["market", "rank"], "advertiser_id")
+        .groupBy(*PRODUCT_KEY)
+        .agg(F.sum(F.col("weight") * F.col("score")).alias("score"))
+    )
+    new = offers.join(catalogues, list(PRODUCT_KEY), "left_anti")
     return top_k(new, ["advertiser_id"], best_first("score"), k)
 
 
 def _popularity(catalogues: DataFrame, members: DataFrame) -> DataFrame:
-    """Each product's ``score`` in the markets that hold it and, if shared, in the network."""
-    in_market = F.col("market") != WHOLE_NETWORK
-    charts = F.array_distinct(F.array("market", F.lit(WHOLE_NETWORK)))
-    return (
-        salted_join(catalogues, members, ["advertiser_id"], "product_id")
-        .withColumn("market", F.explode(charts))
+    """Each product's ``score`` in a market: the weighted share of its members that hold it."""
+    markets = members.select("market").where(F.col("market") != WHOLE_NETWORK).distinct()
+    leaders = markets.selectExpr("market AS advertiser_id", "market", "1D AS weight")
+    voices = members.drop("size").unionByName(leaders)
+    sizes = voices.groupBy("market").agg((F.sum("weight") + 1).alias("members"))
+    holdings = (
+        salted_join(catalogues, voices, ["advertiser_id"], "product_id")
         .groupBy("market", "product_id")
-        .agg(F.count("*").alias("holders"), F.sum("views").alias("views"))
-        .where(in_market | (F.col("holders") > 1))
         # Many holders say far more about a newcomer's chances than one holder's many views.
-        .select("market", "product_id", (F.pow("holders", 2) * F.sqrt("views")).alias("score"))
+        .agg(F.sum(F.col("weight") * F.pow("views", 0.25)).alias("holders"))
     )
+    shares = salted_join(materialize(holdings), sizes, ["market"], "product_id")
+    return shares.selectExpr("market", "product_id", "holders / members AS score")
 
 
 def _places_to_try(members: DataFrame, k: int) -> DataFrame:
-    """The first ``size + k`` places of each advertiser's chart, which hold its best new products.
+    """The first ``size + k`` places of an advertiser's charts, which hold its best new products.
 
     They are dealt out in blocks, so that a huge catalogue's places are spread over many tasks.
     """
@@ -90,5 +101,6 @@ def _places_to_try(members: DataFrame, k: int) -> DataFrame:
     return (
         members.withColumn("start", F.explode(F.sequence(F.lit(1), depth, F.lit(PLACES_PER_BLOCK))))
         .repartition("advertiser_id", "start")
-        .select("advertiser_id", "market", F.explode(F.sequence("start", block_end)).alias("rank"))
+        .withColumn("rank", F.explode(F.sequence("start", block_end)))
+        .drop("size", "start")
     )

@@ -128,7 +128,7 @@ def catalog_suggestions(
     last: date = LAST_DAY,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Ten products per advertiser that it has no views for yet but its market does.
+    """Ten products per advertiser that it has no views for yet but its markets do.
 
     They can fill the lists of advertisers with little traffic. The report says how many of the
     products that advertisers really took up in the held-out week had been suggested.

@@ -1,6 +1,7 @@
 """Markets and suggestions on a made-up network whose markets are known."""
 
 import random
+from datetime import date
 
 import pytest
 
@@ -8,7 +9,7 @@ from adrank.learning import suggestions
 from adrank.learning.markets import WHOLE_NETWORK, assign_markets
 from adrank.operators.counts import count_views
 from adrank.schemas import PRODUCT_KEY
-from tests.comparing import assert_rows
+from tests.comparing import rows_of
 
 MARKETS = "abcdef"
 PRODUCTS = {market: [f"{market}{number}" for number in range(12)] for market in MARKETS}
@@ -32,22 +33,36 @@ def catalogues(given, holdings):
 
 
 def test_a_giant_that_sells_everything_does_not_merge_the_markets(holdings, catalogues):
-    expected = [
-        (name, len(products), f"{name[0]}-leader" if "-" in name else WHOLE_NETWORK)
-        for name, products in holdings.items()
-    ]
-    assert_rows(assign_markets(catalogues), expected)
+    members = rows_of(assign_markets(catalogues))
+    for name, products in holdings.items():
+        weights = {market: weight for who, _, market, weight in members if who == name}
+        assert (name, len(products), WHOLE_NETWORK, weights.pop(WHOLE_NETWORK)) in members
+        if "-" in name:
+            assert sum(w for market, w in weights.items() if market.startswith(name[:2])) > 0.75
 
 
 @pytest.mark.usefixtures("no_broadcast")
-def test_followers_are_offered_exactly_what_they_lack(holdings, catalogues, monkeypatch):
+def test_followers_are_offered_first_what_they_lack_and_all_lists_are_full(
+    holdings, catalogues, monkeypatch
+):
     monkeypatch.setattr(suggestions, "PLACES_PER_BLOCK", 5)
-    lacking = [
-        (name, product)
-        for name, products in holdings.items()
-        if "-" in name
-        for product in set(PRODUCTS[name[0]]) - set(products)
-    ]
-    offered = suggestions.suggest_from_catalogues(catalogues, k=9)
-    assert_rows(offered.where("advertiser_id <> 'loner'").select(*PRODUCT_KEY), lacking)
-    assert offered.where("advertiser_id = 'loner'").count() == 9
+    offers = suggestions.suggest_from_catalogues(catalogues, k=10).orderBy("rank").collect()
+    for name, products in holdings.items():
+        offered = [row.product_id for row in offers if row.advertiser_id == name]
+        assert len(offered) == (1 if name == "giant" else 10)
+        if "-" in name:
+            lacking = set(PRODUCTS[name[0]]) - set(products)
+            assert set(offered[: len(lacking)]) == lacking
+
+
+def test_targets_are_found_beside_an_advertiser_with_a_third_of_the_views(given, tmp_path):
+    chance, log = random.Random(3), []
+    for _ in range(9_000):
+        number = chance.randrange(200)
+        product = f"m{number % 20}-{int(40 * chance.random() ** 2)}"
+        name = "hot" if chance.random() < 1 / 3 else f"a{number}"
+        log.append((name, product, "2024-11-20" if chance.random() < 0.7 else "2024-12-03"))
+    tables = given(advertisers={row[:1] for row in log}, product_views=log)
+    week = (date(2024, 12, 2), date(2024, 12, 8))
+    report = suggestions.suggest_products(*tables.logs[1:], *week, str(tmp_path)).report.first()
+    assert report.targets > report.reachable >= report.found >= 0.2 * report.targets >= 100
