@@ -2,110 +2,66 @@
 
 Within a list, every two products play a game that the one with more views wins. Each iteration
 of the minorise-maximise update needs, for each entry, the sum of ``1 / (own + other strength)``
-over its list. The games never become rows of a DataFrame:
-
-* Advertisers do not affect each other. Those whose lists are checked to be short are shuffled
-  once, into buckets of even size, and a task runs all iterations of a bucket.
-* Any other advertiser is iterated across the cluster, with that sum in a separable form whose cost
-  is linear in the length of a list.
+over its list. That sum is taken in a separable form, so the games are never formed, the cost is
+linear in the entries, and neither a long list nor a large advertiser has to fit one task.
 """
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from adrank.functions.arrays import json_literal
-from adrank.functions.rates import total
 from adrank.functions.text import is_placeholder
-from adrank.operators.events import distinct_advertisers
-from adrank.operators.in_task import bradley_terry, next_strength
-from adrank.operators.skew import lookup_join
-from adrank.schemas import COUNT, LIST_KEY, PRODUCT_KEY, RATE, TEXT, schema_of
-from adrank.session import materialize
-
-# One task takes an advertiser only if it has at most this many rows on each day.
-SHORT_LIST = 200
-ROWS_PER_BUCKET = 20_000
-
-SCORES = schema_of(advertiser_id=TEXT, product_id=TEXT, games=COUNT, wins=RATE, strength=RATE)
+from adrank.operators.skew import salted_join
+from adrank.schemas import LIST_KEY, PRODUCT_KEY
+from adrank.session import materialize, scratch_table
 
 # The step of the quadrature in reciprocal_terms, which is then exact to about 1e-12.
 _STEP = 0.3
 
 
-def consensus_scores(
-    stored_top_product: DataFrame, iterations: int = 10, short_list: int = SHORT_LIST
-) -> DataFrame:
+def consensus_scores(stored_top_product: DataFrame, iterations: int = 10) -> DataFrame:
     """Each product's ``games``, ``wins`` (a tie is half) and ``strength`` over all dates."""
     entries = stored_top_product.where(~is_placeholder() & F.col("views").isNotNull())
-    lists = entries.groupBy(*LIST_KEY).count()
-    rows, longest = lists.agg(total("count"), F.max("count")).first()
-    buckets = rows // ROWS_PER_BUCKET + 1
-    if not rows or longest <= short_list:
-        return _iterate_in_buckets(entries, buckets, iterations)
-
-    oversized = materialize(distinct_advertisers(lists.where(F.col("count") > short_list)))
-    ordinary = lookup_join(entries, oversized, ["advertiser_id"], "left_anti")
-    large = lookup_join(entries, oversized, ["advertiser_id"], "left_semi")
-    return _iterate_in_buckets(ordinary, buckets, iterations).unionByName(
-        _iterate_spread(large, iterations)
-    )
-
-
-def _iterate_in_buckets(entries: DataFrame, buckets: int, iterations: int) -> DataFrame:
-    bucket = F.pmod(F.xxhash64("advertiser_id"), F.lit(buckets))
-    return entries.groupBy(bucket).applyInArrow(
-        lambda rows: bradley_terry(rows, iterations), SCORES
-    )
-
-
-def _iterate_spread(entries: DataFrame, iterations: int) -> DataFrame:
-    """Iterate over a table with one row per product, which names the ``dates`` of its lists."""
-    entries = materialize(entries)
     ties = entries.groupBy(*LIST_KEY, "views").count().withColumns(_results(F.col("count")))
     scores = materialize(
-        lookup_join(entries, ties, [*LIST_KEY, "views"])
+        salted_join(entries, ties, [*LIST_KEY, "views"], "product_id")
         .groupBy(*PRODUCT_KEY)
         .agg(
             F.sum("games").alias("games"),
             F.sum("wins").alias("wins"),
-            F.collect_list("date").alias("dates"),
+            F.collect_list(F.when(F.col("games") > 0, F.col("date"))).alias("dates"),
         )
         .withColumn("strength", F.lit(1.0))
     )
-    for _ in range(iterations):
-        scores = materialize(_spread_update(scores))
+    # The largest strength can at most double in an iteration.
+    for iteration in range(iterations):
+        scores = _updated(scores, strongest=2.0**iteration)
     return scores.drop("dates")
 
 
-def _spread_update(scores: DataFrame) -> DataFrame:
+def _updated(scores: DataFrame, strongest: float) -> DataFrame:
     """One iteration, using ``1 / (a + b) = sum(weight * exp(-rate * a) * exp(-rate * b))``.
 
     A list then enters only through its weighted sum of ``exp(-rate * strength)`` at each rate, and
     these ``moments`` are ordinary aggregates.
     """
+    weakest = scores.agg(F.min("strength")).first()[0] or 1.0
+    terms = reciprocal_terms(2 * weakest, 2 * strongest)
+    decayed = [f"exp(-{term['rate']}D * strength)" for term in terms]
+    sums = ", ".join(f"{term['weight']}D * sum({own})" for term, own in zip(terms, decayed))
+    against_list = F.expr(" + ".join(f"moments[{i}] * {own}" for i, own in enumerate(decayed)))
+
+    # The moments include the product itself. The prior is a win and a loss against strength 1.
     strength = F.col("strength")
-    decayed = F.exp(-F.col("rate") * strength)
-    terms = reciprocal_terms(*scores.agg(F.min(2 * strength), F.max(2 * strength)).first())
-    table = json_literal(terms, "array<struct<rate:double,weight:double>>")
-    players = scores.withColumn("date", F.explode("dates"))
-    moments = materialize(
-        players.select(*LIST_KEY, strength, F.inline(table))
-        .groupBy(*LIST_KEY, "rate")
-        .agg(F.sum(F.col("weight") * decayed).alias("moment"))
-        .groupBy(*LIST_KEY)
-        .agg(F.collect_list(F.struct("rate", "moment")).alias("moments"))
-    )
-    # The moments include the product itself, once in each of its lists.
-    opposition = F.sum(F.col("moment") * decayed) - F.size("dates") / (2 * strength)
-    return (
-        lookup_join(players, moments, LIST_KEY)
-        .select(*scores.columns, F.inline("moments"))
-        .groupBy(*scores.columns)
-        .agg(next_strength(F.col("wins"), opposition, strength).alias("updated"))
-        .drop("strength")
-        .withColumnRenamed("updated", "strength")
-    )
+    opposition = F.coalesce(F.sum(against_list - 1 / (2 * strength)), F.lit(0.0))
+    updated = (F.col("wins") + 1) / (2 / (strength + 1) + opposition)
+
+    players = scores.withColumn("date", F.explode_outer("dates"))
+    lists = players.dropna().groupBy(*LIST_KEY).agg(F.expr(f"array({sums})").alias("moments"))
+    with scratch_table(lists) as moments:
+        met = salted_join(players, moments, LIST_KEY, "product_id", "left")
+        new = met.groupBy(*scores.columns).agg(updated.alias("updated"))
+        return materialize(new.drop("strength").withColumnRenamed("updated", "strength"))
 
 
 def _results(products: Column) -> dict[str, Column]:

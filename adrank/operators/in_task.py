@@ -1,6 +1,6 @@
-"""The two steps that run as NumPy inside a task, on a bounded share of the data each.
+"""The step of connected components that runs as NumPy inside a task, on a bounded share of edges.
 
-Both iterate to a result, which as DataFrame steps would cost a sort or a shuffle per iteration.
+It iterates to a result, which as DataFrame steps would cost a sort or a shuffle per iteration.
 The module is sent along with the tasks, so executors need no copy of the package.
 """
 
@@ -38,46 +38,6 @@ def lowest_connected(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
     yield pa.record_batch({"node": nodes, "root": nodes.take(root), "priority": priority[root]})
 
 
-def bradley_terry(entries: pa.Table, iterations: int) -> pa.Table:
-    """The games, wins and strength of each product in whole advertisers' short lists."""
-    advertiser = _numbered(entries["advertiser_id"])[0] * len(entries)
-    _, first_entry, product = np.unique(
-        advertiser + _numbered(entries["product_id"])[0], return_index=True, return_inverse=True
-    )
-    left, right = _games(advertiser + _numbered(entries["date"])[0])
-    home, away = product[left], product[right]
-
-    def per_product(at_home: np.ndarray | None, when_away: np.ndarray | None) -> np.ndarray:
-        size = len(first_entry)
-        return np.bincount(home, at_home, size) + np.bincount(away, when_away, size)
-
-    views = entries["views"].to_numpy()
-    home_win = (np.sign(views[left] - views[right]) + 1) / 2
-    wins = per_product(home_win, 1 - home_win).astype(float)
-    strength = np.ones(len(first_entry))
-    for _ in range(iterations):
-        weight = 1 / (strength[home] + strength[away])
-        strength = next_strength(wins, per_product(weight, weight), strength)
-
-    keys = {name: entries[name].take(first_entry) for name in ("advertiser_id", "product_id")}
-    return pa.table(keys | {"games": per_product(None, None), "wins": wins, "strength": strength})
-
-
-def next_strength(wins, opposition, strength):
-    """One update of arrays or columns, with a win and a loss against strength 1 as the prior."""
-    return (wins + 1) / (2 / (strength + 1) + opposition)
-
-
-def _games(lists: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The positions of every two entries with the same list number."""
-    order = np.argsort(lists)
-    place = np.arange(len(lists))
-    later = np.searchsorted(lists[order], lists[order], side="right") - place - 1
-    left = np.repeat(place, later)
-    step = np.arange(len(left)) - np.repeat(np.cumsum(later) - later, later)
-    return order[left], order[left + step + 1]
-
-
 def _numbered(values: pa.ChunkedArray) -> tuple[np.ndarray, pa.Array]:
     """Each value's number, and the distinct values that the numbers stand for."""
     encoded = values.combine_chunks().dictionary_encode()

@@ -1,6 +1,7 @@
 """Similar pairs, connected groups and product strengths on hard shapes, against brute force."""
 
 import random
+from datetime import date
 from itertools import combinations
 
 import numpy as np
@@ -59,9 +60,17 @@ def test_components_of_a_long_chain_a_star_and_a_pair(spark, edges_per_task):
     assert_rows(groups, [(0, 3001), (10_000, 5000), (20_000, 2)])
 
 
-def test_advertisers_with_long_lists_get_the_same_strengths_across_the_cluster(odd):
-    scores = consensus_scores(odd.stored(TOP_PRODUCT), short_list=2)
-    assert_matches_sql(scores, CONSENSUS_SCORES_SQL, odd.folder)
+def test_long_lists_get_the_strengths_that_all_their_games_give(given):
+    chance = random.Random(4)
+    tables = given(
+        stored_top_product=[
+            (date(2024, 11, day), "a", f"p{number}", number + chance.randrange(40))
+            for day in (1, 2, 3)
+            for number in chance.sample(range(300), 250)
+        ]
+    )
+    scores = consensus_scores(tables.stored(TOP_PRODUCT))
+    assert_matches_sql(scores, CONSENSUS_SCORES_SQL, tables.folder)
 
 
 @pytest.mark.parametrize("smallest, largest", [(2, 2), (0.01, 30), (1e-12, 1e9)])
