@@ -71,7 +71,11 @@ def _salts_of_hot_keys(keys: DataFrame) -> list[dict[str, int]]:
 def _join_with_salts(
     rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str, salts: Column, spread_by: str
 ) -> DataFrame:
-    """The salt is computed from the row itself, so that a retried task routes it the same way."""
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), salts).cast("int"))
+    """The salt comes from the row and its partition, which also spreads identical rows.
+
+    It does not depend on the order within the partition, so a retried task routes rows alike.
+    """
+    salt = F.pmod(F.xxhash64(F.spark_partition_id(), spread_by), salts)
+    salted = rows.withColumn("_salt", salt.cast("int"))
     copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(copies, [*on, "_salt"], how).drop("_salt")

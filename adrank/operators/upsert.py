@@ -1,6 +1,7 @@
 """Keyed merges of new rows into stored ones."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
+from datetime import date
 from functools import reduce
 from operator import or_
 
@@ -30,3 +31,9 @@ def upsert(stored: DataFrame, incoming: DataFrame, key: Sequence[str] = KEY) ->
     broken = reduce(or_, (F.col(name).isNull() for name in key), F.col("_arrivals") > 1)
     complaint = F.concat(F.lit("null or repeated key in upsert: "), F.struct(*key).cast("string"))
     return merged.where(F.assert_true(~broken, complaint).isNull()).select(*stored.columns)
+
+
+def upsert_days(stored: DataFrame, incoming: DataFrame, days: Collection[date]) -> DataFrame:
+    """``upsert`` for a ranking of these ``days``. All other dates pass by without a shuffle."""
+    touched = F.col("date").isin(*days)
+    return stored.where(~touched).unionByName(upsert(stored.where(touched), incoming))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from adrank.functions import dates
 from adrank.models import TOP_CTR, TOP_PRODUCT, Model
 from adrank.operators.ranking import rank_log, union_rankings
-from adrank.operators.upsert import upsert
+from adrank.operators.upsert import upsert_days
 from adrank.plans.daily import stage_log
 from adrank.queries.common_sql import LOGS, STORED
 from adrank.queries.defaults import FIRST_DAY, LAST_DAY, RUN_DATE
@@ -132,4 +132,4 @@ def _with_snapshots(tables: Tables, model: Model, days: list[date]) -> Store:
 def _merged(tables: Tables, model: Model, run_date: date) -> DataFrame:
     logs = tables.logs
     fresh = rank_log(model, logs.of(model), logs.advertisers, [run_date])
-    return upsert(tables.stored(model), fresh)
+    return upsert_days(tables.stored(model), fresh, [run_date])

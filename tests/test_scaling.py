@@ -75,6 +75,12 @@ def test_a_long_active_list_meets_only_the_lists_and_needs_no_salt(odd, plan_of,
     assert "_salt" not in plan_of(catalog()[name](odd.spark, odd.folder))
 
 
+def test_an_upsert_shuffles_only_the_day_that_it_changes(odd):
+    plan = catalog()["upsert_top_ctr"](odd.spark, odd.folder)._jdf.queryExecution().executedPlan()
+    other_days = plan.initialPlan().children().head().toString()
+    assert "Not(EqualTo(date," in other_days and "Exchange" not in other_days
+
+
 def test_only_small_tables_fit_a_broadcast(spark):
     assert fits_broadcast(spark.range(1000))
     assert not fits_broadcast(spark.range(10**12))
@@ -82,9 +88,12 @@ def test_only_small_tables_fit_a_broadcast(spark):
 
 @pytest.mark.usefixtures("no_broadcast")
 @pytest.mark.parametrize("join", [lookup_join, lambda *args: salted_join(*args, spread_by="id")])
-def test_a_key_with_a_third_of_the_rows_is_spread_over_the_tasks(spark, join):
+@pytest.mark.parametrize("identical", [False, True])
+def test_a_key_with_a_third_of_the_rows_is_spread_over_the_tasks(spark, join, identical):
     key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id") % 1000)
-    rows = spark.range(90_000).withColumn("key", key)
+    rows = spark.range(90_000, numPartitions=64).withColumn("key", key)
+    if identical:
+        rows = rows.withColumn("id", F.col("key"))
     lookup = spark.range(1000).toDF("key")
     spark.conf.set("spark.sql.adaptive.enabled", False)
     try:
