@@ -4,9 +4,10 @@ from collections.abc import Callable
 
 from adrank.cli.options import Arguments, database_at, print_json
 from adrank.functions.dates import day_range
-from adrank.models import model_named
+from adrank.models import MODELS, model_named
+from adrank.operators.counts import add_up
 from adrank.operators.repeats import without_resent_files
-from adrank.plans import backfill, daily, ingest, loads, repair
+from adrank.plans import archive, backfill, daily, ingest, loads, purge, reconcile, repair
 from adrank.session import build_session
 from adrank.sources.inputs import CsvInputs, Inputs, ParquetInputs
 from adrank.sources.store import Store
@@ -14,8 +15,10 @@ from adrank.sources.uploads import scan_deliveries
 
 
 def run_day(args: Arguments) -> None:
-    """Stage, rank and store one day."""
-    daily.run_day(_inputs(args), _store(args), args.date, args.list_size)
+    """Stage, rank and store one day, and publish it if a database is named."""
+    database = args.publish_to and database_at(args.publish_to, args, args.id_width)
+    inputs = _inputs(args, file_by_day=not args.read_whole)
+    daily.run_day(inputs, _store(args), args.date, args.list_size, database)
 
 
 def run_range(args: Arguments) -> None:
@@ -52,13 +55,36 @@ def load(args: Arguments) -> None:
     print_json(loads.load_snapshots(args.source, _store(args), model_named(args.model)).rejected)
 
 
+def load_day(args: Arguments) -> None:
+    """Upsert the store's own snapshot of a day again, without ranking."""
+    loads.load_day(_store(args), model_named(args.model), args.date)
+
+
 def publish(args: Arguments) -> None:
-    """Upsert a range of stored days into a database, and list the rejected ones."""
-    store, database = _store(args), database_at(args.url, args)
-    rankings = store.rankings(day_range(args.first, args.last))
-    lines = {model: loads.as_daily_files(rows) for model, rows in rankings.items()}
-    for loaded in loads.publish_snapshots(lines, database, store, args.replace_days).values():
-        print_json(loaded.rejected)
+    """Upsert a range of stored days into a database. A refused row fails the command."""
+    rankings = _store(args).rankings(day_range(args.first, args.last))
+    loads.publish_rankings(rankings, database_at(args.url, args, args.id_width), args.replace_days)
+
+
+def reconcile_tables(args: Arguments) -> None:
+    """Compare a database with the result tables, and list the days to publish again."""
+    store, published = _store(args), database_at(args.url, args).rankings()
+    reconciled = reconcile.reconcile(store.rankings(), published, f"{store.root}/reports")
+    store.write_report("differences", reconciled.differences)
+    print_json(reconciled.days.orderBy("model", "date"))
+
+
+def archive_lists(args: Arguments) -> None:
+    """Move the lists that no history reaches out of the result tables."""
+    archive.archive_old_lists(_store(args), args.date, args.days)
+
+
+def purge_results(args: Arguments) -> None:
+    """Erase the advertisers that are no longer active from the result tables."""
+    store = _store(args)
+    active = CsvInputs("", "", args.advertisers).scan_advertisers(store.spark)
+    account = purge.purge_former_advertisers(store, {m.table: store.table(m) for m in MODELS}, active)
+    print_json(add_up(account, ["source"], ["rows_before", "rows_after"]).orderBy("source"))
 
 
 def import_tables(args: Arguments) -> None:
@@ -66,11 +92,11 @@ def import_tables(args: Arguments) -> None:
     _store(args).import_rankings(database_at(args.url, args).rankings())
 
 
-def _inputs(args: Arguments) -> Inputs:
+def _inputs(args: Arguments, file_by_day: bool = False) -> Inputs:
     paths = (args.ads_views, args.product_views, args.advertisers)
     if args.parquet_logs:
         return ParquetInputs(*paths)
-    return CsvInputs(*paths, multi_line=not args.single_line, date_format=args.date_format)
+    return CsvInputs(*paths, not args.single_line, args.date_format, file_by_day)
 
 
 def _store(args: Arguments) -> Store:
@@ -84,15 +110,20 @@ def _over_range(job: Callable, args: Arguments) -> None:
 
 _INPUTS = "--ads-views --product-views --advertisers --parquet-logs --date-format --single-line"
 _RANGE = f"{_INPUTS} --store --list-size --first --last"
+_TARGET = "--properties --tables --id-width"
 
 COMMANDS = {
-    "run-day": (run_day, f"{_INPUTS} --store --list-size --date"),
+    "run-day": (run_day, f"{_INPUTS} --read-whole --store --list-size --date --publish-to {_TARGET}"),
     "run-range": (run_range, _RANGE),
     "catch-up": (catch_up, _RANGE),
     "rerun": (rerun, _RANGE),
     "trim": (trim, "--store --list-size"),
     "ingest": (ingest_files, "--source --output --skip-resent"),
     "load": (load, "model --source --store"),
-    "publish": (publish, "--store --first --last --url --properties --tables --replace-days"),
+    "load-day": (load_day, "model --store --date"),
+    "publish": (publish, f"--store --first --last --url {_TARGET} --replace-days"),
+    "reconcile": (reconcile_tables, "--store --url --properties --tables"),
+    "archive": (archive_lists, "--store --date --days"),
+    "purge": (purge_results, "--store --advertisers"),
     "import": (import_tables, "--store --url --properties --tables"),
 }

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from adrank.models import LIST_SIZE, MODELS
 from adrank.operators.lookups import HISTORY_DAYS
 from adrank.session import build_session
-from adrank.sources.database import Database
+from adrank.sources.database import ID_WIDTH, Database
+from adrank.streaming.cells import BUCKETS
 
 Arguments = argparse.Namespace
 
@@ -31,9 +32,12 @@ OPTIONS = {
     "--parquet-logs": dict(action="store_true", help="the logs are Parquet, as 'stage' writes it"),
     "--date-format": dict(help="Spark datetime pattern of the CSV logs' dates, if not ISO"),
     "--single-line": dict(action="store_true", help="no field has a line break: split large files"),
+    "--read-whole": dict(action="store_true", help="parse all CSV files anew; file none by day"),
     "--store": dict(required=True, help="folder of the staged logs, snapshots and result tables"),
     "--results": dict(required=True, help="a store's folder, or the JDBC URL of a database"),
     "--url": dict(required=True, help="JDBC URL of the database"),
+    "--publish-to": dict(help="JDBC URL of a database that is to get the day's rankings"),
+    "--id-width": dict(type=int, default=2000, help="the most characters that an id may have"),
     "--properties": dict(type=json_file, default={}, help="JSON file with connection settings"),
     "--tables": dict(nargs=2, default=(), help="the database's TOP_CTR and TOP_PRODUCT tables"),
     "--replace-days": dict(action="store_true", help="delete rows that a stored day no longer has"),
@@ -48,6 +52,7 @@ OPTIONS = {
     "--output": dict(required=True, help="folder to write to"),
     "--every": dict(default="1 minute", help="time between batches, such as '10 minutes'"),
     "--forget-after": dict(help="how long a row waits for its partner, such as '30 days'"),
+    "--buckets": dict(type=int, default=BUCKETS, help="parts of a day that are rewritten apart"),
     "--drain": dict(action="store_true", help="stop once the files present are processed"),
     "advertiser": dict(help="an advertiser id"),
     "model": dict(choices=[model.name for model in MODELS]),
@@ -55,9 +60,10 @@ OPTIONS = {
 }
 
 
-def database_at(url: str, args: Arguments) -> Database:
+def database_at(url: str, args: Arguments, id_width: int = ID_WIDTH) -> Database:
     """The database at ``url``, with the settings of ``--properties`` and ``--tables``."""
-    return Database(build_session(), url, args.properties, dict(zip(MODELS, args.tables)))
+    tables = dict(zip(MODELS, args.tables))
+    return Database(build_session(), url, args.properties, tables, id_width=id_width)
 
 
 def print_json(answer: DataFrame) -> None:

@@ -1,10 +1,11 @@
 """Commands that answer a question from the result tables, as one line of JSON."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from adrank.cli.options import Arguments, database_at, print_json
 from adrank.functions.dates import resolve_run_date
-from adrank.models import Rankings
+from adrank.models import MODELS, Model, Rankings, model_named
 from adrank.operators import lookups
 from adrank.operators.stats import stats
 from adrank.session import build_session
@@ -14,12 +15,13 @@ from adrank.sources.store import Store
 def recommendations(args: Arguments) -> None:
     """Print an advertiser's recommendations of a day."""
     day = resolve_run_date(args.date)
-    print_json(lookups.recommendations(_rankings(args, [day]), args.advertiser, args.model, day))
+    rankings = _of_advertiser(args, [model_named(args.model)], [day])
+    print_json(lookups.recommendations(rankings, args.advertiser, args.model, day))
 
 
 def history(args: Arguments) -> None:
     """Print an advertiser's recent rows of both models."""
-    print_json(lookups.history(_rankings(args), args.advertiser, args.date, args.days))
+    print_json(lookups.history(_of_advertiser(args, MODELS), args.advertiser, args.date, args.days))
 
 
 def statistics(args: Arguments) -> None:
@@ -27,6 +29,15 @@ def statistics(args: Arguments) -> None:
     print_json(stats(_rankings(args)))
 
 
+def _of_advertiser(
+    args: Arguments, models: Sequence[Model], days: list[date] | None = None
+) -> Rankings:
+    if not args.results.startswith("jdbc:"):
+        return _rankings(args, days)
+    database = database_at(args.results, args)
+    return {model: database.read_advertiser(model, args.advertiser) for model in models}
+
+
 def _rankings(args: Arguments, days: list[date] | None = None) -> Rankings:
     if args.results.startswith("jdbc:"):
         return database_at(args.results, args).rankings()

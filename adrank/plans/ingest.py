@@ -5,11 +5,13 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from adrank.functions.rates import total
 from adrank.operators.events import Logs
 from adrank.operators.ranking import union_all
+from adrank.operators.skew import lookup_join
 from adrank.schemas import FEED_COLUMNS
 from adrank.session import materialize, side_by_side
-from adrank.sources.tables import write_table
+from adrank.sources.partitioned_table import PartitionedTable, partitions_in
 from adrank.sources.uploads import accepted_records, check_uploads, rejected_uploads
 
 
@@ -38,13 +40,32 @@ class Ingested(NamedTuple):
 def ingest_uploads(uploads: DataFrame, folder: str) -> Ingested:
     """Write sound files' records to ``<folder>/<feed>`` and the others to ``<folder>/quarantine``.
 
-    A file is taken or rejected whole. The quarantine keeps its body and the reason.
+    A file is taken or rejected whole. The quarantine keeps its body and the reason. What earlier
+    ingests wrote stays, except that a file which comes again replaces its own rows. Returns the
+    rows of these ``uploads``.
     """
     # Parsing a body costs far more than moving it, and one input split can hold very many.
     checked = materialize(check_uploads(uploads.hint("rebalance", "file_id")))
+    files = checked.select("file_id")
+    delivery = files.agg(F.md5(total(F.xxhash64("file_id").cast("decimal(20)")).cast("string"))).first()[0]
     tables = {feed: accepted_records(checked, feed) for feed in FEED_COLUMNS}
     tables["quarantine"] = rejected_uploads(checked)
-    written = side_by_side(
-        uploads.sparkSession, lambda name: write_table(tables[name], f"{folder}/{name}"), tables
-    )
+
+    def write(name: str) -> DataFrame:
+        rows = tables[name].withColumn("delivery", F.lit(delivery))
+        table = PartitionedTable(rows.sparkSession, f"{folder}/{name}", rows.schema, (), "delivery")
+        table.create()
+        earlier = table.read(table.partitions() - {delivery})
+
+        def renewed(stored: DataFrame) -> DataFrame:
+            return lookup_join(stored, files, ["file_id"], "left_anti").unionByName(rows)
+
+        resent = earlier.select("delivery", "file_id").distinct().join(files, "file_id")
+        if superseded := partitions_in(resent, "delivery"):
+            table.rewrite({*superseded, delivery}, renewed)
+        else:
+            table.replace(rows, [delivery])
+        return table.read([delivery]).drop("delivery")
+
+    written = side_by_side(uploads.sparkSession, write, tables)
     return Ingested(quarantine=written.pop("quarantine"), feeds=written)

@@ -1,12 +1,17 @@
 """Headed CSV files (RFC 4180) in which any text survives unchanged."""
 
+import re
+from collections import defaultdict
 from collections.abc import Sequence
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from adrank.monitoring import logged_write
+from adrank.operators.ranking import union_all
+from adrank.sources.files import Location
 
 DIALECT = {
     "header": True,
@@ -19,6 +24,16 @@ DIALECT = {
 # A file whose fields may hold line breaks is read by a single task, so files are kept moderate.
 RECORDS_PER_FILE = 2_000_000
 
+FILE_ID = "_file_id"
+
+
+class DeliveredFile(NamedTuple):
+    """``id`` stands for the path, and ``version`` for the size and the time of the last change."""
+
+    path: str
+    id: str
+    version: str
+
 
 def csv_writer(rows: DataFrame) -> DataFrameWriter:
     """A writer that replaces everything in its target folder."""
@@ -46,15 +61,57 @@ def read_csv(
 ) -> DataFrame:
     """Every column as text, named by the header, which must hold the ``needed`` names.
 
-    The files under ``path`` share one header; ``plans.ingest`` takes deliveries that don't.
+    The files under ``path`` share one header; ``read_delivered`` takes those that don't.
     """
-    rows = csv_reader(spark, multi_line).load(path)
-    if missing := [name for name in needed if name not in rows.columns]:
-        raise ValueError(f"{path} lacks the columns {missing}")
-    return rows
+    return _with_columns(csv_reader(spark, multi_line).load(path), needed, path)
+
+
+def delivered_files(spark: SparkSession, path: str) -> list[DeliveredFile]:
+    """The files at ``path`` that are not empty, from its listing alone. There must be one."""
+    version = F.concat_ws(" ", "length", F.unix_micros("modificationTime"))
+    listing = spark.read.format("binaryFile").load(path).where(F.col("length") > 0)
+    files = sorted(map(DeliveredFile._make, listing.select("path", _file_id(), version).collect()))
+    if not files:
+        raise FileNotFoundError(f"there are no files at {path}")
+    return files
+
+
+def read_delivered(
+    spark: SparkSession,
+    path: str,
+    files: Sequence[DeliveredFile],
+    needed: Sequence[str],
+    multi_line: bool = True,
+) -> DataFrame:
+    """Some ``files`` at ``path``, each bound by its own header, with its id in ``FILE_ID``.
+
+    Files with equal headers are scanned together. A column that a file lacks is null in its rows.
+    """
+    groups = defaultdict(list)
+    for file in files:
+        groups[Location(spark, file.path).first_line()].append(file.path)
+    base = {"basePath": path} if Location(spark, path).is_folder() else {}
+
+    def scan(paths: list[str]) -> DataFrame:
+        literal = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", name) for name in paths]
+        header = csv_reader(spark, multi_line=False).load(literal[0]).schema
+        rows = csv_reader(spark, multi_line).schema(header).load(literal, **base)
+        return _with_columns(rows, needed, paths[0]).withColumn(FILE_ID, _file_id())
+
+    return union_all(*map(scan, groups.values()))
 
 
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     """Give the columns that ``schema`` knows their types; unreadable values become null."""
     known = [field for field in schema if field.name in rows.columns]
     return rows.withColumns({f.name: F.col(f.name).try_cast(f.dataType) for f in known})
+
+
+def _with_columns(rows: DataFrame, needed: Sequence[str], path: str) -> DataFrame:
+    if missing := [name for name in needed if name not in rows.columns]:
+        raise ValueError(f"{path} lacks the columns {missing}")
+    return rows
+
+
+def _file_id() -> Column:
+    return F.hex(F.xxhash64("_metadata.file_path"))

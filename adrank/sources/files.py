@@ -30,6 +30,9 @@ class Location:
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
+    def is_folder(self) -> bool:
+        return self._files.isDirectory(self._path)
+
     def make_folder(self) -> None:
         self._files.mkdirs(self._path)
 
@@ -43,13 +46,29 @@ class Location:
         """The values of this folder's ``column=value`` subfolders."""
         return {name.partition("=")[2] for name in self.names(f"{column}=")}
 
-    def read_text(self) -> str:
+    def read_bytes(self) -> bytes:
         with closing(self._files.open(self._path)) as stream:
-            return bytes(stream.readAllBytes()).decode()
+            return bytes(stream.readAllBytes())
 
-    def write_text(self, text: str) -> None:
+    def write_bytes(self, content: bytes) -> None:
         with closing(self._files.create(self._path, True)) as stream:
-            stream.write(text.encode())
+            stream.write(content)
+
+    def read_text(self) -> str:
+        return self.read_bytes().decode()
+
+    def write_text(self, text: str) -> None:
+        self.write_bytes(text.encode())
+
+    def first_line(self) -> str | None:
+        """The first line of a text file, which may be compressed; none if the file is empty."""
+        jvm, settings = self.spark._jvm, self.spark._jsc.hadoopConfiguration()
+        codecs = getattr(jvm, "org.apache.hadoop.io.compress.CompressionCodecFactory")(settings)
+        codec, stream = codecs.getCodec(self._path), self._files.open(self._path)
+        plain = codec.createInputStream(stream) if codec else stream
+        text = getattr(jvm, "java.io.InputStreamReader")(plain, "UTF-8")
+        with closing(getattr(jvm, "java.io.BufferedReader")(text)) as lines:
+            return lines.readLine()
 
     def delete(self) -> None:
         """Remove a working folder that the caller made itself in this run."""

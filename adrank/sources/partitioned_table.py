@@ -12,10 +12,13 @@ import uuid
 from collections.abc import Callable, Collection, Sequence
 from datetime import date
 from functools import partial
-from typing import NamedTuple
+from typing import NamedTuple, Self
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, StructType
 
 from adrank.monitoring import logged_write
@@ -54,10 +57,26 @@ class PartitionedTable:
         self.root = Location(spark, path)
         self._note = self.root / "_pending.json"
         self._ledger = self.root / "_applied"
+        # Under this name, Parquet readers find the schema of a table that has no rows yet.
+        self._definition = self.root / "_common_metadata"
 
     def create(self) -> None:
-        """Create the table, empty, if it is absent."""
-        self.root.make_folder()
+        """Create the table, empty and with its schema, if it is absent. Otherwise ``open`` it."""
+        if self._stored_schema() is None:
+            content = pa.BufferOutputStream()
+            pq.write_metadata(to_arrow_schema(self.schema.toNullable()), content)
+            self._definition.write_bytes(content.getvalue().to_pybytes())
+        else:
+            self.open()
+
+    def open(self) -> Self:
+        """The table, once it is known to exist and not to have been created with another schema."""
+        if not self.root.exists():
+            raise FileNotFoundError(f"there is no table at {self.root.uri}")
+        stored = self._stored_schema()
+        if stored is not None and stored != to_arrow_schema(self.schema.toNullable()):
+            raise ValueError(f"the table at {self.root.uri} has other columns:\n{stored}")
+        return self
 
     def partitions(self) -> set[str]:
         """The partition values as text, from the folder names alone."""
@@ -128,11 +147,24 @@ class PartitionedTable:
             rows = change(self.read(partitions))
             self._commit(rows, _labels(partitions), change_id)
 
+    def replace(self, rows: DataFrame, partitions: Partitions | None = None) -> None:
+        """Overwrite the partitions of ``rows`` in one write, with nothing written aside.
+
+        A stop can lose what they held, so this is for rows that a second attempt computes again.
+        """
+        self.recover()
+        self._overwrite(self._clustered(rows, partitions), _labels(partitions or ()))
+
     def recover(self) -> None:
         """Finish the change that a stopped run left pending, if there is one."""
         if pending := self._pending():
             self._move_in(pending)
 
+    def _stored_schema(self) -> pa.Schema | None:
+        """None if the definition is absent, or was left blank by a stop."""
+        content = self._definition.exists() and self._definition.read_bytes()
+        return pq.read_schema(pa.BufferReader(content)) if content else None
+
     def _existing(self, partitions: Partitions | None) -> set[str]:
         """Those of ``partitions`` that the table has; without any given, all that it has."""
         return self.partitions() if partitions is None else self.partitions() & _labels(partitions)

@@ -18,15 +18,25 @@ from adrank.sources.tables import empty_table
 
 def write_inbox(lines: DataFrame, inbox: str) -> None:
     """Queue snapshots for loading, replacing waiting ones with the same numbers."""
+    Location(lines.sparkSession, inbox).make_folder()
     writer = csv_writer(lines).option("partitionOverwriteMode", "dynamic")
     writer.partitionBy("snapshot_id").save(inbox)
 
 
 def scan_inbox(spark: SparkSession, inbox: str, model: Model) -> DataFrame:
-    """All waiting lines with their types. ``unreadable`` marks those with a malformed value."""
-    if not Location(spark, inbox).partitions("snapshot_id"):
+    """All waiting lines. An absent inbox is an error, and so is a file outside the folders."""
+    folder = Location(spark, inbox)
+    if not folder.exists():
+        raise FileNotFoundError(f"there is no inbox at {inbox}")
+    if strays := [name for name in folder.names("") if not name.startswith(("snapshot_id=", "_", "."))]:
+        raise ValueError(f"{inbox} holds {strays[0]}, which is no folder snapshot_id=<n>")
+    if not folder.partitions("snapshot_id"):
         return empty_table(spark, model.line_schema).withColumn("unreadable", F.lit(False))
-    text = read_csv(spark, inbox, model.columns)
+    return typed_lines(read_csv(spark, inbox, model.columns), model)
+
+
+def typed_lines(text: DataFrame, model: Model) -> DataFrame:
+    """Snapshot lines with their types. ``unreadable`` marks those with a malformed value."""
     if "line_id" not in text.columns:
         # One task reads a whole file from its start, so these ids rise from line to line.
         text = text.withColumn("line_id", F.monotonically_increasing_id())

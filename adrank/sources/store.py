@@ -1,8 +1,10 @@
 """Where the daily jobs keep their work.
 
+    <root>/logs/<log>/                            the CSV logs' events by day, Parquet
     <root>/staged/<log>/                          the last run's events, CSV
     <root>/snapshots/<model>/run_date=<ISO day>/  what the last run of each day ranked, CSV
     <root>/results/<model>/date=<ISO day>/        the result tables, Parquet
+    <root>/archive/<model>/date=<ISO day>/        the days that no lookup reaches, Parquet
     <root>/reports/<name>/                        what the last load rejected, Parquet
 """
 
@@ -35,6 +37,18 @@ class Store:
         """A model's result table."""
         return PartitionedTable(self.spark, f"{self.root}/results/{model.table}", model.schema)
 
+    def archive(self, model: Model) -> PartitionedTable:
+        """The rows that have been moved out of a model's result table."""
+        return PartitionedTable(self.spark, f"{self.root}/archive/{model.table}", model.schema)
+
+    def filed_log(self, model: Model) -> Location:
+        """Where a model's CSV log is kept once it is parsed."""
+        return Location(self.spark, f"{self.root}/logs/{model.log}")
+
+    def snapshot(self, model: Model, day: date) -> Location:
+        """The folder of one day's snapshot."""
+        return Location(self.spark, f"{self._snapshots(model)}/run_date={day}")
+
     def create_result_tables(self) -> None:
         """Create whichever of the two result tables is absent."""
         for model in MODELS:
@@ -45,11 +59,12 @@ class Store:
         return any(self.table(model).root.exists() for model in MODELS)
 
     def rankings(self, days: Collection[date] | None = None) -> Rankings:
-        """Both result tables, whole or on the given days."""
-        return {model: self.table(model).read(days) for model in MODELS}
+        """Both result tables, whole or on the given days. An absent table is an error."""
+        return {model: self.table(model).open().read(days) for model in MODELS}
 
     def import_rankings(self, rankings: Rankings) -> None:
         """Upsert rankings that were stored elsewhere under the same key, as in a database."""
+        self.create_result_tables()
 
         def import_model(model: Model) -> None:
             self.table(model).upsert(rankings[model], keyed=True)
@@ -67,13 +82,15 @@ class Store:
 
     def write_snapshot(self, model: Model, ranking: DataFrame, run_date: date) -> None:
         """Replace one day's snapshot, also by one without rows."""
-        write_csv(ranking, f"{self._snapshots(model)}/run_date={run_date}")
+        write_csv(ranking, self.snapshot(model, run_date).uri)
 
-    def write_snapshots(self, model: Model, ranking: DataFrame, days: Collection[date]) -> None:
-        """Replace the snapshots of many days in one pass."""
-        labelled = ranking.withColumn("run_date", format_run_date(F.col("date")))
+    def write_snapshots(
+        self, model: Model, ranking: DataFrame, days: Collection[date], by: str = "date"
+    ) -> None:
+        """Replace the snapshots of many days in one pass. The column ``by`` names a row's."""
+        labelled = ranking.withColumn("run_date", format_run_date(F.col(by)))
         root = Location(self.spark, self._snapshots(model))
-        with logged_write(labelled.hint("rebalance", "date"), root.uri) as rows:
+        with logged_write(labelled.hint("rebalance", "run_date"), root.uri) as rows:
             overwrite_partitions(rows, root, "run_date", days, csv_writer)
 
     def scan_snapshots(self, model: Model, days: Collection[date]) -> DataFrame:

@@ -50,7 +50,7 @@ def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
     clustered = rows.hint("rebalance", *partition_by) if partition_by else rows
     with logged_write(clustered, path) as counted:
         parquet_writer(counted).partitionBy(*partition_by).save(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path).to(rows.schema.toNullable())
 
 
 @dataclass(frozen=True)
@@ -88,6 +88,11 @@ class Tables:
     def rankings(self) -> Rankings:
         return {model: self.stored(model) for model in MODELS}
 
+    @property
+    def published(self) -> Rankings:
+        """A dump of the serving database's two tables."""
+        return {model: self._read(f"published_{model.table}", model.schema) for model in MODELS}
+
     def stored(self, model: Model) -> DataFrame:
         """A model's result table, as earlier runs left it."""
         return self._read(f"stored_{model.table}", model.schema)

@@ -19,6 +19,8 @@ SCHEMAS = {
     "advertisers": schemas.ADVERTISERS,
     "stored_top_ctr": TOP_CTR.schema,
     "stored_top_product": TOP_PRODUCT.schema,
+    "published_top_ctr": TOP_CTR.schema,
+    "published_top_product": TOP_PRODUCT.schema,
     "ctr_snapshots": TOP_CTR.line_schema,
     "product_snapshots": TOP_PRODUCT.line_schema,
     "api_requests": schemas.API_REQUESTS,
@@ -81,6 +83,8 @@ def odd_rows(seed: int = 7) -> dict[str, list[tuple]]:
         "product_snapshots": [line + view_metrics() for line in _lines(chance)]
         + [(9, 9000, RUN_DATE, "a", "huge", 2**31)],
         "api_requests": _requests(chance),
+        "published_top_ctr": [key + ctr_metrics() for key in _stored_keys(chance, {3, 5})],
+        "published_top_product": [key + view_metrics() for key in _stored_keys(chance, {3, 6})],
     }
 
 

@@ -60,6 +60,32 @@ def test_a_day_is_run_caught_up_published_and_asked_about(spark, cli):
         }
 
 
+def test_the_daily_run_ends_in_the_database_that_answers_lookups(spark, cli):
+    with embedded_database(spark) as database:
+        cli(f"run-day {JOB} --date 2024-11-20 --publish-to {database.url}")
+        answer = cli(f"recommendations 007 TOP_PRODUCT --date 2024-11-20 --results {database.url}")
+        assert json.loads(answer)["recommendations"] == ["q"]
+
+        cli(f"run-day {JOB} --date 2024-11-21 --read-whole")
+        days = "--first 2024-11-21 --last 2024-11-21"
+        with pytest.raises(Exception, match="id_too_long"):
+            cli(f"publish --store ~/store {days} --url {database.url} --id-width 2")
+        behind = cli(f"reconcile --store ~/store --url {database.url}").splitlines()
+        assert [json.loads(line)["date"] for line in behind] == ["2024-11-21"] * 2
+
+
+def test_lists_are_archived_loaded_again_and_purged(cli, tmp_path):
+    question = "recommendations 007 TOP_CTR --date 2024-11-20 --results ~/store"
+    cli(f"run-day {JOB} --date 2024-11-20")
+    cli("archive --store ~/store --date 2024-11-28")
+    assert json.loads(cli(question))["recommendations"] == []
+    cli("load-day TOP_CTR --store ~/store --date 2024-11-20")
+    assert json.loads(cli(question))["recommendations"] == ["p"]
+    (tmp_path / "active.csv").write_text("advertiser_id\n008\n")
+    cli("purge --store ~/store --advertisers ~/active.csv")
+    assert json.loads(cli(question))["recommendations"] == []
+
+
 def test_a_database_with_table_names_of_its_own_is_taken_over(spark, cli):
     cli(f"run-day {JOB} --date 2024-11-20")
     with embedded_database(spark) as database:

@@ -119,3 +119,13 @@ def test_uploads_rank_like_logs_that_hold_each_file_once(sample, given):
     expected = {m: rank_log(m, logs.of(m), sample.advertisers, [UPLOAD_DAY]) for m in MODELS}
     assert len(files) < sample.csv_uploads.count()
     assert_rows(rank_uploads(sample.spark, sample.folder), rows_of(union_rankings(expected)))
+
+
+def test_a_second_ingest_keeps_the_first_but_for_the_files_that_come_again(spark, given, tmp_path):
+    first = [(1, "advertisers", "advertiser_id\na"), (2, "advertisers", "id\nb"), (3, "other", "")]
+    second = [(2, "advertisers", "advertiser_id\nb"), (4, "advertisers", "advertiser_id\nc")]
+    for files in (first, second, second):
+        ingest_uploads(given(csv_uploads=files).csv_uploads, str(tmp_path))
+    accepted = spark.read.parquet(str(tmp_path / "advertisers")).select("file_id", "advertiser_id")
+    assert_rows(accepted, [(1, "a"), (2, "b"), (4, "c")])
+    assert_rows(spark.read.parquet(str(tmp_path / "quarantine")).select("file_id"), [(3,)])

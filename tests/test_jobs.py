@@ -91,6 +91,41 @@ def test_staging_keeps_extra_columns(store, tmp_path):
     assert staged[TOP_PRODUCT].count() == 0
 
 
+def test_a_later_run_parses_only_new_and_changed_files(store, tmp_path, monkeypatch):
+    folder, parsed, parse = tmp_path / "views", [], CsvInputs._parse
+    inputs = CsvInputs("", str(folder), "")
+
+    def recording_parse(self, spark, model, files):
+        parsed.extend(Path(file.path).name for file in files)
+        return parse(self, spark, model, files)
+
+    def products_after(**files):
+        parsed.clear()
+        for name, text in files.items():
+            (folder / name).write_text(text)
+        events = inputs.scan_day(store, TOP_PRODUCT, RUN_DATE)
+        assert all(f"date={RUN_DATE}" in name for name in events.inputFiles())
+        assert parsed == sorted(name for name, text in files.items() if text)
+        return "".join(sorted(row.product_id for row in events.collect()))
+
+    folder.mkdir()
+    monkeypatch.setattr(CsvInputs, "_parse", recording_parse)
+    usual, reordered = "advertiser_id,product_id,date\n", "date,slot,product_id,advertiser_id\n"
+    first = {"one": f"{usual}a,p,{RUN_DATE}\na,x,{NEXT_DAY}\n", "t w[o]%": f"{reordered}{RUN_DATE},1,q,a\n"}
+    assert products_after(**first) == products_after() == "pq"
+    assert products_after(late=f"{usual}a,r,{RUN_DATE}\n") == "pqr"
+    assert products_after(one=f"{usual}a,s,{RUN_DATE}\n") == "qrs"
+    assert products_after(late="") == "qs"
+
+
+def test_a_mistyped_inbox_is_an_error(store, tmp_path):
+    with pytest.raises(FileNotFoundError, match="no inbox"):
+        load_snapshots(str(tmp_path / "nowhere"), store, TOP_PRODUCT)
+    (tmp_path / "loose.csv").write_text("advertiser_id,product_id,views,date\n")
+    with pytest.raises(ValueError, match="loose.csv"):
+        load_snapshots(str(tmp_path), store, TOP_PRODUCT)
+
+
 def test_a_rerun_without_rows_empties_the_snapshots_and_leaves_all_stale(odd, empty, store):
     first = rows_of(backfill.rerun_days(odd.logs, store, RUN_DATE, NEXT_DAY)[TOP_PRODUCT])
     again = backfill.rerun_days(empty.logs, store, RUN_DATE, NEXT_DAY)[TOP_PRODUCT]

@@ -7,7 +7,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from adrank.models import TOP_PRODUCT
+from adrank.models import TOP_CTR, TOP_PRODUCT
 from adrank.operators.counts import add_up
 from adrank.schemas import KEY
 from adrank.sources.partitioned_table import PartitionedTable
@@ -31,6 +31,7 @@ def frame(given):
 @pytest.fixture
 def table(store, frame):
     table = store.table(TOP_PRODUCT)
+    table.create()
     table.upsert(frame(STORED))
     return table
 
@@ -55,10 +56,20 @@ def stop_at_the_worst_moment(monkeypatch, change):
         change()
 
 
-def test_a_new_table_is_empty_and_has_its_schema(store):
+def test_a_new_table_is_empty_and_holds_its_schema_unlike_an_absent_one(store):
+    with pytest.raises(FileNotFoundError, match="no table at"):
+        store.rankings()
     store.create_result_tables()
     for model, rows in store.rankings().items():
-        assert rows.isEmpty() and rows.schema == model.schema
+        plain_parquet = store.spark.read.parquet(store.table(model).root.uri)
+        assert rows.isEmpty() and plain_parquet.isEmpty()
+        assert rows.schema == plain_parquet.schema == model.schema
+
+
+def test_a_table_is_not_opened_with_another_schema(store):
+    store.create_result_tables()
+    with pytest.raises(ValueError, match="has other columns"):
+        PartitionedTable(store.spark, store.table(TOP_PRODUCT).root.uri, TOP_CTR.schema).create()
 
 
 def test_upsert_deletes_nothing_and_leaves_other_dates_untouched(table, frame):
