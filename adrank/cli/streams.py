@@ -30,7 +30,7 @@ def keep_ranking(args: Arguments) -> None:
     model = model_named(args.model)
     keep = {TOP_CTR: rankings.keep_top_ctr, TOP_PRODUCT: rankings.keep_top_product}[model]
     log = _arrivals(args, model.log_schema)
-    _run(keep(log, _advertisers(args), args.output, args.list_size), args)
+    _run(keep(log, _advertisers(args), args.output, args.list_size, args.buckets), args)
 
 
 def sliding_ctr(args: Arguments) -> None:
@@ -42,18 +42,20 @@ def sliding_ctr(args: Arguments) -> None:
 def delivery_spans(args: Arguments) -> None:
     """Keep each advertiser's unbroken spans of ad events current."""
     log = _arrivals(args, ADS_VIEWS)
-    _run(delivery.track_delivery_spans(log, _advertisers(args), args.output), args)
+    job = delivery.track_delivery_spans(log, _advertisers(args), args.output, buckets=args.buckets)
+    _run(job, args)
 
 
 def model_matches(args: Arguments) -> None:
     """Emit the rows that arrive in both <source>/top_ctr and <source>/top_product."""
     streams = {model: _arrivals(args, model.schema, f"/{model.table}") for model in MODELS}
-    _run(results.emit_model_matches(streams, args.output, args.forget_after), args)
+    _run(results.emit_model_matches(streams, args.output, args.forget_after, args.buckets), args)
 
 
 def change_counts(args: Arguments) -> None:
     """Keep each advertiser's count of list changes current as TOP_CTR rows arrive."""
-    _run(results.track_change_counts(_arrivals(args, TOP_CTR.schema), args.output), args)
+    ranking = _arrivals(args, TOP_CTR.schema)
+    _run(results.track_change_counts(ranking, args.output, args.buckets), args)
 
 
 def _arrivals(args: Arguments, schema: StructType, subfolder: str = "") -> DataFrame:
@@ -77,9 +79,9 @@ _STREAM = "--source --csv --output --every --drain"
 COMMANDS = {
     "stage": (stage, f"log {_STREAM} --advertisers"),
     "drop-repeats": (drop_repeats, f"log {_STREAM}"),
-    "stream": (keep_ranking, f"model {_STREAM} --advertisers --list-size"),
+    "stream": (keep_ranking, f"model {_STREAM} --advertisers --list-size --buckets"),
     "sliding-ctr": (sliding_ctr, f"{_STREAM} --advertisers"),
-    "delivery-spans": (delivery_spans, f"{_STREAM} --advertisers"),
-    "model-matches": (model_matches, f"{_STREAM} --forget-after"),
-    "change-counts": (change_counts, _STREAM),
+    "delivery-spans": (delivery_spans, f"{_STREAM} --advertisers --buckets"),
+    "model-matches": (model_matches, f"{_STREAM} --forget-after --buckets"),
+    "change-counts": (change_counts, f"{_STREAM} --buckets"),
 }

@@ -30,14 +30,6 @@ class BatchLog:
         writer = parquet_writer(labelled).option("partitionOverwriteMode", "dynamic")
         writer.partitionBy(self._day, "batch").save(self._table.root.uri)
 
-    def days_of(self, batch_id: int) -> set[date]:
-        """The days that a batch brought rows for, from the folder names alone."""
-        return {
-            date.fromisoformat(day)
-            for day in self._table.partitions()
-            if (self._table.root / f"{self._day}={day}/batch={batch_id}").exists()
-        }
-
     def read(self, days: Collection[date] | None = None) -> DataFrame:
         """All rows, or those of the given days, each with its ``batch``."""
         return self._table.read(days)

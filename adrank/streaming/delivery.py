@@ -18,7 +18,8 @@ from adrank.operators.events import filter_active
 from adrank.operators.ranking import union_all
 from adrank.schemas import COUNT, DATE, MOMENT, RATE, TEXT, schema_of
 from adrank.session import scratch_table
-from adrank.sources.partitioned_table import PartitionedTable, partitions_in
+from adrank.sources.partitioned_table import PartitionedTable
+from adrank.streaming.cells import BUCKETS, Cell, Cells
 from adrank.streaming.jobs import StreamJob, apply_batches
 
 # A period is filed under the date on which it starts, and a span under that on which it ends.
@@ -66,31 +67,40 @@ def track_sliding_ctr(
 
 
 def track_delivery_spans(
-    ads_views: DataFrame, advertisers: DataFrame, folder: str, pause: timedelta = timedelta(hours=6)
+    ads_views: DataFrame,
+    advertisers: DataFrame,
+    folder: str,
+    pause: timedelta = timedelta(hours=6),
+    buckets: int = BUCKETS,
 ) -> StreamJob:
     """Keep each active advertiser's spans of events that are at most ``pause`` apart.
 
     The gaps between an advertiser's spans are its campaign's pauses and its tracker's outages.
 
-    A late event may extend or unite spans, but only those that end no more than ``pause`` before
-    it, so a batch leaves the table's earlier dates alone.
+    A late event may extend or unite spans. These are looked for among those that end no more than
+    ``pause`` before it, and only the cells in which some are found are rewritten.
     """
-    table = PartitionedTable(
-        ads_views.sparkSession, f"{folder}/table", SPANS, key=["advertiser_id", "first_at"]
-    )
+    cells = Cells(ads_views.sparkSession, folder, buckets)
+    table = cells.table("table", SPANS, key=["advertiser_id", "first_at"])
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         active = filter_active(_span_pieces(batch, pause), advertisers, skewed=False)
         with scratch_table(active) as pieces:
-            if days := partitions_in(pieces):
-                horizon = str(min(days_around(days, pause.days + 1, 0)))
-                table.rewrite(
-                    days | {day for day in table.partitions() if day >= horizon},
-                    lambda stored: unite_spans(stored.unionByName(pieces), pause),
-                    change_id=f"batch-{batch_id}",
-                )
-
-    return apply_batches(_deliveries(ads_views), folder, apply, lambda: table.read().drop("date"))
+            own = cells.touched_by(pieces)
+            earliest = {cell.bucket: cell.day for cell in sorted(own, reverse=True)}
+            reachable = [
+                cell
+                for cell in Cell.all_named(table.partitions())
+                if cell.bucket in earliest and (earliest[cell.bucket] - cell.day).days <= pause.days + 1
+            ]
+            table.rewrite(
+                own | cells.touched_by(_adjoining(table.read(reachable), pieces, pause)),
+                lambda stored: cells.filed(unite_spans(union_all(stored, pieces), pause)),
+                change_id=f"batch-{batch_id}",
+            )
+
+    deliveries = _deliveries(ads_views)
+    return apply_batches(deliveries, folder, apply, lambda: table.read().drop("date", "cell"))
 
 
 def unite_spans(spans: DataFrame, pause: timedelta) -> DataFrame:
@@ -111,6 +121,17 @@ def unite_spans(spans: DataFrame, pause: timedelta) -> DataFrame:
     )
 
 
+def _adjoining(spans: DataFrame, pieces: DataFrame, pause: timedelta) -> DataFrame:
+    """The spans that lie within ``pause`` of a piece of their advertiser."""
+    reach = pieces.select(
+        F.col("advertiser_id").alias("owner"),
+        (F.col("first_at") - F.lit(pause)).alias("since"),
+        (F.col("last_at") + F.lit(pause)).alias("until"),
+    )
+    near = F.expr("advertiser_id = owner AND last_at >= since AND first_at <= until")
+    return spans.join(reach, near, "left_semi")
+
+
 def _deliveries(ads_views: DataFrame) -> DataFrame:
     timed = ads_views.where(is_rated() & F.col("received_at").isNotNull())
     return timed.select("advertiser_id", "type", "received_at")

@@ -1,7 +1,7 @@
 """Both rankings, kept current as events arrive.
 
 A click-through rate can fall, so any product may enter a list later and all counts must be kept.
-Each batch logs its own counts, and the lists that it touches are summed and ranked again.
+Each batch is added to the running totals of the cells that it touches, and these are ranked again.
 """
 
 from collections.abc import Callable
@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adrank.models import LIST_SIZE, TOP_CTR, TOP_PRODUCT, Model
-from adrank.operators.counts import RATED_TYPES, add_up, count_views, type_counts
+from adrank.operators.counts import add_up, count_views, type_counts
 from adrank.operators.events import filter_active, filter_period
 from adrank.operators.ranking import (
     expected_lists,
@@ -19,16 +19,20 @@ from adrank.operators.ranking import (
     fill_missing_product,
     top_k_by_ctr,
     top_k_by_views,
+    union_all,
 )
-from adrank.operators.skew import fits_broadcast
-from adrank.schemas import KEY, LIST_KEY
-from adrank.sources.partitioned_table import PartitionedTable
-from adrank.streaming.batch_log import BatchLog
+from adrank.schemas import KEY
+from adrank.session import scratch_table
+from adrank.streaming.cells import BUCKETS, Cell, Cells
 from adrank.streaming.jobs import StreamJob, apply_batches
 
 
 def keep_top_ctr(
-    ads_views: DataFrame, advertisers: DataFrame, folder: str, k: int = LIST_SIZE
+    ads_views: DataFrame,
+    advertisers: DataFrame,
+    folder: str,
+    k: int = LIST_SIZE,
+    buckets: int = BUCKETS,
 ) -> StreamJob:
     """Keep ``TOP_CTR`` current. A day's first event, of any kind, opens every advertiser's list.
 
@@ -39,15 +43,19 @@ def keep_top_ctr(
     def count(events: DataFrame) -> DataFrame:
         return events.groupBy(*KEY).agg(*type_counts())
 
-    def rank(counts: DataFrame, kept: DataFrame, days: set[date]) -> DataFrame:
-        ranked = top_k_by_ctr(add_up(counts, KEY, RATED_TYPES), k).drop("rank")
-        return fill_missing_ctr(ranked.unionByName(kept), expected_lists(advertisers, days))
+    def rank(totals: DataFrame, days: set[date]) -> DataFrame:
+        return fill_missing_ctr(top_k_by_ctr(totals, k), expected_lists(advertisers, days))
 
-    return _keep_ranking(TOP_CTR, ads_views, advertisers, folder, count, rank)
+    cells = Cells(ads_views.sparkSession, folder, buckets)
+    return _keep_ranking(TOP_CTR, ads_views, advertisers, cells, count, rank)
 
 
 def keep_top_product(
-    product_views: DataFrame, advertisers: DataFrame, folder: str, k: int = LIST_SIZE
+    product_views: DataFrame,
+    advertisers: DataFrame,
+    folder: str,
+    k: int = LIST_SIZE,
+    buckets: int = BUCKETS,
 ) -> StreamJob:
     """Keep ``TOP_PRODUCT`` current.
 
@@ -55,39 +63,39 @@ def keep_top_product(
     displaces, and a placeholder that is no longer needed, leave the table.
     """
 
-    def rank(counts: DataFrame, kept: DataFrame, _days: set[date]) -> DataFrame:
-        ranked = top_k_by_views(add_up(counts, KEY, ["views"]), k)
-        return fill_missing_product(ranked).unionByName(kept)
+    def rank(totals: DataFrame, _days: set[date]) -> DataFrame:
+        return fill_missing_product(top_k_by_views(totals, k))
 
-    return _keep_ranking(TOP_PRODUCT, product_views, advertisers, folder, count_views, rank)
+    cells = Cells(product_views.sparkSession, folder, buckets)
+    return _keep_ranking(TOP_PRODUCT, product_views, advertisers, cells, count_views, rank)
 
 
 def _keep_ranking(
     model: Model,
     log: DataFrame,
     advertisers: DataFrame,
-    folder: str,
+    cells: Cells,
     count: Callable[[DataFrame], DataFrame],
-    rank: Callable[[DataFrame, DataFrame, set[date]], DataFrame],
+    rank: Callable[[DataFrame, set[date]], DataFrame],
 ) -> StreamJob:
-    """``rank`` builds some days' lists from the counts of those to redo and the rows to keep."""
-    spark, events = log.sparkSession, filter_period(log)
-    batches = BatchLog(spark, f"{folder}/counts", count(events).schema)
-    table = PartitionedTable(spark, f"{folder}/table", model.schema)
+    """The totals take a batch only once. The lists follow from them, so a replay just redoes those."""
+    events = filter_period(log)
+    totals, table = cells.table("totals", count(events).schema), cells.table("table", model.schema)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        batches.append(filter_active(count(batch), advertisers), batch_id)
-        days = batches.days_of(batch_id)
-        counts = batches.read(days)
-        touched = counts.where(F.col("batch") == batch_id).select(*LIST_KEY).distinct()
-
-        def updated(stored: DataFrame) -> DataFrame:
-            if not fits_broadcast(touched):
-                # Picking out so many lists would cost more than ranking the days whole.
-                return rank(counts, stored.limit(0), days)
-            affected = counts.join(touched, list(LIST_KEY), "left_semi")
-            return rank(affected, stored.join(touched, list(LIST_KEY), "left_anti"), days)
-
-        table.rewrite(days, updated)
-
-    return apply_batches(events, folder, apply, table.read)
+        with scratch_table(filter_active(count(batch), advertisers)) as counts:
+            touched, measures = cells.touched_by(counts), counts.drop(*KEY).columns
+            totals.rewrite(
+                touched,
+                lambda stored: cells.filed(add_up(union_all(stored, counts), KEY, measures)),
+                change_id=f"batch-{batch_id}",
+            )
+        days = {cell.day for cell in touched}
+        if model == TOP_CTR:
+            whole_days = {Cell(day, bucket) for day in days for bucket in range(cells.buckets)}
+            touched |= whole_days - Cell.all_named(table.partitions())
+        if touched:
+            lists = cells.filed(rank(totals.read(touched), days))
+            table.replace(lists.where(F.col("cell").isin(*map(str, touched))), touched)
+
+    return apply_batches(events, cells.folder, apply, lambda: table.read().drop("cell"))

@@ -6,74 +6,103 @@ from pyspark.sql import functions as F
 from adrank.functions.dates import days_around
 from adrank.models import MODELS, Rankings
 from adrank.operators.changes import count_changes
-from adrank.operators.stats import join_models
+from adrank.operators.ranking import union_all
+from adrank.operators.skew import lookup_join
 from adrank.schemas import COUNT, DATE, KEY, TEXT, schema_of
+from adrank.session import scratch_table
 from adrank.sources.partitioned_table import PartitionedTable
 from adrank.streaming.batch_log import BatchLog
+from adrank.streaming.cells import BUCKETS, Cell, Cells
 from adrank.streaming.jobs import StreamJob, append_to_table, apply_batches
 
 CHANGE_COUNTS = schema_of(
-    advertiser_id=TEXT, list_days=COUNT, last_date=DATE, changes=COUNT, shard=COUNT
+    advertiser_id=TEXT, list_days=COUNT, last_date=DATE, changes=COUNT, bucket=COUNT
 )
-
-# The counts have no date to be filed under, so they are filed by a hash of the advertiser.
-SHARDS = 4
+ARRIVED_KEYS = schema_of(date=DATE, advertiser_id=TEXT, product_id=TEXT, batch=COUNT)
 
 
 def emit_model_matches(
-    rankings: Rankings, folder: str, forget_after: str | None = None
+    rankings: Rankings, folder: str, forget_after: str | None = None, buckets: int = BUCKETS
 ) -> StreamJob:
     """Append each key that both streams deliver, as soon as the second of its rows arrives.
 
     These are the products that both models recommend, known without joining the whole tables.
 
-    A row waits for its partner for ever. ``forget_after``, such as ``"30 days"``, bounds the state
-    by a watermark on the date, at the price of the matches of days that are delivered later.
+    A row waits in ``<folder>/waiting`` for however long its partner takes. Each stream delivers a
+    key once, so a matched row leaves. ``forget_after``, such as ``"30 days"``, bounds the wait by a
+    watermark on the date instead, at the price of the matches of days that are delivered later.
     """
-    if not forget_after:
-        return append_to_table(join_models(rankings), folder)
-    by_ctr, by_views = (
-        rankings[model]
-        .withColumn("event_time", F.col("date").cast("timestamp"))
-        .withWatermark("event_time", forget_after)
-        for model in MODELS
-    )
-    return append_to_table(by_ctr.join(by_views, [*KEY, "event_time"]).drop("event_time"), folder)
+    if forget_after:
+        return _matches_within(rankings, folder, forget_after)
+    rows = union_all(*(rankings[model] for model in MODELS))
+    arrivals, metrics = rows.withColumn("models", F.lit(1)), rows.drop(*KEY).columns
+    cells = Cells(rows.sparkSession, folder, buckets)
+    waiting = cells.table("waiting", arrivals.schema)
+    matches = BatchLog(rows.sparkSession, f"{folder}/table", rows.schema)
+    matched = F.col("models") == len(MODELS)
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        if waiting.has_applied(change_id := f"batch-{batch_id}"):
+            return
+        touched = cells.touched_by(batch)
+        keys = union_all(waiting.read(touched), batch).groupBy(*KEY)
+        merged = keys.agg(*(F.max(m).alias(m) for m in metrics), F.sum("models").alias("models"))
+        with scratch_table(merged) as pooled:
+            matches.append(pooled.where(matched).drop("models"), batch_id)
+            waiting.rewrite(touched, lambda _: cells.filed(pooled.where(~matched)), change_id)
+
+    return apply_batches(arrivals, folder, apply, lambda: matches.read().drop("batch"))
 
 
-def track_change_counts(ranking: DataFrame, folder: str) -> StreamJob:
+def track_change_counts(ranking: DataFrame, folder: str, buckets: int = BUCKETS) -> StreamJob:
     """Keep each advertiser's count of list changes, though lists come in pieces and out of order.
 
     The top changers can then be read off a small table, without comparing all stored lists.
 
-    New rows can alter only the comparisons of their own day and the day before. The counts over
-    the surrounding days are taken with and without the batch, and the difference is added.
+    New rows can alter only their advertiser's comparisons of their own day and the day before.
+    These are counted with and without the batch, and the difference is added.
     """
-    spark, keys = ranking.sparkSession, ranking.select(*KEY)
-    batches = BatchLog(spark, f"{folder}/rows", keys.schema)
-    table = PartitionedTable(spark, f"{folder}/table", CHANGE_COUNTS, ["advertiser_id"], "shard")
+    spark = ranking.sparkSession
+    cells = Cells(spark, folder, buckets)
+    arrived = cells.table("keys", ARRIVED_KEYS)
+    table = PartitionedTable(spark, f"{folder}/table", CHANGE_COUNTS, ["advertiser_id"], "bucket")
 
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        batches.append(batch, batch_id)
-        rows = batches.read(days_around(batches.days_of(batch_id), before=1, after=1))
-        before = count_changes(rows.where(F.col("batch") < batch_id)).withColumns(
-            {name: -F.col(name) for name in ("list_days", "changes")}
-        )
-        difference = count_changes(rows).unionByName(before)
-        table.merge(difference, _corrected, range(SHARDS), change_id=f"batch-{batch_id}")
+    def corrected(stored: DataFrame, difference: DataFrame) -> DataFrame:
+        return _added_counts(stored, difference).withColumn("bucket", cells.bucket())
 
-    return apply_batches(keys, folder, apply, lambda: table.read().drop("shard"))
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        with scratch_table(cells.filed(batch.withColumn("batch", F.lit(batch_id)))) as new:
+            touched, change_id = cells.touched_by(new), f"batch-{batch_id}"
+            arrived.rewrite(touched, new.unionByName, change_id)
+            near = {Cell(day, cell.bucket) for cell in touched for day in days_around([cell.day], 1, 1)}
+            advertisers = new.select("advertiser_id").distinct()
+            rows = lookup_join(arrived.read(near), advertisers, ["advertiser_id"], "left_semi")
+            before = count_changes(rows.where(F.col("batch") < batch_id)).withColumns(
+                {name: -F.col(name) for name in ("list_days", "changes")}
+            )
+            difference = count_changes(rows).unionByName(before)
+            table.merge(difference, corrected, {cell.bucket for cell in touched}, change_id)
+
+    return apply_batches(ranking.select(*KEY), folder, apply, lambda: table.read().drop("bucket"))
+
+
+def _matches_within(rankings: Rankings, folder: str, wait: str) -> StreamJob:
+    by_ctr, by_views = (
+        rankings[model]
+        .withColumn("event_time", F.col("date").cast("timestamp"))
+        .withWatermark("event_time", wait)
+        for model in MODELS
+    )
+    return append_to_table(by_ctr.join(by_views, [*KEY, "event_time"]).drop("event_time"), folder)
 
 
-def _corrected(stored: DataFrame, difference: DataFrame) -> DataFrame:
+def _added_counts(stored: DataFrame, difference: DataFrame) -> DataFrame:
     return (
-        stored.drop("shard")
-        .unionByName(difference)
+        union_all(stored, difference)
         .groupBy("advertiser_id")
         .agg(
             F.sum("list_days").alias("list_days"),
             F.max("last_date").alias("last_date"),
             F.sum("changes").alias("changes"),
         )
-        .withColumn("shard", F.pmod(F.xxhash64("advertiser_id"), F.lit(SHARDS)))
     )

@@ -4,6 +4,7 @@ import math
 import random
 from collections import Counter, defaultdict
 from datetime import date, datetime, timedelta
+from itertools import product
 from pathlib import Path
 
 import pytest
@@ -15,6 +16,7 @@ from adrank.operators.ranking import rank_log
 from adrank.operators.stats import join_models
 from adrank.schemas import ADS_VIEWS, KEY
 from adrank.sources.partitioned_table import partitions_in
+from adrank.streaming.cells import Cells
 from adrank.streaming.delivery import track_delivery_spans, track_sliding_ctr
 from adrank.streaming.events import drop_repeats, stage_events
 from adrank.streaming.jobs import STATE_SETTINGS, arriving_files
@@ -82,11 +84,49 @@ def test_streamed_rankings_equal_the_batch_rankings(odd, run_roughly, request, m
     if large:
         request.getfixturevalue("no_broadcast")
     log = odd.logs.of(model)
-    table = run_roughly(lambda stream, to: keep(stream, odd.advertisers, to, k=3), log)
+    table = run_roughly(lambda stream, to: keep(stream, odd.advertisers, to, k=3, buckets=2), log)
     days = partitions_in(filter_active(filter_period(log), odd.advertisers))
     assert_rows(table, rows_of(rank_log(model, log, odd.advertisers, days, k=3)))
 
 
+@pytest.mark.parametrize(
+    "job, model, batches",
+    [(keep_top_product, TOP_PRODUCT, 30), (keep_top_ctr, TOP_CTR, 3), (track_delivery_spans, TOP_CTR, 3)],
+)
+def test_small_late_batches_leave_other_cells_alone_and_pile_no_files_up(
+    spark, odd, tmp_path, job, model, batches
+):
+    def after_arrival_of(files):
+        for name, events in files.items():
+            rows = [(a, "p", *["click"] * (model == TOP_CTR), f"{at:%F}", at) for a, at in events]
+            write_rows(tmp_path / "inbox" / f"{name}.parquet", model.log_schema, rows)
+        log = arriving_files(spark, str(tmp_path / "inbox"), model.log_schema, files_per_batch=1)
+        job(log, odd.advertisers, str(tmp_path / "job"), buckets=4).drain()
+        return set(tmp_path.glob("job/*/cell=*/part-*"))
+
+    (tmp_path / "inbox").mkdir()
+    moments = [datetime(2024, 11, day, 12) for day in (18, 19, 20)]
+    before = after_arrival_of({"first": list(product(ACTIVE, moments))})
+    after = after_arrival_of({number: [("a", moments[0])] for number in range(batches)})
+    assert len({path.parent.name for path in before ^ after}) == 1
+    assert len(after) == len(before)
+
+
+def test_change_counts_of_other_buckets_are_left_alone(spark, tmp_path):
+    def after_arrival_of(day, advertisers):
+        rows = [(date(2024, 11, day), name, "p") for name in advertisers]
+        write_rows(tmp_path / "inbox" / f"{day}.parquet", TOP_CTR.schema, rows)
+        ranking = arriving_files(spark, str(tmp_path / "inbox"), TOP_CTR.schema)
+        track_change_counts(ranking, str(tmp_path / "job"), buckets=4).drain()
+        return set(tmp_path.glob("job/table/*/part-*"))
+
+    (tmp_path / "inbox").mkdir()
+    changed = after_arrival_of(19, ACTIVE) ^ after_arrival_of(20, ["a"])
+    assert len({path.parent for path in changed}) == 1
+    with pytest.raises(ValueError, match="began with 4 buckets"):
+        Cells(spark, str(tmp_path / "job"), 8)
+
+
 def test_each_event_falls_into_four_sliding_periods(odd, run_roughly):
     periods = defaultdict(Counter)
     for advertiser, arrival, kind in deliveries(odd):
@@ -109,7 +149,7 @@ def test_delivery_spans_equal_a_walk_through_the_sorted_events(odd, run_roughly)
         spans[-1]["last"] = arrival
         spans[-1][kind] += 1
     table = run_roughly(
-        lambda log, to: track_delivery_spans(log, odd.advertisers, to), odd.ads_views
+        lambda log, to: track_delivery_spans(log, odd.advertisers, to, buckets=2), odd.ads_views
     )
     assert_rows(table, spans)
 
@@ -129,16 +169,18 @@ def test_a_late_event_unites_two_spans_that_ended_on_different_days(spark, odd,
     assert_rows(after_arrival_of(evening + SIX_HOURS), [("a", evening, morning, 3, 0)])
 
 
-def test_matches_are_emitted_once_whichever_side_comes_first(odd, run_roughly):
+def test_matches_are_emitted_once_and_only_unmatched_rows_wait(spark, odd, run_roughly, tmp_path):
     matches = run_roughly(
-        lambda ctr, views, to: emit_model_matches({TOP_CTR: ctr, TOP_PRODUCT: views}, to),
+        lambda ctr, views, to: emit_model_matches({TOP_CTR: ctr, TOP_PRODUCT: views}, to, None, 2),
         *map(odd.stored, MODELS),
     )
     assert_rows(matches, rows_of(join_models(odd.rankings)))
+    by_ctr, by_views = (set(rows_of(rows.select(*KEY))) for rows in odd.rankings.values())
+    assert_rows(spark.read.parquet(f"{tmp_path}/job/waiting").select(*KEY), by_ctr ^ by_views)
 
 
 def test_change_counts_are_corrected_as_lists_become_complete(odd, run_roughly):
-    counts = run_roughly(track_change_counts, odd.stored(TOP_CTR))
+    counts = run_roughly(lambda rows, to: track_change_counts(rows, to, 2), odd.stored(TOP_CTR))
     assert_rows(counts, rows_of(count_changes(odd.stored(TOP_CTR))))
 
 
