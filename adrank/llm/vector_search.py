@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from adrank.llm.kernels.threshold import search_block
 
 ROWS_PER_BLOCK = 16_384
-QUERIES_PER_BLOCK = 1_024
+QUERIES_PER_BLOCK = 16_384
 
 
 def quantize(embeddings: DataFrame, scale: int = 1024) -> DataFrame:
