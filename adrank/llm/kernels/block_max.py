@@ -1,6 +1,7 @@
 """Exact nearest examples by cosine, through a block-max inverted index (Ding and Suel, 2011)."""
 
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -68,33 +69,40 @@ class BlockMaxIndex:
                 waiting = waiting[(bound[waiting] > cosines[-1]) | wins_tie]
         return found, cosines
 
-    def vote(self, examples: np.ndarray, cosines: np.ndarray) -> float:
-        """The share of label 1, each example weighed by the inverse of its distance; 0 of none."""
-        weights = 1 / (1 - cosines + _NEAREST_DISTANCE)
-        return weights @ self.labels[examples] / weights.sum() if len(examples) else 0.0
-
 
 def cast_votes(
     index: BlockMaxIndex, vectors: pa.StructArray, k: int, left_out: np.ndarray | None = None
 ) -> pa.StructArray:
     """Each vector's ``vote``, and the ``evidence_ids`` and ``evidence_cosines`` behind it.
 
-    ``left_out`` names for each vector an example that gets no say.
+    The vote is the share of label 1 among the ``k`` nearest, weighed by inverse distance, or 0.
+    ``left_out`` names for each vector an example that gets no say. Equal vectors share a search.
     """
+
+    @cache
+    def nearest(terms: tuple[int, ...], weights: tuple[float, ...]) -> tuple[np.ndarray, ...]:
+        return index.nearest(np.array(terms), np.array(weights), k + (left_out is not None))
+
     row, term, weight = unit_vectors(vectors, index.idf)
-    starts = offsets_of(np.bincount(row, minlength=len(vectors)))
-    votes, sizes = np.zeros(len(vectors)), np.zeros(len(vectors), dtype=np.int64)
+    starts = offsets_of(np.bincount(row, minlength=len(vectors))).tolist()
+    term, weight = tuple(term.tolist()), tuple(weight.tolist())
+    sizes = np.zeros(len(vectors), dtype=np.int64)
     all_examples, all_cosines = [np.empty(0, dtype=np.int64)], [np.empty(0)]
-    for i in np.unique(row):
+    for i in np.unique(row).tolist():
         own = slice(starts[i], starts[i + 1])
-        examples, cosines = index.nearest(term[own], weight[own], k + (left_out is not None))
+        examples, cosines = nearest(term[own], weight[own])
         if left_out is not None:
-            examples, cosines = (x[examples != left_out[i]][:k] for x in (examples, cosines))
-        votes[i], sizes[i] = index.vote(examples, cosines), len(examples)
+            examples, cosines = [x[examples != left_out[i]][:k] for x in (examples, cosines)]
+        sizes[i] = len(examples)
         all_examples.append(examples)
         all_cosines.append(cosines)
+
+    examples, cosines = np.concatenate(all_examples), np.concatenate(all_cosines)
+    voter, say = np.repeat(np.arange(len(vectors)), sizes), 1 / (1 - cosines + _NEAREST_DISTANCE)
+    shares = say * index.labels[examples] / np.bincount(voter, say)[voter]
+    votes = np.bincount(voter, shares, len(vectors)).astype(float)
     bounds = offsets_of(sizes).astype(np.int32)
-    evidence = (index.ids.take(np.concatenate(all_examples)), np.concatenate(all_cosines))
+    evidence = (index.ids.take(examples), cosines)
     return pa.StructArray.from_arrays(
         [votes, *(pa.ListArray.from_arrays(bounds, values) for values in evidence)],
         ["vote", "evidence_ids", "evidence_cosines"],

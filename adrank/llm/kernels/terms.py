@@ -13,16 +13,17 @@ STEM_LENGTHS = (4, 5, 6, 7)
 
 
 class TermCounts(NamedTuple):
-    """How often each ``term`` of ``vocabulary`` is in each ``text``, ordered by text and term."""
+    """How often each ``term`` of ``vocabulary`` is in each ``text``, and each text's ``words``."""
 
     vocabulary: pa.Array
     text: np.ndarray
     term: np.ndarray
     count: np.ndarray
+    words: np.ndarray
 
 
 def count_terms(texts: pa.Array, vocabulary: pa.Array | None = None) -> TermCounts:
-    """Counts the terms of ``vocabulary``, or else all."""
+    """Counts the terms of ``vocabulary``, or else all, in the order of texts and terms."""
     written = split_words(texts)
     lowered = pc.utf8_lower(written.distinct.cast(pa.string()))
     words = numbered_words(pc.split_pattern_regex(lowered, r"[^\pL\pM\pN]+"))
@@ -35,7 +36,8 @@ def count_terms(texts: pa.Array, vocabulary: pa.Array | None = None) -> TermCoun
     form, term = _through(words.codes, words.starts, word, term, len(words.distinct))
     text, term = _through(written.codes, written.starts, form, term, len(written.distinct))
     keys, counts = np.unique(text << 32 | term, return_counts=True)
-    return TermCounts(vocabulary, keys >> 32, (keys & 0xFFFFFFFF).astype(np.int32), counts)
+    text, term = np.divmod(keys, 2**32)
+    return TermCounts(vocabulary, text, term.astype(np.int32), counts, np.diff(written.starts))
 
 
 def tally_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -44,19 +46,27 @@ def tally_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batch["text"]):
             found = count_terms(batch["text"][chunk])
             positive = batch["label"][chunk].to_numpy()[found.text] == 1
-            size = len(found.vocabulary)
-            texts, positives = (np.bincount(t, minlength=size) for t in (found.term, found.term[positive]))
-            yield pa.record_batch({"term": found.vocabulary, "texts": texts, "positives": positives})
+            terms = found.vocabulary
+            texts = np.bincount(found.term, minlength=len(terms))
+            positives = np.bincount(found.term[positive], minlength=len(terms))
+            yield pa.record_batch({"term": terms, "texts": texts, "positives": positives})
 
 
 def term_vectors(batches: Iterator[pa.Array], vocabulary: list[str]) -> Iterator[pa.Array]:
-    """Each text's ``terms``, as rising places in ``vocabulary``, and their ``counts``."""
+    """Each text's ``terms``, as rising places in ``vocabulary``, and their ``counts``.
+
+    The place after the last is a term that every word counts for.
+    """
     known = pa.array(vocabulary, pa.string())
     for texts in batches:
         for chunk in chunks(texts):
             found = count_terms(texts[chunk], known)
-            bounds = offsets_of(np.bincount(found.text, minlength=len(texts[chunk]))).astype(np.int32)
-            lists = [pa.ListArray.from_arrays(bounds, values) for values in (found.term, found.count)]
+            sizes, worded = np.bincount(found.text, minlength=len(found.words)), found.words > 0
+            ends = np.cumsum(sizes)[worded]
+            terms = np.insert(found.term, ends, len(known))
+            counts = np.insert(found.count, ends, found.words[worded])
+            bounds = offsets_of(sizes + worded).astype(np.int32)
+            lists = [pa.ListArray.from_arrays(bounds, values) for values in (terms, counts)]
             yield pa.StructArray.from_arrays(lists, ["terms", "counts"])
 
 

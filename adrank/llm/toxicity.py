@@ -1,8 +1,9 @@
 """Toxicity scores from the nearest labelled examples, which are also the evidence for them.
 
 A text is toxic by a few of its words, and a cosine over all words would drown these in its topic.
-Texts are therefore compared in the terms that the labels single out (Yang and Pedersen, 1997). In
-that space the search is exact.
+Texts are therefore compared in the terms that the labels single out (Yang and Pedersen, 1997), and
+in one more for all their words together, against which a stray term weighs little. In that space
+the search is exact.
 """
 
 from collections.abc import Iterator
@@ -70,12 +71,14 @@ def fit_toxicity(
     examples = vectors.where(F.isnotnull("label"))
     postings = examples.agg(F.sum(F.size("vector.terms"))).first()[0] or 1
     examples = examples.where(seeded_fraction(seed + 1, "doc_id") < max_postings / postings)
-    indexed = examples.where(F.size("vector.terms") > 0).toArrow().sort_by("doc_id")
+    # Examples with the same surest term share blocks, which keeps the blocks' bounds tight.
+    order = {"surest": F.get("vector.terms", 0), "draw": seeded_fraction(seed, "doc_id")}
+    indexed = examples.withColumns(order).toArrow().sort_by([(key, "ascending") for key in order])
     index = BlockMaxIndex(
         indexed["doc_id"].combine_chunks(),
         indexed["label"].to_numpy(),
         indexed["vector"].combine_chunks(),
-        _idf(vectors, len(vocabulary)),
+        _idf(vectors, len(vocabulary) + 1),
     )
     votes = examples.mapInArrow(partial(votes_of_others, index, k), "vote double, label int")
     return ToxicityModel(vocabulary, index, k, *_calibrate(votes))
@@ -84,8 +87,8 @@ def fit_toxicity(
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add each whole text's ``score``, ``evidence_ids`` and ``evidence_cosines``, without a shuffle.
 
-    The evidence is the nearest examples, of equally near ones those of lower id. A text that shares
-    no term with any, such as a null or empty one, has none and gets the score of a clean vote.
+    The evidence is the nearest examples, of equally near ones the first in the index. A text without
+    words, such as a null or empty one, has none and gets the score of a clean vote.
 
     Only the text is read, so repeated rows stay and score alike, and an empty table stays empty.
     Other columns pass through; those named like the new ones are replaced.
@@ -136,18 +139,19 @@ def _idf(vectors: DataFrame, size: int) -> np.ndarray:
     """Each term's inverse document frequency, or 0 if it is not among any toxic example's surest.
 
     All rare words of a toxic text look telling once it has many near copies. But the copies agree
-    on which few are the surest, and so the others drop out.
+    on which few are the surest, and so the others drop out. The last term, of all words, stays.
     """
     nominated = F.bool_or((F.col("label") == 1) & (F.col("place") < TERMS_PER_EXAMPLE))
     frequencies = (
         vectors.select("label", F.posexplode("vector.terms").alias("place", "term"))
         .groupBy("term")
         .agg(F.count("*").alias("texts"), nominated.alias("nominated"))
-        .where("nominated")
+        .where(F.col("nominated") | (F.col("term") == size - 1))
         .toArrow()
     )
     idf = np.zeros(size)
-    idf[frequencies["term"].to_numpy()] = 1 + np.log(vectors.count() / frequencies["texts"].to_numpy())
+    terms, texts = (frequencies[name].to_numpy() for name in ("term", "texts"))
+    idf[terms] = 1 + np.log(vectors.count() / texts)
     return idf
 
 

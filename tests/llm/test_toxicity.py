@@ -10,7 +10,7 @@ from adrank.llm.kernels.block_max import BlockMaxIndex
 from adrank.llm.kernels.terms import count_terms
 from adrank.llm.queries import toxicity_scores
 from adrank.llm.toxicity import fit_toxicity, score_toxicity
-from tests.llm.corpora import assert_passed_through, dicts, documents, odd_rows, prose
+from tests.llm.corpora import assert_passed_through, dicts, documents, odd_rows, prose, words_of
 
 INSULTS = ["zorp", "quxling", "wibbet", "jynx", "fozz"]
 LABELS = "doc_id long, toxic int"
@@ -54,13 +54,16 @@ def test_unlabelled_texts_are_judged_by_their_insults_despite_many_toxic_copies(
     corpus = documents(spark, [(doc_id, text(doc_id)) for doc_id in toxic]).repartition(3)
     known = [(doc_id, int(toxic[doc_id])) for doc_id in range(400)]
     labels = spark.createDataFrame([*known, (0, 0), (401, None), (None, 1), (9999, 1)], LABELS)
-    rows = dicts(score_toxicity(corpus.where("doc_id >= 400"), fit_toxicity(corpus, labels)))
+    model = fit_toxicity(corpus, labels)
+    rows = dicts(score_toxicity(corpus.where("doc_id >= 400"), model))
     assert sum((row["score"] >= 0.5) == toxic[row["doc_id"]] for row in rows) >= 0.95 * len(rows)
     for row in rows:
-        if toxic[row["doc_id"]]:
-            assert len(row["evidence_ids"]) == 10
-            assert all(toxic[i] and i < 400 for i in row["evidence_ids"])
-            assert row["evidence_cosines"] == sorted(row["evidence_cosines"], reverse=True)
+        ids, cosines = row["evidence_ids"], row["evidence_cosines"]
+        assert len(ids) == 10 and max(ids) < 400 and cosines == sorted(cosines, reverse=True)
+        assert toxic[ids[0]] or not toxic[row["doc_id"]]
+        vote = np.average([toxic[i] for i in ids], weights=1 / (1.05 - np.array(cosines)))
+        odds = np.exp(model.slope * vote + model.intercept)
+        assert row["score"] == pytest.approx(odds / (1 + odds))
 
 
 def test_odd_rows(spark, odd_documents, no_documents):
@@ -68,7 +71,9 @@ def test_odd_rows(spark, odd_documents, no_documents):
     result = score_toxicity(odd_documents, fit_toxicity(odd_documents, labels))
     rows = dicts(result)
     assert len(rows) == len(odd_rows())
-    assert all(0 < row["score"] < 0.5 and row["evidence_ids"] == [] for row in rows)
+    assert all(0 < row["score"] < 0.5 for row in rows)
+    for row in rows:
+        assert set(row["evidence_ids"]) == ({1, 6, 8} if words_of(row["text"]) else set())
     assert_passed_through(result, rows, "score")
 
     untaught = fit_toxicity(no_documents, labels.limit(0))
