@@ -6,12 +6,13 @@ linear time and constant stack, however long a run of letters or digits is.
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import cache
 from itertools import groupby
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from adrank.llm.columns import bind, count_of, matches_of, record, running
+from adrank.llm.columns import bind, count_of, matches_of, or_empty, record, running
 
 BASE_KINDS = ("email", "ip", "card", "phone")
 KINDS = (*BASE_KINDS, "national_id", "iban", "secret")
@@ -98,9 +99,10 @@ GENERATORS = (
 )
 
 
-def propose_spans(text: Column) -> Column:
-    """All generators' ``(start, end, kind, certain, features)``, in code points from 0."""
-    proposals = []
+@cache
+def candidate_spans() -> Column:
+    """All generators' ``(start, end, kind, certain, features)`` in ``text``, in code points."""
+    text, proposals = or_empty("text"), []
     for hint, generators in groupby(GENERATORS, lambda generator: generator.hint):
         spans = F.concat(*(_spans_of(generator, text) for generator in generators))
         proposals.append(F.when(text.rlike(hint), spans).otherwise(F.array()))

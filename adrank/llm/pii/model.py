@@ -10,9 +10,8 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from adrank.llm.columns import or_empty
 from adrank.llm.numbering import seeded_fraction
-from adrank.llm.pii.candidates import KINDS, propose_spans
+from adrank.llm.pii.candidates import KINDS, candidate_spans
 from adrank.llm.pii.examples import invented_examples
 from adrank.session import materialize
 
@@ -43,7 +42,7 @@ def fit_span_model(
     span = F.col("span")
     same = F.expr("exists(spans, s -> (s.kind, s.start, s.end) = (span.kind, span.start, span.end))")
     examples = materialize(
-        annotated.select("text", "spans", F.explode_outer(propose_spans(or_empty("text"))).alias("span"))
+        annotated.select("text", "spans", F.explode_outer(candidate_spans()).alias("span"))
         .where(~span["certain"])
         .select(
             span,

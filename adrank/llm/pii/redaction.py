@@ -3,8 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from adrank.llm.columns import bind, or_empty, record, running, unwrapped, wrapped
-from adrank.llm.pii.candidates import propose_spans
+from adrank.llm.columns import bind, record, running, unwrapped, wrapped
+from adrank.llm.pii.candidates import candidate_spans
 from adrank.llm.pii.model import SpanModel
 
 
@@ -26,7 +26,7 @@ def find_personal_data(documents: DataFrame, model: SpanModel) -> DataFrame:
             if(span.certain, 1D, {model.score_sql}) AS score))"""
     )
     accepted = F.filter(scored, lambda s: s["certain"] | (s["score"] >= thresholds[s["kind"]]))
-    proposed = wrapped(documents, candidates=propose_spans(or_empty("text")))
+    proposed = wrapped(documents, candidates=candidate_spans())
     return unwrapped(proposed.withColumn("spans", _outermost(accepted)), "spans")
 
 

@@ -1,6 +1,7 @@
 from collections import Counter
 
 import numpy as np
+import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
@@ -45,3 +46,21 @@ def test_an_empty_table_passes_through_all_stages(spark, no_documents, tmp_path)
     packed = corpus_pipeline.run(spark, str(tmp_path))
     assert packed.count() == 0
     assert {"doc_id", "ids", "sequence_id", "offset"} <= set(packed.columns)
+
+
+def test_a_stopped_run_resumes_after_its_last_finished_stage(spark, tmp_path, monkeypatch):
+    documents(spark, odd_rows()).write.parquet(str(tmp_path / "documents.parquet"))
+    calls = []
+
+    def dies_at_its_second_call(*arguments):
+        calls.append(arguments)
+        if len(calls) == 2:
+            raise InterruptedError
+        return corpus_pipeline.filter_by_quality(*arguments)
+
+    stages = [(name, dies_at_its_second_call) for name in ("first", "second")]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
+    with pytest.raises(InterruptedError):
+        corpus_pipeline.run(spark, str(tmp_path), str(tmp_path / "out"))
+    assert corpus_pipeline.run(spark, str(tmp_path), str(tmp_path / "out")).count() == 7
+    assert len(calls) == 3

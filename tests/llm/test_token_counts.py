@@ -2,6 +2,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers.models import WordPiece
 
+from adrank.llm.__main__ import main
 from adrank.llm.corpus import tokenizer_file
 from adrank.llm.kernels.automaton import LongestMatchAutomaton
 from adrank.llm.queries import word_piece_counts
@@ -59,3 +60,9 @@ def test_query_agrees_with_a_word_piece_tokenizer(corpus):
     }
     counted = dicts(word_piece_counts(corpus.spark, corpus.folder))
     assert {row["doc_id"]: row["n_tokens"] for row in counted} == expected
+
+
+def test_a_query_runs_from_the_command_line(corpus, tmp_path, caplog):
+    caplog.set_level("INFO", logger="adrank")
+    main(["word_piece_counts", "--data-dir", corpus.folder, "--save", str(tmp_path / "out")])
+    assert corpus.spark.read.parquet(str(tmp_path / "out")).count() == corpus.documents.count()
