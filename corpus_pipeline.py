@@ -19,6 +19,8 @@ from adrank.llm.pii.redaction import redact
 from adrank.llm.quality import keep_good_documents
 from adrank.llm.queries import SEQUENCE_LENGTH, training_mix, training_pieces
 from adrank.session import materialize
+from adrank.sources.files import Location
+from adrank.sources.tables import write_table
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -60,9 +62,19 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the ``documents`` table in ``sf_dir``."""
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Apply all stages to the ``documents`` table in ``sf_dir``.
+
+    Given ``output_dir``, each stage's result stays in the folder of its name there, and a run that
+    was stopped resumes after the last stage that it finished.
+    """
     docs = Corpus(spark, sf_dir).documents
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        folder = f"{output_dir}/{name}"
+        if not output_dir:
+            docs = materialize(stage(spark, docs, sf_dir))
+        elif Location(spark, f"{folder}/_SUCCESS").exists():
+            docs = spark.read.parquet(folder)
+        else:
+            docs = write_table(stage(spark, docs, sf_dir), folder)
     return docs
