@@ -4,6 +4,6 @@ Cleaning: ``quality``, ``url_filter``, ``near_duplicates``, ``pii`` and ``toxici
 Measuring and searching: ``token_counts`` and ``vector_search``.
 Arranging for training: ``mixing``, ``packing`` and ``sharding``.
 
-``queries`` runs each of them over a folder of Parquet tables, and ``kernels`` holds what runs inside
-a task. Nothing else in the library depends on this package.
+``queries`` runs each of them over a folder of Parquet tables, and ``kernels`` holds what runs
+inside a task. Nothing else in the library depends on this package.
 """

@@ -39,7 +39,9 @@ def running(values: Column, step: Callable[[Column, Column], Column]) -> Column:
         return F.element_at(array, -1)
 
     def with_block(done: Column, block: Column) -> Column:
-        more = F.aggregate(block, F.array(last(done)), lambda a, x: F.array_append(a, step(last(a), x)))
+        more = F.aggregate(
+            block, F.array(last(done)), lambda a, x: F.array_append(a, step(last(a), x))
+        )
         return F.concat(done, F.slice(more, 2, _SCAN_BLOCK))
 
     return bind(
@@ -53,7 +55,7 @@ def running(values: Column, step: Callable[[Column, Column], Column]) -> Column:
 
 
 def wrapped(rows: DataFrame, **working: Column) -> DataFrame:
-    """Each row as the one column ``row``, so that no name of it clashes with the ``working`` ones."""
+    """Each row as the one column ``row``, so that its names cannot clash with ``working`` ones."""
     return rows.select(F.struct("*").alias("row"), *(c.alias(name) for name, c in working.items()))
 
 

@@ -68,7 +68,9 @@ class LongestMatchAutomaton:
                     self.failure[node], self.pops[node] = self.children[rest][character], popped
 
 
-def count_pieces(automaton: LongestMatchAutomaton, batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+def count_pieces(
+    automaton: LongestMatchAutomaton, batches: Iterator[pa.Array]
+) -> Iterator[pa.Array]:
     """``n_words``, ``n_tokens`` and ``n_unknown`` for each text."""
     pieces_of = remembering(lambda words: list(map(automaton.count, words)))
     for texts in batches:

@@ -42,7 +42,7 @@ class BlockMaxIndex:
         self.term_runs = offsets_of(np.bincount(keys // self.blocks, minlength=len(idf)))
 
     def nearest(self, terms: np.ndarray, weights: np.ndarray, k: int) -> tuple[np.ndarray, ...]:
-        """The ``k`` examples of highest positive cosine, the earlier of equal ones, and the cosines.
+        """The ``k`` examples of highest positive cosine, earlier ones first, and the cosines.
 
         Blocks are opened in the order of their bounds, until none could still hold such an example.
         """
@@ -112,7 +112,7 @@ def cast_votes(
 def votes_of_others(
     index: BlockMaxIndex, k: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """From the index's own ``(doc_id, label, vector)`` to ``(vote, label)``, each left out in turn."""
+    """From examples' ``(doc_id, label, vector)`` to ``(vote, label)``, each left out in turn."""
     for batch in batches:
         own = pc.index_in(batch["doc_id"], index.ids).fill_null(-1).to_numpy()
         votes = cast_votes(index, batch["vector"], k, own).field("vote")

@@ -36,7 +36,7 @@ def sketch_texts(
     batches: Iterator[pa.Array], n: int, bands: int, rows: int, seed: int
 ) -> Iterator[pa.Array]:
     """Each text's count of ``shingles`` and its ``buckets``: one hash per band of its signature."""
-    permutations = np.random.default_rng(seed).integers(2**32, size=(bands, rows, 2), dtype=np.uint32)
+    permutations = np.random.default_rng(seed).integers(0, 2**32, (bands, rows, 2), np.uint32)
     for texts in batches:
         for chunk in chunks(texts):
             hashes, counts = shingle_hashes(texts[chunk], n)

@@ -1,10 +1,10 @@
 """Mixing sources to target weights by entropy balancing (Hainmueller, 2012).
 
-Of all document rates r between 0 and a cap that give each source its target in tokens, the mix takes
-those closest in relative entropy to one copy of everything. They are ``min(cap, exp(tilt * size))``
-with one tilt per source. The tilts minimise a convex dual whose gradient is the tokens taken less
-the target, and whose Hessian is diagonal. Long documents move first, so the targets are met by
-dropping or repeating few documents.
+Of all document rates r between 0 and a cap that give each source its target in tokens, the mix
+takes those closest in relative entropy to one copy of everything. They are ``min(cap, exp(tilt *
+size))`` with one tilt per source. The tilts minimise a convex dual whose gradient is the tokens
+taken less the target, and whose Hessian is diagonal. Long documents move first, so the targets are
+met by dropping or repeating few documents.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -68,7 +68,7 @@ def repeat_copies(mixed: DataFrame) -> DataFrame:
 def _targets(cells: DataFrame, weights: DataFrame, total_share: float, cap: int) -> DataFrame:
     """Raise a common level of tokens per unit of weight until the capped targets add up."""
     size, tokens = F.col("size"), F.col("size") * F.col("documents")
-    weights = weights.groupBy(F.struct("source").alias("source")).agg(F.max("weight").alias("weight"))
+    by_source = weights.groupBy(F.struct("source").alias("source"))
     sources = materialize(
         cells.groupBy("source")
         .agg(
@@ -77,7 +77,7 @@ def _targets(cells: DataFrame, weights: DataFrame, total_share: float, cap: int)
             F.max(F.when(size > 0, size)).alias("longest"),
             F.try_divide(F.sum(tokens * size.cast("double")), F.sum(tokens)).alias("typical"),
         )
-        .join(weights, "source", "left")
+        .join(by_source.agg(F.max("weight").alias("weight")), "source", "left")
         .withColumn("weight", F.greatest(F.col("weight").cast("double"), F.lit(0.0)))
     )
     limit, weight = F.col("source_size") * float(cap), F.col("weight")
@@ -96,7 +96,7 @@ def _rate(cap: int) -> Column:
 
 
 def _solve_tilts(cells: DataFrame, targets: DataFrame, cap: int) -> DataFrame:
-    """Newton's method for all sources at once. A step that leaves its bracket bisects it instead."""
+    """Newton's method for all sources at once. Where a step leaves its bracket, bisect that."""
     tilt, low, high, excess = (F.col(name) for name in ("tilt", "low", "high", "excess"))
     taken = F.col("documents") * F.col("size") * _rate(cap)
     newton = tilt - F.try_divide(excess, F.col("curvature"))

@@ -24,6 +24,7 @@ from adrank.session import materialize
 
 # A text weighs its n-grams plus this, which bounds a tile's pairs as well as its text.
 _WEIGHT_PER_TEXT = 500
+_VERIFIED = "node long, root long, links long"
 
 
 @dataclass(frozen=True)
@@ -69,7 +70,7 @@ def link_near_duplicates(documents: DataFrame, similarity: Similarity = Similari
 
 
 def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """One row of each class of ``link_near_duplicates``, that of lowest id, with all its columns."""
+    """The row of lowest id in each class of ``link_near_duplicates``, once, with its columns."""
     classes = _classes(documents, _sketches(documents, similarity), similarity)
     leaders = classes.where("fingerprint = leader.fingerprint").selectExpr("leader AS origin")
     return unwrapped(_one_row_of_each(wrapped(documents, origin=_origin()), leaders))
@@ -112,7 +113,7 @@ def _classes(documents: DataFrame, sketches: DataFrame, similarity: Similarity)
         .join(seats, "origin")
         .select("host", "lane", "resident", "node", "copies", "buckets", "text")
         .groupBy("host", "lane")
-        .applyInArrow(lambda tile: verify_tile(tile, n, threshold), "node long, root long, links long")
+        .applyInArrow(lambda tile: verify_tile(tile, n, threshold), _VERIFIED)
     )
 
     edges = verified.where("node != root").selectExpr("node AS a", "root AS b")
@@ -134,7 +135,7 @@ def _classes(documents: DataFrame, sketches: DataFrame, similarity: Similarity)
 
 
 def _seats(nodes: DataFrame, block_weight: int) -> DataFrame:
-    """The tiles, by ``host`` block and ``lane``, that each ``node`` is a ``resident`` or guest of."""
+    """Each ``node``'s tiles, by ``host`` block and ``lane``, as a ``resident`` or a guest."""
     weight = (F.col("shingles") + _WEIGHT_PER_TEXT).alias("weight")
     entries = nodes.select("node", weight, F.explode("buckets").alias("bucket"))
     shared = materialize(entries.groupBy("bucket").count().where("count > 1"))

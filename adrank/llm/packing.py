@@ -103,7 +103,7 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
 
 
 def _pack(loose: DataFrame, capacity: int, partitions: int, seed: int) -> DataFrame:
-    """Whole sequences move, so a partition can always fall back on the packing that it was given."""
+    """Whole sequences move, so a partition can always fall back on the packing it was given."""
     partition = F.pmod(F.xxhash64(F.lit(seed), "sequence_id"), F.lit(partitions))
     dealt = loose.withColumn("partition", partition).groupBy("partition")
     return dealt.applyInArrow(lambda pieces: pack_partition(pieces, capacity), _PLACES)

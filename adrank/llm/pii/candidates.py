@@ -147,7 +147,8 @@ def _features(span: Column) -> Column:
     value, before, after = span["value"], F.lower(span["before"]), span["after"]
 
     def announced(kind: str | None) -> Column:
-        return before.rlike(rf"(?<![a-z])(?:{'|'.join(CUES[kind])})(?: is| number| me at)?\W{{1,5}}$")
+        cues = "|".join(CUES[kind])
+        return before.rlike(rf"(?<![a-z])(?:{cues})(?: is| number| me at)?\W{{1,5}}$")
 
     of_kind = [span["kind"] == kind for kind in KINDS]
     shape = [

@@ -39,7 +39,9 @@ _FORMATS = {
         ),
         ("~~~~~ at ~~~~~~.com",),
     ),
-    "ip": _Formats(("2%%%:%%%%:%%%%:%%%%:%%%%:%%%%:%%%%:%%%%", "2%%%:%%%::%%%%:%%", "fe80::%%%%:%%%")),
+    "ip": _Formats(
+        ("2%%%:%%%%:%%%%:%%%%:%%%%:%%%%:%%%%:%%%%", "2%%%:%%%::%%%%:%%", "fe80::%%%%:%%%")
+    ),
     "card": _Formats(
         (
             "4##############?",
@@ -57,7 +59,11 @@ _FORMATS = {
     ),
     "national_id": _Formats(("###-##-####",), ("#########", "### ## ####")),
     "iban": _Formats(
-        ("DE####################", "GB## ^^^^ #### #### #### ##", "FR## #### #### #### #### #### ###")
+        (
+            "DE####################",
+            "GB## ^^^^ #### #### #### ##",
+            "FR## #### #### #### #### #### ###",
+        )
     ),
     "secret": _Formats(
         ("AKIA" + "&" * 16, "ghp_" + "*" * 36, "sk-" + "*" * 32),

@@ -7,7 +7,7 @@ from functools import lru_cache
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from adrank.llm.numbering import seeded_fraction
@@ -20,7 +20,7 @@ CALIBRATION_SHARE = 0.25
 
 @dataclass(frozen=True)
 class SpanModel:
-    """``score_sql`` gives 0 to 1 for ``span.features``; a kind is redacted from its threshold on."""
+    """``score_sql`` gives 0 to 1 for ``span.features``; a kind counts from its threshold on."""
 
     score_sql: str
     thresholds: dict[str, float]
@@ -40,7 +40,7 @@ def fit_span_model(
     they cost least: 1 for a needless redaction and ``miss_cost`` for a missed one.
     """
     span = F.col("span")
-    same = F.expr("exists(spans, s -> (s.kind, s.start, s.end) = (span.kind, span.start, span.end))")
+    same = F.exists("spans", lambda true: _extent(true) == _extent(span))
     examples = materialize(
         annotated.select("text", "spans", F.explode_outer(candidate_spans()).alias("span"))
         .where(~span["certain"])
@@ -56,8 +56,10 @@ def fit_span_model(
     training = examples.where(~F.col("held_out"))
     if training.isEmpty():
         raise ValueError("the annotated texts hold no candidate span to learn from")
-    booster = GBTClassifier(maxIter=trees, maxDepth=6, stepSize=0.3, minInstancesPerNode=3, seed=seed)
-    fitted = booster.fit(training.select("label", array_to_vector(span["features"]).alias("features")))
+    booster = GBTClassifier(
+        maxIter=trees, maxDepth=6, stepSize=0.3, minInstancesPerNode=3, seed=seed
+    )
+    fitted = booster.fit(training.withColumn("features", array_to_vector(span["features"])))
 
     score_sql = _score_sql(fitted)
     scored = examples.where("held_out").selectExpr("span.kind", "label", f"{score_sql} AS score")
@@ -70,6 +72,10 @@ def default_span_model(spark: SparkSession) -> SpanModel:
     return fit_span_model(invented_examples(spark))
 
 
+def _extent(span: Column) -> Column:
+    return F.concat_ws(":", span["kind"], span["start"], span["end"])
+
+
 def _thresholds(scored: DataFrame, miss_cost: float) -> dict[str, float]:
     """Tries every twentieth. Of those that cost least, the one nearest to a half is taken."""
     tried = scored.withColumn("step", F.explode(F.sequence(F.lit(1), F.lit(19))))

@@ -142,5 +142,6 @@ def _repeated_starts(placed: Column) -> Column:
 
 
 def _words_under(starts: Column) -> Column:
-    fresh = F.transform(starts, lambda at, i: F.least(at - F.get(starts, i - 1), F.lit(REPEAT_WINDOW)))
+    whole = F.lit(REPEAT_WINDOW)
+    fresh = F.transform(starts, lambda at, i: F.least(at - F.get(starts, i - 1), whole))
     return F.aggregate(fresh, F.lit(0), lambda total, words: total + words)

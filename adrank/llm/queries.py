@@ -40,7 +40,7 @@ URL_LIST = (
 
 
 def interleaved_shards(spark: SparkSession, data_dir: str, shards: int = 8) -> DataFrame:
-    """Each document's shard and slot. Shards have equal row counts and equal mixtures of sources."""
+    """Each document's shard and slot. Shards are alike in row count and mixture of sources."""
     text = or_empty("text").cast("binary")
     digests = Corpus(spark, data_dir).documents.select(
         "doc_id",
@@ -61,7 +61,7 @@ def interleaved_shards(spark: SparkSession, data_dir: str, shards: int = 8) -> D
 
 
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's personal data as ``kind:start:end``, with counts and a digest of the certain."""
+    """Each document's personal data as ``kind:start:end``, the certain counted and digested."""
     found = find_personal_data(Corpus(spark, data_dir).documents, default_span_model(spark))
     certain = F.filter("spans", lambda span: span["certain"])
 

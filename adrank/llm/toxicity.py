@@ -28,7 +28,7 @@ TERMS_PER_EXAMPLE = 3
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The examples' index, and the logistic curve that turns the vote of ``k`` into a probability."""
+    """The examples' index, and the logistic curve from the vote of ``k`` to a probability."""
 
     vocabulary: list[str]
     index: BlockMaxIndex
@@ -85,10 +85,10 @@ def fit_toxicity(
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
-    """Add each whole text's ``score``, ``evidence_ids`` and ``evidence_cosines``, without a shuffle.
+    """Add each whole text's ``score``, ``evidence_ids`` and ``evidence_cosines``; no shuffle.
 
-    The evidence is the nearest examples, of equally near ones the first in the index. A text without
-    words, such as a null or empty one, has none and gets the score of a clean vote.
+    The evidence is the nearest examples, of equally near ones the first in the index. A text
+    without words, such as a null or empty one, has none and gets the score of a clean vote.
 
     Only the text is read, so repeated rows stay and score alike, and an empty table stays empty.
     Other columns pass through; those named like the new ones are replaced.
@@ -115,6 +115,7 @@ def _telling_terms(examples: DataFrame, max_terms: int) -> list[str]:
         cells = ((hits, prior), (size - hits, 1 - prior))
         return sum(F.when(n > 0, 2 * n * F.log(n / size / p)).otherwise(0) for n, p in cells)
 
+    g_statistic = surprise(positives, texts) + surprise(toxic - positives, total - texts)
     precision = (positives + prior) / (texts + 1)
     terms = (
         examples.select("text", "label")
@@ -122,7 +123,7 @@ def _telling_terms(examples: DataFrame, max_terms: int) -> list[str]:
         .groupBy("term")
         .agg(F.sum(texts).alias("texts"), F.sum(positives).alias("positives"))
         .where(precision >= (1 + prior) / 2)
-        .where(surprise(positives, texts) + surprise(toxic - positives, total - texts) >= SIGNIFICANT)
+        .where(g_statistic >= SIGNIFICANT)
     )
     return [row.term for row in terms.orderBy(precision.desc(), "term").take(max_terms)]
 

@@ -9,12 +9,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adrank.llm.columns import matches_of, or_empty, record, unwrapped, with_fields, wrapped
-from adrank.llm.numbering import row_digest
 from adrank.operators.skew import lookup_join, salted_join
 from adrank.session import materialize
 
 ALLOW, BLOCK = "allow", "block"
 
+_URL = "://([^/?#]*)([^?#]*)([^#]*)"
+
 
 class ListRule(NamedTuple):
     """Fits ``host`` and its subdomains, where the URL's path starts with ``path``."""
@@ -25,7 +26,7 @@ class ListRule(NamedTuple):
 
 
 def apply_list(pages: DataFrame, rules: Sequence[ListRule]) -> DataFrame:
-    """Add each ``url``'s ``host`` and ``path``, the longest ``rule`` that fits, and its ``verdict``.
+    """Add each ``url``'s ``host`` and ``path``, the longest fitting ``rule`` and its ``verdict``.
 
     The host follows the first ``://`` up to ``/``, ``?`` or ``#``, with A to Z in lower case. The
     path then runs up to ``?`` or ``#``. Both are empty if the URL is null or has no ``://``. Rule
@@ -55,8 +56,8 @@ def mine_rules(
 ) -> DataFrame:
     """Combinations of URL tokens that foretell a ``verdict``, by FP-growth over ``(url, verdict)``.
 
-    Gives ``needs`` (the tokens), ``verdict``, ``confidence``, ``support`` and ``anchor``, the rarest
-    of the tokens. A rule is pruned if it does no better than with one token fewer.
+    Gives ``needs`` (the tokens), ``verdict``, ``confidence``, ``support`` and ``anchor``, the
+    rarest of the tokens. A rule is pruned if it does no better than with one token fewer.
 
     FP-growth lists every subset of a frequent basket, so one long URL that is repeated often could
     stall it. A URL therefore proposes rules only from the ``basket_size`` of its frequent tokens
@@ -66,8 +67,8 @@ def mine_rules(
     labelled rows there are no rules. Other columns are not read.
     """
     known = labelled.where(F.col("verdict").isin(ALLOW, BLOCK))
-    number, label = F.monotonically_increasing_id().alias("example"), F.col("verdict").alias("label")
-    examples = materialize(known.select(number, label, _tokens()))
+    number = F.monotonically_increasing_id().alias("example")
+    examples = materialize(known.select(number, F.col("verdict").alias("label"), _tokens()))
     blocks = F.count_if(F.col("label") == BLOCK)
     total, blocked = examples.agg(F.count("*"), blocks).first()
 
@@ -88,7 +89,8 @@ def mine_rules(
     partitions = int(labelled.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     miner = FPGrowth(minSupport=min_support, minConfidence=min_confidence, numPartitions=partitions)
     basket = F.array_append(F.slice("tokens", 1, basket_size), F.col("label"))
-    proposed = _anchored(miner.fit(baskets.select(basket.alias("items"))).associationRules, frequent)
+    associations = miner.fit(baskets.select(basket.alias("items"))).associationRules
+    proposed = _anchored(associations, frequent)
 
     agreeing = F.sum(F.when(F.col("label") == F.col("verdict"), F.col("count")))
     rules = materialize(
@@ -114,7 +116,7 @@ def judge_urls(pages: DataFrame, listed: Sequence[ListRule], mined: DataFrame) -
         .groupBy("tokens")
         .agg(F.max(F.struct("confidence", "support", "verdict", name)).alias("best"))
     )
-    judged = salted_join(rows.withColumn("spread", row_digest()), matches, ["tokens"], "spread", "left")
+    judged = salted_join(rows, matches, ["tokens"], "row.url", "left")
     added = {
         "verdict": F.coalesce("row.verdict", "best.verdict", F.lit(ALLOW)),
         "mined_rule": F.col("best.name"),
@@ -124,9 +126,7 @@ def judge_urls(pages: DataFrame, listed: Sequence[ListRule], mined: DataFrame) -
 
 
 def _url_parts() -> dict[str, Column]:
-    host, path, query = (
-        F.regexp_extract(or_empty("url"), r"://([^/?#]*)([^?#]*)([^#]*)", group) for group in (1, 2, 3)
-    )
+    host, path, query = (F.regexp_extract(or_empty("url"), _URL, group) for group in (1, 2, 3))
     host = F.translate(host, string.ascii_uppercase, string.ascii_lowercase)
     return {"host": host, "path": path, "query": query}
 
@@ -135,7 +135,8 @@ def _tokens() -> Column:
     """The distinct runs of letters in the whole URL, each marked with the part that it is in."""
 
     def marked(name: str, part: Column) -> Column:
-        return F.transform(matches_of(F.lower(part), r"\p{L}+"), lambda t: F.concat(F.lit(f"{name}:"), t))
+        runs = matches_of(F.lower(part), r"\p{L}+")
+        return F.transform(runs, lambda run: F.concat(F.lit(f"{name}:"), run))
 
     tokens = F.concat(*(marked(name, part) for name, part in _url_parts().items()))
     return F.sort_array(F.array_distinct(tokens)).alias("tokens")
@@ -144,7 +145,9 @@ def _tokens() -> Column:
 def _anchored(associations: DataFrame, frequent: DataFrame) -> DataFrame:
     """The associations that end in a verdict, as an inverted index on their rarest tokens."""
     postings = associations.selectExpr(
-        "sort_array(antecedent) AS needs", "consequent[0] AS verdict", "explode(antecedent) AS token"
+        "sort_array(antecedent) AS needs",
+        "consequent[0] AS verdict",
+        "explode(antecedent) AS token",
     )
     return materialize(
         lookup_join(postings.where(F.col("verdict").isin(ALLOW, BLOCK)), frequent, ["token"])
@@ -162,6 +165,6 @@ def _without_redundant(rules: DataFrame) -> DataFrame:
     shortened = rules.withColumn("dropped", F.explode("needs")).withColumn(
         "fewer", F.expr("array_remove(needs, dropped)")
     )
-    simpler = rules.selectExpr("needs AS fewer", "verdict", "confidence AS simpler_confidence")
-    redundant = shortened.join(simpler, ["fewer", "verdict"]).where("simpler_confidence >= confidence")
+    simpler = rules.selectExpr("needs AS fewer", "verdict", "confidence AS simpler")
+    redundant = shortened.join(simpler, ["fewer", "verdict"]).where("simpler >= confidence")
     return rules.join(redundant, ["needs", "verdict"], "left_anti")

@@ -19,8 +19,8 @@ DOCUMENTS = pa.schema(
 
 # Names that the operators use for their own results and working columns.
 CLASHING = (
-    "row record group fraction slice position shard Slot size target copies key length offset origin "
-    "node spans candidates document kept n_words score vote tokens verdict host vector rank"
+    "row record group fraction slice position shard Slot size target copies key length offset "
+    "origin node spans candidates document kept n_words score vote tokens verdict host vector rank"
 ).split()
 
 _SYLLABLES = "ka lo mi ren tas vu ber nod shi pa gle tor".split()

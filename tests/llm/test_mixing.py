@@ -15,7 +15,9 @@ def capped_targets(sizes, weights, share, cap):
     while True:
         free = {source: weights[source] for source in sizes if source not in targets}
         shares = {source: left * weight / sum(free.values()) for source, weight in free.items()}
-        over = {source: cap * sizes[source] for source in free if shares[source] > cap * sizes[source]}
+        over = {
+            source: cap * sizes[source] for source in free if shares[source] > cap * sizes[source]
+        }
         if not over:
             return targets | shares
         targets |= over
@@ -46,7 +48,10 @@ def assert_balanced(rows, weights=None, share=1.5, cap=2):
 def test_rates_are_an_exponential_tilt_that_any_partitioning_rounds_alike(spark):
     draw = random.Random(0)
     names = ["hot"] * 4 + ["rare", "up", "up", "up", "down", "down", None, "unweighted"]
-    rows = [(i, draw.choice(names), 7 if i % 3 else int(draw.lognormvariate(4, 1.5))) for i in range(4000)]
+    rows = [
+        (i, draw.choice(names), 7 if i % 3 else int(draw.lognormvariate(4, 1.5)))
+        for i in range(4000)
+    ]
     sizes = spark.createDataFrame(rows, "doc_id long, source string, tokens long")
     weights = {"hot": 2.0, "rare": 9.0, "up": 6.0, "down": 0.1, None: 1.0}
     table = spark.createDataFrame(list(weights.items()), "source string, weight double")
@@ -55,7 +60,11 @@ def test_rates_are_an_exponential_tilt_that_any_partitioning_rounds_alike(spark)
     assert max(assert_balanced(result, weights | {"unweighted": 0}, 1.1, 3)) < 0.005
 
     for name in ("hot", "up", "down"):
-        free = [row for row in result if row["source"] == name and row["size"] and 1e-99 < row["rate"] < 3]
+        free = [
+            row
+            for row in result
+            if row["source"] == name and row["size"] and 1e-99 < row["rate"] < 3
+        ]
         tilts = [math.log(row["rate"]) / row["size"] for row in free]
         assert min(tilts) == pytest.approx(max(tilts))
     again = repeat_copies(mix_sources(sizes.repartition(3), table, 1.1, 3, F.col("tokens")))

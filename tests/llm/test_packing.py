@@ -94,6 +94,8 @@ def test_no_documents_and_pieces_that_cannot_fit(spark, no_documents):
 def test_query_packs_every_token_almost_without_padding(corpus):
     rows = dicts(packed_sequences(corpus.spark, corpus.folder))
     texts = [(row["doc_id"], row["text"]) for row in dicts(corpus.documents)]
-    expected = [(*p[:4], zlib.crc32(p[4])) for p in expected_pieces(texts, "word_bpe_49k.json", 4096)]
+    expected = [
+        (*p[:4], zlib.crc32(p[4])) for p in expected_pieces(texts, "word_bpe_49k.json", 4096)
+    ]
     assert sorted(tuple(row.values())[:5] for row in rows) == sorted(expected)
     assert count_sound_sequences(rows, 4096) <= sum(row["length"] for row in rows) / 4096 + 2

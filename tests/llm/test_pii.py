@@ -50,7 +50,9 @@ def model(spark):
 
 def test_certain_spans_equal_the_plain_patterns(spark, model):
     draw = random.Random(0)
-    parts = ["a@b.c", "1.2.3.4", "4111 1111 1111 1111", "+1 (555) 010-0199", "256", "00", *"@.-_+ 1a😀\n("]
+    parts = [
+        "a@b.c", "1.2.3.4", "4111 1111 1111 1111", "+1 (555) 010-0199", "256", "00", *"@.-_+ 1a😀\n("
+    ]
     texts = ["".join(draw.choices(parts, k=draw.randrange(14))) for _ in range(1500)]
     texts += ["7" * 3_000, "1 " * 50_000, "a@" + "b." * 20_000, "é a@b.org 10.0.0.1 x " * 700]
     rows = dicts(find_personal_data(documents(spark, list(enumerate(texts))).repartition(4), model))

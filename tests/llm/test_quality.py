@@ -26,7 +26,9 @@ def test_measures_equal_brute_force_on_repetitive_texts(spark):
     draw = random.Random(0)
     signs = ["a ", "b ", "a\n", "é#\t", "\n", "\r\n", " ", "😀"]
     texts = ["".join(draw.choices(signs, k=draw.randrange(60))) for _ in range(300)]
-    for row in dicts(judge_quality(documents(spark, list(enumerate([*texts, "w " * 6, "w " * 5]))))):
+    for row in dicts(
+        judge_quality(documents(spark, list(enumerate([*texts, "w " * 6, "w " * 5]))))
+    ):
         assert row.items() >= measured(row["text"]).items()
 
 
@@ -69,6 +71,8 @@ def test_query_is_a_projection_that_agrees_with_its_sql_and_the_labels(corpus):
     verdicts = quality_verdicts(corpus.spark, corpus.folder)
     assert not any(node in plan_of(verdicts) for node in ("Exchange", "Python", "Generate"))
     assert_matches_sql(verdicts, QUALITY_VERDICTS_SQL, corpus.folder)
-    outcomes = Counter((r["quality"], r["kept"]) for r in dicts(verdicts.join(corpus.labels, "doc_id")))
+    outcomes = Counter(
+        (r["quality"], r["kept"]) for r in dicts(verdicts.join(corpus.labels, "doc_id"))
+    )
     assert outcomes[1, True] > 15 * outcomes[1, False]
     assert outcomes[0, False] > 15 * outcomes[0, True]

@@ -37,7 +37,9 @@ def test_order_is_that_of_fractional_ranks_and_shards_match_the_mixture(spark, n
     )
     assert [entry[2:] for entry in expected] == sorted((row["shard"], row["slot"]) for row in rows)
     counts = Counter((row["source"], row["shard"]) for row in rows)
-    assert all(abs(counts[s, shard] - len(sources[s]) / 8) < 3 for s in sources for shard in range(8))
+    assert all(
+        abs(counts[s, shard] - len(sources[s]) / 8) < 3 for s in sources for shard in range(8)
+    )
 
 
 def test_odd_rows_get_a_slot_each(odd_documents):

@@ -14,7 +14,9 @@ def greedy(word, pieces, longest=16):
     at, count = 0, 0
     while at < len(word):
         allowed = pieces.continuations - {""} if count else pieces.word_starts
-        ends = [end for end in range(at, min(at + longest, len(word)) + 1) if word[at:end] in allowed]
+        ends = [
+            end for end in range(at, min(at + longest, len(word)) + 1) if word[at:end] in allowed
+        ]
         if not ends:
             return 0
         at, count = ends[-1], count + 1
@@ -51,7 +53,9 @@ def test_odd_rows(odd_documents, no_documents, tmp_path):
 
 def test_query_agrees_with_a_word_piece_tokenizer(corpus):
     pieces = WordPieces.from_sentencepiece(tokenizer_file("piece_bpe_32k.model"))
-    entries = ["?", *(f"▁{p}" for p in pieces.word_starts), *(f"\0{p}" for p in pieces.continuations)]
+    entries = [
+        "?", *(f"▁{p}" for p in pieces.word_starts), *(f"\0{p}" for p in pieces.continuations)
+    ]
     vocabulary = {entry: i for i, entry in enumerate(entries)}
     model = WordPiece(vocabulary, unk_token="?", continuing_subword_prefix="\0")
     expected = {

@@ -24,24 +24,36 @@ def test_the_longest_listed_rule_decides(spark):
         ("", "", "", None, None),
         (None, "", "", None, None),
     ]
-    assert_rows(apply_list(spark.createDataFrame([c[:1] for c in cases], "url string"), URL_LIST), cases)
+    assert_rows(
+        apply_list(spark.createDataFrame([c[:1] for c in cases], "url string"), URL_LIST), cases
+    )
 
 
 def test_mined_rules_equal_brute_force_and_judge_unlisted_urls(spark, no_broadcast):
     # Made-up sites: "free" is only bad together with "bets".
     examples = [
-        ((f"host:{a}", f"host:{b}", f"path:{c}"), BLOCK if (a, b) == ("free", "bets") or c == "pills" else ALLOW)
+        (
+            (f"host:{a}", f"host:{b}", f"path:{c}"),
+            BLOCK if (a, b) == ("free", "bets") or c == "pills" else ALLOW,
+        )
         for a in ("free", "city", "open")
         for b in ("bets", "books", "news")
         for c in ("home", "home", "shop", "pills")
     ]
-    rows = [("http://{}.{}/{}".format(*(t[5:] for t in tokens)), verdict) for tokens, verdict in examples]
+    rows = [
+        ("http://{}.{}/{}".format(*(t[5:] for t in tokens)), verdict)
+        for tokens, verdict in examples
+    ]
     labelled = spark.createDataFrame([*rows, ("http://free.bets/", None)], LABELLED)
     mined = mine_rules(labelled, min_support=0.05, min_confidence=0.9)
 
-    subsets = [(s, v) for tokens, v in examples for n in (1, 2, 3) for s in combinations(sorted(tokens), n)]
+    subsets = [
+        (s, v) for tokens, v in examples for n in (1, 2, 3) for s in combinations(sorted(tokens), n)
+    ]
     seen = Counter(needs for needs, _ in subsets)
-    sure = {rule: n / seen[rule[0]] for rule, n in Counter(subsets).items() if n >= 0.05 * len(rows)}
+    sure = {
+        rule: n / seen[rule[0]] for rule, n in Counter(subsets).items() if n >= 0.05 * len(rows)
+    }
     expected = [
         (needs, verdict, confidence)
         for (needs, verdict), confidence in sure.items()
@@ -84,7 +96,9 @@ def test_query_follows_the_list_and_runs_no_python(corpus):
     assert len(rows) == corpus.pages.count()
     for row in rows:
         host, path = re.search(r"://([^/?#]*)([^?#]*)", row["url"]).groups()
-        fitting = [r for r in URL_LIST if f".{host}".endswith(f".{r.host}") and path.startswith(r.path)]
+        fitting = [
+            r for r in URL_LIST if f".{host}".endswith(f".{r.host}") and path.startswith(r.path)
+        ]
         if rule := max(fitting, key=lambda r: len(r.host + r.path), default=None):
             assert (row["rule"], row["verdict"]) == (rule.host + rule.path, rule.verdict)
     assert {row["verdict"] for row in rows if row["rule"] is None} == {ALLOW, BLOCK}

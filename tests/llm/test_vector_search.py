@@ -36,7 +36,9 @@ def test_blocks_together_give_the_exact_answer(spark):
     vectors = dict(enumerate(np.random.default_rng(1).integers(-2, 3, (240, 5)).tolist()))
     vectors |= dict.fromkeys(range(0, 240, 3), [2, 2, 0, -1, 1])
     table = spark.createDataFrame(list(vectors.items()), "vec_id long, vector array<long>")
-    found = top_k_search(table.where("vec_id < 12"), table, 7, rows_per_block=50, queries_per_block=5)
+    found = top_k_search(
+        table.where("vec_id < 12"), table, 7, rows_per_block=50, queries_per_block=5
+    )
     assert_rows(found, [row for query in range(12) for row in brute_force(vectors, query, 7)])
 
 
@@ -64,4 +66,6 @@ def test_odd_rows(spark):
 
 
 def test_query_gives_what_its_sql_states(corpus):
-    assert_matches_sql(nearest_vectors(corpus.spark, corpus.folder), NEAREST_VECTORS_SQL, corpus.folder)
+    assert_matches_sql(
+        nearest_vectors(corpus.spark, corpus.folder), NEAREST_VECTORS_SQL, corpus.folder
+    )
