@@ -1,9 +1,10 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage is a function of ``(spark, docs, sf_dir)``. Its result is written as Parquet and read
-again as the next one's ``docs``, so a lost executor costs no more than part of one stage. All stages
-but the last return the columns that they were given. How each treats nulls, empty texts, ties and
-repeated rows is stated by the operator that it calls; an empty table passes through all of them.
+again as the next one's ``docs``, so a lost executor costs no more than part of one stage. All
+stages but the last return the columns that they were given. How each treats nulls, empty texts,
+ties and repeated rows is stated by the operator that it calls; an empty table passes through all of
+them.
 """
 
 from pyspark.sql import DataFrame, SparkSession
