@@ -83,7 +83,8 @@ def purge_results(args: Arguments) -> None:
     """Erase the advertisers that are no longer active from the result tables."""
     store = _store(args)
     active = CsvInputs("", "", args.advertisers).scan_advertisers(store.spark)
-    account = purge.purge_former_advertisers(store, {m.table: store.table(m) for m in MODELS}, active)
+    tables = {model.table: store.table(model) for model in MODELS}
+    account = purge.purge_former_advertisers(store, tables, active)
     print_json(add_up(account, ["source"], ["rows_before", "rows_after"]).orderBy("source"))
 
 
@@ -109,11 +110,12 @@ def _over_range(job: Callable, args: Arguments) -> None:
 
 
 _INPUTS = "--ads-views --product-views --advertisers --parquet-logs --date-format --single-line"
+_DAY = f"{_INPUTS} --read-whole --store --list-size --date"
 _RANGE = f"{_INPUTS} --store --list-size --first --last"
 _TARGET = "--properties --tables --id-width"
 
 COMMANDS = {
-    "run-day": (run_day, f"{_INPUTS} --read-whole --store --list-size --date --publish-to {_TARGET}"),
+    "run-day": (run_day, f"{_DAY} --publish-to {_TARGET}"),
     "run-range": (run_range, _RANGE),
     "catch-up": (catch_up, _RANGE),
     "rerun": (rerun, _RANGE),

@@ -6,7 +6,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from adrank.functions.dates import by_day, date_array, day_range, decay, shift_date
+from adrank.functions.dates import by_day, date_array, day_range, decay
 from adrank.functions.rates import ratio, total
 from adrank.learning.training import RIDGE, Evaluated, fit_linear, write_report
 from adrank.models import LIST_SIZE, MODELS
@@ -22,7 +22,9 @@ HALF_LIVES = (1, 5)
 FEATURES = {f"{count}_{days}d": (count, days) for count in TRAFFIC for days in HALF_LIVES}
 
 
-def learn_ranking(logs: Logs, first: date, last: date, folder: str, k: int = LIST_SIZE) -> Evaluated:
+def learn_ranking(
+    logs: Logs, first: date, last: date, folder: str, k: int = LIST_SIZE
+) -> Evaluated:
     """Train on all days before ``first``; rank each day from then through ``last``.
 
     Every product with any earlier event is a candidate. Its ``score`` is its expected clicks, a
@@ -76,7 +78,9 @@ def _histories(traffic: DataFrame, last: date) -> DataFrame:
 def _candidates(histories: DataFrame, days: set[date]) -> DataFrame:
     """Each known product on each day: its features from earlier days, and that day's clicks."""
     calendar = date_array(days)
-    start, end = (F.array_position(calendar, F.col(day)).cast("int") for day in ("seen_on", "until"))
+    start, end = (
+        F.array_position(calendar, F.col(day)).cast("int") for day in ("seen_on", "until")
+    )
     dates = F.slice(calendar, start + 1, end - start)
     is_next_day = F.datediff("date", "seen_on") == 1
     return histories.withColumn("date", F.explode(dates)).select(

@@ -62,7 +62,7 @@ def suggest_products(
 
 
 def suggest_from_catalogues(catalogues: DataFrame, k: int) -> DataFrame:
-    """Each advertiser's ``k`` best new products, or all that there are, from everyone's ``views``."""
+    """Each advertiser's ``k`` best new products, or all if fewer, from everyone's ``views``."""
     members = materialize(assign_markets(catalogues))
     popularity = materialize(_popularity(catalogues, members))
     charts = rank_in_groups(popularity, ["market"], best_first("score"))

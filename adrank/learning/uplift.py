@@ -44,19 +44,23 @@ def served_model_uplift(
     It takes two measured advertisers to say how much advertisers differ; until then the error of
     the others is null.
     """
-    traffic = pivot_event_counts(ads_views, ["advertiser_id"])
+    traffic = pivot_event_counts(ads_views, ["advertiser_id"]).drop("click")
     measured = materialize(
         distinct_advertisers(advertisers)
-        .join(traffic.selectExpr("advertiser_id", "impression AS impressions"), "advertiser_id", "left")
+        .join(traffic.withColumnRenamed("impression", "impressions"), "advertiser_id", "left")
         .join(_own_gains(_served_hours(requests, ads_views, rankings)), "advertiser_id", "left")
         .fillna(0, ["impressions", "compared_days", "compared_impressions"])
         .withColumn("extra_clicks", F.col("ctr_gain") * F.col("compared_impressions"))
     )
     gain, margin = F.col("expected_gain"), z * F.col("expected_error")
-    basis = F.when(F.isnotnull("ctr_gain"), "own").when(gain.isNotNull(), "network").otherwise("none")
+    basis = F.when(F.isnotnull("ctr_gain"), "own").when(gain.isNotNull(), "network")
     better = F.when(gain > margin, TOP_CTR.name).when(gain < -margin, TOP_PRODUCT.name)
     return _with_expected_gain(measured).withColumns(
-        {"expected_extra_clicks": gain * F.col("impressions"), "basis": basis, "better_model": better}
+        {
+            "expected_extra_clicks": gain * F.col("impressions"),
+            "basis": basis.otherwise("none"),
+            "better_model": better,
+        }
     )
 
 

@@ -1,4 +1,4 @@
-"""Moving the lists that no lookup reaches out of the result tables, without losing their statistics.
+"""Moving the lists that no lookup reaches out of the result tables, keeping their statistics.
 
 A run copies the old days to the archive, then summarises them, and only then empties them in the
 live tables. A day counts as archived from the moment that it is in the summary, so wherever a run

@@ -47,7 +47,8 @@ def ingest_uploads(uploads: DataFrame, folder: str) -> Ingested:
     # Parsing a body costs far more than moving it, and one input split can hold very many.
     checked = materialize(check_uploads(uploads.hint("rebalance", "file_id")))
     files = checked.select("file_id")
-    delivery = files.agg(F.md5(total(F.xxhash64("file_id").cast("decimal(20)")).cast("string"))).first()[0]
+    checksum = total(F.xxhash64("file_id").cast("decimal(20)"))
+    delivery = files.agg(F.md5(checksum.cast("string"))).first()[0]
     tables = {feed: accepted_records(checked, feed) for feed in FEED_COLUMNS}
     tables["quarantine"] = rejected_uploads(checked)
 

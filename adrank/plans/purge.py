@@ -30,9 +30,12 @@ def purge_former_advertisers(
     before = materialize(_row_counts(tables, "rows_before"))
     doomed = materialize(before.join(former, "advertiser_id", "left_semi"))
 
+    def spared(rows: DataFrame) -> DataFrame:
+        return lookup_join(rows, former, ["advertiser_id"], "left_anti")
+
     def purge(name: str) -> None:
         holding = partitions_in(doomed.where(F.col("source") == name), "partition")
-        tables[name].rewrite(holding, lambda rows: lookup_join(rows, former, ["advertiser_id"], "left_anti"))
+        tables[name].rewrite(holding, spared)
 
     side_by_side(store.spark, purge, tables)
     counts = union_all(before, _row_counts(tables, "rows_after")).groupBy("source", "advertiser_id")

@@ -26,13 +26,16 @@ def reconcile(stored: Rankings, published: Rankings, folder: str) -> Reconciled:
     """Compare the sides key by key, and write the days to publish again to ``<folder>/republish``.
 
     A key is ``missing`` from the database, ``extra`` in it, or ``different`` in some metric.
-    Publishing deletes nothing, so extra rows alone are no reason to repeat it. Neither side changes.
+    Publishing deletes nothing, so extra rows alone are no reason to repeat it. Neither side
+    changes.
     """
     compared = {model: _differences(model, stored[model], published[model]) for model in stored}
     differences = materialize(union_rankings(compared))
     mendable = differences.where(F.col("issue") != "extra").select("model", "date").distinct()
     days = write_table(mendable, f"{folder}/republish")
-    marked = lookup_join(differences, days.withColumn("republish", F.lit(True)), days.columns, "left")
+    marked = lookup_join(
+        differences, days.withColumn("republish", F.lit(True)), days.columns, "left"
+    )
     metrics = (f"{side}_{name}" for side in SIDES for model in stored for name in model.metrics)
     rows = marked.fillna({"republish": False}).select("model", *KEY, "issue", *metrics, "republish")
     return Reconciled(rows, days)
@@ -48,6 +51,8 @@ def _differences(model: Model, stored: DataFrame, published: DataFrame) -> DataF
         .when(F.col("stored").isNull(), "extra")
         .when(F.col("stored") != F.col("published"), "different")
     )
-    metrics = (F.col(side)[name].alias(f"{side}_{name}") for side in SIDES for name in model.metrics)
+    metrics = (
+        F.col(side)[name].alias(f"{side}_{name}") for side in SIDES for name in model.metrics
+    )
     paired = ours.join(theirs, list(KEY), "full").select(*KEY, issue.alias("issue"), *metrics)
     return paired.where(F.col("issue").isNotNull())

@@ -27,7 +27,8 @@ def archive_old_lists(
     """Archive the lists that are over a week old on each run date; give the all-time figures.
 
     No lookup reaches those lists, yet they make up ever more of the result tables. Each
-    advertiser's model matches and list changes still cover all dates, from a summary of the archive.
+    advertiser's model matches and list changes still cover all dates, from a summary of the
+    archive.
     """
     store = _copy_of_results(Tables(spark, data_dir), output_dir)
     for today in run_dates:
@@ -48,7 +49,7 @@ FROM stored LEFT JOIN change_counts USING (advertiser_id) GROUP BY advertiser_id
 def purge_former_advertisers(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Erase the advertisers that have left from copies of the logs, snapshots, results and requests.
+    """Erase former advertisers from copies of the logs, snapshots, results and requests.
 
     Former is whoever has stored lists but is not in the active list. The result accounts for every
     table and advertiser, with its rows before and after; rows without an advertiser stay.

@@ -28,7 +28,9 @@ def scan_inbox(spark: SparkSession, inbox: str, model: Model) -> DataFrame:
     folder = Location(spark, inbox)
     if not folder.exists():
         raise FileNotFoundError(f"there is no inbox at {inbox}")
-    if strays := [name for name in folder.names("") if not name.startswith(("snapshot_id=", "_", "."))]:
+    if strays := [
+        name for name in folder.names("") if not name.startswith(("snapshot_id=", "_", "."))
+    ]:
         raise ValueError(f"{inbox} holds {strays[0]}, which is no folder snapshot_id=<n>")
     if not folder.partitions("snapshot_id"):
         return empty_table(spark, model.line_schema).withColumn("unreadable", F.lit(False))

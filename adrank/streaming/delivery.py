@@ -5,7 +5,6 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from adrank.functions.dates import days_around
 from adrank.operators.counts import (
     RATED_TYPES,
     add_up,
@@ -87,11 +86,12 @@ def track_delivery_spans(
         active = filter_active(_span_pieces(batch, pause), advertisers, skewed=False)
         with scratch_table(active) as pieces:
             own = cells.touched_by(pieces)
-            earliest = {cell.bucket: cell.day for cell in sorted(own, reverse=True)}
+            # The buckets' earliest pieces say how far back to look.
+            horizon = {b: day.toordinal() - pause.days - 1 for day, b in sorted(own, reverse=True)}
             reachable = [
                 cell
                 for cell in Cell.all_named(table.partitions())
-                if cell.bucket in earliest and (earliest[cell.bucket] - cell.day).days <= pause.days + 1
+                if cell.bucket in horizon and cell.day.toordinal() >= horizon[cell.bucket]
             ]
             table.rewrite(
                 own | cells.touched_by(_adjoining(table.read(reachable), pieces, pause)),

@@ -78,7 +78,7 @@ def _keep_ranking(
     count: Callable[[DataFrame], DataFrame],
     rank: Callable[[DataFrame, set[date]], DataFrame],
 ) -> StreamJob:
-    """The totals take a batch only once. The lists follow from them, so a replay just redoes those."""
+    """The totals take a batch only once. The lists follow from them, so a replay redoes those."""
     events = filter_period(log)
     totals, table = cells.table("totals", count(events).schema), cells.table("table", model.schema)
 

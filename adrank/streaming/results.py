@@ -74,7 +74,9 @@ def track_change_counts(ranking: DataFrame, folder: str, buckets: int = BUCKETS)
         with scratch_table(cells.filed(batch.withColumn("batch", F.lit(batch_id)))) as new:
             touched, change_id = cells.touched_by(new), f"batch-{batch_id}"
             arrived.rewrite(touched, new.unionByName, change_id)
-            near = {Cell(day, cell.bucket) for cell in touched for day in days_around([cell.day], 1, 1)}
+            near = {
+                Cell(day, cell.bucket) for cell in touched for day in days_around([cell.day], 1, 1)
+            }
             advertisers = new.select("advertiser_id").distinct()
             rows = lookup_join(arrived.read(near), advertisers, ["advertiser_id"], "left_semi")
             before = count_changes(rows.where(F.col("batch") < batch_id)).withColumns(

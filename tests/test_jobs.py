@@ -111,7 +111,10 @@ def test_a_later_run_parses_only_new_and_changed_files(store, tmp_path, monkeypa
     folder.mkdir()
     monkeypatch.setattr(CsvInputs, "_parse", recording_parse)
     usual, reordered = "advertiser_id,product_id,date\n", "date,slot,product_id,advertiser_id\n"
-    first = {"one": f"{usual}a,p,{RUN_DATE}\na,x,{NEXT_DAY}\n", "t w[o]%": f"{reordered}{RUN_DATE},1,q,a\n"}
+    first = {
+        "one": f"{usual}a,p,{RUN_DATE}\na,x,{NEXT_DAY}\n",
+        "t w[o]%": f"{reordered}{RUN_DATE},1,q,a\n",
+    }
     assert products_after(**first) == products_after() == "pq"
     assert products_after(late=f"{usual}a,r,{RUN_DATE}\n") == "pqr"
     assert products_after(one=f"{usual}a,s,{RUN_DATE}\n") == "qrs"

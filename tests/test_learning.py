@@ -146,7 +146,9 @@ def test_a_prediction_ignores_its_own_day_and_later_ones(odd, tmp_path, fit, col
 
 
 @pytest.mark.parametrize("name", ["view_forecast", "learned_ranking"])
-def test_training_covers_all_earlier_days_but_not_the_years_since_a_stray_date(given, monkeypatch, name):
+def test_training_covers_all_earlier_days_but_not_the_years_since_a_stray_date(
+    given, monkeypatch, name
+):
     days = [date(2024, 11, 18) + timedelta(days=offset) for offset in range(14)]
     logged = [str(day) for day in (date(1970, 1, 1), *days)]
     tables = given(

@@ -34,7 +34,10 @@ def test_an_anomaly_is_over_four_deviations_from_at_least_one_expected_click(giv
     tables = given(advertisers=zip(days), ads_views=log)
     assert_rows(
         ctr_anomalies(tables.spark, tables.folder),
-        [(november(20), "over_four", 6, 10, 1.0, 5.0), (november(20), "collapsed", 0, 25, 25.0, -5.0)],
+        [
+            (november(20), "over_four", 6, 10, 1.0, 5.0),
+            (november(20), "collapsed", 0, 25, 25.0, -5.0),
+        ],
     )
 
 
@@ -42,10 +45,14 @@ def test_a_tie_counts_only_across_the_cut(given):
     def catalogue(name, better, tied):
         return views(name, 20, **{f"p{i}": 2 if i < better else 1 for i in range(better + tied)})
 
-    equal_fractions = [row for i in range(21) for row in ads("across", 20, i + 1, 3 * i + 3, f"p{i}")]
+    equal_fractions = [
+        row for i in range(21) for row in ads("across", 20, i + 1, 3 * i + 3, f"p{i}")
+    ]
     tables = given(
         advertisers=zip(["across", "below", "above"]),
-        product_views=catalogue("across", 19, 3) + catalogue("below", 20, 3) + catalogue("above", 17, 3),
+        product_views=catalogue(
+            "across", 19, 3
+        ) + catalogue("below", 20, 3) + catalogue("above", 17, 3),
         ads_views=equal_fractions,
     )
     assert_rows(
@@ -63,7 +70,11 @@ def test_concentration_at_exactly_eighty_percent_and_with_an_even_count(given):
     tables = given(advertisers=zip(["exact", "short", "flat"]), product_views=log)
     assert_rows(
         view_concentration(tables.spark, tables.folder),
-        [("exact", 10, 2, 1.0, 1, 5.0), ("short", 9, 3, 1.0, 2, 1.0), ("flat", 25, 25, 0.8, 20, 1.0)],
+        [
+            ("exact", 10, 2, 1.0, 1, 5.0),
+            ("short", 9, 3, 1.0, 2, 1.0),
+            ("flat", 25, 25, 0.8, 20, 1.0),
+        ],
     )
 
 

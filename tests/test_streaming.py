@@ -91,7 +91,11 @@ def test_streamed_rankings_equal_the_batch_rankings(odd, run_roughly, request, m
 
 @pytest.mark.parametrize(
     "job, model, batches",
-    [(keep_top_product, TOP_PRODUCT, 30), (keep_top_ctr, TOP_CTR, 3), (track_delivery_spans, TOP_CTR, 3)],
+    [
+        (keep_top_product, TOP_PRODUCT, 30),
+        (keep_top_ctr, TOP_CTR, 3),
+        (track_delivery_spans, TOP_CTR, 3),
+    ],
 )
 def test_small_late_batches_leave_other_cells_alone_and_pile_no_files_up(
     spark, odd, tmp_path, job, model, batches

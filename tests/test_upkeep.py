@@ -47,7 +47,9 @@ def stop_at(monkeypatch):
 def test_an_archive_run_that_stops_counts_every_row_once_and_is_completed(stored, stop_at):
     for step in ("archive/summary", "results/top_product"):
         stop_at(step, lambda: archive_old_lists(stored, TODAY))
-        figures = all_time_figures(stored).selectExpr("live_rows + archived_rows", "matches", "changes")
+        figures = all_time_figures(stored).selectExpr(
+            "live_rows + archived_rows", "matches", "changes"
+        )
         assert_rows(figures, [(4, 1, 1), (2, 0, 1)])
 
     for _ in range(2):
@@ -69,7 +71,9 @@ def test_a_purge_that_stops_still_knows_those_whose_lists_are_gone(spark, stored
     stop_at("log", lambda: purge_former_advertisers(stored, purged, tables.advertisers))
     account = purge_former_advertisers(stored, purged, tables.advertisers)
     assert_rows(
-        account.where("source = 'log'").drop("source"), [("gone", 2, 0), ("Gone", 1, 1), (None, 2, 2)]
+        account.where("source = 'log'").drop("source"), [
+            ("gone", 2, 0), ("Gone", 1, 1), (None, 2, 2)
+        ]
     )
     files = [file for table in purged.values() for file in Path(table.root.uri).rglob("part-*")]
     assert not any("gone" in pq.ParquetFile(f).read()["advertiser_id"].to_pylist() for f in files)
@@ -99,5 +103,7 @@ def test_a_days_own_snapshot_is_loaded_and_a_faulty_or_absent_one_fails(store, g
         load_day(store, TOP_CTR)
 
     failures = load_days(store, TOP_PRODUCT, [OLD, EDGE, today])
-    assert_rows(failures.selectExpr("day", "error LIKE '%missing_key'"), [(OLD, True), (EDGE, False)])
+    assert_rows(
+        failures.selectExpr("day", "error LIKE '%missing_key'"), [(OLD, True), (EDGE, False)]
+    )
     assert_rows(store.table(TOP_PRODUCT).read(), [(today, "a", "p", 4)])
