@@ -157,6 +157,7 @@ def _features(span: Column) -> Column:
         _passes_luhn(value, 13),
         value.rlike("^[0(]"),
         value.rlike("^[3-6]"),
+        value.rlike(r"^[0-9]+\.[0-9]+$"),
         value.rlike("^[0-9a-fA-F-]+$"),
         value.rlike(r"^\(?[0-9]{3}\)?[ .-][0-9]{2,3}[ .-][0-9]{4}$"),
         value.rlike(r"^(?:19|20)[0-9]{2}\b|\b(?:19|20)[0-9]{2}$"),

@@ -77,11 +77,18 @@ _FORMATS = {
             "19##-20##",
             "1#:+#:+#",
             "+#.#.####.###",
+            "9##.+##.+##.###",
+            "1#.##.###",
+            "+.###.###",
             "+ ### ### ###",
+            "20##-0+-1# 1#:+#",
+            "+###-####",
             "+.#########",
             "+# ## ## ## ##",
             "19## 19## 20## 20##",
             "978-#-###-#####-#",
+            "0.########",
+            "00######",
             "+######",
             "+########",
             "+#########",

@@ -84,6 +84,20 @@ def test_context_decides_and_overlaps_become_one_mark(spark, model):
     assert [row["text"] for row in rows] == [after or before for before, after in texts.items()]
 
 
+def test_numbers_that_only_look_personal_are_left_alone(spark, model):
+    values = """
+        4111111111111112|4111 1111 1111 1112|1234-5678-9012-3456|300.400.500.600|999.1.2.3|v10.20.30
+        1.2.3|3.14159265|0.0001234567|12345678|1700000000|1700000000000|+12|+1 234|1990-1995
+        $1,250,000|see us at home.Then
+        2024-11-20 10:30:00|20.11.2024|05/11/2024|ISBN 978-3-16-148410-0|pp. 1203-1219|10 20 30 40
+        123e4567-e89b-12d3-a456-426614174000|Note: something|size=1024x768|@someone
+        https://example.org/news/2024/1234567890|release_candidate_2_final|ratio 16:9|std::vector
+    """
+    texts = [f"and then {value.strip()} of the" for value in re.split(r"[|\n]", values)]
+    rows = dicts(find_personal_data(documents(spark, list(enumerate(texts))), model))
+    assert [row["text"] for row in rows if row["spans"]] == []
+
+
 def test_odd_rows(odd_documents, no_documents, model):
     result = find_personal_data(odd_documents, model)
     rows = dicts(result)
