@@ -11,8 +11,8 @@ _SCAN_BLOCK = 256
 
 
 def or_empty(name: str) -> Column:
-    """A text column in which null reads as empty."""
-    return F.coalesce(F.col(name).cast("string"), F.lit(""))
+    """A text column in which null reads as empty, and bytes that are not UTF-8 as U+FFFD."""
+    return F.coalesce(F.make_valid_utf8(F.col(name).cast("string")), F.lit(""))
 
 
 def matches_of(text: Column, pattern: str) -> Column:

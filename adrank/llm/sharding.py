@@ -39,7 +39,10 @@ def assign_shards(
 
 
 def write_shards(assigned: DataFrame, path: str, rows_per_part: int = 100_000) -> None:
-    """Write ``shard=<s>/part=<p>`` folders in slot order, so that many tasks share each shard."""
+    """Write ``shard=<s>/part=<p>`` folders in slot order, so that many tasks share each shard.
+
+    ``path`` must be new. A column named ``part`` is replaced.
+    """
     parts = assigned.withColumn("part", F.expr(f"slot div {rows_per_part}"))
     ordered = parts.repartition("shard", "part").sortWithinPartitions("shard", "part", "slot")
     ordered.write.partitionBy("shard", "part").parquet(path)

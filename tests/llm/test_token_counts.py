@@ -70,3 +70,10 @@ def test_a_query_runs_from_the_command_line(corpus, tmp_path, caplog):
     caplog.set_level("INFO", logger="adrank")
     main(["word_piece_counts", "--data-dir", corpus.folder, "--save", str(tmp_path / "out")])
     assert corpus.spark.read.parquet(str(tmp_path / "out")).count() == corpus.documents.count()
+
+
+def test_bytes_that_are_not_utf8_are_an_unknown_word(spark):
+    # The text is corrupted on purpose.
+    broken = spark.sql("SELECT string(unhex('6120FFFE2061')) AS text")
+    counted = count_tokens(broken, WordPieces(frozenset("a"), frozenset()))
+    assert counted.drop("text").first() == (3, 3, 1)
