@@ -1,4 +1,5 @@
 import os
+import sys
 from pathlib import Path
 
 import pytest
@@ -10,6 +11,13 @@ from tests.odd_tables import odd_rows, write_tables
 
 pytest.register_assert_rewrite("tests.comparing")
 
+# The suite compiles thousands of plans, and Hadoop starts a process for every local file it writes.
+JVM_OPTIONS = (
+    "-XX:+UseParallelGC",
+    "-XX:ReservedCodeCacheSize=512m",
+    *["-Djdk.lang.Process.launchMechanism=VFORK"] * (sys.platform == "linux"),
+)
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -17,6 +25,7 @@ def spark():
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
         "spark.ui.showConsoleProgress": "false",
+        "spark.driver.extraJavaOptions": " ".join(JVM_OPTIONS),
     }
     # Each task gets a second attempt, as it would on a cluster.
     session = build_session("local[*,2]", settings)
