@@ -11,10 +11,13 @@ from adrank.functions.arrays import json_literal
 from adrank.llm.pii.candidates import CUES
 
 # In a format, each of these signs stands for a random character, and "?" for a Luhn check digit.
+# Two of them stand for nothing half of the time, so that lengths vary.
 _SIGNS = {
     "#": string.digits,
+    ";": (*string.digits, *[""] * 10),
     "+": "23456789",
     "~": string.ascii_lowercase,
+    "!": (*string.ascii_lowercase, *[""] * 26),
     "^": string.ascii_uppercase,
     "&": string.ascii_uppercase + "234567",
     "%": "0123456789abcdef",
@@ -32,12 +35,12 @@ class _Formats(NamedTuple):
 _FORMATS = {
     "email": _Formats(
         (
-            "~~~~ [at] ~~~~~~ [dot] com",
-            "~~~.~~~~(at)~~~~~.org",
-            "~~~~~ at ~~~~ dot net",
-            "~~~~## @ ~~~~~.de",
+            "~~!!!!! [at] ~~~!!!!! [dot] com",
+            "~!!!.~~!!!(at)~~~!!!!.org",
+            "~~!!!!! at ~~~!!!! dot net",
+            "~~~!!;; @ ~~~!!!!.de",
         ),
-        ("~~~~~ at ~~~~~~.com",),
+        ("~~!!!!! at ~~~!!!!!.com",),
     ),
     "ip": _Formats(
         ("2%%%:%%%%:%%%%:%%%%:%%%%:%%%%:%%%%:%%%%", "2%%%:%%%::%%%%:%%", "fe80::%%%%:%%%")
@@ -54,8 +57,8 @@ _FORMATS = {
         )
     ),
     "phone": _Formats(
-        ("(+##) ###-####", "+##-###-####", "+##.###.####", "0+ ## ## ## ##", "0+# #### ####"),
-        ("+#########", "###-####", "+## ### ###", "0+#/#######"),
+        ("(+##) ###-####", "+##-###-####", "+##.###.####", "0+ ## ## ## ##", "0+#; ###; ####"),
+        ("+#########", "###-####", "+## ### ###", "0+#;/######;;"),
     ),
     "national_id": _Formats(("###-##-####",), ("#########", "### ## ####")),
     "iban": _Formats(
@@ -67,7 +70,7 @@ _FORMATS = {
     ),
     "secret": _Formats(
         ("AKIA" + "&" * 16, "ghp_" + "*" * 36, "sk-" + "*" * 32),
-        ("%" * 18, "%" * 32, "%" * 40, "&" * 40, "*" * 8, "*" * 24, "~~~~~~##"),
+        ("%" * 18, "%" * 32, "%" * 40, "&" * 40, "*" * 8, "*" * 24, "~~~~!!!!##;;"),
     ),
     None: _Formats(
         (
@@ -83,13 +86,13 @@ _FORMATS = {
             "+ ### ### ###",
             "20##-0+-1# 1#:+#",
             "+###-####",
-            "+.#########",
+            "#;;.######;;;;;;",
             "+# ## ## ## ##",
             "19## 19## 20## 20##",
             "978-#-###-#####-#",
-            "0.########",
-            "00######",
-            "+######",
+            "0.0#####;;;;;;;;",
+            "00#####;;;;;;",
+            "+######;;;;;;",
             "+########",
             "+#########",
             "1############",
@@ -102,9 +105,9 @@ _FORMATS = {
             "~~~~~~_~~~~~_v#_~~~~",
             "~~~~~~~~~~~~~~~~##",
             "https://~~~~~~.org/~~~~/#######",
-            "~~~~: ^~~~~~~~",
-            "~~~~~=~~~~~~##",
-            "~~~~ at ~~~~~~.com",
+            "~~~~: ^~~~~~!!!!!!",
+            "~~~~~=~~~~!!!!##;;",
+            "~~!!!!! at ~~~!!!!!.com",
         ),
         ("+##-###-####", "###-##-####"),
     ),
