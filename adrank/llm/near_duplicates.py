@@ -171,7 +171,7 @@ def _seats(nodes: DataFrame, block_weight: int) -> DataFrame:
 
 def _crowded(rows: DataFrame, key: str, block_weight: int) -> DataFrame:
     """The keys whose rows outweigh one block, and into how many ``shares`` they must be cut."""
-    shares = F.ceil(F.sum("weight") / block_weight).alias("shares")
+    shares = F.least(F.ceil(F.sum("weight") / block_weight), F.count("*")).alias("shares")
     return materialize(rows.groupBy(key).agg(shares).where("shares > 1"))
 
 
