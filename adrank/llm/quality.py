@@ -63,7 +63,7 @@ RULES = (
     Rule("word_length", "word_chars", per="n_words", at_least=2, at_most=15),
     Rule("symbols", "n_symbols", per="n_words", at_most=0.2),
     Rule("exclamations", "n_exclamations", per="n_words", at_most=0.3),
-    Rule("few_stop_words", "n_stop_words", per="n_words", at_least=0.04, from_words=50),
+    Rule("few_stop_words", "n_stop_words", per="n_words", at_least=0.04, from_words=100),
     Rule("repeated_lines", "n_dup_lines", per="n_lines", at_most=0.5),
     Rule("short_lines", "n_words", per="n_lines", at_least=2, from_words=50),
 )

@@ -143,7 +143,7 @@ judged AS (
             if(word_chars / per NOT BETWEEN 2 AND 15, 'word_length', NULL),
             if(n_symbols / per > 0.2, 'symbols', NULL),
             if(len(regexp_extract_all(body, '!')) / per > 0.3, 'exclamations', NULL),
-            if(n_words >= 50 AND coalesce(stops.n, 0) / per < 0.04, 'few_stop_words', NULL),
+            if(n_words >= 100 AND coalesce(stops.n, 0) / per < 0.04, 'few_stop_words', NULL),
             if(2 * n_dup_lines > len(lines), 'repeated_lines', NULL),
             if(n_words >= 50 AND n_words < 2 * len(lines), 'short_lines', NULL)) AS failed_rules
     FROM parts LEFT JOIN stops USING (doc_id) LEFT JOIN repeats USING (doc_id))

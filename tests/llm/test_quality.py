@@ -52,7 +52,7 @@ def test_each_rule_catches_its_junk_and_bounds_pass(spark):
         ("word_length",): " ".join(word * 5 for word in words[:20]),
         ("symbols",): " | ".join(words[:20]),
         ("exclamations",): "!! ".join(words[:20]),
-        ("few_stop_words",): " ".join(word for word in words if len(word) > 3),
+        ("few_stop_words",): " ".join(word for word in prose(0, 200).split() if len(word) > 3),
         ("repeated_lines",): "".join(f"{word} {i}\nyes\nno\n" for i, word in enumerate(words[:9])),
         ("short_lines",): "\n".join(words),
     }
