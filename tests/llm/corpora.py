@@ -43,11 +43,11 @@ def prose(seed: int, words: int = 80) -> str:
 
 
 def documents(spark: SparkSession, rows: list[tuple]) -> DataFrame:
-    """From ``(doc_id, text)`` or ``(doc_id, text, source)``."""
-    records = [
-        dict(zip(DOCUMENTS.names, (doc_id, text, "en", (*source, "web")[0], len(text or ""))))
-        for doc_id, text, *source in rows
-    ]
+    """From ``(doc_id, text)`` or ``(doc_id, text, source)``. Null texts lack language and size."""
+    records = []
+    for doc_id, text, *source in rows:
+        described = {} if text is None else {"lang": "en", "n_chars": len(text)}
+        records.append({"doc_id": doc_id, "text": text, "source": (*source, "web")[0], **described})
     return spark.createDataFrame(pa.Table.from_pylist(records, DOCUMENTS))
 
 
