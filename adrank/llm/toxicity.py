@@ -21,9 +21,12 @@ from adrank.llm.kernels.terms import tally_terms, term_vectors
 from adrank.llm.numbering import seeded_fraction
 from adrank.session import materialize
 
-# The G statistic that chance exceeds once in a thousand times.
-SIGNIFICANT = 10.83
-TERMS_PER_EXAMPLE = 3
+# The G statistic that chance exceeds once in a hundred times.
+SIGNIFICANT = 6.63
+# A term's toxic share, with so many average texts added, must get this far from the average to 1.
+PRIOR_TEXTS = 3
+LEAST_GAIN = 0.3
+TERMS_PER_EXAMPLE = 5
 
 
 @dataclass(frozen=True)
@@ -105,7 +108,7 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
 
 
 def _telling_terms(examples: DataFrame, max_terms: int) -> list[str]:
-    """The terms whose texts are mostly and significantly toxic, surest first."""
+    """The terms whose texts are toxic far, and significantly, more often than others, surest first."""
     total, toxic = examples.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
     if not 0 < toxic < total:
         return []
@@ -116,13 +119,13 @@ def _telling_terms(examples: DataFrame, max_terms: int) -> list[str]:
         return sum(F.when(n > 0, 2 * n * F.log(n / size / p)).otherwise(0) for n, p in cells)
 
     g_statistic = surprise(positives, texts) + surprise(toxic - positives, total - texts)
-    precision = (positives + prior) / (texts + 1)
+    precision = (positives + PRIOR_TEXTS * prior) / (texts + PRIOR_TEXTS)
     terms = (
         examples.select("text", "label")
         .mapInArrow(tally_terms, "term string, texts long, positives long")
         .groupBy("term")
         .agg(F.sum(texts).alias("texts"), F.sum(positives).alias("positives"))
-        .where(precision >= (1 + prior) / 2)
+        .where(precision >= prior + LEAST_GAIN * (1 - prior))
         .where(g_statistic >= SIGNIFICANT)
     )
     return [row.term for row in terms.orderBy(precision.desc(), "term").take(max_terms)]
