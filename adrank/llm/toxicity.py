@@ -108,7 +108,7 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
 
 
 def _telling_terms(examples: DataFrame, max_terms: int) -> list[str]:
-    """The terms whose texts are toxic far, and significantly, more often than others, surest first."""
+    """The terms whose texts are toxic far more often than chance explains, surest first."""
     total, toxic = examples.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
     if not 0 < toxic < total:
         return []
