@@ -73,3 +73,11 @@ def with_fields(rows: DataFrame, record: Column) -> DataFrame:
 
 def record(**fields: Column) -> Column:
     return F.struct(*(value.alias(name) for name, value in fields.items()))
+
+
+def keyed_like(rows: DataFrame, other: DataFrame, key: str) -> DataFrame:
+    """``rows`` with the exact type that the struct ``key`` has in a written table.
+
+    A join would otherwise cast the key itself, and the next step on that key would shuffle again.
+    """
+    return rows.withColumn(key, F.col(key).cast(other.schema[key].dataType))

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from adrank.llm.columns import or_empty, record, unwrapped, wrapped
+from adrank.llm.columns import keyed_like, or_empty, record, unwrapped, wrapped
 from adrank.llm.kernels.shingles import sketch_texts, verify_tile
 from adrank.operators.components import connected_components
 from adrank.operators.skew import lookup_join, salted_join
@@ -85,7 +85,8 @@ def _origin() -> Column:
 
 def _one_row_of_each(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     """The key includes the id, so copies of one text do not meet in one task."""
-    return rows.join(wanted, "origin", "left_semi").dropDuplicates(["origin"])
+    found = keyed_like(rows, wanted, "origin").join(wanted, "origin", "left_semi")
+    return found.dropDuplicates(["origin"])
 
 
 def _sketches(documents: DataFrame, similarity: Similarity) -> DataFrame:

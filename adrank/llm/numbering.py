@@ -8,6 +8,8 @@ place in its own, so a task sees only slices, and the same input always gives th
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from adrank.llm.columns import keyed_like
+
 SLICES_PER_PARTITION = 16
 
 
@@ -38,7 +40,7 @@ def numbered(rows: DataFrame, offsets: DataFrame, *ties: Column | str) -> DataFr
     """Add each row's ``position`` in its group, from 0, and the columns of its ``offsets``."""
     in_slice = Window.partitionBy("group", "slice").orderBy("fraction", *ties)
     return (
-        _sliced(rows)
+        keyed_like(_sliced(rows), offsets, "group")
         .join(offsets, ["group", "slice"])
         .withColumn("position", F.col("first") + F.row_number().over(in_slice) - 1)
     )

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from adrank.llm.numbering import numbered, seeded_fraction, slice_offsets
 from adrank.llm.packing import pack_pieces
 from adrank.llm.sharding import assign_shards
+from adrank.session import materialize
 from tests.comparing import assert_rows, rows_of
-from tests.llm.corpora import dicts
+from tests.llm.corpora import dicts, plan_of
 
 
 def test_a_group_that_holds_all_rows_is_numbered_by_many_tasks(spark, no_broadcast):
@@ -26,6 +27,12 @@ def test_a_group_that_holds_all_rows_is_numbered_by_many_tasks(spark, no_broadca
     assert max(Counter(row["task"] for row in result).values()) < 2_000
 
 
+def test_rows_are_shuffled_once_to_be_numbered(spark, no_broadcast):
+    rows = spark.range(9).selectExpr("struct(id) AS group", "0.5D AS fraction")
+    plan = plan_of(numbered(rows, materialize(slice_offsets(rows))))
+    assert plan.count("Exchange") == 2, "one for the rows, and one for the offsets"
+
+
 @pytest.mark.parametrize(
     "arrange", [lambda rows: assign_shards(rows, 3), lambda rows: pack_pieces(rows, 50, 200, 1)]
 )
