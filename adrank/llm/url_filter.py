@@ -1,7 +1,8 @@
 """Judging URLs: by an allow and block list first, then by association rules mined from labels."""
 
 import string
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.ml.fpm import FPGrowth
@@ -60,8 +61,8 @@ def mine_rules(
     rarest of the tokens. A rule is pruned if it does no better than with one token fewer.
 
     FP-growth lists every subset of a frequent basket, so one long URL that is repeated often could
-    stall it. A URL therefore proposes rules only from the ``basket_size`` of its frequent tokens
-    that tell the verdicts apart best. Confidence and support are then counted over whole URLs.
+    stall it. It mines the URLs of up to ``basket_size`` frequent tokens, and the rules that longer
+    ones support are grown token by token. No rule is lost: every ``basket_size`` gives the same.
 
     Rows with a null verdict teach nothing, and repeated ones count as often as they occur. Without
     labelled rows there are no rules. Other columns are not read.
@@ -69,35 +70,38 @@ def mine_rules(
     known = labelled.where(F.col("verdict").isin(ALLOW, BLOCK))
     number = F.monotonically_increasing_id().alias("example")
     examples = materialize(known.select(number, F.col("verdict").alias("label"), _tokens()))
-    blocks = F.count_if(F.col("label") == BLOCK)
-    total, blocked = examples.agg(F.count("*"), blocks).first()
+    total = examples.count()
 
     items = examples.select("example", "label", F.explode_outer("tokens").alias("token"))
-    leverage = F.abs(blocks - F.count("*") * (blocked / max(total, 1)))
-    frequent = materialize(
-        items.groupBy("token")
-        .agg(F.count("token").alias("urls"), leverage.alias("leverage"))
-        .where(F.col("urls") >= min_support * total)
-    )
-    telling = F.collect_list(F.when(F.isnotnull("urls"), F.struct("leverage", "token")))
+    counts = items.groupBy("token").agg(F.count("token").alias("urls"))
+    frequent = materialize(counts.where(F.col("urls") >= min_support * total))
+    held = F.collect_list(F.when(F.isnotnull("urls"), F.struct("urls", "token")))
     baskets = materialize(
         lookup_join(items, frequent, ["token"], "left")
         .groupBy("example", "label")
-        .agg(F.sort_array(telling, asc=False)["token"].alias("tokens"))
+        .agg(F.sort_array(held)["token"].alias("tokens"))
     )
 
     partitions = int(labelled.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     miner = FPGrowth(minSupport=min_support, minConfidence=min_confidence, numPartitions=partitions)
-    basket = F.array_append(F.slice("tokens", 1, basket_size), F.col("label"))
+    is_long = F.size("tokens") > basket_size
+    basket = F.array_append(F.when(is_long, F.array()).otherwise(F.col("tokens")), F.col("label"))
     associations = miner.fit(baskets.select(basket.alias("items"))).associationRules
-    proposed = _anchored(associations, frequent)
 
-    agreeing = F.sum(F.when(F.col("label") == F.col("verdict"), F.col("count")))
+    distinct = baskets.groupBy("tokens", "label").count()
+    mined = _tallied(distinct, _anchored(associations, frequent))
+    grown = _grown(distinct, distinct.where(is_long), min_support * total)
     rules = materialize(
-        _matching(baskets.groupBy("tokens", "label").count(), proposed)
-        .groupBy(*proposed.columns)
-        .agg((agreeing / F.sum("count")).alias("confidence"), (agreeing / total).alias("support"))
+        reduce(DataFrame.unionByName, grown, mined)
+        .selectExpr(
+            "sort_array(needs) AS needs",
+            "verdict",
+            "anchor",
+            "agreeing / (agreeing + contrary) AS confidence",
+            f"agreeing / {total} AS support",
+        )
         .where(F.col("confidence") >= min_confidence)
+        .distinct()
     )
     return materialize(_without_redundant(rules))
 
@@ -161,6 +165,43 @@ def _matching(token_sets: DataFrame, rules: DataFrame) -> DataFrame:
     return lookup_join(probes, rules, ["anchor"]).where("size(array_except(needs, tokens)) = 0")
 
 
+def _tallied(baskets: DataFrame, rules: DataFrame) -> DataFrame:
+    """Add how many of the URLs that each rule fits are ``agreeing`` with it and ``contrary``."""
+    agreeing = F.sum(F.when(F.col("label") == F.col("verdict"), F.col("count")).otherwise(0))
+    return (
+        _matching(baskets, rules)
+        .groupBy(*rules.columns)
+        .agg(agreeing.alias("agreeing"), (F.sum("count") - agreeing).alias("contrary"))
+    )
+
+
+def _grown(baskets: DataFrame, long: DataFrame, least: float) -> Iterator[DataFrame]:
+    """The rules that a ``long`` basket and ``least`` URLs in all agree with, shortest first.
+
+    Tokens are added rarest first, as the baskets hold them. One that excludes no contrary URL makes
+    a rule redundant, and all that would grow from it, so a basket's subsets are never listed.
+    """
+    later = "slice(tokens, array_position(tokens, element_at(needs, -1)) + 1, size(tokens))"
+    candidates = long.selectExpr("label AS verdict", "explode(tokens) AS anchor").selectExpr(
+        "array(anchor) AS needs", "verdict", "anchor", "bigint(NULL) AS before"
+    )
+    while not candidates.isEmpty():
+        rules = materialize(
+            _tallied(baskets, materialize(candidates.distinct()))
+            .where((F.col("agreeing") >= least) & ~F.col("contrary").eqNullSafe(F.col("before")))
+            .drop("before")
+        )
+        yield rules
+        candidates = (
+            _matching(long, rules.where("contrary > 0"))
+            .where("label = verdict")
+            .withColumn("token", F.explode(F.expr(later)))
+            .selectExpr(
+                "array_append(needs, token) AS needs", "verdict", "anchor", "contrary AS before"
+            )
+        )
+
+
 def _without_redundant(rules: DataFrame) -> DataFrame:
     shortened = rules.withColumn("dropped", F.explode("needs")).withColumn(
         "fewer", F.expr("array_remove(needs, dropped)")

@@ -1,3 +1,4 @@
+import random
 import re
 from collections import Counter
 from itertools import combinations
@@ -10,6 +11,23 @@ from tests.llm.corpora import assert_passed_through, dicts, plan_of, with_clashe
 LABELLED = "url string, verdict string"
 
 
+def rules_by_brute_force(examples, min_support, min_confidence):
+    subsets = [
+        (needs, verdict)
+        for tokens, verdict in examples
+        for size in range(1, len(tokens) + 1)
+        for needs in combinations(sorted(tokens), size)
+    ]
+    seen, least = Counter(needs for needs, _ in subsets), min_support * len(examples)
+    sure = {rule: n / seen[rule[0]] for rule, n in Counter(subsets).items() if n >= least}
+    return [
+        (needs, verdict, confidence)
+        for (needs, verdict), confidence in sure.items()
+        if confidence >= min_confidence
+        and all(sure.get((s, verdict), 0) < confidence for s in combinations(needs, len(needs) - 1))
+    ]
+
+
 def test_the_longest_listed_rule_decides(spark):
     cases = [
         ("http://a.example.com/en/1?x#y", "a.example.com", "/en/1", "example.com/en/", BLOCK),
@@ -47,19 +65,7 @@ def test_mined_rules_equal_brute_force_and_judge_unlisted_urls(spark, no_broadca
     labelled = spark.createDataFrame([*rows, ("http://free.bets/", None)], LABELLED)
     mined = mine_rules(labelled, min_support=0.05, min_confidence=0.9)
 
-    subsets = [
-        (s, v) for tokens, v in examples for n in (1, 2, 3) for s in combinations(sorted(tokens), n)
-    ]
-    seen = Counter(needs for needs, _ in subsets)
-    sure = {
-        rule: n / seen[rule[0]] for rule, n in Counter(subsets).items() if n >= 0.05 * len(rows)
-    }
-    expected = [
-        (needs, verdict, confidence)
-        for (needs, verdict), confidence in sure.items()
-        if confidence >= 0.9
-        and all(sure.get((s, verdict), 0) < confidence for s in combinations(needs, len(needs) - 1))
-    ]
+    expected = rules_by_brute_force(examples, 0.05, 0.9)
     assert_rows(mined.select("needs", "verdict", "confidence"), expected)
 
     verdicts = [
@@ -81,7 +87,23 @@ def test_a_long_url_that_is_repeated_often_does_not_stall_the_mining(spark):
     long_url = "http://spam.org/" + "/".join(a + b for a in "abcdefgh" for b in "abcdefgh")
     rows = [(long_url, BLOCK)] * 30 + [("http://fine.org/", ALLOW)] * 60 + [(None, ALLOW)]
     mined = mine_rules(spark.createDataFrame(rows, LABELLED))
-    assert Counter(row["verdict"] for row in dicts(mined)) == {BLOCK: 10, ALLOW: 1}
+    assert Counter(row["verdict"] for row in dicts(mined)) == {BLOCK: 65, ALLOW: 1}
+
+
+def test_urls_too_long_for_a_basket_lose_no_rule(spark):
+    draw = random.Random(0)
+    paths = [draw.sample("abcdefg", draw.randint(1, 5)) for _ in range(400)]
+    verdicts = [
+        BLOCK if ({"a", "b", "c"} <= set(path)) != (draw.random() < 0.05) else ALLOW
+        for path in paths
+    ]
+    rows = [("http:///" + "/".join(path), verdict) for path, verdict in zip(paths, verdicts)]
+    mined = mine_rules(spark.createDataFrame(rows, LABELLED), 0.02, 0.8, basket_size=3)
+
+    tokens = ([f"path:{part}" for part in path] for path in paths)
+    expected = rules_by_brute_force(list(zip(tokens, verdicts)), 0.02, 0.8)
+    assert max(len(needs) for needs, _, _ in expected) > 3
+    assert_rows(mined.select("needs", "verdict", "confidence"), expected)
 
 
 def test_no_pages(spark):
