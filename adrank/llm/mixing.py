@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from adrank.llm.columns import WORD, count_of, or_empty, record, unwrapped, wrapped
 from adrank.llm.kernels.rounding import round_to_copies
-from adrank.llm.numbering import numbered, row_digest, seeded_fraction, slice_offsets
+from adrank.llm.numbering import numbered, row_digest, shuffled, slice_offsets
 from adrank.monitoring import logger
 from adrank.session import materialize
 
@@ -36,15 +36,16 @@ def mix_sources(
     up or down, such that each source misses its target by at most half of its longest document.
 
     Null is a source like any other, and one without a weight gets no tokens. A null or empty text
-    has size 0 and one copy. Among documents of equal source and size, a seeded hash of ``doc_id``
-    picks those that are rounded up. Repeated rows are documents of their own. An empty table stays
-    empty. Other columns pass through; those named like the new ones are replaced.
+    has size 0 and one copy. Among documents of equal source and size, a seeded hash of ``doc_id``,
+    or of all columns where it is null, picks those that are rounded up. Repeated rows are documents
+    of their own. An empty table stays empty. Other columns pass through; those named like the new
+    ones are replaced.
     """
     if total_share < 0 or max_copies < 1:
         raise ValueError("the share must not be negative, and at least one copy must be allowed")
     size = count_of(or_empty("text"), WORD) if size is None else F.coalesce(size, F.lit(0))
     cell = record(source=F.struct("source"), size=size.cast("long"))
-    rows = wrapped(documents, group=cell, fraction=seeded_fraction(seed, "doc_id"))
+    rows = shuffled(wrapped(documents, group=cell), seed)
 
     # Documents of one source and size have one rate, so the solver sees only their count.
     offsets = materialize(slice_offsets(rows))

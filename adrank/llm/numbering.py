@@ -23,6 +23,17 @@ def row_digest() -> Column:
     return F.xxhash64(F.col("row").cast("string"))
 
 
+def shuffled(rows: DataFrame, seed: int) -> DataFrame:
+    """Add each wrapped row's ``fraction``, drawn by its ``doc_id`` or else by all its columns.
+
+    The two cases are scans of their own, so that counting rows with an id reads none of the rest.
+    """
+    named = F.isnotnull("row.doc_id")
+    by_id = rows.where(named).withColumn("fraction", seeded_fraction(seed, "row.doc_id"))
+    by_content = rows.where(~named).withColumn("fraction", seeded_fraction(seed, row_digest()))
+    return by_id.union(by_content)
+
+
 def slice_offsets(rows: DataFrame) -> DataFrame:
     """Each ``group`` and ``slice`` with its ``first`` number, ``slice_size`` and ``group_size``."""
     whole = Window.partitionBy("group")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adrank.llm.columns import unwrapped, wrapped
-from adrank.llm.numbering import numbered, row_digest, seeded_fraction, slice_offsets
+from adrank.llm.numbering import numbered, row_digest, shuffled, slice_offsets
 from adrank.session import materialize
 
 
@@ -18,13 +18,14 @@ def assign_shards(
     shards whose row counts differ by at most one. Every shard, and every stretch of slots in it,
     so holds the sources in the proportions of the whole.
 
-    Null is a source like any other, and texts play no part. Repeated rows and rows without an id
-    get a slot each. Equal fractional ranks are ordered by the seeded hash. An empty table stays
-    empty. Other columns pass through; those named like the two new ones are replaced.
+    Null is a source like any other. Rows without an id are shuffled by a hash of all their columns;
+    otherwise texts play no part. Repeated rows get a slot each. Equal fractional ranks are ordered
+    by the seeded hash. An empty table stays empty. Other columns pass through; those named like the
+    two new ones are replaced.
     """
     if shards < 1:
         raise ValueError("there must be at least one shard")
-    rows = wrapped(documents, group=F.struct(source), fraction=seeded_fraction(seed, "doc_id"))
+    rows = shuffled(wrapped(documents, group=F.struct(source)), seed)
     offsets = materialize(slice_offsets(rows))
     ranked = numbered(rows, offsets, row_digest()).withColumn("tie", F.struct("fraction", "group"))
 

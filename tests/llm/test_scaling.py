@@ -6,7 +6,8 @@ import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
-from adrank.llm.numbering import numbered, seeded_fraction, slice_offsets
+from adrank.llm.columns import wrapped
+from adrank.llm.numbering import numbered, seeded_fraction, shuffled, slice_offsets
 from adrank.llm.packing import pack_pieces
 from adrank.llm.sharding import assign_shards
 from adrank.session import materialize
@@ -27,6 +28,18 @@ def test_a_group_that_holds_all_rows_is_numbered_by_many_tasks(spark, no_broadca
     assert max(Counter(row["task"] for row in result).values()) < 2_000
 
 
+def test_rows_without_an_id_are_spread_and_only_their_texts_are_read(spark):
+    table = spark.range(6_000).selectExpr("if(id % 3 > 0, id, NULL) AS doc_id", "hex(id) AS text")
+    offsets = slice_offsets(shuffled(wrapped(materialize(table), group=F.lit(0)), seed=0))
+    scans = [line for line in plan_of(offsets).splitlines() if "FileScan" in line]
+    assert [("IsNull(doc_id)" in scan, "text:string" in scan) for scan in scans] == [
+        (False, False),
+        (True, True),
+    ]
+    sizes = [row["slice_size"] for row in dicts(offsets)]
+    assert sum(sizes) == 6_000 and max(sizes) < 100
+
+
 def test_rows_are_shuffled_once_to_be_numbered(spark, no_broadcast):
     rows = spark.range(9).selectExpr("struct(id) AS group", "0.5D AS fraction")
     plan = plan_of(numbered(rows, materialize(slice_offsets(rows))))
