@@ -8,12 +8,17 @@ _FIRST_DEPTH = 8
 
 
 class SortedLists:
-    """For each dimension, the block's rows in the order of their values in it."""
+    """For each dimension, the block's rows in the order of their values in it.
 
-    def __init__(self, ids: np.ndarray, vectors: np.ndarray):
+    ``longest_query`` bounds the queries' squared lengths. With it, rows can be scored in floating
+    point where that is provably exact, which is several times faster.
+    """
+
+    def __init__(self, ids: np.ndarray, vectors: np.ndarray, longest_query: float = np.inf):
         self.ids, self.vectors = ids, vectors
-        self.rising = np.argsort(vectors.T, axis=1).astype(np.int32)
+        self.rising = np.argsort(vectors.T, axis=1)
         self.falling = self.rising[:, ::-1]
+        self.factors = vectors.astype(_exact_type(max(longest_query, _longest(vectors))))
 
     def search(self, query: np.ndarray, own_id: int, k: int) -> tuple[np.ndarray, np.ndarray, int]:
         """The ids and scores of the ``k`` best rows, and how many rows had to be scored.
@@ -29,16 +34,15 @@ class SortedLists:
 
         ids = scores = np.empty(0, dtype=np.int64)
         dimensions, depth, scored = np.concatenate([up, down]), 0, 0
+        factor = query.astype(self.factors.dtype)
         while unseen.any():
             step = slice(depth, depth := max(_FIRST_DEPTH, 2 * depth))
             read = np.concatenate([self.falling[up, step], self.rising[down, step]])
-            met = np.zeros_like(unseen)
-            met[read] = True
-            rows = np.flatnonzero(met & unseen)
+            rows = _newly_met(read, unseen)
             unseen[rows] = False
             scored += len(rows)
 
-            new_scores = self.vectors[rows] @ query
+            new_scores = (self.factors.take(rows, axis=0) @ factor).astype(np.int64)
             if len(scores) == k:
                 rows, new_scores = (x[new_scores >= scores[-1]] for x in (rows, new_scores))
             ids, scores = np.append(ids, self.ids[rows]), np.append(scores, new_scores)
@@ -57,13 +61,34 @@ def search_block(queries: pa.Table, block: pa.Table, k: int) -> pa.Table:
     found = [np.empty((3, 0), dtype=np.int64)]
     if len(queries) and len(block):
         width = max(pc.max(pc.list_value_length(t["vector"])).as_py() for t in (queries, block))
-        lists = SortedLists(block["vec_id"].to_numpy(), _matrix(block["vector"], width))
-        for own_id, query in zip(queries["vec_id"].to_numpy(), _matrix(queries["vector"], width)):
+        asked, rows = (_matrix(table["vector"], width) for table in (queries, block))
+        lists = SortedLists(block["vec_id"].to_numpy(), rows, _longest(asked))
+        for own_id, query in zip(queries["vec_id"].to_numpy(), asked):
             ids, scores, _ = lists.search(query, own_id, k)
             found.append(np.stack([np.full_like(ids, own_id), ids, scores]))
     return pa.table(list(np.hstack(found)), ["query_id", "vec_id", "score"])
 
 
+def _newly_met(read: np.ndarray, unseen: np.ndarray) -> np.ndarray:
+    """The unseen rows among those read, or all if they cost less to score than this step did."""
+    if np.count_nonzero(unseen) <= read.shape[1]:
+        return np.flatnonzero(unseen)
+    met = np.zeros_like(unseen)
+    met[read.ravel()] = True
+    return np.flatnonzero(met & unseen)
+
+
+def _longest(vectors: np.ndarray) -> float:
+    """The greatest squared length."""
+    return np.square(vectors, dtype=float).sum(axis=1).max(initial=0)
+
+
+def _exact_type(longest: float) -> type:
+    """No partial sum of a product exceeds the greater squared length, by Cauchy and Schwarz."""
+    exact = (kind for kind in (np.float32, np.float64) if longest < 2 ** np.finfo(kind).nmant)
+    return next(exact, np.int64)
+
+
 def _matrix(vectors: pa.ChunkedArray, width: int) -> np.ndarray:
     filled = np.arange(width) < pc.list_value_length(vectors).to_numpy()[:, None]
     matrix = np.zeros(filled.shape, dtype=np.int64)

@@ -1,8 +1,9 @@
 import numpy as np
+import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from adrank.llm.kernels.threshold import SortedLists
+from adrank.llm.kernels.threshold import SortedLists, search_block
 from adrank.llm.queries import NEAREST_VECTORS_SQL, nearest_vectors
 from adrank.llm.vector_search import quantize, top_k_search
 from tests.comparing import assert_matches_sql, assert_rows
@@ -27,6 +28,18 @@ def test_stopping_early_loses_nothing_even_among_ties(seed, size, width, k):
     assert list(zip(found, scores)) == [row[2:] for row in expected]
 
 
+@settings(max_examples=150, deadline=None, database=None)
+@given(st.integers(0, 10**6), st.integers(0, 30), st.integers(0, 30))
+def test_scores_are_exact_at_every_magnitude(seed, query_bits, row_bits):
+    draw = np.random.default_rng(seed)
+    query = (2**query_bits + draw.integers(-3, 4, 3)).tolist()
+    rows = (2**row_bits + draw.integers(-3, 4, (40, 3))).tolist()
+    asked = pa.table({"vec_id": [-1], "vector": [query]})
+    found = search_block(asked, pa.table({"vec_id": range(40), "vector": rows}), 5).to_pydict()
+    expected = brute_force(dict(enumerate([query, *rows], -1)), -1, 5)
+    assert list(zip(found["vec_id"], found["score"])) == [row[2:] for row in expected]
+
+
 def test_the_bound_stops_the_search():
     vectors = np.random.default_rng(0).normal(0, 1000, (20_000, 3)).astype(np.int64)
     assert SortedLists(np.arange(20_000), vectors).search(vectors[0], 0, 10)[2] < 3_000
