@@ -41,7 +41,8 @@ def test_rows_without_an_id_are_spread_and_only_their_texts_are_read(spark):
 
 
 def test_rows_are_shuffled_once_to_be_numbered(spark, no_broadcast):
-    rows = spark.range(9).selectExpr("struct(id) AS group", "0.5D AS fraction")
+    table = materialize(spark.range(9).toDF("doc_id"))
+    rows = shuffled(wrapped(table, group=F.struct("doc_id")), seed=0)
     plan = plan_of(numbered(rows, materialize(slice_offsets(rows))))
     assert plan.count("Exchange") == 2, "one for the rows, and one for the offsets"
 
