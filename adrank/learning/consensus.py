@@ -10,58 +10,88 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from adrank.functions.arrays import json_literal
 from adrank.functions.text import is_placeholder
 from adrank.operators.skew import salted_join
 from adrank.schemas import LIST_KEY, PRODUCT_KEY
-from adrank.session import materialize, scratch_table
+from adrank.session import materialize
 
 # The step of the quadrature in reciprocal_terms, which is then exact to about 1e-12.
 _STEP = 0.3
 
 
-def consensus_scores(stored_top_product: DataFrame, iterations: int = 10) -> DataFrame:
-    """Each product's ``games``, ``wins`` (a tie is half) and ``strength`` over all dates."""
+def consensus_scores(
+    stored_top_product: DataFrame, iterations: int = 10, entries_per_block: int = 1_000
+) -> DataFrame:
+    """Each product's ``games``, ``wins`` (a tie is half) and ``strength`` over all dates.
+
+    Lists are cut into blocks of about ``entries_per_block``, which spreads a long one over many
+    tasks and does not change the result.
+    """
     entries = stored_top_product.where(~is_placeholder() & F.col("views").isNotNull())
     ties = entries.groupBy(*LIST_KEY, "views").count().withColumns(_results(F.col("count")))
+    blocks = F.ceil((F.col("games") + 1) / entries_per_block)
+    block = F.pmod(F.xxhash64("product_id"), blocks)
+    seat = F.struct("date", block.alias("block"), blocks.alias("blocks"))
     scores = materialize(
         salted_join(entries, ties, [*LIST_KEY, "views"], "product_id")
         .groupBy(*PRODUCT_KEY)
         .agg(
             F.sum("games").alias("games"),
             F.sum("wins").alias("wins"),
-            F.collect_list(F.when(F.col("games") > 0, F.col("date"))).alias("dates"),
+            F.collect_list(seat).alias("seats"),
         )
         .withColumn("strength", F.lit(1.0))
     )
-    # The largest strength can at most double in an iteration.
-    for iteration in range(iterations):
-        scores = _updated(scores, strongest=2.0**iteration)
-    return scores.drop("dates")
+    for _ in range(iterations):
+        weakest, strongest = scores.agg(F.min("strength"), F.max("strength")).first()
+        terms = reciprocal_terms(2 * (weakest or 1), 2 * (strongest or 1))
+        scores = materialize(_updated(scores, terms))
+    return scores.drop("seats")
 
 
-def _updated(scores: DataFrame, strongest: float) -> DataFrame:
+def _updated(scores: DataFrame, terms: list[dict[str, float]]) -> DataFrame:
     """One iteration, using ``1 / (a + b) = sum(weight * exp(-rate * a) * exp(-rate * b))``.
 
-    A list then enters only through its weighted sum of ``exp(-rate * strength)`` at each rate, and
-    these ``moments`` are ordinary aggregates.
+    The terms are data and not part of the plan, so all iterations share their generated code.
     """
-    weakest = scores.agg(F.min("strength")).first()[0] or 1.0
-    terms = reciprocal_terms(2 * weakest, 2 * strongest)
-    decayed = [f"exp(-{term['rate']}D * strength)" for term in terms]
-    sums = ", ".join(f"{term['weight']}D * sum({own})" for term, own in zip(terms, decayed))
-    against_list = F.expr(" + ".join(f"moments[{i}] * {own}" for i, own in enumerate(decayed)))
-
-    # The moments include the product itself. The prior is a win and a loss against strength 1.
+    table = json_literal(terms, "array<struct<rate:double,weight:double>>")
+    players = scores.select(*PRODUCT_KEY, "strength", F.inline("seats"))
     strength = F.col("strength")
-    opposition = F.coalesce(F.sum(against_list - 1 / (2 * strength)), F.lit(0.0))
-    updated = (F.col("wins") + 1) / (2 / (strength + 1) + opposition)
-
-    players = scores.withColumn("date", F.explode_outer("dates"))
-    lists = players.dropna().groupBy(*LIST_KEY).agg(F.expr(f"array({sums})").alias("moments"))
-    with scratch_table(lists) as moments:
-        met = salted_join(players, moments, LIST_KEY, "product_id", "left")
-        new = met.groupBy(*scores.columns).agg(updated.alias("updated"))
-        return materialize(new.drop("strength").withColumnRenamed("updated", "strength"))
+    by_term = F.zip_with("moments", table["rate"], lambda moment, r: moment * F.exp(-r * strength))
+    # The moments include the product itself.
+    against_list = F.aggregate(by_term, -1 / (2 * strength), _plus)
+    met = players.join(_moments(players, table), [*LIST_KEY, "block"])
+    opposition = met.groupBy(*PRODUCT_KEY).agg(F.sum(against_list).alias("opposition"))
+
+    # The prior is a win and a loss against strength 1.
+    updated = (F.col("wins") + 1) / (2 / (strength + 1) + F.col("opposition"))
+    new = scores.join(opposition, list(PRODUCT_KEY)).withColumn("strength", updated)
+    return new.drop("opposition")
+
+
+def _moments(players: DataFrame, terms: Column) -> DataFrame:
+    """Each list's sum of ``weight * exp(-rate * strength)`` per term, once for every ``block``."""
+
+    def moment(term: Column) -> Column:
+        decayed = F.aggregate("strengths", F.lit(0.0), lambda t, s: t + F.exp(-term["rate"] * s))
+        return term["weight"] * decayed
+
+    zeros = F.array_repeat(F.lit(0.0), F.size(terms))
+    moments = F.aggregate("by_block", zeros, lambda a, b: F.zip_with(a, b, _plus))
+    every_block = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    return (
+        players.groupBy(*LIST_KEY, "block", "blocks")
+        .agg(F.collect_list("strength").alias("strengths"))
+        .groupBy(*LIST_KEY, "blocks")
+        .agg(F.collect_list(F.transform(terms, moment)).alias("by_block"))
+        .withColumn("moments", moments)
+        .select(*LIST_KEY, "moments", every_block.alias("block"))
+    )
+
+
+def _plus(a: Column, b: Column) -> Column:
+    return a + b
 
 
 def _results(products: Column) -> dict[str, Column]:

@@ -60,7 +60,8 @@ def test_components_of_a_long_chain_a_star_and_a_pair(spark, edges_per_task):
     assert_rows(groups, [(0, 3001), (10_000, 5000), (20_000, 2)])
 
 
-def test_long_lists_get_the_strengths_that_all_their_games_give(given):
+@pytest.mark.parametrize("entries_per_block", [1_000, 7])
+def test_long_lists_get_the_strengths_that_all_their_games_give(given, entries_per_block):
     chance = random.Random(4)
     tables = given(
         stored_top_product=[
@@ -69,7 +70,7 @@ def test_long_lists_get_the_strengths_that_all_their_games_give(given):
             for number in chance.sample(range(300), 250)
         ]
     )
-    scores = consensus_scores(tables.stored(TOP_PRODUCT))
+    scores = consensus_scores(tables.stored(TOP_PRODUCT), entries_per_block=entries_per_block)
     assert_matches_sql(scores, CONSENSUS_SCORES_SQL, tables.folder)
 
 
