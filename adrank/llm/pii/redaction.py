@@ -1,12 +1,17 @@
 """Selecting spans of personal data and replacing them. Both are projections, without a shuffle."""
 
+import codecs
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from adrank.llm.columns import bind, record, running, unwrapped, wrapped
+from adrank.llm.columns import bind, or_empty, record, running, unwrapped, wrapped
 from adrank.llm.pii.candidates import candidate_spans
 from adrank.llm.pii.model import SpanModel
 
+# The bytes of a code point in UTF-32.
+_WIDTH = 4
+
 
 def find_personal_data(documents: DataFrame, model: SpanModel) -> DataFrame:
     """Add each whole text's ``spans`` of ``(kind, start, end, certain, score)``, by start.
@@ -33,11 +38,11 @@ def find_personal_data(documents: DataFrame, model: SpanModel) -> DataFrame:
 def redact(documents: DataFrame, model: SpanModel) -> DataFrame:
     """Replace each span of ``find_personal_data`` in ``text`` by its kind, as in ``[EMAIL]``.
 
-    Spans that overlap become one mark, that of the first. A null text stays null. All other
-    columns stay as they are.
+    Spans that overlap become one mark, that of the first. A null text stays null. In a text with a
+    mark, bytes that are not UTF-8 become U+FFFD. All other columns stay as they are.
     """
     found = find_personal_data(documents.select(F.struct("*").alias("document"), "text"), model)
-    text = bind(F.col("spans"), lambda spans: _masked(F.col("text"), spans))
+    text = bind(F.col("spans"), _masked)
     return found.select(F.col("document").withField("text", text).alias("row")).select("row.*")
 
 
@@ -59,14 +64,23 @@ def _outermost(spans: Column) -> Column:
     return bind(F.sort_array(F.transform(spans, keyed))["span"], uncovered)
 
 
-def _masked(text: Column, spans: Column) -> Column:
-    def rewritten(reach: Column) -> Column:
+def _masked(spans: Column) -> Column:
+    """Gaps are cut from a fixed-width copy: in UTF-8, each would cost a scan from the start."""
+
+    def rewritten(parts: Column) -> Column:
+        wide, reach = parts["wide"], parts["reach"]
+
+        def between(start: Column, end: Column) -> Column:
+            gap = F.substr(wide, start * _WIDTH + 1, (end - start) * _WIDTH)
+            return F.decode(F.concat(F.lit(codecs.BOM_UTF32_BE), gap), "UTF-32")
+
         def gap_and_mark(span: Column, i: Column) -> Column:
-            gap = F.substr(text, reach[i] + 1, span["start"] - reach[i])
             mark = F.concat(F.lit("["), F.upper(span["kind"]), F.lit("]"))
+            gap = between(reach[i], span["start"])
             return F.when(span["start"] >= reach[i], F.concat(gap, mark))
 
-        rest = F.substr(text, F.element_at(reach, -1) + 1)
+        rest = between(F.element_at(reach, -1), (F.length(wide) / _WIDTH).cast("int"))
         return F.concat(F.concat_ws("", F.transform(spans, gap_and_mark)), rest)
 
-    return F.when(F.size(spans) == 0, text).otherwise(bind(_reach(spans), rewritten))
+    parts = record(wide=F.encode(or_empty("text"), "UTF-32"), reach=_reach(spans))
+    return F.when(F.size(spans) == 0, F.col("text")).otherwise(bind(parts, rewritten))

@@ -98,6 +98,19 @@ def test_numbers_that_only_look_personal_are_left_alone(spark, model):
     assert [row["text"] for row in rows if row["spans"]] == []
 
 
+def test_marks_stay_in_place_after_any_characters(spark, model):
+    # The texts are made up, and the first two are deliberately not valid UTF-8.
+    expected = {
+        b"\xe2 to ann@example.org now": "\ufffd to [EMAIL] now",
+        b"\xf0 \xf0 to ann@example.org": "\ufffd \ufffd to [EMAIL]",
+        "\ufeff😀 ann@example.org\ufeffé 10.0.0.1".encode(): "\ufeff😀 [EMAIL]\ufeffé [IP]",
+        ("ann@example.org" + " é" * 60 + " ").encode() * 9_000: f"[EMAIL]{' é' * 60} " * 9_000,
+    }
+    raw = spark.createDataFrame(list(expected.items()), "text binary, expected string")
+    rows = dicts(redact(raw.withColumn("text", raw["text"].cast("string")), model))
+    assert [row["text"] == row["expected"] for row in rows] == [True] * len(expected)
+
+
 def test_odd_rows(odd_documents, no_documents, model):
     result = find_personal_data(odd_documents, model)
     rows = dicts(result)
