@@ -67,15 +67,25 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
     """Apply all stages to the ``documents`` table in ``sf_dir``.
 
     Given ``output_dir``, each stage's result stays in the folder of its name there, and a run that
-    was stopped resumes after the last stage that it finished.
+    was stopped resumes after the last stage that it finished. A result is used again only while the
+    files that it was made from are unchanged, so a new corpus or a redone stage renews all after it.
     """
     docs = Corpus(spark, sf_dir).documents
     for name, stage in STAGES:
-        folder = f"{output_dir}/{name}"
         if not output_dir:
             docs = materialize(stage(spark, docs, sf_dir))
-        elif Location(spark, f"{folder}/_SUCCESS").exists():
-            docs = spark.read.parquet(folder)
-        else:
-            docs = write_table(stage(spark, docs, sf_dir), folder)
+            continue
+        folder = Location(spark, output_dir) / name
+        receipt, version = folder / "_made_from", _version(docs)
+        if not receipt.exists() or receipt.read_text() != version:
+            write_table(stage(spark, docs, sf_dir), folder.uri)
+            receipt.write_text(version)
+        docs = spark.read.parquet(folder.uri)
     return docs
+
+
+def _version(table: DataFrame) -> str:
+    """A digest of the paths, sizes and times of change of the files that hold a table's rows."""
+    marks = (f"_metadata.file_{mark}" for mark in ("path", "size", "modification_time"))
+    files = table.select(F.xxhash64(*marks).alias("file")).distinct()
+    return str(files.agg(F.bit_xor("file")).first()[0])
