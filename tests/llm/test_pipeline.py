@@ -64,3 +64,27 @@ def test_a_stopped_run_resumes_after_its_last_finished_stage(spark, tmp_path, mo
         corpus_pipeline.run(spark, str(tmp_path), str(tmp_path / "out"))
     assert corpus_pipeline.run(spark, str(tmp_path), str(tmp_path / "out")).count() == 7
     assert len(calls) == 3
+
+
+def test_a_result_is_used_again_only_while_its_input_is_unchanged(spark, tmp_path, monkeypatch):
+    calls, corpus, output = [], str(tmp_path / "corpus"), tmp_path / "stages"
+
+    def stage(name):
+        return name, lambda spark, docs, sf_dir: calls.append(name) or docs
+
+    def deliver(text):
+        row = spark.range(1).selectExpr("id AS doc_id", f"'{text}' AS text")
+        row.write.mode("overwrite").parquet(f"{corpus}/documents.parquet")
+
+    def outcome():
+        calls.clear()
+        return corpus_pipeline.run(spark, corpus, str(output)).first()["text"], calls
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [stage("first"), stage("second")])
+    deliver("old")
+    assert outcome() == ("old", ["first", "second"])
+    assert outcome() == ("old", [])
+    (output / "first" / "_made_from").write_text("")
+    assert outcome() == ("old", ["first", "second"])
+    deliver("new")
+    assert outcome() == ("new", ["first", "second"])
