@@ -1,10 +1,14 @@
 """Turning texts into token ids, and cutting those into pieces."""
 
+import string
 from collections.abc import Callable, Iterator
-from itertools import chain, pairwise
+from functools import partial
+from itertools import chain, compress, pairwise
+from operator import not_
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from adrank.llm.kernels.words import chunks, offsets_of, ranges, remembering, split_words
@@ -12,7 +16,11 @@ from adrank.llm.kernels.words import chunks, offsets_of, ranges, remembering, sp
 ID_TYPE = np.dtype("<u4")
 
 _WORDS_PER_CALL = 2_000
-_SPACING_PROBE = " It's  one,\ttwo .\r\n3 4 "
+_LETTERS = string.ascii_letters + "ßàáâãäåæçèéêëìíîïñòóôõöøùúûüýÿ"
+_MARKS = ".,;:!?"
+_PROBE = " It's  one,\ttwo .\r\n3 4 " + " ".join(
+    word + mark for word in (string.ascii_letters, _LETTERS) for mark in _MARKS
+)
 
 # Gives the ids of all texts in a row, and how many each text has.
 Encoder = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
@@ -45,32 +53,67 @@ def cut_pieces(
 
 
 def _encoder(tokenizer: Tokenizer) -> Encoder:
-    """A tokenizer that drops white space is asked once per distinct word, others once per text."""
+    """The cheapest way to ask the tokenizer that gives the same ids for the probe as a plain call.
+
+    One that drops white space is asked once per distinct word. If it also ignores case and cuts off
+    punctuation, the spellings of a word share one call. Others are asked once per text.
+    """
     tokenizer.no_truncation()
     tokenizer.no_padding()
 
-    def ids_of(text: str) -> list[int]:
-        return tokenizer.encode(text, add_special_tokens=False).ids
-
     def by_text(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        ids = [np.array(ids_of(text), ID_TYPE) for text in texts.to_pylist()]
+        encodings = (tokenizer.encode(text, add_special_tokens=False) for text in texts.to_pylist())
+        ids = [np.array(encoding.ids, ID_TYPE) for encoding in encodings]
         return np.concatenate(ids), np.array([len(own) for own in ids])
 
+    shortcuts = (
+        _by_word(_folded, partial(_encode_folded, tokenizer, Tokenizer(tokenizer.model))),
+        _by_word(lambda words: words, partial(_encode_words, tokenizer)),
+    )
+    probe = pa.array([_PROBE])
+    faithful = (way for way in shortcuts if np.array_equal(way(probe)[0], by_text(probe)[0]))
+    return next(faithful, by_text)
+
+
+def _by_word(
+    respell: Callable[[pa.Array], pa.Array], encode: Callable[[list[str]], list[bytes]]
+) -> Encoder:
+    """Texts are put together from words, and these from the parts that ``respell`` sets apart."""
+
     @remembering
-    def packed_ids(words: list[str]) -> list[bytes]:
-        starts = range(0, len(words), _WORDS_PER_CALL)
-        calls = (_encode_words(tokenizer, words[at : at + _WORDS_PER_CALL]) for at in starts)
-        return list(chain.from_iterable(calls))
+    def packed_ids(parts: list[str]) -> list[bytes]:
+        starts = range(0, len(parts), _WORDS_PER_CALL)
+        return list(chain.from_iterable(encode(parts[at : at + _WORDS_PER_CALL]) for at in starts))
 
-    def by_word(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    def encoder(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         words = split_words(texts)
-        packed = packed_ids(words.distinct)
+        parts = split_words(respell(words.distinct))
+        packed = packed_ids(parts.distinct)
+        ids = np.frombuffer(b"".join(packed), ID_TYPE)
         sizes = np.fromiter(map(len, packed), np.int64, len(packed)) // ID_TYPE.itemsize
-        places = ranges(offsets_of(sizes)[words.codes], sizes[words.codes])
-        return np.frombuffer(b"".join(packed), ID_TYPE)[places], words.totals(sizes)
+        for wholes in (parts, words):
+            places = ranges(offsets_of(sizes)[wholes.codes], sizes[wholes.codes])
+            ids, sizes = ids[places], wholes.totals(sizes)
+        return ids, sizes
+
+    return encoder
+
+
+def _folded(words: pa.Array) -> pa.Array:
+    """Words of plain letters with A to Z in lower case, and a space before a final mark."""
+    plain = pc.match_substring_regex(words, f"^[{_LETTERS}]+[{_MARKS}]?$")
+    folded = pc.ascii_lower(words)
+    for mark in _MARKS:
+        folded = pc.replace_substring(folded, mark, f" {mark}")
+    return pc.if_else(plain, folded, words)
+
 
-    word_by_word = [i for word in _SPACING_PROBE.split() for i in ids_of(word)]
-    return by_word if ids_of(_SPACING_PROBE) == word_by_word else by_text
+def _encode_folded(tokenizer: Tokenizer, model_alone: Tokenizer, words: list[str]) -> list[bytes]:
+    """Runs of a to z need no normalising or splitting, so they go straight to the model."""
+    bare = [word.isascii() and word.isalpha() and word.islower() for word in words]
+    quick = iter(_encode_words(model_alone, list(compress(words, bare))))
+    full = iter(_encode_words(tokenizer, list(compress(words, map(not_, bare)))))
+    return [next(quick if is_bare else full) for is_bare in bare]
 
 
 def _encode_words(tokenizer: Tokenizer, words: list[str]) -> list[bytes]:
