@@ -31,6 +31,9 @@ CUES = {
 
 _CONTEXT = 24
 _DIGIT = "[0-9]"
+_MAILBOX = r"[\w.%+-]++"
+_AT = r"(?: ?[\[(]at[\])] ?| at | @ )"
+_DOT = r"(?: ?[\[(]dot[\])] ?| dot |\.)"
 
 
 def _digits(value: Column) -> Column:
@@ -51,7 +54,8 @@ def _passes_luhn(value: Column, shortest: int) -> Column:
 class Generator:
     """Proposes the matches of ``pattern`` in texts where the cheaper ``hint`` occurs.
 
-    With a ``proof``, only the matches that pass it are proposed, and they are certain.
+    Every text with a match must hold the hint, or else that match is lost. With a ``proof``, only
+    the matches that pass it are proposed, and they are certain.
     """
 
     kind: str
@@ -92,9 +96,10 @@ GENERATORS = (
     Generator("secret", "AKIA", r"AKIA[A-Z0-9]{16}"),
     Generator(
         "email",
-        r"[\[( ](?:at[\])]|dot |@ )",
-        r"(?<![\w.%+-])[\w.%+-]++(?: ?[\[(]at[\])] ?| at | @ )[\w-]++"
-        r"(?:(?: ?[\[(]dot[\])] ?| dot |\.)[\w-]++)++",
+        r"[\[( ](?:at[\]) ]|@ )",
+        # An "at" that a whole address follows, as in "me at jo.doe@example.org", is just a word.
+        rf"(?<![\w.%+-]){_MAILBOX}(?! at {_MAILBOX}(?:@|{_AT})[\w-]++{_DOT}[A-Za-z])"
+        rf"{_AT}[\w-]++(?:{_DOT}[\w-]++)++",
     ),
 )
 
@@ -161,7 +166,7 @@ def _features(span: Column) -> Column:
         value.rlike("^[0-9a-fA-F-]+$"),
         value.rlike(r"^\(?[0-9]{3}\)?[ .-][0-9]{2,3}[ .-][0-9]{4}$"),
         value.rlike(r"^(?:19|20)[0-9]{2}\b|\b(?:19|20)[0-9]{2}$"),
-        value.rlike(r"[\[(]at[\])]| dot | @ "),
+        value.rlike(r"[\[(](?:at|dot)[\])]| dot | @ "),
         value.rlike("^(?:AKIA|ghp_|sk-|xox[bp]-)"),
     ]
     context = [

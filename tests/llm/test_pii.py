@@ -3,9 +3,12 @@
 import hashlib
 import random
 import re
+from itertools import product
 
 import pytest
+from pyspark.sql import functions as F
 
+from adrank.llm.pii.candidates import GENERATORS
 from adrank.llm.pii.examples import invented_examples
 from adrank.llm.pii.model import default_span_model
 from adrank.llm.pii.redaction import find_personal_data, redact
@@ -84,6 +87,34 @@ def test_context_decides_and_overlaps_become_one_mark(spark, model):
     assert [row["text"] for row in rows] == [after or before for before, after in texts.items()]
 
 
+def test_no_hint_hides_a_match_of_its_pattern(spark):
+    ats = (" at ", " @ ", "[at]", "(at)", " [at] ", " (at) ")
+    dots = (".", " dot ", "[dot]", "(dot)", " [dot] ", " (dot) ")
+    spelled = [(f"jane{at}example{dot}org",) for at, dot in product(ats, dots)]
+    texts = spark.createDataFrame([*spelled, ("a@b.c",), ("+1 555 010 0199",)], "text string")
+    texts = texts.union(invented_examples(spark).select("text"))
+    text = F.col("text")
+    hinted = (F.bool_and(F.when(text.rlike(g.pattern), text.rlike(g.hint))) for g in GENERATORS)
+    assert list(texts.agg(*hinted).first()) == [True] * len(GENERATORS)
+
+
+def test_spelled_out_addresses_are_redacted_and_prose_is_not(spark, model):
+    texts = {
+        "email: jane at example.com": "email: [EMAIL]",
+        "contact jane at example [dot] com": "contact [EMAIL]",
+        "jane at example(dot)org": "[EMAIL]",
+        "ask jane at example[dot]org today": "ask [EMAIL] today",
+        "contact me at jane.doe@example.com": "contact me at [EMAIL]",
+        "contact me at jane.doe at example.com": "contact me at [EMAIL]",
+        "email us at jane.doe [at] example [dot] com": "email us at [EMAIL]",
+        "we met at noon and looked at the report": None,
+        "the manual is available at example.com today": None,
+        "they stayed at home.Then it rained": None,
+    }
+    rows = dicts(redact(documents(spark, list(enumerate(texts))), model))
+    assert [row["text"] for row in rows] == [after or before for before, after in texts.items()]
+
+
 def test_numbers_that_only_look_personal_are_left_alone(spark, model):
     values = """
         4111111111111112|4111 1111 1111 1112|1234-5678-9012-3456|300.400.500.600|999.1.2.3|v10.20.30
