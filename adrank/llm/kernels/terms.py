@@ -52,6 +52,15 @@ def tally_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch({"term": terms, "texts": texts, "positives": positives})
 
 
+def list_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row for each distinct ``term`` of each ``text``, after the text's other columns."""
+    for batch in batches:
+        for chunk in chunks(batch["text"]):
+            found = count_terms(batch["text"][chunk])
+            rows = batch.drop_columns("text")[chunk].take(found.text)
+            yield rows.append_column("term", found.vocabulary.take(found.term))
+
+
 def term_vectors(batches: Iterator[pa.Array], vocabulary: list[str]) -> Iterator[pa.Array]:
     """Each text's ``terms``, as rising places in ``vocabulary``, and their ``counts``.
 

@@ -2,8 +2,9 @@
 
 A text is toxic by a few of its words, and a cosine over all words would drown these in its topic.
 Texts are therefore compared in the terms that the labels single out (Yang and Pedersen, 1997), and
-in one more for all their words together, against which a stray term weighs little. In that space
-the search is exact.
+in one more for all their words together, against which a stray term weighs little. A term's TF-IDF
+weight is scaled by its gain, so one that few examples back counts for less than a sure one. In that
+space the search is exact.
 """
 
 from collections.abc import Iterator
@@ -17,7 +18,8 @@ from pyspark.sql import functions as F
 
 from adrank.llm.columns import or_empty, unwrapped, wrapped
 from adrank.llm.kernels.block_max import BlockMaxIndex, cast_votes, votes_of_others
-from adrank.llm.kernels.terms import tally_terms, term_vectors
+from adrank.llm.kernels.terms import list_terms, tally_terms, term_vectors
+from adrank.llm.near_duplicates import link_near_duplicates
 from adrank.llm.numbering import seeded_fraction
 from adrank.session import materialize
 
@@ -26,7 +28,6 @@ SIGNIFICANT = 6.63
 # A term's toxic share, with so many average texts added, must get this far from the average to 1.
 PRIOR_TEXTS = 3
 LEAST_GAIN = 0.3
-TERMS_PER_EXAMPLE = 5
 
 
 @dataclass(frozen=True)
@@ -68,7 +69,8 @@ def fit_toxicity(
     )
     texts = documents.select(F.col("doc_id").cast("long"), or_empty("text").alias("text"))
     texts = texts.join(F.broadcast(sample), "doc_id", "left")
-    vocabulary = _telling_terms(texts.where(F.isnotnull("label")), max_terms)
+    gains = _telling_terms(texts.where(F.isnotnull("label")), max_terms)
+    vocabulary = list(gains)
 
     vectors = materialize(texts.select("doc_id", "label", _vector(vocabulary).alias("vector")))
     examples = vectors.where(F.isnotnull("label"))
@@ -81,7 +83,7 @@ def fit_toxicity(
         indexed["doc_id"].combine_chunks(),
         indexed["label"].to_numpy(),
         indexed["vector"].combine_chunks(),
-        _idf(vectors, len(vocabulary) + 1),
+        _idf(vectors, len(vocabulary) + 1) * [*gains.values(), 1],
     )
     votes = examples.mapInArrow(partial(votes_of_others, index, k), "vote double, label int")
     return ToxicityModel(vocabulary, index, k, *_calibrate(votes))
@@ -107,11 +109,19 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     return unwrapped(voted.withColumn("score", score), "score", "evidence_ids", "evidence_cosines")
 
 
-def _telling_terms(examples: DataFrame, max_terms: int) -> list[str]:
-    """The terms whose texts are toxic far more often than chance explains, surest first."""
-    total, toxic = examples.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
+def _telling_terms(examples: DataFrame, max_terms: int) -> dict[str, float]:
+    """The terms whose texts are toxic far more often than chance explains, surest first.
+
+    Each comes with its gain: how far its toxic share gets from the average to 1.
+
+    All rare words of a toxic text would look telling once it has many near copies. So the texts of
+    one class of near duplicates and one label count as a single text that holds all their terms.
+    """
+    examples = _with_classes(examples)
+    counted = examples.select("class_id", "label").distinct()
+    total, toxic = counted.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
     if not 0 < toxic < total:
-        return []
+        return {}
     texts, positives, prior = F.col("texts"), F.col("positives"), toxic / total
 
     def surprise(hits: Column, size: Column) -> Column:
@@ -121,14 +131,33 @@ def _telling_terms(examples: DataFrame, max_terms: int) -> list[str]:
     g_statistic = surprise(positives, texts) + surprise(toxic - positives, total - texts)
     precision = (positives + PRIOR_TEXTS * prior) / (texts + PRIOR_TEXTS)
     terms = (
-        examples.select("text", "label")
-        .mapInArrow(tally_terms, "term string, texts long, positives long")
+        _tallies(examples)
         .groupBy("term")
         .agg(F.sum(texts).alias("texts"), F.sum(positives).alias("positives"))
         .where(precision >= prior + LEAST_GAIN * (1 - prior))
         .where(g_statistic >= SIGNIFICANT)
     )
-    return [row.term for row in terms.orderBy(precision.desc(), "term").take(max_terms)]
+    gains = terms.select("term", ((precision - prior) / (1 - prior)).alias("gain"))
+    return dict(gains.orderBy(F.desc("gain"), "term").take(max_terms))
+
+
+def _with_classes(examples: DataFrame) -> DataFrame:
+    """Add ``class_id`` and ``class_size``. Rows get new ids, as different texts may share one."""
+    numbered = materialize(examples.withColumn("doc_id", F.monotonically_increasing_id()))
+    return numbered.join(materialize(link_near_duplicates(numbered)), "doc_id")
+
+
+def _tallies(examples: DataFrame) -> DataFrame:
+    """Partial counts of each ``term``'s ``texts`` and ``positives``, once per class and label."""
+    single = examples.where("class_size = 1").select("text", "label")
+    copied = (
+        examples.where("class_size > 1")
+        .select("text", "class_id", "label")
+        .mapInArrow(list_terms, "class_id long, label int, term string")
+        .distinct()
+        .select("term", F.lit(1).alias("texts"), F.col("label").alias("positives"))
+    )
+    return single.mapInArrow(tally_terms, "term string, texts long, positives long").union(copied)
 
 
 def _vector(vocabulary: list[str]) -> Column:
@@ -140,21 +169,11 @@ def _vector(vocabulary: list[str]) -> Column:
 
 
 def _idf(vectors: DataFrame, size: int) -> np.ndarray:
-    """Each term's inverse document frequency, or 0 if it is not among any toxic example's surest.
-
-    All rare words of a toxic text look telling once it has many near copies. But the copies agree
-    on which few are the surest, and so the others drop out. The last term, of all words, stays.
-    """
-    nominated = F.bool_or((F.col("label") == 1) & (F.col("place") < TERMS_PER_EXAMPLE))
-    frequencies = (
-        vectors.select("label", F.posexplode("vector.terms").alias("place", "term"))
-        .groupBy("term")
-        .agg(F.count("*").alias("texts"), nominated.alias("nominated"))
-        .where(F.col("nominated") | (F.col("term") == size - 1))
-        .toArrow()
-    )
+    """Each term's inverse document frequency."""
+    frequencies = vectors.select(F.explode("vector.terms").alias("term")).groupBy("term").count()
+    counted = frequencies.toArrow()
     idf = np.zeros(size)
-    terms, texts = (frequencies[name].to_numpy() for name in ("term", "texts"))
+    terms, texts = (counted[name].to_numpy() for name in ("term", "count"))
     idf[terms] = 1 + np.log(vectors.count() / texts)
     return idf
 

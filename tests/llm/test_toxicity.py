@@ -66,6 +66,28 @@ def test_unlabelled_texts_are_judged_by_their_insults_despite_many_toxic_copies(
         assert row["score"] == pytest.approx(odds / (1 + odds))
 
 
+def test_an_insult_seen_only_beside_surer_ones_still_counts(spark):
+    def text(doc_id):
+        insults = "quxlingest fozz" if doc_id % 10 == 0 else "quxlingest"
+        return f"{prose(doc_id)} {insults}" if doc_id % 5 == 0 else prose(doc_id)
+
+    corpus = documents(spark, [(doc_id, text(doc_id)) for doc_id in range(200)])
+    labels = spark.createDataFrame([(i, int(i % 5 == 0)) for i in range(200)], LABELS)
+    model = fit_toxicity(corpus, labels)
+    assert model.index.idf[model.vocabulary.index("fozz")] > 0
+    [row] = dicts(score_toxicity(documents(spark, [(200, "fozz, you fozz")]), model))
+    assert row["score"] >= 0.5
+
+
+def test_near_copies_count_once_but_for_all_their_terms(spark):
+    clean = [prose(seed) for seed in range(1, 61)]
+    copies = [f"{prose(0, 200)} teapot {end}" for end in ("one", "one", "two", "three", "jynx")]
+    texts = [*clean, *copies, "you jynx", "what a zorp", "zorp off"]
+    labels = spark.createDataFrame([(i, int(i >= len(clean))) for i in range(len(texts))], LABELS)
+    model = fit_toxicity(documents(spark, list(enumerate(texts))).repartition(3), labels)
+    assert {"teapot", "jynx", "zorp"} & set(model.vocabulary) == {"jynx", "zorp"}
+
+
 def test_odd_rows(spark, odd_documents, no_documents):
     labels = spark.createDataFrame([(1, 0), (3, 1), (4, 0), (6, 0), (8, 0)], LABELS)
     result = score_toxicity(odd_documents, fit_toxicity(odd_documents, labels))
