@@ -4,20 +4,26 @@ Within a list, every two products play a game that the one with more views wins.
 of the minorise-maximise update needs, for each entry, the sum of ``1 / (own + other strength)``
 over its list. That sum is taken in a separable form, so the games are never formed, the cost is
 linear in the entries, and neither a long list nor a large advertiser has to fit one task.
+
+Advertisers do not affect each other, so one of bounded size is shuffled once and then iterated
+within its task. Only the larger ones are shuffled in every iteration.
 """
 
-import numpy as np
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from adrank.functions.arrays import json_literal
 from adrank.functions.text import is_placeholder
-from adrank.operators.skew import salted_join
-from adrank.schemas import LIST_KEY, PRODUCT_KEY
+from adrank.learning.strengths import fit_advertisers, reciprocal_terms
+from adrank.operators.skew import lookup_join, salted_join
+from adrank.schemas import KEY, LIST_KEY, PRODUCT_KEY
 from adrank.session import materialize
 
-# The step of the quadrature in reciprocal_terms, which is then exact to about 1e-12.
-_STEP = 0.3
+BLOCKS_PER_TASK = 50
+
+_SCORES = "advertiser_id string, product_id string, games bigint, wins double, strength double"
 
 
 def consensus_scores(
@@ -25,10 +31,33 @@ def consensus_scores(
 ) -> DataFrame:
     """Each product's ``games``, ``wins`` (a tie is half) and ``strength`` over all dates.
 
-    Lists are cut into blocks of about ``entries_per_block``, which spreads a long one over many
-    tasks and does not change the result.
+    An advertiser whose entries fill more than ``BLOCKS_PER_TASK`` blocks of ``entries_per_block``
+    is spread over many tasks, and so is each long list of it. That does not change the result.
     """
-    entries = stored_top_product.where(~is_placeholder() & F.col("views").isNotNull())
+    entries = stored_top_product.where(~is_placeholder()).select(*KEY, "views").dropna()
+    sizes = entries.groupBy("advertiser_id").count()
+    too_many = F.col("count") > BLOCKS_PER_TASK * entries_per_block
+    large = materialize(sizes.where(too_many).drop("count"))
+    if large.isEmpty():
+        return _within_tasks(entries, iterations)
+    of_small, of_large = (
+        lookup_join(entries, large, ["advertiser_id"], how) for how in ("left_anti", "left_semi")
+    )
+    spread = _across_tasks(materialize(of_large), iterations, entries_per_block)
+    return _within_tasks(of_small, iterations).unionByName(spread)
+
+
+def _within_tasks(entries: DataFrame, iterations: int) -> DataFrame:
+    return (
+        entries.repartition("advertiser_id")
+        .withColumns(_results(F.lit(1)))
+        .drop("views")
+        .sortWithinPartitions("advertiser_id", "date")
+        .mapInArrow(partial(fit_advertisers, iterations=iterations), _SCORES)
+    )
+
+
+def _across_tasks(entries: DataFrame, iterations: int, entries_per_block: int) -> DataFrame:
     ties = entries.groupBy(*LIST_KEY, "views").count().withColumns(_results(F.col("count")))
     blocks = F.ceil((F.col("games") + 1) / entries_per_block)
     block = F.pmod(F.xxhash64("product_id"), blocks)
@@ -103,15 +132,3 @@ def _results(products: Column) -> dict[str, Column]:
         "games": F.sum(products).over(own_list) - 1,
         "wins": F.sum(products).over(by_views) - (equal + 1) / 2,
     }
-
-
-def reciprocal_terms(smallest: float, largest: float) -> list[dict[str, float]]:
-    """Terms whose ``weight * exp(-rate * x)`` add up to ``1 / x``, for any x in this range.
-
-    They are the trapezoid rule for the integral of ``exp(-rate * x)`` over all rates, after the
-    double exponential substitution ``rate = exp(u - exp(-u)) / largest`` (Takahasi and Mori, 1974).
-    """
-    nodes = np.arange(-3.5, np.log(35 * largest / smallest) + _STEP, _STEP)
-    rates = np.exp(nodes - np.exp(-nodes)) / largest
-    weights = _STEP * rates * (1 + np.exp(-nodes))
-    return [{"rate": rate, "weight": weight} for rate, weight in zip(rates, weights)]

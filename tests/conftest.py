@@ -1,5 +1,6 @@
 import os
 import sys
+import uuid
 from pathlib import Path
 
 import pytest
@@ -75,3 +76,23 @@ def tables(request):
 def given(spark, tmp_path_factory):
     """Builds tables from the rows given by table name; all others are empty."""
     return lambda **rows: Tables(spark, write_tables(tmp_path_factory.mktemp("given"), **rows))
+
+
+@pytest.fixture
+def stages_of(spark):
+    """Runs a job; gives the number of tasks in each stage that it ran."""
+    context, tracker = spark.sparkContext, spark.sparkContext.statusTracker()
+
+    def stages_of(job):
+        group = uuid.uuid4().hex
+        context.setLocalProperty("spark.jobGroup.id", group)
+        try:
+            job()
+        finally:
+            context.setLocalProperty("spark.jobGroup.id", None)
+        context._jsc.sc().listenerBus().waitUntilEmpty()
+        jobs = map(tracker.getJobInfo, sorted(tracker.getJobIdsForGroup(group)))
+        stages = (tracker.getStageInfo(stage) for job in jobs for stage in job.stageIds)
+        return [stage.numCompletedTasks for stage in stages if stage and stage.numCompletedTasks]
+
+    return stages_of

@@ -74,6 +74,32 @@ def test_long_lists_get_the_strengths_that_all_their_games_give(given, entries_p
     assert_matches_sql(scores, CONSENSUS_SCORES_SQL, tables.folder)
 
 
+def lists_of(**lengths):
+    chance = random.Random(5)
+    return [
+        (date(2024, 11, day), advertiser, f"p{number}", chance.randrange(9))
+        for advertiser, length in lengths.items()
+        for day in (1, 2, 3)
+        for number in chance.sample(range(2 * length), length)
+    ]
+
+
+def test_more_iterations_cost_small_advertisers_no_more_shuffles(given, stages_of):
+    stored = given(stored_top_product=lists_of(a=20, b=3)).stored(TOP_PRODUCT)
+    once = stages_of(lambda: consensus_scores(stored, iterations=1).collect())
+    assert len(stages_of(lambda: consensus_scores(stored, iterations=3).collect())) == len(once)
+
+
+def test_advertisers_of_any_size_get_their_strengths_across_arrow_batches(spark, given):
+    tables = given(stored_top_product=lists_of(a=1, b=12, c=40, d=2, e=1))
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 5)
+    try:
+        scores = consensus_scores(tables.stored(TOP_PRODUCT), entries_per_block=2)
+        assert_matches_sql(scores, CONSENSUS_SCORES_SQL, tables.folder)
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+
+
 @pytest.mark.parametrize("smallest, largest", [(2, 2), (0.01, 30), (1e-12, 1e9)])
 def test_reciprocals_are_sums_of_few_exponentials(smallest, largest):
     terms, x = reciprocal_terms(smallest, largest), np.geomspace(smallest, largest, 1000)
