@@ -9,8 +9,9 @@ from adrank.functions.dates import decay, periods_holding
 from adrank.functions.rates import successes, wilson_lower_bound
 from adrank.models import LIST_SIZE, Rankings
 from adrank.operators.counts import RATED_TYPES, ad_counts, add_up, view_counts
-from adrank.operators.events import Logs, filter_active
+from adrank.operators.events import Logs, filter_active, filter_period
 from adrank.operators.ranking import best_first, top_k, top_k_by_ctr
+from adrank.operators.spreading import spread_by
 from adrank.operators.stored_lists import MODEL_LIST_KEY, recommended_rows, stored_order
 from adrank.schemas import KEY, LIST_KEY, PRODUCT_KEY
 
@@ -24,9 +25,12 @@ def rolling_top_ctr(
     k: int = LIST_SIZE,
 ) -> DataFrame:
     """Daily lists by the click-through rate over a trailing period, which makes them steadier."""
-    daily = ad_counts(ads_views, first - timedelta(days=period_days - 1), last)
+    start = first - timedelta(days=period_days - 1)
+    daily = ad_counts(ads_views, start, last)
+    # There are no more daily counts than events, and counting those takes only their dates.
+    most_rows = period_days * filter_period(ads_views, start, last).count()
     # Partitioned by product first, a day's count is shuffled once rather than once per period.
-    periods = daily.repartition(*PRODUCT_KEY).withColumn(
+    periods = spread_by(daily, PRODUCT_KEY, most_rows).withColumn(
         "date", F.explode(periods_holding(F.col("date"), period_days, first, last))
     )
     ranked = top_k_by_ctr(add_up(periods, KEY, RATED_TYPES), k)

@@ -81,6 +81,27 @@ def test_an_upsert_shuffles_only_the_day_that_it_changes(odd):
     assert "Not(EqualTo(date," in other_days and "Exchange" not in other_days
 
 
+@pytest.fixture
+def widest_stage(spark, given, stages_of, monkeypatch):
+    """The most tasks in a stage of a query, over so many products per core, at 20 rows a task."""
+    monkeypatch.setattr("adrank.operators.spreading.ROWS_PER_TASK", 20)
+
+    def widest_stage(name, products_per_core):
+        products = range(products_per_core * spark.sparkContext.defaultParallelism)
+        tables = given(
+            advertisers=[("a",)],
+            ads_views=[("a", f"p{number}", "click", str(RUN_DATE)) for number in products],
+            product_views=[("a", f"p{number}", str(RUN_DATE)) for number in products],
+        )
+        return max(stages_of(lambda: catalog()[name](spark, tables.folder).collect()))
+
+    return widest_stage
+
+
+def test_trailing_weeks_of_more_products_are_added_up_by_more_tasks(widest_stage):
+    assert widest_stage("rolling_week_top_ctr", 12) > 2 * widest_stage("rolling_week_top_ctr", 4)
+
+
 def test_only_small_tables_fit_a_broadcast(spark):
     assert fits_broadcast(spark.range(1000))
     assert not fits_broadcast(spark.range(10**12))
