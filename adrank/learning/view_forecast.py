@@ -11,6 +11,7 @@ from adrank.functions.rates import total
 from adrank.learning.training import RIDGE, Evaluated, fit_linear, write_report
 from adrank.operators.counts import view_counts
 from adrank.operators.events import filter_active
+from adrank.operators.spreading import spread_by
 from adrank.schemas import KEY, PRODUCT_KEY
 from adrank.session import materialize
 from adrank.sources.partitioned_table import partitions_in
@@ -53,7 +54,7 @@ def _cases(daily: DataFrame, days: set[date]) -> DataFrame:
         return total(F.when(age.between(youngest, oldest), F.col("views")))
 
     return (
-        daily.repartition(*PRODUCT_KEY)
+        spread_by(daily, PRODUCT_KEY, (LOOK_BACK + 1) * daily.count())
         .withColumnRenamed("date", "viewed_on")
         .withColumn("date", F.explode(bears_on))
         .where(F.array_contains(date_array(days), F.col("date")))

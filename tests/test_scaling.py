@@ -102,6 +102,10 @@ def test_trailing_weeks_of_more_products_are_added_up_by_more_tasks(widest_stage
     assert widest_stage("rolling_week_top_ctr", 12) > 2 * widest_stage("rolling_week_top_ctr", 4)
 
 
+def test_forecast_cases_of_more_products_are_built_by_more_tasks(widest_stage):
+    assert widest_stage("view_forecast", 12) > 2 * widest_stage("view_forecast", 4)
+
+
 def test_only_small_tables_fit_a_broadcast(spark):
     assert fits_broadcast(spark.range(1000))
     assert not fits_broadcast(spark.range(10**12))
