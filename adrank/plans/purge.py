@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from adrank.functions.rates import total
 from adrank.functions.text import blank_to_null
 from adrank.operators.ranking import union_all
-from adrank.operators.skew import lookup_join
+from adrank.operators.skew import fits_broadcast, lookup_join
 from adrank.operators.stats import union_advertisers
 from adrank.schemas import ADVERTISERS
-from adrank.session import materialize, side_by_side
+from adrank.session import materialize, side_by_side, small_splits
 from adrank.sources.files import Location
 from adrank.sources.partitioned_table import PartitionedTable, partitions_in
 from adrank.sources.store import Store
@@ -28,16 +28,20 @@ def purge_former_advertisers(
     """
     former = _record_former(store, advertisers)
     before = materialize(_row_counts(tables, "rows_before"))
-    doomed = materialize(before.join(former, "advertiser_id", "left_semi"))
 
     def spared(rows: DataFrame) -> DataFrame:
         return lookup_join(rows, former, ["advertiser_id"], "left_anti")
 
     def purge(name: str) -> None:
-        holding = partitions_in(doomed.where(F.col("source") == name), "partition")
-        tables[name].rewrite(holding, spared)
+        # A broadcast join leaves the rows in their tasks, and so grouped as they were stored.
+        table = tables[name].without_regrouping() if fits_broadcast(former) else tables[name]
+        label = F.col(table.partition).cast("string").alias("label")
+        keys = table.read().select("advertiser_id", label)
+        doomed = lookup_join(keys, former, ["advertiser_id"], "left_semi")
+        table.rewrite(partitions_in(doomed, "label"), spared)
 
-    side_by_side(store.spark, purge, tables)
+    with small_splits(store.spark):
+        side_by_side(store.spark, purge, tables)
     counts = union_all(before, _row_counts(tables, "rows_after")).groupBy("source", "advertiser_id")
     account = counts.agg(*(total(name).alias(name) for name in ("rows_before", "rows_after")))
     return store.write_report("purged", account)
@@ -60,7 +64,6 @@ def _row_counts(tables: Mapping[str, PartitionedTable], column: str) -> DataFram
     keys = (
         table.read().select(
             F.lit(name).alias("source"),
-            F.col(table.partition).cast("string").alias("partition"),
             blank_to_null(F.col("advertiser_id")).alias("advertiser_id"),
         )
         for name, table in tables.items()

@@ -11,7 +11,7 @@ from adrank.plans import archive, loads, purge
 from adrank.plans.reconcile import reconcile
 from adrank.queries.common_sql import STATISTICS, STORED
 from adrank.queries.defaults import RUN_DATE
-from adrank.session import side_by_side, work_folder
+from adrank.session import side_by_side, small_splits, work_folder
 from adrank.sources.database import Database
 from adrank.sources.partitioned_table import PartitionedTable
 from adrank.sources.store import Store
@@ -68,11 +68,12 @@ def purge_former_advertisers(
         rows, part = filing[name]
         filed = rows.withColumn("part", part)
         table = PartitionedTable(spark, f"{store.root}/{name}", filed.schema, (), "part")
-        table.replace(filed)
+        table.without_regrouping().replace(filed)
         return table
 
     results = {f"stored_{model.table}": store.table(model) for model in MODELS}
-    copies = side_by_side(spark, copy, filing) | results
+    with small_splits(spark):
+        copies = side_by_side(spark, copy, filing) | results
     return purge.purge_former_advertisers(store, copies, tables.advertisers)
 
 

@@ -7,6 +7,7 @@ Until they are in place, readers take them from there, and the next writer finis
 There is one writer at a time, and a DataFrame read before a change must be read again after it.
 """
 
+import copy
 import json
 import uuid
 from collections.abc import Callable, Collection, Sequence
@@ -54,6 +55,7 @@ class PartitionedTable:
         self.schema = schema
         self.key = key
         self.partition = partition
+        self._regroups = True
         self.root = Location(spark, path)
         self._note = self.root / "_pending.json"
         self._ledger = self.root / "_applied"
@@ -78,6 +80,16 @@ class PartitionedTable:
             raise ValueError(f"the table at {self.root.uri} has other columns:\n{stored}")
         return self
 
+    def without_regrouping(self) -> Self:
+        """The same table, written without the shuffle that brings a partition's rows together.
+
+        Each task writes a file for every partition that it holds, so this is for rows that already
+        lie together, as the table's own do after a filter.
+        """
+        table = copy.copy(self)
+        table._regroups = False
+        return table
+
     def partitions(self) -> set[str]:
         """The partition values as text, from the folder names alone."""
         pending = self._pending()
@@ -202,7 +214,7 @@ class PartitionedTable:
             complaint = "a row lies outside the partitions that are being changed"
             rows = rows.where(F.assert_true(self._lies_in(partitions), complaint).isNull())
         typed = (F.col(field.name).cast(field.dataType) for field in self.schema)
-        if partitions is not None and len(partitions) == 1:
+        if not self._regroups or (partitions is not None and len(partitions) == 1):
             return rows.select(*typed)
         return rows.select(*typed).hint("rebalance", self.partition)
 

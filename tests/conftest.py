@@ -96,3 +96,17 @@ def stages_of(spark):
         return [stage.numCompletedTasks for stage in stages if stage and stage.numCompletedTasks]
 
     return stages_of
+
+
+@pytest.fixture
+def written_plans(spark, monkeypatch):
+    """The plans of the DataFrames that are written from here on."""
+    frame, plans = type(spark.range(0)), []
+    writer_of = frame.write.fget
+
+    def recording_write(rows):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return writer_of(rows)
+
+    monkeypatch.setattr(frame, "write", property(recording_write))
+    return plans

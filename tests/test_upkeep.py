@@ -80,6 +80,19 @@ def test_a_purge_that_stops_still_knows_those_whose_lists_are_gone(spark, stored
     assert spared == set(Path(stored.root).glob(f"results/*/date={EDGE}/*"))
 
 
+def test_a_purge_does_not_shuffle_the_rows_that_stay(spark, store, given, written_plans):
+    rows = [(day, name, "p", 1) for day in (OLD, EDGE) for name in ("a", "gone")]
+    tables = given(advertisers=[("a",)], stored_top_product=rows)
+    store.import_rankings(tables.rankings)
+    written_plans.clear()
+
+    purge_former_advertisers(store, {"lists": store.table(TOP_PRODUCT)}, tables.advertisers)
+    rewrites = [plan for plan in written_plans if "views#" in plan]
+    assert rewrites and not any("hashpartitioning" in plan for plan in rewrites)
+    assert_rows(store.table(TOP_PRODUCT).read(), rows[::2])
+    assert spark.conf.get("spark.sql.files.maxPartitionBytes", None) is None
+
+
 def test_only_days_that_publishing_would_mend_are_listed(spark, stored, given, tmp_path):
     published = given(
         published_top_ctr=[*BY_CTR, (OLD, "a", "P")],
