@@ -91,6 +91,12 @@ def test_staging_keeps_extra_columns(store, tmp_path):
     assert staged[TOP_PRODUCT].count() == 0
 
 
+def test_the_daily_job_files_the_logs_without_shuffling_them(inputs, store, written_plans):
+    daily.run_day(inputs, store, RUN_DATE)
+    filings = [plan for plan in written_plans if "AS _file_id" in plan]
+    assert len(filings) == 2 and not any("Exchange" in plan for plan in filings)
+
+
 def test_a_later_run_parses_only_new_and_changed_files(store, tmp_path, monkeypatch):
     folder, parsed, parse = tmp_path / "views", [], CsvInputs._parse
     inputs = CsvInputs("", str(folder), "")
