@@ -10,7 +10,7 @@ import pytest
 from adrank.analytics.log_audits import log_drop_audit
 from adrank.models import MODELS, TOP_CTR, TOP_PRODUCT
 from adrank.operators.counts import ad_counts, with_ctr
-from adrank.operators.events import filter_active, filter_received
+from adrank.operators.events import filter_active, filter_events, filter_received
 from adrank.plans import backfill, daily, exports
 from adrank.plans.count_refresh import add_load, count_table
 from adrank.plans.loads import load_snapshots
@@ -97,6 +97,25 @@ def test_the_daily_job_files_the_logs_without_shuffling_them(inputs, store, writ
     assert len(filings) == 2 and not any("Exchange" in plan for plan in filings)
 
 
+def test_gzipped_logs_are_staged_in_small_splits_without_a_shuffle(
+    spark, odd, store, tmp_path, written_plans, monkeypatch
+):
+    setting, splits, parse = "spark.sql.files.maxPartitionBytes", [], CsvInputs._parse
+
+    def recording_parse(*arguments):
+        splits.append(spark.conf.get(setting))
+        return parse(*arguments)
+
+    monkeypatch.setattr(CsvInputs, "_parse", recording_parse)
+    for feed in FEED_COLUMNS:
+        csv_writer(getattr(odd, feed)).save(f"{tmp_path}/{feed}", compression="gzip")
+    gzipped = CsvInputs(*(f"{tmp_path}/{feed}" for feed in FEED_COLUMNS))
+    for model, staged in daily.stage_day(gzipped, store, RUN_DATE).items():
+        assert_rows(staged, rows_of(filter_events(odd.logs.of(model), odd.advertisers, RUN_DATE)))
+    assert not any("hashpartitioning" in plan for plan in written_plans)
+    assert splits == ["16m", "16m"] and spark.conf.get(setting, None) is None
+
+
 def test_a_later_run_parses_only_new_and_changed_files(store, tmp_path, monkeypatch):
     folder, parsed, parse = tmp_path / "views", [], CsvInputs._parse
     inputs = CsvInputs("", str(folder), "")
