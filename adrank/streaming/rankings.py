@@ -10,6 +10,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from adrank.functions.dates import date_array
 from adrank.models import LIST_SIZE, TOP_CTR, TOP_PRODUCT, Model
 from adrank.operators.counts import add_up, count_views, type_counts
 from adrank.operators.events import filter_active, filter_period
@@ -21,6 +22,7 @@ from adrank.operators.ranking import (
     top_k_by_views,
     union_all,
 )
+from adrank.operators.spreading import spread_by
 from adrank.schemas import KEY
 from adrank.session import scratch_table
 from adrank.streaming.cells import BUCKETS, Cell, Cells
@@ -44,7 +46,8 @@ def keep_top_ctr(
         return events.groupBy(*KEY).agg(*type_counts())
 
     def rank(totals: DataFrame, days: set[date]) -> DataFrame:
-        return fill_missing_ctr(top_k_by_ctr(totals, k), expected_lists(advertisers, days))
+        active = spread_by(advertisers, ["advertiser_id"], len(days) * advertisers.count())
+        return fill_missing_ctr(top_k_by_ctr(totals, k), expected_lists(active, days))
 
     cells = Cells(ads_views.sparkSession, folder, buckets)
     return _keep_ranking(TOP_CTR, ads_views, advertisers, cells, count, rank)
@@ -80,14 +83,17 @@ def _keep_ranking(
 ) -> StreamJob:
     """The totals take a batch only once. The lists follow from them, so a replay redoes those."""
     events = filter_period(log)
-    totals, table = cells.table("totals", count(events).schema), cells.table("table", model.schema)
+    # Nobody looks a total up, so their files need no order by key.
+    totals = cells.table("totals", count(events).schema, key=())
+    table = cells.table("table", model.schema)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         with scratch_table(filter_active(count(batch), advertisers)) as counts:
-            touched, measures = cells.touched_by(counts), counts.drop(*KEY).columns
+            touched = cells.touched_by(counts)
+            begun = {cell.day for cell in touched & Cell.all_named(totals.partitions())}
             totals.rewrite(
                 touched,
-                lambda stored: cells.filed(add_up(union_all(stored, counts), KEY, measures)),
+                lambda stored: cells.filed(_added(stored, counts, begun)),
                 change_id=f"batch-{batch_id}",
             )
         days = {cell.day for cell in touched}
@@ -99,3 +105,12 @@ def _keep_ranking(
             table.replace(lists.where(F.col("cell").isin(*map(str, touched))), touched)
 
     return apply_batches(events, cells.folder, apply, lambda: table.read().drop("cell"))
+
+
+def _added(totals: DataFrame, counts: DataFrame, begun: set[date]) -> DataFrame:
+    """The ``totals``, all of the days ``begun``, plus ``counts``. Other days need no adding up."""
+    if not begun:
+        return counts
+    is_begun = F.array_contains(date_array(begun), F.col("date"))
+    sums = add_up(union_all(totals, counts.where(is_begun)), KEY, counts.drop(*KEY).columns)
+    return sums.unionByName(counts.where(~is_begun))

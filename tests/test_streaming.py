@@ -116,6 +116,25 @@ def test_small_late_batches_leave_other_cells_alone_and_pile_no_files_up(
     assert len(after) == len(before)
 
 
+def test_counts_are_added_up_again_only_where_their_day_has_totals(
+    spark, given, tmp_path, written_plans
+):
+    advertisers, eve, day = given(advertisers=[("a",)]).advertisers, "2024-11-19", "2024-11-20"
+
+    def after_arrival_of(name, *days):
+        rows = list(product("a", "p", ("click", "impression"), days))
+        write_rows(tmp_path / "inbox" / f"{name}.parquet", ADS_VIEWS, rows)
+        log = arriving_files(spark, str(tmp_path / "inbox"), ADS_VIEWS)
+        table = keep_top_ctr(log, advertisers, str(tmp_path / "job"), buckets=1).drain()
+        return table.selectExpr("string(date)", "click", "impression")
+
+    (tmp_path / "inbox").mkdir()
+    assert_rows(after_arrival_of("first", eve), [(eve, 1, 1)])
+    assert not any("sum(click" in plan for plan in written_plans)
+    assert_rows(after_arrival_of("second", eve, day), [(eve, 2, 2), (day, 1, 1)])
+    assert any("sum(click" in plan for plan in written_plans)
+
+
 def test_change_counts_of_other_buckets_are_left_alone(spark, tmp_path):
     def after_arrival_of(day, advertisers):
         rows = [(date(2024, 11, day), name, "p") for name in advertisers]
