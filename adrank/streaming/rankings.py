@@ -46,7 +46,10 @@ def keep_top_ctr(
         return events.groupBy(*KEY).agg(*type_counts())
 
     def rank(totals: DataFrame, days: set[date]) -> DataFrame:
-        active = spread_by(advertisers, ["advertiser_id"], len(days) * advertisers.count())
+        active = advertisers
+        # One day multiplies nothing, and a lone cell would get a file from every task.
+        if len(days) > 1:
+            active = spread_by(active, ["advertiser_id"], len(days) * active.count())
         return fill_missing_ctr(top_k_by_ctr(totals, k), expected_lists(active, days))
 
     cells = Cells(ads_views.sparkSession, folder, buckets)
